@@ -4,6 +4,9 @@ Names compare in Unicode lower case, untrimmed; ``schema_key`` and ``table_key``
 that form. Changes are asked for by *requests*: rows from ``as_requests`` that have a
 ``schema_name`` and, for a table, ``table_name``, ``location`` and ``creation_query``. Changing
 the catalog never touches the folders that its tables read.
+
+A new entry's id is a 64-bit hash of its name. That needs no counter shared among tasks, and a
+retried or repeated request comes to the same id.
 """
 
 from __future__ import annotations
@@ -14,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.frames import lookup_join
-from lakeferry.operators.merge import earliest_per_key, overwrite_matches
-from lakeferry.operators.numbering import with_new_ids
+from lakeferry.operators.merge import earliest_per_key
 from lakeferry.sources.store import Append, Change, Link, Replace, TableStore
 from lakeferry.sources.tables import SCHEMAS as INPUT_SCHEMAS
 from lakeferry.sources.tables import table_path
@@ -126,23 +128,25 @@ class Catalog:
         wanted = requests.select("schema_key", F.col("schema_name").alias("name"), *ORIGIN)
         first = earliest_per_key(wanted, ["schema_key"], ORIGIN)
         absent = first.join(self.schema_keys(), "schema_key", "left_anti")
-        # An id that only orphaned tables still use must not be given out, or they would return.
-        used = self.schemas.select("schema_id").union(self.tables.select("schema_id"))
-        return with_new_ids(absent, "created_by", used, "schema_id").select(*self.schemas.columns)
+        return absent.withColumn("schema_id", _new_schema_id()).select(*self.schemas.columns)
 
     def new_tables(self, requests: DataFrame) -> DataFrame:
         """The tables that ``requests`` add. A request for a schema that is absent adds none."""
-        held = self.entries().select(*NAME).distinct()
-        absent = _first_table_requests(requests).join(held, NAME, "left_anti")
-        placed = lookup_join(absent, self.schema_keys(), ["schema_key"])
-        created = with_new_ids(placed, "created_by", self.tables, "table_id")
-        return created.select(*self.tables.columns)
+        return self._absent_tables(requests, "inner")
 
     def additions(self, requests: DataFrame) -> Catalog:
-        """What registering adds: first the absent schemas, then the absent tables in them."""
-        schemas = self.new_schemas(requests)
-        widened = Catalog(self.schemas.unionByName(schemas), self.tables)
-        return Catalog(schemas, widened.new_tables(requests))
+        """What registering adds: the absent schemas, and the absent tables of old and new ones."""
+        return Catalog(self.new_schemas(requests), self._absent_tables(requests, "left"))
+
+    def _absent_tables(self, requests: DataFrame, schema_join: str) -> DataFrame:
+        wanted = requests.select(
+            *NAME, F.col("table_name").alias("name"), "location", "creation_query", *ORIGIN
+        )
+        held = self.entries().select(*NAME).distinct()
+        absent = earliest_per_key(wanted, NAME, ORIGIN).join(held, NAME, "left_anti")
+        placed = lookup_join(absent, self.schema_keys(), ["schema_key"], schema_join)
+        ids = {"schema_id": F.coalesce("schema_id", _new_schema_id()), "table_id": F.xxhash64(*NAME)}
+        return placed.withColumns(ids).select(*self.tables.columns)
 
     def without(self, requests: DataFrame) -> Catalog:
         """The catalog without the requested schemas and all their tables."""
@@ -158,20 +162,21 @@ class Catalog:
         names = requests.select("schema_key").distinct()
         return lookup_join(self.named_schemas(), names, ["schema_key"], "left_semi")
 
-    def backdated(self, requests: DataFrame) -> Catalog:
-        """The catalog with each created table handed to an earlier request that came in late."""
-        created = self.entries().where(F.col("created_by").isNotNull())
-        created = created.select(*NAME, "table_id", "schema_id", F.struct(*ORIGIN).alias("origin"))
-        earlier = _first_table_requests(requests).join(created, NAME)
-        earlier = earlier.where(F.struct(*ORIGIN) < F.col("origin"))
-        return Catalog(self.schemas, overwrite_matches(self.tables, earlier, ["table_id"]))
+    def tables_in_any_order(self, requests: DataFrame) -> DataFrame:
+        """All tables after registering ``requests`` that may be older than those applied so far.
 
+        A table that a request has created goes to an earlier request that comes in late.
+        """
+        requested = F.col("created_by").isNotNull()
+        starting = Catalog(self.schemas, self.tables.where(~requested))
+        rivals = self.tables.where(requested).unionByName(starting.additions(requests).tables)
+        rivals = rivals.withColumn("table_key", F.lower("name"))
+        earliest = earliest_per_key(rivals, ["schema_id", "table_key"], ORIGIN)
+        return starting.tables.unionByName(earliest.drop("table_key"))
 
-def _first_table_requests(requests: DataFrame) -> DataFrame:
-    wanted = requests.select(
-        *NAME, F.col("table_name").alias("name"), "location", "creation_query", *ORIGIN
-    )
-    return earliest_per_key(wanted, NAME, ORIGIN)
+
+def _new_schema_id() -> Column:
+    return F.xxhash64("schema_key")
 
 
 def ordered_columns(table_columns: DataFrame, type_name: Column) -> DataFrame:

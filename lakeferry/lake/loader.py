@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.catalog.messages import result_message
-from lakeferry.catalog.model import Catalog, as_requests
 from lakeferry.functions import csv_fields
-from lakeferry.functions.names import quoted, string_literal
+from lakeferry.functions.names import columns, quoted, string_literal
 from lakeferry.functions.text_types import spark_type
 from lakeferry.lake.layouts import COLUMNS_TYPE, InferredLayout, Layout
 from lakeferry.lake.runs import LANDING, TABLE, resolve_runs
@@ -20,24 +22,28 @@ from lakeferry.sources.external import Database
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.store import Append, Change, Partitioning, Replace, TableStore
 
-ROWS, TABLES, RUNS, QUARANTINE = "rows", "tables", "runs", "quarantine"
+ROWS, DATABASES, TABLES, RUNS, BAD_LINES = "rows", "databases", "tables", "runs", "bad_lines"
 
 _TABLE_COLUMNS = (
     "container string, dataset string, table_name string, location string,"
-    f" landed_at timestamp_ntz, file_id bigint, columns {COLUMNS_TYPE}"
+    f" landed_at timestamp_ntz, file_id bigint, columns {COLUMNS_TYPE}, since_version int"
 )
 
 
+class UnknownTableError(LookupError):
+    """No table is registered under a name."""
+
+
 class Lake:
     """Any number of lake tables in one store, loaded together and committed together.
 
-    A load takes ``files`` (id, landing time and run parameters) and their ``lines``. Besides the
-    catalog of databases and table names, the store holds:
+    A load takes ``files`` (id, landing time and run parameters) and their ``lines``. It writes:
 
     * ``rows``: every table's rows, each with the file and line that supplied it;
-    * ``tables``: each table's location, columns and first file;
-    * ``runs``: one row per file seen, with its result message or the reason it was refused;
-    * ``quarantine``: bad lines, and refused files (with a null ``line_no``), with reasons.
+    * ``databases`` and ``tables``: an entry for each new dataset, and one for each new table
+      with its location, columns and first file;
+    * ``runs``: one row per file, with its result message or the reason it was refused;
+    * ``bad_lines``: the lines that couldn't be loaded, with reasons.
 
     A file is loaded once, however often it is offered.
 
@@ -61,22 +67,26 @@ class Lake:
         A table's first file creates it and later ones merge into it. A file that repeats a key
         which its table holds by then is ambiguous, and refused whole.
         """
-        runs = self._screened(self.layout.describe(self._unseen(files, lines), lines, self.tables()))
-        good, bad = self._read_rows(runs, lines)
-        merge = OrderedMerge(self._shards_of(good), good, TABLE, self.layout.stored_key, LANDING)
+        runs = self._runs(files, lines, self.layout.describe)
+        parsed = self._parse(runs, lines)
+        rows = _good_rows(parsed)
+        stored = self._stored_rows(runs, rows.schema)
+        merge = OrderedMerge(stored, rows, TABLE, self.layout.stored_key, LANDING)
         ambiguous = merge.refused.select("file_id", F.lit("ambiguous_keys").alias("verdict"))
-        runs = runs.join(ambiguous, "file_id", "left")
-        runs = runs.withColumn("reason", F.coalesce("reason", "verdict"))
-        rows = Replace(merge.merged(), self._shards)
-        self.store.commit({ROWS: rows, **self._bookkeeping(runs, good, bad)})
+        judged = runs.join(ambiguous, "file_id", "left")
+        judged = judged.withColumn("reason", F.coalesce("reason", "verdict"))
+        merged = Replace(merge.merged(), self._shards)
+        self.store.commit({ROWS: merged, **self._entries(runs), **_records(judged, parsed)})
 
     def newest_wins(self, files: DataFrame, lines: DataFrame) -> dict[str, Change]:
         """The changes that merge files coming in any order: a key keeps its latest landed row."""
-        runs = self._screened(self.layout.describe(self._unseen(files, lines), lines, self.tables()))
-        good, bad = self._read_rows(runs, lines)
+        runs = self._runs(files, lines, self.layout.describe)
+        parsed = self._parse(runs, lines)
+        rows = _good_rows(parsed)
+        stored = self._stored_rows(runs, rows.schema)
         keys, order = [*TABLE, self.layout.stored_key], [*LANDING, "line_no"]
-        merged = merge_latest(self._shards_of(good), good, keys, order, keep_newer=True)
-        return {ROWS: Replace(merged, self._shards), **self._bookkeeping(runs, good, bad)}
+        merged = Replace(merge_latest(stored, rows, keys, order, keep_newer=True), self._shards)
+        return {ROWS: merged, **self._entries(runs), **_records(runs, parsed)}
 
     def load_first_files(self, files: DataFrame, lines: DataFrame) -> None:
         """Create each absent table from all rows of its first file, ragged ones included.
@@ -85,15 +95,19 @@ class Lake:
         """
         if not isinstance(self.layout, InferredLayout):
             raise TypeError("only inferred types are sure to fit all rows of a first file")
-        unseen = self._unseen(files, lines)
-        runs = self._screened(self.layout.describe_first_files(unseen, lines, self.tables()))
-        good, bad = self._read_rows(runs, lines, keep_all=True)
-        self.store.commit({ROWS: Append(good, self._shards), **self._bookkeeping(runs, good, bad)})
+        runs = self._runs(files, lines, self.layout.describe_first_files)
+        parsed = self._parse(runs, lines, keep_all=True)
+        rows = Append(_good_rows(parsed), self._shards)
+        self.store.commit({ROWS: rows, **self._entries(runs), **_records(runs, parsed)})
 
     def rows(self) -> DataFrame:
         """The stored rows of all tables."""
         return self.store.read(ROWS)
 
+    def databases(self) -> DataFrame:
+        """The lower-case ``name`` of each database."""
+        return self.store.read_or_empty(DATABASES, "name string")
+
     def tables(self) -> DataFrame:
         """One row per table."""
         return self.store.read_or_empty(TABLES, _TABLE_COLUMNS)
@@ -102,9 +116,14 @@ class Lake:
         """One row per file seen. Those that were loaded have a ``message``."""
         return self.store.read(RUNS)
 
+    def latest_runs(self) -> DataFrame:
+        """Those of ``runs`` that the latest load added."""
+        return self.store.read_last_written(RUNS)
+
     def quarantine(self) -> DataFrame:
-        """The lines and files that couldn't be loaded."""
-        return self.store.read(QUARANTINE)
+        """The bad lines and, with a null ``line_no``, the refused files, each with its reason."""
+        refused = self.runs().where(F.col("reason").isNotNull()).select("file_id", "reason")
+        return union_all([self.store.read(BAD_LINES), refused])
 
     def table(self, dataset: str, table_name: str) -> DataFrame:
         """The typed rows of the table registered under these names, given in any case."""
@@ -118,12 +137,15 @@ class Lake:
         database.declare_view(table["table_name"], self._query(table))
 
     def _look_up(self, dataset: str, table_name: str) -> Row:
-        entries = Catalog.stored(self.store).entries_in(dataset)
-        entry = entries.where(F.col("table_key") == F.lower(F.lit(table_name)))
-        tables = self.tables().withColumn("shard", self._shards.value.cast("string"))
-        table = tables.join(entry, "location", "left_semi").first()
+        """The entry that these names resolve to: of tables named alike, the first created."""
+        named = self.tables().where(
+            (F.lower("dataset") == F.lower(F.lit(dataset)))
+            & (F.lower("table_name") == F.lower(F.lit(table_name)))
+        )
+        placed = named.withColumn("shard", self._shards.value.cast("string"))
+        table = placed.orderBy("since_version", *LANDING).first()
         if table is None:
-            raise KeyError(f"no table is registered as {dataset}.{table_name}")
+            raise UnknownTableError(f"no table is registered as {dataset}.{table_name}")
         return table
 
     def _query(self, table: Row) -> str:
@@ -135,80 +157,72 @@ class Lake:
         nulls = (f"CAST(NULL AS {spark_type(t)}) AS {quoted(name)}" for name, t in table["columns"])
         return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0"
 
-    def _unseen(self, files: DataFrame, lines: DataFrame) -> DataFrame:
-        """The runs of the files not seen before, with their headers."""
+    def _runs(self, files: DataFrame, lines: DataFrame, describe: Callable) -> DataFrame:
+        """The unseen files, matched to their tables' columns or with the ``reason`` why not."""
         seen = self.store.read_or_empty(RUNS, "file_id bigint")
-        runs = resolve_runs(files.join(seen, "file_id", "left_anti"))
-        return runs.join(csv_rows.headers(lines), "file_id", "left")
+        unseen = resolve_runs(files.join(seen, "file_id", "left_anti"))
+        headed = unseen.join(csv_rows.headers(lines), "file_id", "left")
 
-    def _screened(self, runs: DataFrame) -> DataFrame:
-        """Match each header to its table's columns, and add the ``reason`` if it can't load."""
         folded, wanted = F.col("folded"), csv_fields.folded_names(F.col("columns.name"))
+        missing = wanted.isNull() | (F.size(csv_fields.missing_names(folded, wanted)) > 0)
         reason = (
             F.when(~F.col("valid"), "no_table_name")
             .when(F.col("header").isNull(), "no_header")
-            .when(folded == wanted, None)
-            .when(wanted.isNull() | _any(csv_fields.missing_names(folded, wanted)), "missing_columns")
-            .when(_any(csv_fields.repeated_names(folded, wanted)), "repeated_columns")
+            .when(missing, "missing_columns")
+            .when(F.size(csv_fields.repeated_names(folded, wanted)) > 0, "repeated_columns")
         )
-        matched = {"indexes": csv_rows.field_indexes(wanted), "types": F.col("columns.type")}
-        return materialize(runs.withColumns({**matched, "reason": reason}), "runs")
-
-    def _read_rows(
-        self, runs: DataFrame, lines: DataFrame, keep_all: bool = False
-    ) -> tuple[DataFrame, DataFrame]:
-        """Parse the admitted files once, into typed rows and bad lines."""
-        admitted = runs.where(F.col("reason").isNull()).drop("reason")
+        matched = {"reason": reason, "indexes": csv_rows.field_indexes(wanted)}
+        return materialize(describe(headed, lines, self.tables()).withColumns(matched), "runs")
+
+    def _parse(self, runs: DataFrame, lines: DataFrame, keep_all: bool = False) -> DataFrame:
+        """The admitted files' rows, parsed once: typed values, or a ``reason`` and the ``line``."""
+        admitted = runs.where(F.col("reason").isNull()).withColumn("types", F.col("columns.type"))
         rows, values = self.layout.convert(csv_rows.rows_under(lines, admitted))
-        fault = csv_rows.shape_fault().when(F.col("bad_values") > 0, "bad_value")
-        rows = rows.withColumn("reason", F.lit(None).cast("string") if keep_all else fault)
-
-        is_bad = F.col("reason").isNotNull()
-        stored = [*TABLE, *map(quoted, values), *LANDING, "line_no"]
-        parsed = rows.select(*stored, "reason", F.when(is_bad, F.col("line")).alias("line"))
-        parsed = materialize(parsed, "rows")
-        bad = parsed.where(is_bad).select("file_id", "line_no", "reason", "line")
-        return parsed.where(~is_bad).select(*stored), bad
-
-    def _shards_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the shards that ``rows`` fall in."""
-        touched = self._shards.touched_by(rows) if ROWS in self.store else ()
-        return self.store.read_or_empty(ROWS, rows.schema, touched)
-
-    def _bookkeeping(self, runs: DataFrame, good: DataFrame, bad: DataFrame) -> dict[str, Change]:
-        """Everything that a load changes besides the rows."""
-        loaded = F.col("reason").isNull()
+        if not keep_all:
+            fault = csv_rows.shape_fault().when(F.col("bad_values") > 0, "bad_value")
+            rows = rows.withColumn("reason", fault)
+        bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        parsed = rows.select(*TABLE, *columns(values), *LANDING, "line_no", "reason", bad_line)
+        return materialize(parsed, "rows")
+
+    def _stored_rows(self, runs: DataFrame, schema: StructType) -> DataFrame:
+        """The stored rows of the shards that the admitted files fall in."""
+        admitted = runs.where(F.col("reason").isNull())
+        touched = self._shards.touched_by(admitted) if ROWS in self.store else ()
+        return self.store.read_or_empty(ROWS, schema, touched)
+
+    def _entries(self, runs: DataFrame) -> dict[str, Change]:
+        """Register the databases and tables that are absent. An entry is never changed."""
         known = self.tables()
-        first_runs = earliest_per_key(runs.where(loaded).select(*known.columns), TABLE, LANDING)
-        created = first_runs.join(known, TABLE, "left_anti")
-        requests = runs.where(loaded).withColumns(
-            {"schema_name": F.col("dataset"), "creation_query": F.lit(None).cast("string")}
-        )
-        registered = Catalog.stored(self.store).additions(as_requests(requests, *LANDING))
-
-        counts = (
-            union_all([good.select("file_id"), bad.select("file_id", "reason")])
-            .groupBy("file_id")
-            .agg(F.count_if(loaded).alias("good_rows"), F.count("reason").alias("bad_rows"))
-        )
-        message = result_message(*map(F.col, ["dataset", "table_name", "location", "columns"]))
-        ledger = runs.join(counts, "file_id", "left").select(
-            *LANDING,
-            *TABLE,
-            "reason",
-            F.coalesce("good_rows", F.lit(0)).alias("good_rows"),
-            F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
-            F.when(loaded, message).alias("message"),
-            F.localtimestamp().alias("finished_at"),
-        )
-        refused = runs.where(~loaded).select("file_id", "reason", F.col("header").alias("line"))
+        admitted = runs.where(F.col("reason").isNull())
+        entries = admitted.withColumn("since_version", F.lit(self.store.version + 1))
+        tables = earliest_per_key(entries.select(*known.columns), TABLE, LANDING)
+        databases = admitted.select(F.lower("dataset").alias("name")).distinct()
         return {
-            TABLES: Append(created),
-            RUNS: Append(ledger),
-            QUARANTINE: Append(union_all([bad, refused])),
-            **registered.as_addition(),
+            DATABASES: Append(databases.join(self.databases(), "name", "left_anti")),
+            TABLES: Append(tables.join(known, TABLE, "left_anti")),
         }
 
 
-def _any(names: Column) -> Column:
-    return F.size(names) > 0
+def _good_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+def _records(runs: DataFrame, parsed: DataFrame) -> dict[str, Change]:
+    """Record each file with its result message or its refusal, and quarantine the bad lines."""
+    accepted = F.col("reason").isNull()
+    counts = parsed.groupBy("file_id").agg(
+        F.count_if(accepted).alias("good_rows"), F.count("reason").alias("bad_rows")
+    )
+    message = result_message(*map(F.col, ["dataset", "table_name", "location", "columns"]))
+    ledger = runs.join(counts, "file_id", "left").select(
+        *LANDING,
+        *TABLE,
+        "reason",
+        F.zeroifnull("good_rows").alias("good_rows"),
+        F.zeroifnull("bad_rows").alias("bad_rows"),
+        F.when(accepted, message).alias("message"),
+        F.current_timestamp().alias("finished_at"),
+    )
+    bad_lines = parsed.where(~accepted).select("file_id", "line_no", "reason", "line")
+    return {RUNS: Append(ledger), BAD_LINES: Append(bad_lines)}

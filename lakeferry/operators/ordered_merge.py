@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import column, columns
+from lakeferry.functions.names import columns
 from lakeferry.operators.frames import lookup_join, union_all
-from lakeferry.operators.merge import has_key, overwrite_matches, stored_keys
-from lakeferry.operators.refusals import refused_batches
+from lakeferry.operators.merge import has_key, merge_latest, stored_keys
+from lakeferry.operators.refusals import REPLAYED_CLAIMS, refused_batches
 from lakeferry.operators.running import with_total_before
+from lakeferry.sources.scratch import materialize
 
 
 class OrderedMerge:
@@ -31,11 +32,17 @@ class OrderedMerge:
         table: Sequence[str],
         key: str,
         order: Sequence[str],
+        replayed_claims: int = REPLAYED_CLAIMS,
     ):
         self._target, self._updates = target, updates
         self._table, self._order = list(table), list(order)
         self._keys, self._batch = [*table, key], [*table, *order]
-        self.refused = refused_batches(target, updates, table, key, order)
+        held = updates.where(has_key(self._keys)).groupBy(*columns([*self._keys, *order]))
+        repeats = held.agg(F.count("*").alias("_repeats")).where(F.col("_repeats") > 1)
+        self._repeats = materialize(repeats, "repeats")
+        self.refused = refused_batches(
+            target, updates, self._repeats, table, key, order, replayed_claims
+        )
         self._accepted = lookup_join(updates, self.refused, self._batch, "left_anti")
 
     def refused_rows(self) -> DataFrame:
@@ -46,26 +53,13 @@ class OrderedMerge:
     def merged(self) -> DataFrame:
         """The final rows.
 
-        The first accepted batch that holds a new key decides how many rows the key has. The
-        last one decides their values, unless it is that same batch.
+        An accepted batch can only repeat a key that it is the first to bring. With those rows
+        put in beforehand, all that is left is to let each key's latest update win.
         """
-        target, keys = self._target, self._keys
-        values = [name for name in target.columns if name not in keys]
-        turn = F.struct(*columns(self._order))
-        keyed = self._accepted.where(has_key(keys))
-        per_key = keyed.groupBy(*columns(keys)).agg(
-            F.min(turn).alias("_first"),
-            F.max(turn).alias("_last"),
-            F.max_by(F.struct(*columns(values)), turn).alias("_latest"),
-        )
-        stored = overwrite_matches(target, per_key.select(*columns(keys), "_latest.*"), keys)
-
-        new_keys = per_key.join(stored_keys(target, per_key, keys), keys, "left_anti")
-        overwritten = F.col("_last") > F.col("_first")
-        final = {n: F.when(overwritten, F.col("_latest")[n]).otherwise(column(n)) for n in values}
-        first_rows = lookup_join(keyed, new_keys, keys).where(turn == F.col("_first"))
-        parts = [stored, first_rows.withColumns(final), self._accepted.where(~has_key(keys))]
-        return union_all(part.select(*columns(target.columns)) for part in parts)
+        target, is_repeat = self._target, F.col("_repeats").isNotNull()
+        rows = lookup_join(self._accepted, self._repeats, [*self._keys, *self._order], "left")
+        seeded = target.unionByName(rows.where(is_repeat).select(*columns(target.columns)))
+        return merge_latest(seeded, rows.where(~is_repeat).drop("_repeats"), self._keys, self._order)
 
     def ledger(self) -> DataFrame:
         """One row per batch: its ``outcome`` (created, merged or refused) and its row counts."""

@@ -22,7 +22,6 @@ from pyspark.sql.types import ArrayType
 
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.frames import lookup_join, union_all
-from lakeferry.operators.merge import has_key, stored_keys
 from lakeferry.sources.scratch import materialize
 
 # Up to this rank, Spark keeps each group's first rows before the shuffle as well as after it.
@@ -35,6 +34,7 @@ _KEY = ["table", "key"]
 def refused_batches(
     target: DataFrame,
     updates: DataFrame,
+    repeats: DataFrame,
     table: Sequence[str],
     key: str,
     order: Sequence[str],
@@ -43,9 +43,10 @@ def refused_batches(
     """The ``table`` and ``order`` columns of every refused batch.
 
     A batch is the updates sharing those columns, and it merges into its table on ``key``.
+    ``repeats`` has a row for each batch and key that the batch holds more than once.
     ``replayed_claims`` bounds the work of one task and has no effect on the result.
     """
-    claims = _claims(target, updates, table, key, order)
+    claims = _claims(target, updates, repeats, table, key, order)
     refused = []
     while True:
         replayed = materialize(_replay_earliest(claims, replayed_claims), "replayed")
@@ -58,25 +59,26 @@ def refused_batches(
         remaining = lookup_join(remaining, refused[-1], _BATCH, "left_anti")
         judged = materialize(_judge(materialize(remaining, "claims")), "judged")
         refused.append(judged.where("refused").select(*_BATCH).distinct())
-        claims = _contested(judged.where(~F.col("refused")).drop("refused"), _KEY)
-
-
-def _contested(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The claims on keys that one of them repeats."""
-    repeated = claims.where("repeated").select(*columns(keys)).distinct()
-    return lookup_join(claims, repeated, keys, "left_semi")
+        claims = judged.where(~F.col("refused")).drop("refused")
+        contested = claims.where("repeated").select(*_KEY).distinct()
+        claims = lookup_join(claims, contested, _KEY, "left_semi")
 
 
 def _claims(
-    target: DataFrame, updates: DataFrame, table: Sequence[str], key: str, order: Sequence[str]
+    target: DataFrame,
+    updates: DataFrame,
+    repeats: DataFrame,
+    table: Sequence[str],
+    key: str,
+    order: Sequence[str],
 ) -> DataFrame:
     """All claims. The stored rows count as a first batch, with a null order and no repeats."""
     keys = [*table, key]
-    held = updates.where(has_key(keys)).groupBy(*columns([*keys, *order]))
-    held = held.agg((F.count("*") > 1).alias("repeated"))
-    repeated = held.where("repeated").select(*columns(keys)).distinct()
-    stored = stored_keys(target, repeated, keys).withColumn("repeated", F.lit(False))
-    return union_all([_contested(held, keys), stored]).select(
+    holders = [target.select(*columns(keys)), updates.select(*columns([*keys, *order]))]
+    contested = repeats.select(*columns(keys)).distinct()
+    rows = lookup_join(union_all(holders), contested, keys, "left_semi")
+    claims = rows.groupBy(*columns([*keys, *order])).agg((F.count(order[0]) > 1).alias("repeated"))
+    return claims.select(
         F.struct(*columns(table)).alias("table"),
         F.struct(*columns(order)).alias("batch"),
         column(key).alias("key"),

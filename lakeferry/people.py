@@ -73,7 +73,7 @@ def overlong_values() -> Column:
         for name in ("first_name", "last_name")
     )
     skills = F.transform(skill_strings(), lambda text, i: finding("skill", i + 1, text, SKILL_LENGTH))
-    return F.array_compact(F.concat(F.array(*names), skills))
+    return F.array_compact(F.concat(F.array(*names), F.coalesce(skills, F.array())))
 
 
 def _unseen(store: TableStore, documents: DataFrame, table: str) -> tuple[DataFrame, dict]:

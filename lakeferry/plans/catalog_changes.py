@@ -14,7 +14,7 @@ from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog, catalog_store
 from lakeferry.operators.frames import lookup_join, union_all
 from lakeferry.operators.numbering import with_group_positions
 from lakeferry.sources.store import Append, Replace, TableStore
-from lakeferry.sources.tables import read_table, spread
+from lakeferry.sources.tables import read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def register_from_messages(
 ) -> DataFrame:
     """Create the schema and table of each result message if absent; return the whole catalog."""
     store = catalog_store(spark, data_dir, output_dir)
-    register_messages(store, spread(read_table(spark, data_dir, "result_messages"), "message_id"))
+    register_messages(store, read_table(spark, data_dir, "result_messages"))
     return registered_tables(Catalog.stored(store))
 
 

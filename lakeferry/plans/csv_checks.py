@@ -16,17 +16,13 @@ from lakeferry.operators.digests import repeated_contents
 from lakeferry.operators.frames import lookup_join
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.store import Replace, TableStore
-from lakeferry.sources.tables import read_table, spread
+from lakeferry.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_lines")
 
 
-def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_lines(spark, data_dir), "file_id", "line_no")
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
@@ -46,7 +42,7 @@ def _with_earliest(files: DataFrame, group: list[str], *details: str) -> DataFra
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file from all its values, and profile it."""
-    columns = file_schemas(_lines_to_parse(spark, data_dir)).select(
+    columns = file_schemas(_lines(spark, data_dir)).select(
         "file_id", "row_count", F.posexplode("columns").alias("index", "column")
     )
     return columns.select(
@@ -74,7 +70,7 @@ def csv_dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     def is_first_of_its_name(column: Column, index: Column) -> Column:
         return csv_fields.index_of(F.col("folded"), F.lower(column["name"])) == index
 
-    files = file_schemas(_lines_to_parse(spark, data_dir)).join(datasets, "file_id")
+    files = file_schemas(_lines(spark, data_dir)).join(datasets, "file_id")
     columns = files.select("dataset", F.inline(F.filter("columns", is_first_of_its_name)))
     return columns.groupBy("dataset", F.lower("name").alias("column_name")).agg(
         preferred_type(F.bit_and("fitting")).alias("data_type"),
@@ -88,7 +84,7 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A table is registered once, so such changes would otherwise go unnoticed.
     """
-    schemas = file_schemas(_lines_to_parse(spark, data_dir)).join(_files(spark, data_dir), "file_id")
+    schemas = file_schemas(_lines(spark, data_dir)).join(_files(spark, data_dir), "file_id")
     types = types_by_name(F.col("columns")).alias("types")
     files = materialize(schemas.select(*LANDING, _given_parameters(), types), "file-types")
     differences = _with_earliest(files, ["parameters"], "types").select(
@@ -107,13 +103,13 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all files through the weather schema, counting the values that don't convert."""
-    return csv_rows.conform(_lines_to_parse(spark, data_dir), readings.CSV_COLUMNS)
+    return csv_rows.conform(_lines(spark, data_dir), readings.CSV_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide all rows between the tables ``accepted`` and ``quarantine``; return the latter."""
     store = TableStore(spark, output_dir)
-    screened = csv_rows.screen_rows(_lines_to_parse(spark, data_dir), readings.MEASURES)
+    screened = csv_rows.screen_rows(_lines(spark, data_dir), readings.MEASURES)
     rows, is_bad = materialize(screened, "screened"), F.col("reason").isNotNull()
     store.commit(
         {
@@ -144,7 +140,7 @@ def csv_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     It is if all keys are unique and non-null: a null key would be inserted again, and a repeated
     one would make the second merge ambiguous.
     """
-    lines = _lines_to_parse(spark, data_dir)
+    lines = _lines(spark, data_dir)
     key_index = csv_fields.index_of(F.col("folded"), "time").alias("key_index")
     files = csv_rows.headers(lines).select("file_id", key_index).where(F.col("key_index") >= 0)
     key = csv_rows.field_at(F.col("key_index")).alias("key")

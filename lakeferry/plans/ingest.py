@@ -19,13 +19,12 @@ from lakeferry.operators.frames import lookup_join
 from lakeferry.operators.merge import latest_per_key
 from lakeferry.sources.scratch import materialize, scratch_path
 from lakeferry.sources.store import Append, Replace, TableStore
-from lakeferry.sources.tables import read_table, spread
+from lakeferry.sources.tables import read_table
 from lakeferry.sources.text_files import read_documents, write_documents
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = spread(read_table(spark, data_dir, "landed_lines"), "file_id", "line_no")
-    return read_table(spark, data_dir, "landed_files"), lines
+    return read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "landed_lines")
 
 
 def ingest_landed_files(

@@ -17,12 +17,12 @@ from lakeferry.functions.declarations import (
 )
 from lakeferry.functions.text import is_filled, split_lines
 from lakeferry.sources.scratch import scratch_path
-from lakeferry.sources.tables import read_table, spread
+from lakeferry.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message once; a redelivery repeats the whole row."""
-    return spread(read_table(spark, data_dir, "result_messages"), "message_id").distinct()
+    return read_table(spark, data_dir, "result_messages").distinct()
 
 
 def message_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

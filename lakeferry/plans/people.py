@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lakeferry import people
 from lakeferry.operators.json_shred import json_paths
 from lakeferry.sources.store import Replace, TableStore
-from lakeferry.sources.tables import read_table, spread
+from lakeferry.sources.tables import read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "people_docs"), "doc_id")
+    return read_table(spark, data_dir, "people_docs")
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 partitions Spark reports only average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Readings take under ten bytes each in Parquet, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
+    # A load has more generated classes than the default cache holds, and every batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Spark describes the whole plan anew after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,14 +43,3 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(*columns).limit(0)
-
-
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Share out a scan that has too few splits to keep the cores busy with parsing.
-
-    A table of any real size has more splits than there are cores and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 > cores:
-        return scan
-    return scan.repartition(cores, *by)

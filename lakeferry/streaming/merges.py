@@ -70,6 +70,8 @@ def register_tables(store: TableStore, messages: DataFrame) -> dict[str, Change]
     """Create absent schemas and tables; a late, earlier message takes over from a later one."""
     requests, quarantine = sort_out(store, messages)
     catalog = Catalog.stored(store)
-    added = catalog.additions(requests)
-    tables = catalog.backdated(requests).tables.unionByName(added.tables)
-    return {SCHEMAS: Append(added.schemas), TABLES: Replace(tables), **quarantine}
+    return {
+        SCHEMAS: Append(catalog.new_schemas(requests)),
+        TABLES: Replace(catalog.tables_in_any_order(requests)),
+        **quarantine,
+    }
