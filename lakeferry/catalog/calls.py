@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry.catalog.model import ORIGIN, Catalog, as_requests
 from lakeferry.functions.declarations import declared_location
 from lakeferry.functions.text import is_filled
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.running import with_last_before
 from lakeferry.sources.scratch import materialize
 
@@ -67,8 +67,9 @@ def failed_calls(catalog: Catalog, requests: DataFrame) -> DataFrame:
 
     valid = requests.where("valid").select(*reported, "schema_key")
     leaves_schema = F.when(procedure != CREATE_TABLE, procedure != DROP_SCHEMA)
-    states = with_last_before(valid, ["schema_key"], ["called_at", "call_id"], leaves_schema, "left")
-    found = F.coalesce("left", F.col("schema_id").isNotNull())
+    order = ["called_at", "call_id"]
+    states = with_last_before(valid, ["schema_key"], order, leaves_schema, "schema_was_left")
+    found = F.coalesce("schema_was_left", F.col("schema_id").isNotNull())
     unplaced = lookup_join(states, catalog.schema_keys(), ["schema_key"], "left").where(
         procedure.isin(CREATE_TABLE, DROP_SCHEMA) & ~found
     )

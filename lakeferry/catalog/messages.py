@@ -32,42 +32,48 @@ _COLUMNS = {
 DECLARED_LENGTHS = {"schema_name": 255, "table_name": 255, "location": 512, "query": 1024}
 CATALOG_LENGTHS = {"schema_name": 128, "table_name": 128, "location": 512}
 
-# What ``result_message`` writes.
+# What ``table_message`` writes.
 MESSAGE_SCHEMA = (
     "schema_name string, table_name string, location string, query string,"
     " columns array<struct<name: string, type: string>>"
 )
 
 
-def result_message(dataset: Column, table_name: Column, location: Column, columns: Column) -> Column:
-    """The message for a table whose ``columns`` are an array of name and inferred type.
+def table_message(dataset: Column, table_name: Column, location: Column, columns: Column) -> Column:
+    """The message for a table whose ``columns`` are an array of name and SQL type name.
 
-    It lists them in the SQL side's type names, both as data and as a creation statement.
+    It lists them both as data and as a creation statement.
     """
-    published = F.transform(
-        columns,
-        lambda c: F.struct(c["name"].alias("name"), inferred_sql_type(c["type"]).alias("type")),
-    )
     return F.to_json(
         F.struct(
             dataset.alias("schema_name"),
             table_name.alias("table_name"),
             location.alias("location"),
-            creation_statement(dataset, table_name, location, published).alias("query"),
-            published.alias("columns"),
+            creation_statement(dataset, table_name, location, columns).alias("query"),
+            columns.alias("columns"),
         )
     )
 
 
+def result_message() -> Column:
+    """``table_message`` for a run whose ``columns`` have the types that CSV inference finds."""
+    published = F.transform(
+        "columns",
+        lambda c: F.struct(c["name"].alias("name"), inferred_sql_type(c["type"]).alias("type")),
+    )
+    return table_message(F.col("dataset"), F.col("table_name"), F.col("location"), published)
+
+
 def unpack(messages: DataFrame) -> DataFrame:
     """Add the string values of each ``doc``, and a ``status``: malformed, incomplete or ok."""
     document = F.col("_document")
-    values = {name: J.as_string(J.value_at(document, f"$.{key}")) for key, name in _COLUMNS.items()}
-    parsed = parse_documents(messages, "doc", "_document")
+    found = {f"_{key}": J.value_at(document, f"$.{key}") for key in _COLUMNS}
+    values = {name: J.as_string(F.col(f"_{key}")) for key, name in _COLUMNS.items()}
+    parsed = parse_documents(messages, "doc", "_document").withColumns(found)
     unpacked = with_columns_once(parsed, _is_object=J.is_object(document), **values)
     complete = reduce(and_, (is_filled(F.col(name)) for name in values))
     status = F.when(~F.col("_is_object"), "malformed").when(complete, "ok").otherwise("incomplete")
-    return unpacked.withColumn("status", status).drop("_document", "_is_object")
+    return unpacked.withColumn("status", status).drop("_document", "_is_object", *found)
 
 
 def keys_longer_than(limits: Mapping[str, int]) -> Column:

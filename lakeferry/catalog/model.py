@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import lookup_join
-from lakeferry.operators.merge import earliest_per_key
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.keys import earliest_per_key
 from lakeferry.sources.store import Append, Change, Link, Replace, TableStore
-from lakeferry.sources.tables import SCHEMAS as INPUT_SCHEMAS
 from lakeferry.sources.tables import table_path
+from lakeferry.sources.tables import SCHEMAS as INPUT_SCHEMAS
 
 SCHEMAS, TABLES = "catalog_schemas", "catalog_tables"
 NAME = ["schema_key", "table_key"]
@@ -86,12 +86,6 @@ class Catalog:
         """The changes that add these entries to a store's catalog."""
         return {SCHEMAS: Append(self.schemas), TABLES: Append(self.tables)}
 
-    def plus(self, other: Catalog) -> Catalog:
-        """The entries of both."""
-        return Catalog(
-            self.schemas.unionByName(other.schemas), self.tables.unionByName(other.tables)
-        )
-
     def named_schemas(self) -> DataFrame:
         """``schema_id``, ``schema_name`` and ``schema_key`` of every schema."""
         return self.schemas.select(
@@ -145,7 +139,8 @@ class Catalog:
         held = self.entries().select(*NAME).distinct()
         absent = earliest_per_key(wanted, NAME, ORIGIN).join(held, NAME, "left_anti")
         placed = lookup_join(absent, self.schema_keys(), ["schema_key"], schema_join)
-        ids = {"schema_id": F.coalesce("schema_id", _new_schema_id()), "table_id": F.xxhash64(*NAME)}
+        schema_id = F.coalesce("schema_id", _new_schema_id())
+        ids = {"schema_id": schema_id, "table_id": F.xxhash64(*NAME)}
         return placed.withColumns(ids).select(*self.tables.columns)
 
     def without(self, requests: DataFrame) -> Catalog:

@@ -1,107 +1,206 @@
-"""The command line: run a job on a folder of tables, or load CSV files from storage."""
+"""Run a job on a folder of tables, or load CSV files from storage."""
 
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.catalog.messages import register_messages, registered_tables
+from lakeferry.catalog.model import Catalog
 from lakeferry.jobs import JOBS
-from lakeferry.lake.landing import RefusedFileError, load_landed_file, load_landing_area
+from lakeferry.lake import landing
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
-from lakeferry.lake.loader import Lake, UnknownTableError
+from lakeferry.lake.loader import Lake, LayoutError, UnknownTableError
+from lakeferry.lake.runs import RunParameters
+from lakeferry.operators.conform import MissingColumnsError
+from lakeferry.operators.merge import AmbiguousMatchError
 from lakeferry.session import build_session
+from lakeferry.sources import upkeep
 from lakeferry.sources.store import TableStore
+from lakeferry.streaming.landing import watch_landing_area
+
+# Faults in what the user asked for, which are reported in one line without a traceback.
+_REFUSALS = (
+    AmbiguousMatchError,
+    LayoutError,
+    MissingColumnsError,
+    UnknownTableError,
+    landing.RefusedFileError,
+)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    return SparkSession.getActiveSession() or build_session(options.master, settings)
+    return SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
+
+
+def _existing_lake(options: argparse.Namespace) -> Lake:
+    return Lake(TableStore(_session(options), options.lake))
 
 
-def _lake(options: argparse.Namespace) -> Lake:
-    layout = WEATHER_LAYOUT if options.weather else InferredLayout(options.key)
-    return Lake(TableStore(_session(options), options.lake), layout, options.shards)
+def _lake_to_load(options: argparse.Namespace) -> Lake:
+    store = TableStore(_session(options), options.lake)
+    if options.weather:
+        layout = WEATHER_LAYOUT
+    elif options.key or store.version == 0:
+        layout = InferredLayout(options.key or "time")
+    else:
+        layout = None
+    return Lake(store, layout, options.shards)
+
+
+def _run_parameters(options: argparse.Namespace) -> RunParameters:
+    return RunParameters(options.input_path_prefix, options.file_name, options.storage_account)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.result_dir:
+        result.write.parquet(options.result_dir)
+    else:
+        result.show(truncate=60)
+
+
+def _like(default: object, text: str) -> object:
+    """``text`` as a value of the same kind as a parameter's ``default``."""
+    if isinstance(default, datetime.date):
+        return datetime.date.fromisoformat(text)
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
+    return text if default is None else type(default)(text)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in JOBS.items():
-        print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job, and show its result or save it."""
-    job = JOBS[options.job]
-    writes = {"output_dir": options.output_dir} if options.output_dir else {}
-    if writes and "output_dir" not in inspect.signature(job).parameters:
-        sys.exit(f"{options.job} keeps no tables; save its result with --result-dir")
-    result = job(_session(options), options.data_dir, **writes)
-    if options.result_dir:
-        result.write.parquet(options.result_dir)
-    else:
-        result.show(truncate=60)
+    job, given = JOBS[options.job], dict(options.set)
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    if options.output_dir:
+        if "output_dir" not in defaults:
+            sys.exit(f"{options.job} keeps no tables; save its result with --result-dir")
+        given["output_dir"] = options.output_dir
+    if unknown := given.keys() - defaults.keys():
+        sys.exit(f"{options.job} has the parameters {list(defaults)}, not {sorted(unknown)}")
+    arguments = {name: _like(defaults[name], text) for name, text in given.items()}
+    _deliver(job(_session(options), options.data_dir, **arguments), options)
+
+
+def _load_table(options: argparse.Namespace) -> None:
+    """Load one landed file into a table with a folder of its own, and print the result message."""
+    spark, run, keys = _session(options), _run_parameters(options), options.key or ["time"]
+    print(landing.load_into_own_folder(spark, options.container_path, run, keys))
 
 
 def _load_file(options: argparse.Namespace) -> None:
-    """Load one landed file into its table and print the result message."""
-    parameters = (options.input_path_prefix, options.file_name, options.storage_account)
-    print(load_landed_file(_lake(options), options.container_path, *parameters))
+    """Load one landed file into a lake, and print the result message."""
+    lake = _lake_to_load(options)
+    print(landing.load_landed_file(lake, options.container_path, _run_parameters(options)))
 
 
 def _load_area(options: argparse.Namespace) -> None:
-    """Load all new files of a landing area, and show what became of them."""
-    lake = _lake(options)
-    load_landing_area(lake, options.root)
+    """Load all new files of a landing area into a lake, and show what became of them."""
+    lake = _lake_to_load(options)
+    landing.load_landing_area(lake, options.root)
     lake.latest_runs().groupBy("reason").count().fillna("loaded").toDF("outcome", "files").show()
 
 
+def _watch_area(options: argparse.Namespace) -> None:
+    """Stream the new files of a landing area into a lake."""
+    lake = _lake_to_load(options)
+    query = watch_landing_area(lake, options.root, options.files_per_batch, options.every)
+    query.awaitTermination()
+
+
 def _show_table(options: argparse.Namespace) -> None:
-    """Show a lake table and count its rows."""
-    table = _lake(options).table(options.dataset, options.table_name)
-    table.show(truncate=60)
+    """Show or export one table of a lake, and count its rows."""
+    table = _existing_lake(options).table(options.dataset, options.table_name)
+    _deliver(table, options)
     print(f"{table.count()} rows")
 
 
+def _announce(options: argparse.Namespace) -> None:
+    """Register the tables of a lake's result messages in a catalog, and show the catalog."""
+    store = TableStore(_session(options), options.catalog)
+    register_messages(store, _existing_lake(options).messages())
+    _deliver(registered_tables(Catalog.stored(store)), options)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Gather tables that many appends have scattered, and list the folders no longer in use."""
+    store = TableStore(_session(options), options.folder)
+    upkeep.compact(store)
+    for folder in upkeep.retired_folders(store):
+        print(folder)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
+    repeated_setting = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+    session, result, lake, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="Spark master, unless spark-submit gives one")
-    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-    lake = argparse.ArgumentParser(add_help=False, parents=[session])
+    session.add_argument("--conf", help="Spark setting", **repeated_setting)
+    result.add_argument("--result-dir", help="new folder to save the result in, as Parquet")
     lake.add_argument("lake", help="folder of the lake")
-    lake.add_argument("--key", default="time", help="column that rows merge on")
-    lake.add_argument("--weather", action="store_true", help="declare the weather columns")
+    lake.add_argument("--key", help="column that a new lake merges on; default: time")
+    lake.add_argument("--weather", action="store_true", help="give a new lake the weather columns")
     lake.add_argument("--shards", type=int, help="number of folders for a new lake's rows")
+    run.add_argument("container_path", help="such as 's3a://{account}/{container}'")
+    for parameter in ("--input-path-prefix", "--file-name", "--storage-account"):
+        run.add_argument(parameter)
 
     parser = argparse.ArgumentParser(prog="lakeferry", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name, action, *parents) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> Callable:
         added = commands.add_parser(name, help=action.__doc__, parents=parents)
         added.set_defaults(action=action)
-        return added
+        return added.add_argument
 
     command("jobs", _list_jobs)
 
-    run = command("run", _run, session)
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="folder of the input tables")
-    run.add_argument("--output-dir", help="where the job keeps its tables; default: scratch space")
-    run.add_argument("--result-dir", help="new folder for the result, as Parquet")
+    argument = command("run", _run, session, result)
+    argument("job", choices=JOBS, metavar="job")
+    argument("data_dir", help="folder of the input tables")
+    argument("--output-dir", help="where the job keeps its tables; default: scratch space")
+    argument("--set", help="parameter of the job", **repeated_setting)
 
-    load_file = command("load-file", _load_file, lake)
-    load_file.add_argument("container_path", help="such as 's3a://{account}/{container}'")
-    for parameter in ("--input-path-prefix", "--file-name", "--storage-account"):
-        load_file.add_argument(parameter)
+    argument = command("load-table", _load_table, session, run)
+    argument("--key", action="append", help="a column that rows merge on; default: time")
+
+    command("load-file", _load_file, session, lake, run)
+
+    argument = command("load-area", _load_area, session, lake)
+    argument("root", help="folder of the containers")
+
+    argument = command("watch-area", _watch_area, session, lake)
+    argument("root", help="folder of the containers")
+    argument("--every", help="such as '1 minute'; without it, stop on catching up")
+    argument("--files-per-batch", type=int)
+
+    argument = command("show-table", _show_table, session, result)
+    argument("lake", help="folder of the lake")
+    argument("dataset")
+    argument("table_name")
 
-    command("load-area", _load_area, lake).add_argument("root", help="folder of the containers")
+    argument = command("announce", _announce, session, result)
+    argument("lake", help="folder of the lake")
+    argument("catalog", help="folder of the catalog")
 
-    show_table = command("show-table", _show_table, lake)
-    show_table.add_argument("dataset")
-    show_table.add_argument("table_name")
+    argument = command("compact", _compact, session)
+    argument("folder", help="a lake, a catalog or the output folder of a job")
     return parser
 
 
@@ -110,5 +209,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (RefusedFileError, UnknownTableError) as error:
+    except _REFUSALS as error:
         sys.exit(str(error))

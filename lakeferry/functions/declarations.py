@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 # The length under which text columns are published on the SQL side.
 PUBLISHED_TEXT_LENGTH = 4096
@@ -69,6 +70,22 @@ def inferred_sql_type(inferred: Column) -> Column:
     return _look_up(inferred, {name: TYPE_NAMES[t][0] for name, t in _INFERRED_TYPES.items()})
 
 
+def published_columns(schema: StructType) -> Column:
+    """A Spark schema as an array of (name, type) in the SQL side's type names.
+
+    Raises ``TypeError`` for a column whose type has no such name.
+    """
+
+    def declaration(field: StructField) -> Column:
+        data_type = TimestampType() if field.dataType == TimestampNTZType() else field.dataType
+        if type(data_type).__name__ not in TYPE_NAMES:
+            raise TypeError(f"the SQL side has no type for {field.simpleString()}")
+        type_name = sql_type_name(F.lit(repr(data_type)))
+        return F.struct(F.lit(field.name).alias("name"), type_name.alias("type"))
+
+    return F.array(*map(declaration, schema))
+
+
 def _sql_identifier(name: Column) -> Column:
     """A name for the SQL side, in brackets unless it is a plain word."""
     bracketed = F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))

@@ -14,14 +14,6 @@ def value_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    kind = F.substring(F.schema_of_variant(value), 1, 4)
-    names = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(lookup, kind), F.lit("number")))
-
-
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object, without looking into its members."""
     return value.try_cast("struct<any_member: variant>").isNotNull()
@@ -47,9 +39,12 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_text(value: Column) -> Column:
-    """A string, number or boolean as text."""
-    kind, text = F.schema_of_variant(value), value.cast("string")
+def as_string_array(value: Column) -> Column:
+    """A JSON array with each element read by ``as_string``."""
+    return F.transform(as_array(value), as_string)
+
+
+def _scalar_text(kind: Column, text: Column) -> Column:
     # A variant prints 5.0 as 5, but still knows that it was written as a decimal.
     lost_fraction = kind.endswith(",0)") & text.try_cast("bigint").isNotNull()
     return (
@@ -59,14 +54,21 @@ def as_text(value: Column) -> Column:
     )
 
 
+def as_text(value: Column) -> Column:
+    """A string, number or boolean as text."""
+    return _scalar_text(F.schema_of_variant(value), value.cast("string"))
+
+
 def as_text_array(value: Column) -> Column:
     """A JSON array with each element read by ``as_text``."""
-    return F.transform(as_array(value), as_text)
+    kinds = F.transform(as_array(value), lambda element: F.schema_of_variant(element))
+    return F.zip_with(kinds, value.try_cast("array<string>"), _scalar_text)
 
 
 def as_int(value: Column) -> Column:
     """A 32-bit integer, bare or quoted, written without fraction or exponent."""
-    return convert(as_text(value), "int")
+    bare_or_quoted = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(bare_or_quoted, convert(value.cast("string"), "int"))
 
 
 def as_timestamp(value: Column) -> Column:

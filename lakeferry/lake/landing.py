@@ -1,15 +1,22 @@
-"""CSV files as they lie in storage, at ``container/staging/dataset/file``."""
+"""CSV files as they lie in storage, at ``container/staging/dataset/file``.
+
+A ``container_path`` says where the containers are, as in ``s3a://{account}/{container}``.
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import STAGING_AREA
+from lakeferry.functions.paths import LAKE_AREA, STAGING_AREA
 from lakeferry.lake.loader import Lake
-from lakeferry.lake.runs import resolve_runs
+from lakeferry.lake.runs import RunParameters
+from lakeferry.lake.single_table import SingleTable
+from lakeferry.sources.external import is_catalog_name
+from lakeferry.sources.files import escape_pattern
+from lakeferry.sources.store import TableStore
 from lakeferry.sources.text_files import number_lines, scan_text
 
 
@@ -19,7 +26,7 @@ class RefusedFileError(ValueError):
 
 def staged_files(root: str) -> str:
     """The pattern that matches all landed files, if the containers are the folders in ``root``."""
-    return f"{root}/*/{STAGING_AREA}/*/*"
+    return f"{escape_pattern(root)}/*/{STAGING_AREA}/*/*"
 
 
 def files_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,39 +56,44 @@ def load_landing_area(lake: Lake, root: str) -> None:
     lake.load(*files_and_lines(scan_text(lake.store.spark.read, staged_files(root))))
 
 
-def load_landed_file(
-    lake: Lake,
-    container_path: str,
-    input_path_prefix: str | None = None,
-    file_name: str | None = None,
-    storage_account: str | None = None,
-) -> str:
-    """Load one landed file and return its result message, or raise ``RefusedFileError``.
+def load_landed_file(lake: Lake, container_path: str, parameters: RunParameters) -> str:
+    """Load one landed file into ``lake``; return its result message or raise ``RefusedFileError``.
 
-    ``container_path`` says where containers are, as in ``s3a://{account}/{container}``. Empty
-    parameters take their defaults. The table is also exposed to Spark SQL if its names are plain
-    words, as Spark's catalog requires.
+    The table is also exposed to Spark SQL, if Spark's catalog can hold its names.
     """
     spark = lake.store.spark
-    parameters = {
-        "input_path_prefix": F.lit(input_path_prefix).cast("string"),
-        "file_name": F.lit(file_name).cast("string"),
-        "storage_account": F.lit(storage_account).cast("string"),
-    }
-    path = _staged_path(spark, container_path, parameters)
-    files, lines = files_and_lines(scan_text(spark.read, re.sub(r"[][{}*?\\]", r"\\\g<0>", path)))
-    lake.load(files.withColumns(parameters), lines)
+    path = _staged_path(container_path, parameters.resolve(spark))
+    files, lines = files_and_lines(scan_text(spark.read, escape_pattern(path)))
+    lake.load(files.withColumns(parameters.as_columns()), lines)
 
     run = lake.runs().join(files, "file_id", "left_semi").first()
     if run is None or run["reason"]:
         raise RefusedFileError(f"{path}: {run['reason'] if run else 'no_header'}")
-    if re.fullmatch(r"\w+", run["dataset"] + run["table_name"], re.ASCII):
+    if is_catalog_name(run["dataset"]) and is_catalog_name(run["table_name"]):
         lake.expose(run["dataset"], run["table_name"])
     return run["message"]
 
 
-def _staged_path(spark: SparkSession, container_path: str, parameters: dict) -> str:
-    unlanded = {"file_id": F.lit(None), "landed_at": F.lit(None)}
-    run = resolve_runs(spark.range(1).withColumns({**parameters, **unlanded})).first()
-    container = container_path.format(account=run["account"], container=run["container"])
-    return f"{container}/{STAGING_AREA}/{run['dataset']}/{run['file_name']}"
+def load_into_own_folder(
+    spark: SparkSession,
+    container_path: str,
+    parameters: RunParameters,
+    keys: Sequence[str] = ("time",),
+) -> str:
+    """Load one landed file into the ``SingleTable`` at its location; return its result message."""
+    run = parameters.resolve(spark)
+    path = _staged_path(container_path, run)
+    if not run["valid"]:
+        raise RefusedFileError(f"{path}: no_table_name")
+    folder = f"{_container(container_path, run)}/{LAKE_AREA}/{run['dataset']}/{run['table_name']}"
+    store = TableStore(spark, folder)
+    table = SingleTable(store, run["dataset"], run["table_name"], keys, run["location"])
+    return table.load(escape_pattern(path))
+
+
+def _container(container_path: str, run: Row) -> str:
+    return container_path.format(account=run["account"], container=run["container"])
+
+
+def _staged_path(container_path: str, run: Row) -> str:
+    return f"{_container(container_path, run)}/{STAGING_AREA}/{run['dataset']}/{run['file_name']}"

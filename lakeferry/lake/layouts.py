@@ -16,8 +16,8 @@ from lakeferry.functions.text_types import spark_type
 from lakeferry.lake.runs import LANDING, TABLE
 from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import with_inferred_columns
-from lakeferry.operators.frames import lookup_join
-from lakeferry.operators.merge import earliest_per_key
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.keys import earliest_per_key
 
 COLUMNS_TYPE = "array<struct<name: string, type: string>>"
 
@@ -87,7 +87,9 @@ class InferredLayout:
         described = tables.select(*TABLE, "columns").unionByName(founded.select(*TABLE, "columns"))
         return self._with_key_cell(lookup_join(runs, described, TABLE, "left"))
 
-    def describe_first_files(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
+    def describe_first_files(
+        self, runs: DataFrame, lines: DataFrame, tables: DataFrame
+    ) -> DataFrame:
         """``describe`` for only the first file of each new table, with types that fit all rows."""
         founders = _founders(self._with_unique_names(runs), tables)
         rows = lookup_join(csv_rows.data_lines(lines), founders, ["file_id"], "left_semi")
@@ -95,7 +97,8 @@ class InferredLayout:
 
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         key = F.get("cells", "key_cell").cast("string")
-        return csv_rows.with_cells(rows).withColumn(self.stored_key, key), [self.stored_key, "cells"]
+        converted = csv_rows.with_cells(rows).withColumn(self.stored_key, key)
+        return converted, [self.stored_key, "cells"]
 
     def select_list(self, columns: Sequence[Row]) -> list[str]:
         return [
@@ -115,6 +118,11 @@ class InferredLayout:
         return runs.withColumn("key_cell", csv_fields.index_of(names, self.key.lower()))
 
 
+def saved_layout(fields: Mapping) -> Layout:
+    """The layout that ``dataclasses.asdict`` made ``fields`` of."""
+    return DeclaredLayout(**fields) if "columns" in fields else InferredLayout(**fields)
+
+
 def _founders(runs: DataFrame, tables: DataFrame) -> DataFrame:
     """The earliest valid run with a header for each table that ``tables`` lacks."""
     able = runs.where(F.col("valid") & F.col("header").isNotNull())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,15 +13,16 @@ from lakeferry.catalog.messages import result_message
 from lakeferry.functions import csv_fields
 from lakeferry.functions.names import columns, quoted, string_literal
 from lakeferry.functions.text_types import spark_type
-from lakeferry.lake.layouts import COLUMNS_TYPE, InferredLayout, Layout
+from lakeferry.lake.layouts import COLUMNS_TYPE, InferredLayout, Layout, saved_layout
 from lakeferry.lake.runs import LANDING, TABLE, resolve_runs
 from lakeferry.operators import csv_rows
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.merge import earliest_per_key, merge_latest
+from lakeferry.operators.keys import earliest_per_key
+from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.ordered_merge import OrderedMerge
 from lakeferry.sources.external import Database
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import Append, Change, Partitioning, Replace, TableStore
+from lakeferry.sources.store import Append, Change, Partitioning, ReplacePartitions, TableStore
 
 ROWS, DATABASES, TABLES, RUNS, BAD_LINES = "rows", "databases", "tables", "runs", "bad_lines"
 
@@ -34,6 +36,10 @@ class UnknownTableError(LookupError):
     """No table is registered under a name."""
 
 
+class LayoutError(ValueError):
+    """A store holds no lake, or one with another layout than was asked for."""
+
+
 class Lake:
     """Any number of lake tables in one store, loaded together and committed together.
 
@@ -50,14 +56,21 @@ class Lake:
     Rows are placed by container, dataset and table name: a hash of them picks one of ``shards``
     folders, within which rows are sorted by table. A folder per table would mean millions of
     tiny files. This way a load rewrites only the shards it touches, and reading a table opens
-    one shard and skips the other tables' row groups. The number of shards is fixed when the lake
-    is created, by default at the session's parallelism.
+    one shard and skips the other tables' row groups.
+
+    The ``layout`` and the number of shards, by default the session's parallelism, are fixed when
+    the lake is created. A lake that exists can be opened without them.
     """
 
-    def __init__(self, store: TableStore, layout: Layout, shards: int | None = None):
-        self.store, self.layout = store, layout
-        if "shards" not in store.marks:
-            store.commit({}, {"shards": shards or store.spark.sparkContext.defaultParallelism})
+    def __init__(self, store: TableStore, layout: Layout | None = None, shards: int | None = None):
+        if "layout" not in store.marks:
+            if layout is None:
+                raise LayoutError(f"there is no lake in {store.path}")
+            shards = shards or store.spark.sparkContext.defaultParallelism
+            store.commit({}, {"layout": asdict(layout), "shards": shards})
+        self.store, self.layout = store, saved_layout(store.marks["layout"])
+        if layout not in (None, self.layout):
+            raise LayoutError(f"the lake in {store.path} has {self.layout}, not {layout}")
         shard = F.pmod(F.xxhash64(*TABLE), F.lit(store.marks["shards"]))
         self._shards = Partitioning("shard", shard, sort_by=TABLE)
 
@@ -75,7 +88,7 @@ class Lake:
         ambiguous = merge.refused.select("file_id", F.lit("ambiguous_keys").alias("verdict"))
         judged = runs.join(ambiguous, "file_id", "left")
         judged = judged.withColumn("reason", F.coalesce("reason", "verdict"))
-        merged = Replace(merge.merged(), self._shards)
+        merged = ReplacePartitions(merge.merged(), self._shards)
         self.store.commit({ROWS: merged, **self._entries(runs), **_records(judged, parsed)})
 
     def newest_wins(self, files: DataFrame, lines: DataFrame) -> dict[str, Change]:
@@ -85,7 +98,8 @@ class Lake:
         rows = _good_rows(parsed)
         stored = self._stored_rows(runs, rows.schema)
         keys, order = [*TABLE, self.layout.stored_key], [*LANDING, "line_no"]
-        merged = Replace(merge_latest(stored, rows, keys, order, keep_newer=True), self._shards)
+        newest = merge_latest(stored, rows, keys, order, keep_newer=True)
+        merged = ReplacePartitions(newest, self._shards)
         return {ROWS: merged, **self._entries(runs), **_records(runs, parsed)}
 
     def load_first_files(self, files: DataFrame, lines: DataFrame) -> None:
@@ -120,6 +134,11 @@ class Lake:
         """Those of ``runs`` that the latest load added."""
         return self.store.read_last_written(RUNS)
 
+    def messages(self) -> DataFrame:
+        """The result message of every loaded file, as the SQL side takes them."""
+        loaded = self.runs().where(F.col("message").isNotNull())
+        return loaded.selectExpr("file_id message_id", "landed_at received_at", "message doc")
+
     def quarantine(self) -> DataFrame:
         """The bad lines and, with a null ``line_no``, the refused files, each with its reason."""
         refused = self.runs().where(F.col("reason").isNotNull()).select("file_id", "reason")
@@ -129,6 +148,14 @@ class Lake:
         """The typed rows of the table registered under these names, given in any case."""
         return self.store.spark.sql(self._query(self._look_up(dataset, table_name)))
 
+    def table_at(self, location: str) -> DataFrame:
+        """The typed rows of the table that messages announce at ``location``.
+
+        This also reaches a table whose name an earlier one has taken.
+        """
+        table = self._first_entry(F.col("location") == location.rstrip("/"), location)
+        return self.store.spark.sql(self._query(table))
+
     def expose(self, dataset: str, table_name: str) -> None:
         """Let Spark SQL read the table, as it is now, under the name ``dataset.table_name``."""
         table = self._look_up(dataset, table_name)
@@ -138,14 +165,15 @@ class Lake:
 
     def _look_up(self, dataset: str, table_name: str) -> Row:
         """The entry that these names resolve to: of tables named alike, the first created."""
-        named = self.tables().where(
-            (F.lower("dataset") == F.lower(F.lit(dataset)))
-            & (F.lower("table_name") == F.lower(F.lit(table_name)))
-        )
-        placed = named.withColumn("shard", self._shards.value.cast("string"))
+        same_dataset = F.lower("dataset") == F.lower(F.lit(dataset))
+        same_name = F.lower("table_name") == F.lower(F.lit(table_name))
+        return self._first_entry(same_dataset & same_name, f"{dataset}.{table_name}")
+
+    def _first_entry(self, matches: Column, sought: str) -> Row:
+        placed = self.tables().where(matches).withColumn("shard", self._shards.value.cast("string"))
         table = placed.orderBy("since_version", *LANDING).first()
         if table is None:
-            raise UnknownTableError(f"no table is registered as {dataset}.{table_name}")
+            raise UnknownTableError(f"no table is registered as {sought}")
         return table
 
     def _query(self, table: Row) -> str:
@@ -214,14 +242,13 @@ def _records(runs: DataFrame, parsed: DataFrame) -> dict[str, Change]:
     counts = parsed.groupBy("file_id").agg(
         F.count_if(accepted).alias("good_rows"), F.count("reason").alias("bad_rows")
     )
-    message = result_message(*map(F.col, ["dataset", "table_name", "location", "columns"]))
     ledger = runs.join(counts, "file_id", "left").select(
         *LANDING,
         *TABLE,
         "reason",
         F.zeroifnull("good_rows").alias("good_rows"),
         F.zeroifnull("bad_rows").alias("bad_rows"),
-        F.when(accepted, message).alias("message"),
+        F.when(accepted, result_message()).alias("message"),
         F.current_timestamp().alias("finished_at"),
     )
     bad_lines = parsed.where(~accepted).select("file_id", "line_no", "reason", "line")

@@ -43,8 +43,8 @@ class MonthlyLoader:
 
     def write_next_load(self) -> str | None:
         """The draft of the oldest unrecorded load, written now unless a whole one is waiting."""
-        for draft in self._store.drafts():
-            return draft
+        if drafts := self._store.drafts():
+            return drafts[0]
         pending = [month for month in self._sizes if _mark(month) not in self._store.marks]
         if not pending:
             return None

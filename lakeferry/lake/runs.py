@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions import paths
@@ -43,3 +45,29 @@ def resolve_runs(files: DataFrame) -> DataFrame:
 def valid_runs(files: DataFrame) -> DataFrame:
     """The runs that name a table."""
     return resolve_runs(files).where("valid")
+
+
+@dataclass(frozen=True)
+class RunParameters:
+    """What one run is started with. A parameter that is missing or empty takes its default."""
+
+    input_path_prefix: str | None = None
+    file_name: str | None = None
+    storage_account: str | None = None
+
+    def as_columns(self) -> dict[str, Column]:
+        """The parameters as the columns that a landed file has."""
+        return {name: F.lit(value).cast("string") for name, value in asdict(self).items()}
+
+    def resolve(self, spark: SparkSession) -> Row:
+        """The names and paths that ``resolve_runs`` derives from these parameters."""
+        unlanded = dict.fromkeys(LANDING, F.lit(None))
+        return resolve_runs(spark.range(1).withColumns(self.as_columns() | unlanded)).first()
+
+    def select(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` that landed where this run reads."""
+        run = self.resolve(files.sparkSession)
+        same_place = resolve_runs(files).where(
+            (F.col("account") == run["account"]) & (F.col("staging_path") == run["staging_path"])
+        )
+        return files.join(same_place, "file_id", "left_semi")

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import lookup_join, union_all
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 # A group with at most this many different values is clipped to the end within one row.
@@ -44,9 +45,7 @@ def sigma_clip(
         clipped = _clip_within_rows(short, group, sigmas).unionByName(
             _clip_by_aggregation(long, crowded, sigmas)
         )
-    return clipped.select(
-        *group, "state.kept_count", "state.dropped_count", "state.passes", "state.mean", "state.stddev"
-    )
+    return clipped.select(*group, "state.*").drop("low", "high", "settled")
 
 
 def _record(**fields: Column) -> Column:

@@ -1,102 +1,45 @@
-"""k-means that runs until it is stable and leaves no cluster empty.
-
-MLlib's ``KMeans`` may return fewer clusters than asked for, so the passes are written out here.
-Each is one aggregation over all points, which returns one row per cluster.
-"""
+"""k-means with MLlib, made sure to leave no cluster empty."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import with_columns_once
-
-# The starting centres are worked out on at most this many different points.
-SEED_POINTS = 5000
-_SEED_ATTEMPTS = 8
+# A fit ends as soon as its centres stand still, nearly always long before this many passes.
+_MOST_PASSES = 200
 
-# Passes end when the centres move too little for more than this share of points to change sides.
-_UNSTABLE_SHARE = 0.002
+# A start can lose a cluster on the way. That is rare, and another seed gives another start.
+_SEEDS = range(20)
 
 
-def k_means(points: DataFrame, vector: str, k: int, seed_points: int = SEED_POINTS) -> DataFrame:
+def k_means(points: DataFrame, vector: str, k: int) -> DataFrame:
     """Add each point's ``cluster`` from 0, and its ``distance`` to the mean of that cluster.
 
     There are ``k`` clusters, or one per different vector if there are fewer. ``points`` is read
     several times and should be materialized.
     """
-    distinct = points.select(vector).distinct()
-    sample = distinct.orderBy(F.xxhash64(vector)).limit(max(seed_points, k)).collect()
-    if not sample:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _starting_centres(np.array([row[0] for row in sample]), min(k, len(sample)))
-
-    while True:
-        assigned = _with_nearest(points, vector, centres, "_assigned")
-        means = _cluster_means(assigned, vector, centres.shape[1])
-        if len(means) < len(centres):
-            farthest = assigned.agg(F.max_by(vector, "_assigned.squared")).first()[0]
-            centres[min(set(range(len(centres))) - set(means))] = farthest
-            continue
-        moved = np.array([means[cluster] for cluster in range(len(centres))])
-        if np.allclose(moved, centres, rtol=0, atol=1e-12) or _is_stable(assigned, vector, moved):
-            break
-        centres = moved
-
-    cluster = F.col("_assigned.cluster")
-    distance = F.sqrt(_squared_distance(F.col(vector), _literal(moved)[cluster]))
-    return assigned.select(*points.columns, cluster.alias("cluster"), distance.alias("distance"))
-
-
-def _literal(centres: np.ndarray) -> Column:
-    return F.lit(centres.tolist())
-
-
-def _squared_distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-
-def _with_nearest(points: DataFrame, vector: str, centres: np.ndarray, name: str) -> DataFrame:
-    candidates = F.transform(
-        _literal(centres),
-        lambda centre, cluster: F.struct(
-            _squared_distance(F.col(vector), centre).alias("squared"), cluster.alias("cluster")
-        ),
-    )
-    return with_columns_once(points, **{name: F.array_min(candidates)})
-
-
-def _cluster_means(assigned: DataFrame, vector: str, dimensions: int) -> dict[int, list[float]]:
-    mean = F.array(*(F.avg(F.col(vector)[axis]) for axis in range(dimensions)))
-    return dict(assigned.groupBy("_assigned.cluster").agg(mean).collect())
-
-
-def _is_stable(assigned: DataFrame, vector: str, centres: np.ndarray) -> bool:
-    moves = F.col("_nearest.cluster") != F.col("_assigned.cluster")
-    compared = _with_nearest(assigned, vector, centres, "_nearest")
-    return compared.agg(F.avg(moves.cast("double"))).first()[0] <= _UNSTABLE_SHARE
-
-
-def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the sample, so that few passes remain to be done."""
-    random = np.random.default_rng(0)
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k:
-            weights = squared(centres).min(axis=1) + np.finfo(float).tiny
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        clusters = None
-        while not np.array_equal(clusters, nearest := squared(centres).argmin(axis=1)):
-            clusters = nearest
-            for cluster in np.unique(clusters):
-                centres[cluster] = sample[clusters == cluster].mean(axis=0)
-        return centres
-
-    attempts = (attempt() for _ in range(_SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: squared(centres).min(axis=1).sum())
+    different = [row[0] for row in points.select(vector).distinct().take(k + 1)]
+    if len(different) <= k:
+        known = F.lit(different).cast("array<array<double>>")
+        cluster = (F.array_position(known, F.col(vector)) - 1).cast("int")
+        return points.withColumns({"cluster": cluster, "distance": F.lit(0.0)})
+
+    clustered = _with_clusters(points, vector, k)
+    mean = F.array(*(F.avg(F.col(vector)[axis]) for axis in range(len(different[0]))))
+    means = dict(clustered.groupBy("cluster").agg(mean).collect())
+    own_mean = F.lit([means[cluster] for cluster in range(k)])[F.col("cluster")]
+    squares = F.zip_with(vector, own_mean, lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return clustered.withColumn("distance", distance)
+
+
+def _with_clusters(points: DataFrame, vector: str, k: int) -> DataFrame:
+    features = points.withColumn("_features", array_to_vector(F.col(vector)))
+    means = KMeans(featuresCol="_features", predictionCol="cluster", k=k, maxIter=_MOST_PASSES)
+    for seed in _SEEDS:
+        model = means.setSeed(seed).setTol(0.0).fit(features)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return model.transform(features).drop("_features")
+    raise RuntimeError(f"none of {len(_SEEDS)} starts gave {k} clusters that all have points")

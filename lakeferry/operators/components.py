@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 # A graph that has shrunk to this many edges is finished sooner by one task than by more passes.

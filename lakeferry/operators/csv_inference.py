@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_fields
 from lakeferry.functions.text_types import fitting_types, preferred_type
-from lakeferry.operators.csv_rows import data_lines, headers
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.csv_rows import data_lines, header_table, headers
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 # A type that fails on a twentieth of a column passes this many random values once in 5 million.
@@ -80,7 +80,7 @@ def sampled_layout_types(
     Whether a row is sampled follows from a hash of its position, so the sample is the same on
     every run. Layouts with a column that has too few values in the sample are read in full.
     """
-    layouts = headers(lines).select("file_id", "header", "names")
+    layouts = header_table(lines, "header", "names")
 
     def by_layout(rows: DataFrame, files: DataFrame) -> DataFrame:
         named = files.select("file_id", "header", F.posexplode("names").alias("index", "name"))

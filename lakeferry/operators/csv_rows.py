@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions import csv_fields
 from lakeferry.functions.names import column
 from lakeferry.functions.text_types import convert, convert_to_variant, is_decimal
-from lakeferry.operators.frames import lookup_join, with_columns_once
+from lakeferry.operators.frames import with_columns_once
+from lakeferry.operators.joins import lookup_join
+from lakeferry.sources.scratch import materialize
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -26,6 +28,15 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_table(lines: DataFrame, *facts: Column | str) -> DataFrame:
+    """Per file, the ``facts`` drawn from its ``headers``, worked out once and stored.
+
+    The planner then knows how small they are, and joins them to the lines without a shuffle for
+    as long as they fit a broadcast.
+    """
+    return materialize(headers(lines).select("file_id", *facts), "headers")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are rows."""
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -91,7 +102,7 @@ def conform(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     A column that a file lacks is null. A row is ``ragged`` if it isn't as wide as its header.
     """
     indexes = field_indexes(F.lit([name.lower() for name in declared]))
-    files = headers(lines).select("file_id", "width", indexes.alias("indexes"))
+    files = header_table(lines, "width", indexes.alias("indexes"))
     return with_declared_values(rows_under(lines, files), declared).select(
         "file_id",
         "line_no",
@@ -109,7 +120,7 @@ def screen_rows(lines: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """
     placed = F.transform("folded", lambda name, i: F.struct(name.alias("name"), i.alias("index")))
     checked = F.filter(placed, lambda field: field["name"].isin(*numeric))
-    files = headers(lines).select("file_id", "header", "width", checked.alias("checked"))
+    files = header_table(lines, "header", "width", checked.alias("checked"))
 
     def is_bad(field: Column) -> Column:
         return ~is_decimal(field_at(field["index"]))

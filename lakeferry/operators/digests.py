@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 100_000

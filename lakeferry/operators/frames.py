@@ -1,42 +1,23 @@
-"""Small building blocks that shape the physical plan."""
+"""Small building blocks for putting DataFrames together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import columns
 
-_KEY_HASH = "_key_hash"
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, in which one key may be hot, to a ``lookup`` with few rows per key.
-
-    Spark broadcasts the lookup if its size allows. Otherwise adaptive execution splits the hot
-    key's partition among many tasks, but only if both sides come straight from the join's own
-    shuffles and nothing downstream relies on them. A neighbouring aggregation on the same keys
-    would share that shuffle and silently pin the hot key to one task. Joining on the keys' hash
-    as well gives the join a partitioning that no neighbour can share.
-    """
-    key_hash = F.xxhash64(*columns(keys))
-    hashed_rows, hashed_lookup = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, lookup))
-    return hashed_rows.join(hashed_lookup, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
-
-
-def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, /, **values: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     The optimizer copies a projected expression into every filter that mentions it, which
     would parse the same text again and again. It can't do so through a generator.
     """
     record = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    computed = rows.withColumn("_once", F.array(record))
+    return computed.select("*", F.inline_outer("_once")).drop("_once")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

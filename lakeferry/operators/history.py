@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import hour_start
-from lakeferry.operators.merge import has_key
+from lakeferry.operators.keys import has_key
 
 
 def version_history(

@@ -36,58 +36,47 @@ class JsonField:
 
 def parse_documents(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add as ``name`` the variant in the column ``text``; null unless that is wholly JSON."""
-    # JSON allows a repeated key (the last one counts), but by default variants don't.
+    # JSON allows a repeated key (the last one counts). Variants do only by a session setting.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. It only reaches a mark behind the text if nothing
     # else follows that value.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = with_columns_once(rows, _wrapped=F.try_parse_json(wrapped))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
     document = F.when(whole, J.value_at(F.col("_wrapped"), "$[0]"))
-    return with_columns_once(parsed, **{name: document}).drop("_wrapped")
+    parsed = with_columns_once(rows.withColumn("_wrapped", wrapped), **{name: document})
+    return parsed.drop("_wrapped")
 
 
-def with_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add as ``name`` a document's elements: those of an array, or a lone object; else null."""
-    document = F.col("_document")
-    elements = F.coalesce(J.as_array(document), F.when(J.is_object(document), F.array(document)))
-    parsed = parse_documents(rows, text, "_document")
-    return with_columns_once(parsed, **{name: elements}).drop("_document")
+def with_fields(rows: DataFrame, variant: str, fields: Sequence[JsonField]) -> DataFrame:
+    """Add one column per field, read from the column ``variant``."""
+    found = rows.withColumns({f.name: J.value_at(F.col(variant), f.path) for f in fields})
+    return found.withColumns({f.name: f.read(F.col(f.name)) for f in fields})
 
 
 def shred(documents: DataFrame, text: str, fields: Sequence[JsonField], position: str) -> DataFrame:
     """One row per element of each document, beside the documents' other columns.
 
-    Adds ``position`` from 1, the variant ``element``, one column per field, and ``reason``,
-    which is null unless the element is rejected: ``not_object``, ``missing_NAME`` or
-    ``bad_NAME``. A document that is no JSON array or object gives one row at position 0, with
-    the reason ``bad_document``. Rejected rows have their text in ``json_text``.
+    A document is an array of elements or a lone object. Adds ``position`` from 1, one column per
+    field, and ``reason``, which is null unless the element is rejected: ``not_object``,
+    ``missing_NAME`` or ``bad_NAME``. Any other document gives one row at position 0, with the
+    reason ``bad_document``. Rejected rows have their text in ``json_text``.
+
+    Fields that aren't strict cost nothing unless they are used.
     """
-    elements, element = F.col("_elements"), F.col("element")
-    parsed = with_elements(documents, text, "_elements")
-    exploded = parsed.select(
-        *(name for name in documents.columns if name != text),
-        elements.isNull().alias("_bad_document"),
-        F.when(elements.isNull(), F.col(text)).alias("json_text"),
-        F.coalesce(elements, F.array(F.lit(None).cast("variant"))).alias("_elements"),
-    ).select("*", F.posexplode(elements).alias(position, "element"))
-
-    values = {field.name: field.read(J.value_at(element, field.path)) for field in fields}
-    typed = with_columns_once(exploded, _is_object=J.is_object(element), **values)
-
-    bad_document = F.col("_bad_document")
-    reason = F.when(bad_document, "bad_document").when(~F.col("_is_object"), "not_object")
-    for field in (field for field in fields if field.strict):
+    strict = [field for field in fields if field.strict]
+    element = F.col("_element")
+    reason = F.when(F.col(position) == 0, "bad_document").when(~J.is_object(element), "not_object")
+    for field in strict:
         missing = J.is_absent(J.value_at(element, field.path))
         fault = F.when(missing, f"missing_{field.name}").otherwise(f"bad_{field.name}")
         reason = reason.when(F.col(field.name).isNull(), fault)
-    return typed.withColumns(
-        {
-            position: F.when(bad_document, 0).otherwise(F.col(position) + 1),
-            "reason": reason,
-            "json_text": F.when(reason.isNotNull(), F.coalesce("json_text", F.to_json(element))),
-        }
-    ).drop("_elements", "_bad_document", "_is_object")
+
+    elements = with_fields(_elements(documents, text, position), "_element", strict)
+    judged = with_columns_once(elements, reason=reason).withColumn(
+        "json_text",
+        F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(element))),
+    )
+    return with_fields(judged, "_element", [f for f in fields if not f.strict]).drop("_element")
 
 
 def outer_apply(rows: DataFrame, array: str, position: str, item: str) -> DataFrame:
@@ -96,46 +85,12 @@ def outer_apply(rows: DataFrame, array: str, position: str, item: str) -> DataFr
     return exploded.withColumn(position, F.coalesce(F.col(position) + 1, F.lit(0)))
 
 
-def json_paths(documents: DataFrame, text: str) -> DataFrame:
-    """One row with ``path`` and ``json_type`` for every value at every depth of every element.
-
-    An element has the path ``$``. A member adds a dot and its key, an array's item ``[*]``.
-    """
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(
-            path.alias("path"), J.json_type(value).alias("json_type"), value.alias("value")
-        )
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        members = F.transform(
-            F.map_entries(J.as_members(value)),
-            lambda member: node(F.concat(path, F.lit("."), member["key"]), member["value"]),
-        )
-        items = F.transform(
-            J.as_array(value), lambda item: node(F.concat(path, F.lit("[*]")), item)
-        )
-        kind = parent["json_type"]
-        return F.when(kind == "object", members).when(kind == "array", items).otherwise(F.array())
-
-    def descend(walk: Column, _: Column) -> Column:
-        level = walk["level"]
-        visited = F.transform(level, lambda visit: visit.dropFields("value"))
-        deeper = F.struct(
-            F.flatten(F.transform(level, children)).alias("level"),
-            F.concat(walk["visited"], visited).alias("visited"),
-        )
-        return F.when(F.size(level) == 0, walk).otherwise(deeper)
-
-    described = "path: string, json_type: string"
-    top = F.transform("_elements", lambda element: node(F.lit("$"), element))
-    start = F.struct(
-        top.cast(f"array<struct<{described}, value: variant>>").alias("level"),
-        F.array().cast(f"array<struct<{described}>>").alias("visited"),
-    )
-    # A document can't be deeper than its number of opening brackets.
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    visited = F.aggregate(levels, start, descend, lambda walk: walk["visited"])
-    parsed = with_elements(documents, text, "_elements").where(F.col("_elements").isNotNull())
-    return parsed.select(*(name for name in documents.columns if name != text), F.inline(visited))
+def _elements(documents: DataFrame, text: str, position: str) -> DataFrame:
+    """Each ``_element`` with its position; a bad document is at 0 and keeps its ``json_text``."""
+    document = F.col("_document")
+    elements = F.coalesce(J.as_array(document), F.when(J.is_object(document), F.array(document)))
+    is_bad = F.col("_elements").isNull()
+    listed = parse_documents(documents, text, "_document").withColumn("_elements", elements)
+    listed = listed.withColumns({"_is_bad": is_bad, "json_text": F.when(is_bad, F.col(text))})
+    rows = outer_apply(listed.drop(text, "_document"), "_elements", position, "_element")
+    return rows.where(F.col("_is_bad") | (F.col(position) > 0)).drop("_is_bad")

@@ -3,111 +3,54 @@
 All merges here follow the same rules. Keys compare with plain equality, so a row with a null in
 its key matches nothing and is always inserted. An update replaces every stored row of its key,
 nulls included, so a stored key keeps its number of rows.
+
+The updates are measured first. If they are small, they are broadcast and no stored row is
+shuffled; otherwise both sides are shuffled once, except for the rows of hot keys.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
-from lakeferry.operators.frames import lookup_join, union_all
+from lakeferry.operators.conform import require_columns
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import broadcast_full_join, lookup_join, shuffled_full_join
+from lakeferry.operators.keys import (
+    earliest_per_key,
+    has_key,
+    latest_per_key,
+    repeated_keys,
+    stored_keys,
+)
+from lakeferry.operators.sizing import fits_broadcast
+from lakeferry.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_UPDATE = "_update"
+_STORED, _UPDATE = "_stored", "_update"
 
 
 class AmbiguousMatchError(ValueError):
     """Several rows of one delivery match the same stored row."""
 
 
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether a row can match at all: none of its key columns is null."""
-    return reduce(and_, (key.isNotNull() for key in columns(keys)))
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    others = F.struct(*columns(name for name in rows.columns if name not in keys))
-    picked = pick(others, F.struct(*columns(order))).alias("_picked")
-    keyed = rows.where(has_key(keys))
-    return keyed.groupBy(*columns(keys)).agg(picked).select(*columns(keys), "_picked.*")
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row by ``order`` of each non-null key. A hot key shrinks before the shuffle."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row by ``order`` of each non-null key."""
-    return _one_per_key(rows, keys, order, F.min_by)
-
-
-def stored_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of ``updates`` that ``target`` holds, each with its ``stored_rows``.
-
-    When the updates are small enough to broadcast, Spark filters before it aggregates, and only
-    matching keys of the target are shuffled.
-    """
-    counts = target.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"))
-    return counts.join(updates.select(*columns(keys)), list(keys), "left_semi")
-
-
-def overwrite_matches(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()
-) -> DataFrame:
-    """``target`` with its matched rows replaced. ``updates`` has one row per matching key.
-
-    With ``newer_by``, a row is only replaced by an update that is later in those columns.
-    """
-    values = [name for name in target.columns if name not in keys]
-    if not values:
-        return target
-    packed = updates.select(*columns(keys), F.struct(*columns(values)).alias(_UPDATE))
-    update = F.col(_UPDATE)
-    applies = update.isNotNull()
-    if newer_by:
-        offered = F.struct(*(update[name].alias(name) for name in newer_by))
-        applies &= offered > F.struct(*columns(newer_by))
-    merged = {name: F.when(applies, update[name]).otherwise(column(name)) for name in values}
-    joined = lookup_join(target, packed, keys, "left")
-    return joined.select(*(merged.get(name, column(name)).alias(name) for name in target.columns))
-
-
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge one delivery into ``target``. Repeats of a new key are all inserted.
 
-    Raises ``AmbiguousMatchError`` if the delivery repeats a stored key, and ``ValueError`` if
-    it lacks a column of the target. Further columns are logged and ignored.
+    Raises ``AmbiguousMatchError`` if the delivery repeats a stored key, and
+    ``MissingColumnsError`` if it lacks a column of the target. Further columns are logged and
+    ignored.
     """
     updates = _in_columns_of(target, updates)
-    stored = stored_keys(target, updates, keys)
-    repeated = updates.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    example = repeated.join(stored, list(keys), "left_semi").drop("_rows").first()
+    example = ambiguous_keys(target, updates, keys).select(*columns(keys)).first()
     if example is not None:
         raise AmbiguousMatchError(f"several updates match the stored key {example.asDict()}")
-    inserted = lookup_join(updates, stored, keys, "left_anti")
-    matching = lookup_join(updates, stored, keys, "left_semi")
-    return overwrite_matches(target, matching, keys).unionByName(inserted)
-
-
-def _in_columns_of(target: DataFrame, updates: DataFrame) -> DataFrame:
-    delivered = {name.lower() for name in updates.columns}
-    missing = [name for name in target.columns if name.lower() not in delivered]
-    if missing:
-        raise ValueError(f"the updates lack the columns {missing}")
-    extra = delivered - {name.lower() for name in target.columns}
-    if extra:
-        logger.warning("ignoring columns that the target lacks: %s", sorted(extra))
-    return updates.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in target.schema))
+    return _applied(_pairs(target, updates, keys), target, keys, F.col(_UPDATE).isNotNull())
 
 
 def merge_latest(
@@ -123,11 +66,36 @@ def merge_latest(
     update has supplied) and a late, older update can't overwrite a newer one. The result is then
     the same however the updates are cut into merges.
     """
-    latest = latest_per_key(updates, keys, order)
-    inserted = latest.join(stored_keys(target, latest, keys), list(keys), "left_anti")
-    stored = overwrite_matches(target, latest, keys, order if keep_newer else ())
-    merged = union_all([stored, inserted, updates.where(~has_key(keys))])
-    return merged.select(*columns(target.columns))
+    update = F.col(_UPDATE)
+    applies = update.isNotNull()
+    if keep_newer:
+        offered = F.struct(*(update[name].alias(name) for name in order))
+        applies &= F.col(_STORED).isNull() | (offered > F.struct(*columns(order)))
+    return _applied(_pairs(target, updates, keys, order), target, keys, applies)
+
+
+def change_feed(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """What ``merge_latest`` would really change, with the ``order`` columns of each update.
+
+    ``change_type`` is ``insert``, or ``before`` and ``after`` for each stored row that differs.
+    """
+    update = F.col(_UPDATE)
+    values = [name for name in target.columns if name not in keys]
+    old, new = columns(values), [update[name].alias(name) for name in values]
+
+    def change(change_type: str, row: list[Column]) -> Column:
+        return F.struct(F.lit(change_type).alias("change_type"), *row)
+
+    changes = F.when(F.col(_STORED).isNull(), F.array(change("insert", new))).when(
+        F.struct(*old) != F.struct(*new), F.array(change("before", old), change("after", new))
+    )
+    matched = _pairs(target, updates, keys, order).where(update.isNotNull())
+    feed = matched.select(
+        *(update[name].alias(name) for name in order), *columns(keys), F.inline(changes)
+    )
+    return feed.select(*columns([*order, "change_type", *target.columns]))
 
 
 def absent_rows(
@@ -146,38 +114,49 @@ def ambiguous_keys(
 
     Adds ``update_rows``, ``stored_rows`` and ``conflicting``: whether the repeats differ.
     """
-    values = [name for name in target.columns if name not in keys]
-    versions = updates.where(has_key(keys)).groupBy(*columns([*batch, *keys, *values]))
-    repeated = (
-        versions.agg(F.count("*").alias("_rows"))
-        .groupBy(*columns([*batch, *keys]))
-        .agg(F.sum("_rows").alias("update_rows"), (F.count("*") > 1).alias("conflicting"))
-        .where(F.col("update_rows") > 1)
+    delivered = updates.select(*columns([*batch, *target.columns]))
+    repeats = materialize(repeated_keys(delivered, [*batch, *keys]), "repeats")
+    stored = stored_keys(target, repeats.select(*columns(keys)).distinct(), keys)
+    return lookup_join(repeats, stored, keys).select(
+        *columns([*batch, *keys]),
+        F.col("row_count").alias("update_rows"),
+        "stored_rows",
+        (F.col("version_count") > 1).alias("conflicting"),
     )
-    wanted = repeated.select(*columns(keys)).distinct()
-    return lookup_join(repeated, stored_keys(target, wanted, keys), keys)
 
 
-def change_feed(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+def _pairs(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """What ``merge_latest`` would really change, with the ``order`` columns of each update.
+    """One row per row of the merged table: whether it is ``_stored``, and its ``_update``.
 
-    ``change_type`` is ``insert``, or ``before`` and ``after`` for each stored row that differs.
+    With an ``order``, only each key's latest update takes part.
     """
-    values = F.struct(*columns(name for name in target.columns if name not in keys))
-    identity = columns([*keys, *order])
-    latest = latest_per_key(updates, keys, order)
-    inserted = latest.join(stored_keys(target, latest, keys), list(keys), "left_anti")
-    inserts = inserted.unionByName(updates.where(~has_key(keys)))
-
-    before = target.select(*columns(keys), values.alias("before"))
-    after = latest.select(*identity, values.alias("after"))
-    changes = (
-        lookup_join(before, after, keys)
-        .where(F.col("before") != F.col("after"))
-        .unpivot(identity, ["before", "after"], "change_type", "_values")
-        .select(*identity, "change_type", "_values.*")
-    )
-    feed = union_all([changes, inserts.withColumn("change_type", F.lit("insert"))])
-    return feed.select(*columns([*order, "change_type", *target.columns]))
+
+    def packed(rows: DataFrame) -> DataFrame:
+        values = columns(name for name in updates.columns if name not in keys)
+        return rows.select(*columns(keys), F.struct(*values).alias(_UPDATE))
+
+    keyed = latest_per_key(updates, keys, order) if order else updates.where(has_key(keys))
+    full_join = broadcast_full_join if fits_broadcast(updates) else shuffled_full_join
+    joined = full_join(target.withColumn(_STORED, F.lit(True)), packed(keyed), keys)
+    return union_all([joined, packed(updates.where(~has_key(keys)))])
+
+
+def _applied(
+    pairs: DataFrame, target: DataFrame, keys: Sequence[str], applies: Column
+) -> DataFrame:
+    """The columns of ``target``, taken from a pair's update where that ``applies``."""
+
+    def merged(name: str) -> Column:
+        return F.when(applies, F.col(_UPDATE)[name]).otherwise(column(name)).alias(name)
+
+    return pairs.select(*(column(n) if n in keys else merged(n) for n in target.columns))
+
+
+def _in_columns_of(target: DataFrame, updates: DataFrame) -> DataFrame:
+    require_columns(updates, target.columns)
+    extra = {name.lower() for name in updates.columns} - {name.lower() for name in target.columns}
+    if extra:
+        logger.warning("ignoring columns that the target lacks: %s", sorted(extra))
+    return updates.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in target.schema))

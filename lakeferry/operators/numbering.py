@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import columns
-from lakeferry.operators.frames import lookup_join, union_all
-from lakeferry.operators.merge import has_key, merge_latest, stored_keys
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.keys import has_key, stored_keys
+from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.refusals import REPLAYED_CLAIMS, refused_batches
 from lakeferry.operators.running import with_total_before
 from lakeferry.sources.scratch import materialize
@@ -59,7 +61,8 @@ class OrderedMerge:
         target, is_repeat = self._target, F.col("_repeats").isNotNull()
         rows = lookup_join(self._accepted, self._repeats, [*self._keys, *self._order], "left")
         seeded = target.unionByName(rows.where(is_repeat).select(*columns(target.columns)))
-        return merge_latest(seeded, rows.where(~is_repeat).drop("_repeats"), self._keys, self._order)
+        others = rows.where(~is_repeat).drop("_repeats")
+        return merge_latest(seeded, others, self._keys, self._order)
 
     def ledger(self) -> DataFrame:
         """One row per batch: its ``outcome`` (created, merged or refused) and its row counts."""

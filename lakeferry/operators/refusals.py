@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakeferry.functions.names import column, columns
-from lakeferry.operators.frames import lookup_join, union_all
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 # Up to this rank, Spark keeps each group's first rows before the shuffle as well as after it.

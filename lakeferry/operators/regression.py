@@ -9,8 +9,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features count as dependent if their correlation matrix has no greater determinant than this.
-_DEPENDENT = 1e-12
+# A spread or a determinant below this share of its natural size is only rounding error.
+_NEGLIGIBLE = 1e-12
 
 
 def fit_linear(
@@ -18,35 +18,47 @@ def fit_linear(
 ) -> DataFrame:
     """Fit ``target`` to the non-null ``features`` within each group, or overall without one.
 
-    Returns ``model``, a struct of ``intercept`` and one slope named after each feature. It is
-    null if the fit isn't unique. Only means and covariances are shuffled, and the normal
-    equations are solved by Cramer's rule, which suits up to about four features.
+    Returns ``row_count``, ``model`` and ``rmse``. The model is a struct of ``intercept`` and one
+    slope named after each feature. Model and error are null if the fit isn't unique.
+
+    Only means and covariances are shuffled. The normal equations are solved by Cramer's rule,
+    which suits up to about four features.
     """
     names = [*features, target]
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    axes, goal = range(len(features)), len(features)
+    pairs = combinations_with_replacement(range(len(names)), 2)
     moments = rows.groupBy(*group).agg(
+        F.count("*").alias("row_count"),
         *(F.avg(name).alias(f"_mean_{i}") for i, name in enumerate(names)),
         *(F.covar_pop(names[i], names[j]).alias(f"_cov_{i}_{j}") for i, j in pairs),
     )
 
+    def mean(i: int) -> Column:
+        return F.col(f"_mean_{i}")
+
     def covariance(i: int, j: int) -> Column:
         return F.col(f"_cov_{min(i, j)}_{max(i, j)}")
 
-    axes, goal = range(len(features)), len(features)
+    def slope(solved: int) -> Column:
+        replaced = [[covariance(i, goal if j == solved else j) for j in axes] for i in axes]
+        return _determinant(replaced) / F.col("_determinant")
+
     determinant = _determinant([[covariance(i, j) for j in axes] for i in axes])
-    slopes = [
-        F.try_divide(
-            _determinant([[covariance(i, goal if j == solved else j) for j in axes] for i in axes]),
-            determinant,
-        )
-        for solved in axes
-    ]
-    intercept = F.col(f"_mean_{goal}") - sum(slopes[i] * F.col(f"_mean_{i}") for i in axes)
-    model = F.struct(
-        intercept.alias("intercept"), *(slope.alias(name) for slope, name in zip(slopes, features))
+    natural_size = math.prod(covariance(i, i) + _NEGLIGIBLE * mean(i) * mean(i) for i in axes)
+    solved = moments.withColumn(
+        "_determinant", F.when(determinant > _NEGLIGIBLE * natural_size, determinant)
+    ).withColumns({name: slope(i) for i, name in enumerate(features)})
+
+    slopes = [F.col(name) for name in features]
+    intercept = mean(goal) - sum(slopes[i] * mean(i) for i in axes)
+    unexplained = covariance(goal, goal) - sum(slopes[i] * covariance(i, goal) for i in axes)
+    model = F.struct(intercept.alias("intercept"), *slopes)
+    return solved.select(
+        *group,
+        "row_count",
+        F.when(F.col("_determinant").isNotNull(), model).alias("model"),
+        F.sqrt(F.abs(unexplained)).alias("rmse"),
     )
-    unique = determinant > _DEPENDENT * math.prod(covariance(i, i) for i in axes)
-    return moments.select(*group, F.when(unique, model).alias("model"))
 
 
 def predict(model: Column, features: Sequence[str]) -> Column:

@@ -20,14 +20,16 @@ PERSON_FIELDS = (
     JsonField("age", "$.age", J.as_int),
     JsonField("date_of_birth", "$.dob", J.as_timestamp),
     JsonField("skills", "$.info.skills", J.as_text_array),
+    # The same texts with null for numbers and booleans, for the checks that concern only strings.
+    JsonField("first_name_string", "$.info.name", J.as_string),
+    JsonField("last_name_string", "$.info.surname", J.as_string),
+    JsonField("skill_strings", "$.info.skills", J.as_string_array),
 )
 DETAILS = ("first_name", "last_name", "age", "date_of_birth")
 
 # The lengths declared on the SQL side, which cuts longer values without a word.
 NAME_LENGTH, SKILL_LENGTH = 50, 8
 
-_PATHS = {field.name: field.path for field in PERSON_FIELDS}
-
 
 def shred_people(documents: DataFrame) -> DataFrame:
     """One row per element of the distinct ``documents``, typed or with a ``reason`` against it."""
@@ -51,11 +53,6 @@ def skill_rows(elements: DataFrame) -> DataFrame:
     return rows.select("doc_id", "person_no", "skill_no", "id", *DETAILS, "skill")
 
 
-def skill_strings() -> Column:
-    """An element's skills, with null in place of any that is no JSON string."""
-    return F.transform(J.as_array(J.value_at(F.col("element"), _PATHS["skills"])), J.as_string)
-
-
 def overlong_values() -> Column:
     """The names and skills of an element that exceed their declared lengths."""
 
@@ -68,12 +65,14 @@ def overlong_values() -> Column:
         )
         return F.when(F.length(text) > limit, found)
 
-    names = (
-        finding(name, F.lit(0), J.as_string(J.value_at(F.col("element"), _PATHS[name])), NAME_LENGTH)
-        for name in ("first_name", "last_name")
+    names = F.array(
+        finding("first_name", F.lit(0), F.col("first_name_string"), NAME_LENGTH),
+        finding("last_name", F.lit(0), F.col("last_name_string"), NAME_LENGTH),
+    )
+    skills = F.transform(
+        "skill_strings", lambda text, index: finding("skill", index + 1, text, SKILL_LENGTH)
     )
-    skills = F.transform(skill_strings(), lambda text, i: finding("skill", i + 1, text, SKILL_LENGTH))
-    return F.array_compact(F.concat(F.array(*names), F.coalesce(skills, F.array())))
+    return F.array_compact(F.concat(names, F.coalesce(skills, F.array())))
 
 
 def _unseen(store: TableStore, documents: DataFrame, table: str) -> tuple[DataFrame, dict]:
@@ -88,8 +87,9 @@ def _unseen(store: TableStore, documents: DataFrame, table: str) -> tuple[DataFr
 def append_skills(store: TableStore, documents: DataFrame) -> dict[str, Change]:
     """The changes that add the skill rows, rejects and overlong values of unseen documents."""
     unseen, noted = _unseen(store, documents, SKILLS)
-    shredded = shred_people(unseen).withColumn("overlong", overlong_values()).drop("element")
-    elements = materialize(shredded, "people")
+    shredded = shred_people(unseen).withColumn("overlong", overlong_values())
+    kept = ["doc_id", "person_no", "id", *DETAILS, "skills", "overlong", "reason", "json_text"]
+    elements = materialize(shredded.select(*kept), "people")
     return {
         SKILLS: Append(skill_rows(elements)),
         QUARANTINE: Append(rejected(elements)),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lakeferry.catalog import calls
 from lakeferry.catalog.messages import register_messages, registered_tables
 from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog, catalog_store
-from lakeferry.operators.frames import lookup_join, union_all
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.numbering import with_group_positions
 from lakeferry.sources.store import Append, Replace, TableStore
 from lakeferry.sources.tables import read_table
@@ -44,7 +45,9 @@ def create_schemas_if_absent(
     requests = _requests(spark, data_dir).where(F.col("proc_name") == calls.CREATE_SCHEMA)
     store.commit({SCHEMAS: Append(Catalog.stored(store).new_schemas(requests.where("valid")))})
 
-    outcome = F.when(~F.col("valid"), "invalid").when(F.col("created"), "created").otherwise("exists")
+    outcome = (
+        F.when(~F.col("valid"), "invalid").when(F.col("created"), "created").otherwise("exists")
+    )
     answered = _with_created(requests, store, SCHEMAS)
     return answered.select("call_id", "schema_name", outcome.alias("outcome"))
 
@@ -80,7 +83,8 @@ def drop_schemas_cascade(
     catalog = Catalog.stored(store)
     requests = calls.valid_calls(_requests(spark, data_dir), calls.DROP_SCHEMA)
     schemas = catalog.requested_schemas(requests).select("schema_id", "schema_name")
-    tables = lookup_join(catalog.tables.select("schema_id", "table_id", "name"), schemas, ["schema_id"])
+    names = catalog.tables.select("schema_id", "table_id", "name")
+    tables = lookup_join(names, schemas, ["schema_id"])
 
     order = [F.lower("name").asc_nulls_last(), "table_id"]
     steps = with_group_positions(union_all([tables, schemas]), ["schema_id"], order, "step").select(

@@ -9,21 +9,32 @@ from pyspark.sql import functions as F
 
 from lakeferry.catalog.messages import screen, usable_requests
 from lakeferry.catalog.model import NAME, ORIGIN, Catalog, ordered_columns
-from lakeferry.functions.declarations import creation_statement, lake_type_name, sql_type_name
+from lakeferry.functions.declarations import (
+    creation_statement,
+    declared_columns,
+    has_column_list,
+    lake_type_name,
+    sql_type_name,
+    type_differences,
+    types_by_name,
+)
 from lakeferry.functions.paths import folder_of
 from lakeferry.operators.components import connected_components
-from lakeferry.operators.frames import lookup_join
-from lakeferry.operators.merge import latest_per_key
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.keys import latest_per_key
 from lakeferry.operators.numbering import with_row_numbers
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.store import Replace, TableStore
 from lakeferry.sources.tables import read_table
 
 
+def _announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_requests(screen(read_table(spark, data_dir, "result_messages")))
+
+
 def _announced_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_table(spark, data_dir, "result_messages")
-    usable = usable_requests(screen(messages))
-    return usable.select(*NAME, *ORIGIN, folder_of(F.col("location")).alias("folder"))
+    folder = folder_of(F.col("location")).alias("folder")
+    return _announcements(spark, data_dir).select(*NAME, *ORIGIN, folder)
 
 
 def schema_table_list(
@@ -96,7 +107,9 @@ def external_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = read_table(spark, data_dir, "table_columns")
     declared = ordered_columns(columns, sql_type_name(F.col("spark_type")))
     entries = Catalog.read(spark, data_dir).entries().join(declared, "table_id", "left")
-    statement = creation_statement(*map(F.col, ["schema_name", "table_name", "location", "columns"]))
+    statement = creation_statement(
+        F.col("schema_name"), F.col("table_name"), F.col("location"), F.col("columns")
+    )
     supported = F.forall("columns", lambda column: column["type"].isNotNull())
     return entries.select(
         "table_id", "schema_name", "table_name", F.when(supported, statement).alias("statement")
@@ -129,6 +142,31 @@ def stale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where(F.col("catalog_folder") != F.col("message_folder"))
 
 
+def declared_column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns in which a table's latest creation statement departs from its data.
+
+    Recreating such a table from its message would hide a column, or read it in the wrong type.
+    Names and types compare in lower case, and a type is null on the side that lacks the column.
+    """
+    query = F.col("creation_query")
+    listing = _announcements(spark, data_dir).where(has_column_list(query))
+    declared = latest_per_key(listing.select(*NAME, *ORIGIN, query), NAME, ORIGIN).select(
+        *NAME,
+        F.col("created_by").alias("message_id"),
+        types_by_name(declared_columns(query)).alias("declared"),
+    )
+    stored_type = F.coalesce(sql_type_name(F.col("spark_type")), F.lit("unsupported"))
+    stored = ordered_columns(read_table(spark, data_dir, "table_columns"), stored_type)
+
+    tables = lookup_join(Catalog.read(spark, data_dir).entries(), declared, NAME)
+    differences = type_differences(F.col("declared"), types_by_name(F.col("columns")))
+    return tables.join(stored, "table_id").select(
+        "table_id",
+        "message_id",
+        F.inline(differences).alias("column_name", "declared_type", "stored_type"),
+    )
+
+
 def table_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tables and folders that aliases and moves tie together, over any number of steps.
 
@@ -143,7 +181,9 @@ def table_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     edges = lookup_join(links, tables, NAME).selectExpr("folder AS a", "node AS b")
     labels = connected_components(edges)
-    folders = labels.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    folders = labels.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
 
     placed = lookup_join(tables, labels, ["node"], "left")
     placed = placed.select(*NAME, F.coalesce("component", "node").alias("component"))

@@ -1,6 +1,6 @@
 """The results of the catalog reports, in DuckDB's SQL."""
 
-from lakeferry.plans.shared_sql import ENTRIES, MESSAGES
+from lakeferry.plans.shared_sql import DECLARED, ENTRIES, MESSAGES
 
 SCHEMA_TABLE_LIST = f"""
 WITH {ENTRIES} SELECT table_id, table_name FROM entries WHERE schema_key = 'weather'
@@ -63,7 +63,8 @@ EXTERNAL_TABLE_STATEMENTS = f"""
 WITH {ENTRIES}, {_TRANSLATED},
 lists AS (
     SELECT table_id,
-           string_agg({_identifier("column_name")} || ' ' || sql_type, ', ' ORDER BY ordinal) AS list
+           string_agg({_identifier("column_name")} || ' ' || sql_type, ', ' ORDER BY ordinal)
+               AS list
     FROM translated GROUP BY table_id HAVING count(sql_type) = count(*)
 )
 SELECT table_id, schema_name, table_name,
@@ -93,6 +94,31 @@ FROM entries JOIN latest USING (schema_key, table_key)
 WHERE catalog_folder <> message_folder
 """
 
+DECLARED_COLUMN_MISMATCHES = f"""
+WITH {ENTRIES}, {MESSAGES}, {DECLARED}, {_TRANSLATED},
+latest AS (
+    SELECT * FROM usable SEMI JOIN closed USING (message_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY schema_key, table_key ORDER BY received_at DESC, message_id DESC) = 1
+),
+compared AS (
+    SELECT table_id, message_id FROM entries JOIN latest USING (schema_key, table_key)
+    SEMI JOIN table_columns USING (table_id)
+),
+said AS (
+    SELECT table_id, message_id, lower(declared.column_name) AS column_name,
+           first(lower(sql_type) ORDER BY ordinal) AS declared_type
+    FROM compared JOIN declared USING (message_id) GROUP BY 1, 2, 3
+),
+held AS (
+    SELECT table_id, message_id, lower(translated.column_name) AS column_name,
+           first(coalesce(sql_type, 'unsupported') ORDER BY ordinal) AS stored_type
+    FROM compared JOIN translated USING (table_id) GROUP BY 1, 2, 3
+)
+SELECT * FROM said FULL JOIN held USING (table_id, message_id, column_name)
+WHERE declared_type IS DISTINCT FROM stored_type
+"""
+
 TABLE_ALIAS_GROUPS = f"""
 WITH RECURSIVE {ENTRIES}, {MESSAGES},
 links AS (
@@ -105,7 +131,8 @@ reached(schema_key, table_key, folder) AS (
     SELECT r.schema_key, r.table_key, further.folder
     FROM reached r
     JOIN links near ON near.folder = r.folder
-    JOIN links further ON further.schema_key = near.schema_key AND further.table_key = near.table_key
+    JOIN links further
+        ON further.schema_key = near.schema_key AND further.table_key = near.table_key
 ),
 grouped AS (
     SELECT schema_key, table_key, min(folder) AS group_folder, count(*) AS folder_count

@@ -96,8 +96,8 @@ def hottest_days(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
     """Rank each station's hottest days; of equally hot ones the earlier comes first."""
     hottest_first = Window.partitionBy("station").orderBy(F.desc("tmax"), "day")
     days = daily(read_lake(spark, data_dir), "tmax", F.max("tmax"))
-    ranked = days.select("station", F.row_number().over(hottest_first).alias("place"), "day", "tmax")
-    return ranked.where(F.col("place") <= places)
+    ranked = days.withColumn("place", F.row_number().over(hottest_first))
+    return ranked.where(F.col("place") <= places).select("station", "place", "day", "tmax")
 
 
 def outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

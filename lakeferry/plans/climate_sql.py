@@ -16,7 +16,8 @@ CALENDAR_GAPS = f"""
 WITH {DATED}
 SELECT station, day + 1 AS gap_start, next_day - 1 AS gap_end,
        (next_day - day - 1)::INT AS missing_days
-FROM (SELECT station, day, lead(day) OVER (PARTITION BY station ORDER BY day) AS next_day FROM dated)
+FROM (SELECT station, day, lead(day) OVER (PARTITION BY station ORDER BY day) AS next_day
+      FROM dated)
 WHERE next_day - day > 1
 """
 

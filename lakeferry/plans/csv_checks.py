@@ -13,9 +13,9 @@ from lakeferry.lake.runs import LANDING, resolve_runs
 from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import file_schemas, sampled_layout_types
 from lakeferry.operators.digests import repeated_contents
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import Replace, TableStore
+from lakeferry.sources.store import Partitioning, Replace, TableStore
 from lakeferry.sources.tables import read_table
 
 
@@ -107,22 +107,22 @@ def csv_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Divide all rows between the tables ``accepted`` and ``quarantine``; return the latter."""
+    """Divide all rows between the folders ``accepted`` and ``quarantine``; return the latter.
+
+    Both are partitions of the table ``screened_rows``, so each line is read and written once.
+    """
     store = TableStore(spark, output_dir)
     screened = csv_rows.screen_rows(_lines(spark, data_dir), readings.MEASURES)
-    rows, is_bad = materialize(screened, "screened"), F.col("reason").isNotNull()
-    store.commit(
-        {
-            "quarantine": Replace(rows.where(is_bad)),
-            "accepted": Replace(rows.where(~is_bad).select("file_id", "line_no", "line")),
-        }
-    )
-    return store.read("quarantine")
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    by_verdict = Partitioning("verdict", verdict, rebalance=False)
+    store.commit({"screened_rows": Replace(screened, by_verdict)})
+    return store.read("screened_rows", {"quarantine"})
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's header with the weather columns; extra ones don't block a merge."""
-    files = _files(spark, data_dir).join(csv_rows.headers(_lines(spark, data_dir)), "file_id", "left")
+    headers = csv_rows.headers(_lines(spark, data_dir))
+    files = _files(spark, data_dir).join(headers, "file_id", "left")
     names, wanted = F.coalesce("folded", F.array()), F.lit(list(readings.CSV_COLUMNS))
     compared = files.select(
         "file_id",
@@ -142,7 +142,7 @@ def csv_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir)
     key_index = csv_fields.index_of(F.col("folded"), "time").alias("key_index")
-    files = csv_rows.headers(lines).select("file_id", key_index).where(F.col("key_index") >= 0)
+    files = csv_rows.header_table(lines, key_index).where(F.col("key_index") >= 0)
     key = csv_rows.field_at(F.col("key_index")).alias("key")
     keys = csv_rows.rows_under(lines, files).groupBy("file_id", key).count()
 

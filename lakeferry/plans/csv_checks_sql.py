@@ -61,7 +61,8 @@ WHERE reason IS NOT NULL
 CSV_HEADER_CHECK = f"""
 WITH {CSV},
 compared AS (
-    SELECT file_id, coalesce(folded, []) AS found, ['time', 'tavg', 'tmin', 'tmax', 'prcp'] AS wanted
+    SELECT file_id, coalesce(folded, []) AS found,
+           ['time', 'tavg', 'tmin', 'tmax', 'prcp'] AS wanted
     FROM landed_files LEFT JOIN headers USING (file_id)
 )
 SELECT *, len(missing_columns) + len(repeated_columns) = 0 AS mergeable

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.bloom import BloomTable
-from lakeferry.operators.merge import has_key
+from lakeferry.operators.keys import has_key
 from lakeferry.readings import KEY, MEASURES, read_lake, read_updates
 
 # 2**13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
@@ -36,11 +36,12 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
     both = sketches(lake, "stored").join(sketches(updates, "delivered"), "station", "full")
     stored, delivered = F.col("stored"), F.col("delivered")
+    merged = F.coalesce(F.hll_union(stored, delivered), stored, delivered)
     return both.select(
         "station",
         estimate(stored).alias("stored_keys"),
         estimate(delivered).alias("update_keys"),
-        estimate(F.coalesce(F.hll_union(stored, delivered), stored, delivered)).alias("merged_keys"),
+        estimate(merged).alias("merged_keys"),
     )
 
 

@@ -12,11 +12,11 @@ from lakeferry.catalog.model import Catalog, as_requests, catalog_store
 from lakeferry.functions import paths
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
 from lakeferry.lake.loader import Lake
-from lakeferry.lake.runs import LANDING, TABLE, resolve_runs, valid_runs
+from lakeferry.lake.runs import LANDING, TABLE, RunParameters, resolve_runs, valid_runs
 from lakeferry.operators.csv_inference import file_schemas
 from lakeferry.operators.csv_rows import headers
-from lakeferry.operators.frames import lookup_join
-from lakeferry.operators.merge import latest_per_key
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.keys import latest_per_key
 from lakeferry.sources.scratch import materialize, scratch_path
 from lakeferry.sources.store import Append, Replace, TableStore
 from lakeferry.sources.tables import read_table
@@ -28,15 +28,24 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_landed_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_path_prefix: str | None = None,
+    file_name: str | None = None,
+    storage_account: str | None = None,
 ) -> DataFrame:
     """Load all landed weather files in landing order, and return every row of the lake.
 
     A table's first file creates it and later ones merge into it on ``time``. Bad lines and
     refused files go to the quarantine; each loaded file leaves a result message.
+
+    Given any of the three parameters of a run, only the files of that run are loaded.
     """
+    files, lines = _landed(spark, data_dir)
+    run = RunParameters(input_path_prefix, file_name, storage_account)
     lake = Lake(TableStore(spark, output_dir), WEATHER_LAYOUT)
-    lake.load(*_landed(spark, data_dir))
+    lake.load(files if run == RunParameters() else run.select(files), lines)
     return lake.rows().select(*TABLE, *readings.CSV_COLUMNS)
 
 
@@ -52,7 +61,9 @@ def ingest_file_outcomes(
     founders = lake.tables().select("file_id", F.lit("created").alias("founded"))
     outcome = F.coalesce(F.when(F.col("reason").isNotNull(), "refused"), "founded", F.lit("merged"))
     runs = lake.runs().join(founders, "file_id", "left")
-    return runs.select("file_id", *TABLE, outcome.alias("outcome"), "reason", "good_rows", "bad_rows")
+    return runs.select(
+        "file_id", *TABLE, outcome.alias("outcome"), "reason", "good_rows", "bad_rows"
+    )
 
 
 def ingest_inferred_tables(
@@ -118,9 +129,8 @@ def ingest_result_messages(
     files, lines = _landed(spark, data_dir)
     published = store.read_or_empty("manifest", "file_id bigint")
     runs = valid_runs(files.join(published, "file_id", "left_anti"))
-    message = result_message(*map(F.col, ["dataset", "table_name", "location", "columns"]))
     entries = runs.join(file_schemas(lines), "file_id").select(
-        "file_id", message.alias("message"), F.current_timestamp().alias("published_at")
+        "file_id", result_message().alias("message"), F.current_timestamp().alias("published_at")
     )
     store.commit({"manifest": Append(entries)})
 
@@ -181,7 +191,8 @@ def landing_to_catalog(
     announced = F.col("reason").isNull()
     requests = as_requests(unpack(outbox.where(announced)), *LANDING)
     silent = Replace(outbox.where(~announced).select("file_id", "reason"))
-    store.commit({**Catalog.stored(store).additions(requests).as_addition(), "silent_files": silent})
+    additions = Catalog.stored(store).additions(requests)
+    store.commit({**additions.as_addition(), "silent_files": silent})
 
     created = Catalog(store.read(model.SCHEMAS), store.read_last_written(model.TABLES)).entries()
     new = store.read_last_written(model.SCHEMAS).select("schema_id", F.lit(True).alias("new"))

@@ -32,7 +32,8 @@ WITH {RUNS}
 SELECT '/' || container || '/output/schema/' || dataset || '/result.json' AS path,
        dataset AS schema_name, table_name, location
 FROM runs WHERE valid
-QUALIFY row_number() OVER (PARTITION BY container, dataset ORDER BY landed_at DESC, file_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY container, dataset ORDER BY landed_at DESC, file_id DESC) = 1
 """
 
 LANDING_TO_CATALOG = f"""

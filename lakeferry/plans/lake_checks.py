@@ -14,6 +14,7 @@ from lakeferry.catalog.model import Catalog
 from lakeferry.functions.dates import whole_instant
 from lakeferry.functions.declarations import PUBLISHED_TEXT_LENGTH
 from lakeferry.operators.frames import with_columns_once
+from lakeferry.operators.keys import repeated_keys
 from lakeferry.operators.numbering import with_row_numbers
 from lakeferry.operators.profile import column_profile, exceeds_lengths
 from lakeferry.readings import COLUMNS, DECLARED_TIME_LENGTH, KEY, MEASURES, READINGS, read_lake
@@ -110,11 +111,7 @@ def lake_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys stored more than once, and how many different versions each has."""
-    versions = read_lake(spark, data_dir).where(F.col("time").isNotNull()).groupBy(*COLUMNS).count()
-    keys = versions.groupBy(*KEY).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("version_count")
-    )
-    return keys.where(F.col("row_count") > 1)
+    return repeated_keys(read_lake(spark, data_dir), KEY)
 
 
 def lake_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ SELECT station, count(*) AS row_count, count(*) FILTER (time IS NULL) AS null_ti
        count(time) FILTER ({DAY} IS NULL) AS bad_time_rows,
        count(*) FILTER (list_count([tavg, tmin, tmax, prcp]) = 0) AS empty_rows,
        count(*) FILTER (tavg NOT BETWEEN -90 AND 60 OR tmin NOT BETWEEN -90 AND 60
-                        OR tmax NOT BETWEEN -90 AND 60 OR prcp NOT BETWEEN 0 AND 2000) AS range_rows,
+                        OR tmax NOT BETWEEN -90 AND 60 OR prcp NOT BETWEEN 0 AND 2000)
+           AS range_rows,
        count(*) FILTER (sound <> list_sort(sound)) AS order_rows
 FROM (SELECT *, list_filter([tmin, tavg, tmax], lambda t: t BETWEEN -90 AND 60) AS sound
       FROM lake_readings)

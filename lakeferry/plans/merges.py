@@ -24,7 +24,7 @@ from lakeferry.readings import (
     readings_store,
 )
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import Append, Link, Replace, TableStore
+from lakeferry.sources.store import Append, Link, Replace, ReplacePartitions, TableStore
 from lakeferry.sources.tables import SCHEMAS, table_path
 
 
@@ -122,7 +122,8 @@ def upsert_change_feed(
 ) -> DataFrame:
     """Write the rows that the merge inserts, and those it changes both before and after."""
     store = TableStore(spark, output_dir)
-    feed = merge.change_feed(read_lake(spark, data_dir), read_updates(spark, data_dir), KEY, ARRIVAL)
+    lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
+    feed = merge.change_feed(lake, updates, KEY, ARRIVAL)
     store.commit({"changes": Replace(feed.drop("arrived_at"))})
     return store.read("changes")
 
@@ -141,7 +142,7 @@ def upsert_partition_rewrite(
     updates = read_updates(spark, data_dir)
     touched = months.touched_by(updates)
     merged = merge.merge_latest(store.read(READINGS, touched), updates, KEY, ARRIVAL)
-    store.commit({READINGS: Replace(merged, months)})
+    store.commit({READINGS: ReplacePartitions(merged, months)})
 
     after = store.partition_sizes(READINGS).withColumnRenamed("count", "rows_after")
     sizes = before.join(after, "month", "right").fillna(0)

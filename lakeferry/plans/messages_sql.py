@@ -1,6 +1,6 @@
 """The results of the message jobs, in DuckDB's SQL."""
 
-from lakeferry.plans.shared_sql import ENTRIES, MESSAGES
+from lakeferry.plans.shared_sql import DECLARED, ENTRIES, MESSAGES
 
 MESSAGE_TEXT_LINES = r"""
 SELECT message_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
@@ -26,39 +26,10 @@ SELECT message_id,
 FROM messages
 """
 
-# The statement's pieces with their depth, up to the end of the first list, and its entries.
-_DECLARED = r"""
-pieces AS (
-    SELECT *, sum((piece = '(')::INT - (piece = ')')::INT)
-                  OVER (PARTITION BY message_id ORDER BY place) AS depth
-    FROM (
-        SELECT message_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
-        FROM (SELECT message_id,
-                     regexp_extract_all(regexp_extract(creation_query, '(?s)\(.*'), '[(),]|[^(),]+')
-                         AS parts
-              FROM messages)
-    )
-),
-closed AS (SELECT message_id, min(place) AS list_end FROM pieces WHERE depth = 0 GROUP BY 1),
-list_entries AS (
-    SELECT message_id, entry_no, string_agg(piece, '' ORDER BY place) AS entry
-    FROM (SELECT *, piece = ',' AND depth = 1 AS divides,
-                 sum(divides::INT) OVER (PARTITION BY message_id ORDER BY place) AS entry_no
-          FROM pieces JOIN closed USING (message_id) WHERE place > 1 AND place < list_end)
-    WHERE NOT divides GROUP BY ALL
-),
-declared AS (
-    SELECT message_id,
-           (row_number() OVER (PARTITION BY message_id ORDER BY entry_no))::INT AS ordinal,
-           regexp_extract(entry, '(?s)^\s*(\S.*?)\s+(\S+)\s*$', 1) AS column_name,
-           regexp_extract(entry, '(\S+)\s*$', 1) AS sql_type
-    FROM list_entries WHERE regexp_matches(entry, '\S\s+\S')
-)"""
-
-MESSAGE_DDL_COLUMNS = f"WITH {MESSAGES}, {_DECLARED} SELECT * FROM declared"
+MESSAGE_DDL_COLUMNS = f"WITH {MESSAGES}, {DECLARED} SELECT * FROM declared"
 
 MESSAGE_SCHEMA_CHANGES = f"""
-WITH {MESSAGES}, {_DECLARED},
+WITH {MESSAGES}, {DECLARED},
 ends AS (
     SELECT lower(m.schema_name) AS schema_name, lower(m.table_name) AS table_name,
            first(message_id ORDER BY received_at, message_id) AS first_id,

@@ -18,6 +18,7 @@ _DAYS_FOR_A_TREND = 365
 
 # A share of wet days is trusted over the broader one behind it from about this many examples on.
 _PRIOR_EXAMPLES = 20
+_RAIN_CELL = ["station", "month", "after_wet"]
 
 
 def impute_tavg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def impute_tavg(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["tmin", "tmax"]
     eligible = read_lake(spark, data_dir).where(plausible("tmin") <= plausible("tmax"))
     training = eligible.where(F.col("tavg").between(F.col("tmin"), F.col("tmax")))
-    model = fit_linear(training, features, "tavg").scalar()
+    model = fit_linear(training, features, "tavg").select("model").scalar()
     missing = eligible.where(F.col("tavg").isNull()).withColumn("model", model)
     estimate = predict(F.col("model"), features).alias("tavg_estimate")
     return missing.select("station", "time", *features, estimate)
@@ -38,23 +39,15 @@ def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     years = F.datediff("day", F.lit(_EPOCH)) / _DAYS_PER_YEAR
     features = {"years": years, "cos": F.cos(math.tau * years), "sin": F.sin(math.tau * years)}
-    # One shuffle of the daily rows serves both the fit and the measuring of its residuals.
-    days = daily(read_lake(spark, data_dir), "tavg", F.avg("tavg")).repartition("station")
-    days = days.withColumns(features)
-    models = fit_linear(days, list(features), "tavg", ["station"])
-
-    residual = F.col("tavg") - predict(F.col("model"), list(features))
-    fits = (
-        days.join(models, "station")
-        .groupBy("station")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.first("model.years").alias("trend_per_year"),
-            F.hypot(F.first("model.cos"), F.first("model.sin")).alias("amplitude"),
-            F.sqrt(F.avg(residual * residual)).alias("rmse"),
-        )
+    days = daily(read_lake(spark, data_dir), "tavg", F.avg("tavg")).withColumns(features)
+    fits = fit_linear(days, list(features), "tavg", ["station"])
+    return fits.where(F.col("row_count") >= _DAYS_FOR_A_TREND).select(
+        "station",
+        F.col("row_count").alias("day_count"),
+        F.col("model.years").alias("trend_per_year"),
+        F.hypot("model.cos", "model.sin").alias("amplitude"),
+        "rmse",
     )
-    return fits.where(F.col("day_count") >= _DAYS_FOR_A_TREND)
 
 
 def rain_next_day(
@@ -66,33 +59,41 @@ def rain_next_day(
     all stations, then per station, then per station and month, each level leaning on the one
     before where it has few examples.
     """
+    examples = materialize(_rain_examples(read_lake(spark, data_dir)), "examples")
+    is_training = F.col("day") < F.lit(first_scored)
+    scored = examples.where(~is_training).join(_wet_chances(examples, is_training), _RAIN_CELL)
+    return scored.select("station", "day", "wet", "probability")
+
+
+def _rain_examples(readings: DataFrame) -> DataFrame:
+    """The days for which it is known whether they were ``wet``, and whether ``after_wet``."""
     by_day = Window.partitionBy("station").orderBy("day")
-    days = daily(read_lake(spark, data_dir), "prcp", F.max("prcp"))
-    days = days.select("station", "day", (F.col("prcp") > 0).alias("wet"))
+    days = daily(readings, "prcp", F.max("prcp")).withColumn("wet", F.col("prcp") > 0)
     follows = F.lag("day").over(by_day) == F.date_sub("day", 1)
-    examples = days.withColumn("after_wet", F.when(follows, F.lag("wet").over(by_day)))
-    examples = examples.where(F.col("after_wet").isNotNull()).withColumn("month", F.month("day"))
-    examples = materialize(examples, "examples")
+    after_wet = F.when(follows, F.lag("wet").over(by_day)).alias("after_wet")
+    examples = days.select("station", "day", F.month("day").alias("month"), "wet", after_wet)
+    return examples.where(F.col("after_wet").isNotNull())
+
 
-    cell, is_training = ["station", "month", "after_wet"], F.col("day") < F.lit(first_scored)
-    cells = examples.groupBy(*cell).agg(
+def _wet_chances(examples: DataFrame, is_training: Column) -> DataFrame:
+    """The ``probability`` for every cell that occurs, learned from the training examples alone."""
+    cells = examples.groupBy(*_RAIN_CELL).agg(
         F.count_if(is_training).alias("days"), F.count_if(is_training & F.col("wet")).alias("wets")
     )
 
     def overall(after_wet: bool) -> Column:
-        wets, total = (F.sum(F.when(F.col("after_wet") == after_wet, F.col(c))) for c in ("wets", "days"))
-        return (F.zeroifnull(wets) + 1) / (F.zeroifnull(total) + 2)
+        counted = (F.col("after_wet") == after_wet).cast("int")
+        return (F.sum(counted * F.col("wets")) + 1) / (F.sum(counted * F.col("days")) + 2)
 
-    def leaning_on(prior: Column, wets: Column, total: Column) -> Column:
-        return (wets + _PRIOR_EXAMPLES * prior) / (total + _PRIOR_EXAMPLES)
+    def leaning_on(prior: Column, wets: Column, days: Column) -> Column:
+        return (wets + _PRIOR_EXAMPLES * prior) / (days + _PRIOR_EXAMPLES)
 
     station = Window.partitionBy("station", "after_wet")
     chance = F.col("overall")[F.col("after_wet").cast("int")]
     chance = leaning_on(chance, F.sum("wets").over(station), F.sum("days").over(station))
     chance = leaning_on(chance, F.col("wets"), F.col("days"))
-    model = cells.withColumn("overall", cells.agg(F.array(overall(False), overall(True))).scalar())
-    model = model.select(*cell, chance.alias("probability"))
-    return examples.where(~is_training).join(model, cell).select("station", "day", "wet", "probability")
+    both_overall = cells.agg(F.array(overall(False), overall(True))).scalar()
+    return cells.withColumn("overall", both_overall).withColumn("probability", chance)
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str, climates: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import people
-from lakeferry.operators.json_shred import json_paths
+from lakeferry.operators.json_paths import path_profile
 from lakeferry.sources.store import Replace, TableStore
 from lakeferry.sources.tables import read_table
 
@@ -15,8 +15,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people_docs")
 
 
+def _distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _documents(spark, data_dir).select("doc_id", "doc").distinct()
+
+
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people.shred_people(_documents(spark, data_dir).select("doc_id", "doc").distinct())
+    return people.shred_people(_distinct_texts(spark, data_dir))
 
 
 def people_shred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def people_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def people_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each skill's mentions and the different people who list it, whatever its case."""
     persons = people.accepted(_elements(spark, data_dir))
-    mentions = persons.select("id", F.explode(people.skill_strings()).alias("skill"))
+    mentions = persons.select("id", F.explode_outer("skill_strings").alias("skill"))
     skills = mentions.withColumn("skill", F.lower(F.trim("skill"))).where(F.col("skill") != "")
     return skills.groupBy("skill").agg(
         F.count("*").alias("mention_count"), F.count_distinct("id").alias("people_count")
@@ -69,7 +73,4 @@ def people_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values and documents of every path and JSON type, to decide what to declare."""
-    values = json_paths(_documents(spark, data_dir).select("doc_id", "doc").distinct(), "doc")
-    return values.groupBy("path", "json_type").agg(
-        F.count("*").alias("value_count"), F.count_distinct("doc_id").alias("doc_count")
-    )
+    return path_profile(_distinct_texts(spark, data_dir), "doc")

@@ -47,7 +47,8 @@ WITH {PERSONS}
 SELECT id, first_name, last_name, age, date_of_birth, doc_id,
        count(*) OVER (PARTITION BY id) AS entry_count
 FROM persons
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, doc_id DESC, person_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY received_at DESC, doc_id DESC, person_no DESC) = 1
 """
 
 PEOPLE_SKILL_COUNTS = f"""

@@ -54,7 +54,7 @@ def by_month() -> Partitioning:
 
 def by_year() -> Partitioning:
     """One folder per year of the key's day."""
-    return Partitioning("year", year_label(F.col("time")))
+    return Partitioning("year", year_label(F.col("time")), rebalance=False)
 
 
 def plausible(measure: str) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,13 @@ from lakeferry.functions.names import quoted, string_literal
 from lakeferry.sources import files
 from lakeferry.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
+
+def is_catalog_name(name: str) -> bool:
+    """Whether Spark's catalog accepts ``name`` for a database or a table."""
+    return re.fullmatch(r"\w+", name, re.ASCII) is not None
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,27 +29,38 @@ class Database:
     name: str
 
     @classmethod
-    def create_if_absent(cls, spark: SparkSession, name: str, location: str) -> Database:
-        """The database ``name``, created at ``location`` unless it exists."""
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {string_literal(location)}"
-        )
+    def create_if_absent(
+        cls, spark: SparkSession, name: str, location: str | None = None
+    ) -> Database:
+        """The database ``name``, created at ``location`` or in the warehouse unless it exists."""
+        placed = f"LOCATION {string_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {placed}")
         return cls(spark, name)
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str) -> Database:
         """A database named after ``folder``, so that jobs on other folders never meet in it."""
-        digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()
-        return cls.create_if_absent(spark, f"weather_{digest[:12]}", scratch_path(spark, "database"))
+        digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()[:12]
+        return cls.create_if_absent(spark, f"weather_{digest}", scratch_path(spark, "database"))
+
+    def declare_table(
+        self, table: str, columns: str, folder: str, owner: str = "lakeferry"
+    ) -> None:
+        """Make ``table`` read the Parquet files in ``folder``, declaring it if it is absent.
 
-    def declare_table(self, table: str, columns: str, folder: str) -> None:
-        """Make ``table`` read the Parquet files in ``folder``, declaring it if it is absent."""
+        A name stays with the ``owner`` that first declared it, noted in the table's comment.
+        """
         name = quoted(self.name, table)
         location = string_literal(files.qualified(self.spark, folder))
-        if self.spark.catalog.tableExists(name):
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION {location}"
+                f" COMMENT {string_literal(owner)}"
+            )
+        elif self.spark.catalog.getTable(name).description == owner:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION {location}")
+            logger.warning("%s is taken by another table, so %s stays unregistered", name, folder)
 
     def declare_view(self, view: str, query: str) -> None:
         """Make ``view`` stand for ``query``."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def escape_pattern(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -68,11 +76,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def create_folder(spark: SparkSession, path: str, temporary: bool = False) -> None:
-    """Create a folder that doesn't exist yet. A temporary one goes when the application ends."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
-    if temporary:
-        file_system.deleteOnExit(location)
+
+
+class TemporaryFolder:
+    """A new folder of unique name in ``parent``. It goes with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/lakeferry-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder now, with all that was put in it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

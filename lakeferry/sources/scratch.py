@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from lakeferry.sources import files
 
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,16 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own scratch folder, which ends with it."""
+def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _own_folders:
-            folder = f"{shared}/lakeferry-{uuid.uuid4().hex}"
-            files.create_folder(spark, folder, temporary=True)
-            _own_folders[owner] = folder
-    return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+            _own_folders[owner] = files.TemporaryFolder(spark, shared).path
+        return _own_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application, or the ``scratch_scope`` around it."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch space taken inside on leaving, so that a stream can run for ever."""
+    with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

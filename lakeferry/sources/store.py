@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +40,15 @@ class Partitioning:
 
     ``value`` must follow from the merge key, or a merge would miss a match in another folder.
     It must never be null, and have a bounded range of plain values, such as months or shards.
+
+    To ``rebalance`` is to shuffle the rows first, which gives a small partition one file and
+    shares a large one among many tasks. With only a few partitions that isn't worth its cost.
     """
 
     name: str
     value: Column
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
@@ -60,12 +65,20 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace a table or, given a partitioning, only the partitions that ``rows`` fall in."""
+    """Replace a whole table."""
 
     rows: DataFrame
     partitioning: Partitioning | None = None
 
 
+@dataclass(frozen=True)
+class ReplacePartitions:
+    """Replace the partitions that ``rows`` fall in, leaving the files of all others."""
+
+    rows: DataFrame
+    partitioning: Partitioning
+
+
 @dataclass(frozen=True)
 class Link:
     """Start a table from Parquet data elsewhere, without copying or ever changing that data."""
@@ -74,7 +87,7 @@ class Link:
     schema: str
 
 
-Change = Append | Replace | Link
+Change = Append | Replace | ReplacePartitions | Link
 
 
 class TableStore:
@@ -95,25 +108,42 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._record["tables"]
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return list(self._record["tables"])
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
         return self._record["version"]
 
     @property
-    def marks(self) -> dict[str, int]:
-        """Named numbers saved with the commits, such as the last batch that took effect."""
+    def marks(self) -> dict[str, Any]:
+        """Small values saved with the commits, such as the last batch that took effect."""
         return dict(self._record["marks"])
 
     def schema(self, table: str) -> StructType:
         """The columns of ``table``."""
         return StructType.fromJson(self._record["tables"][table]["schema"])
 
+    def partitioning(self, table: str) -> Partitioning | None:
+        """How ``table`` is cut. Its ``value`` is read off the folders in a scan of the table."""
+        entry = self._record["tables"][table]
+        name = entry["partitioned_by"]
+        if name is None:
+            return None
+        return Partitioning(name, _partition_of("_metadata.file_path", name), entry["sorted_by"])
+
+    def partitions(self, table: str) -> dict[str, list[str]]:
+        """The folders of each partition of ``table``."""
+        return dict(self._record["tables"][table]["folders"])
+
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold ``table``, or the given partitions of it."""
         return [
             folder
-            for partition, folders in self._record["tables"][table]["folders"].items()
+            for partition, folders in self.partitions(table).items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
@@ -138,11 +168,11 @@ class TableStore:
         name = self._record["tables"][table]["partitioned_by"]
         if not self.folders(table):
             return empty_table(self.spark, f"{name} string, count bigint")
-        sizes = self.read(table).groupBy("_metadata.file_path").count()
-        partition = F.regexp_extract("file_path", rf"/{name}=([^/]*)/[^/]*\z", 1).alias(name)
-        return sizes.groupBy(partition).agg(F.sum("count").alias("count"))
+        per_file = self.read(table).groupBy("_metadata.file_path").count()
+        partitions = per_file.groupBy(_partition_of("file_path", name).alias(name))
+        return partitions.agg(F.sum("count").alias("count"))
 
-    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> None:
+    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> None:
         """Make all ``changes`` and save the ``marks``, or do neither."""
         self.publish(self.stage(changes, marks))
 
@@ -152,7 +182,7 @@ class TableStore:
         if absent:
             self.commit(absent)
 
-    def stage(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> str:
+    def stage(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> str:
         """Write the changes, side by side and unseen by readers, and name the draft."""
         version = self.version + 1
         attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -191,51 +221,61 @@ class TableStore:
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(*folders)
+        reader = self.spark.read.schema(self.schema(table))
+        return reader.parquet(*map(files.escape_pattern, folders))
 
     def _write(self, table: str, change: Change, attempt: str) -> dict:
         """Carry out one change and return the table's entry for the next record."""
         if isinstance(change, Link):
             linked = {_UNPARTITIONED: [files.qualified(self.spark, change.path)]}
-            schema = StructType.fromDDL(change.schema)
-            return {"schema": schema.jsonValue(), "partitioned_by": None, "folders": linked}
-
-        schema = change.rows.schema.toNullable()
-        partitioned_by = change.partitioning.name if change.partitioning else None
-        folders = {}
-        if table in self and (isinstance(change, Append) or partitioned_by):
-            self._check_same_layout(table, schema, partitioned_by)
-            folders = dict(self._record["tables"][table]["folders"])
-        for partition, folder in self._write_rows(change, f"{self.path}/{table}/{attempt}").items():
-            kept = folders.get(partition, []) if isinstance(change, Append) else []
-            folders[partition] = [*kept, folder]
-        return {"schema": schema.jsonValue(), "partitioned_by": partitioned_by, "folders": folders}
-
-    def _check_same_layout(self, table: str, schema: StructType, partitioned_by: str | None) -> None:
-        """Refuse to put new folders beside old ones with other columns or partitions."""
-
-        def types(fields: StructType) -> dict[str, str]:
-            return {field.name: field.dataType.simpleString() for field in fields}
-
-        stored = (types(self.schema(table)), self._record["tables"][table]["partitioned_by"])
-        offered = (types(schema), partitioned_by)
-        if offered != stored:
-            raise ValueError(f"{table} has the columns and partitioning {stored}, not {offered}")
-
-    def _write_rows(self, change: Append | Replace, folder: str) -> dict[str, str]:
-        """Write the rows under ``folder`` and return the folder of each partition."""
-        partitioning = change.partitioning
-        if partitioning is None:
-            change.rows.write.parquet(folder)
-            return {_UNPARTITIONED: folder}
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        (
-            change.rows.withColumn(partitioning.name, partitioning.value)
-            .hint("rebalance", partitioning.name)
-            .sortWithinPartitions(partitioning.name, *partitioning.sort_by)
-            .write.partitionBy(partitioning.name)
-            .parquet(folder)
+            return _entry(StructType.fromDDL(change.schema), None, linked)
+
+        entry = _entry(change.rows.schema.toNullable(), change.partitioning, folders={})
+        if table in self and not isinstance(change, Replace):
+            _check_same_layout(table, self._record["tables"][table], entry)
+            entry["folders"] = self.partitions(table)
+        written = _write_rows(change.rows, change.partitioning, f"{self.path}/{table}/{attempt}")
+        for partition, folder in written.items():
+            kept = entry["folders"].get(partition, []) if isinstance(change, Append) else []
+            entry["folders"][partition] = [*kept, folder]
+        return entry
+
+
+def _partition_of(file_path: str, name: str) -> Column:
+    return F.regexp_extract(file_path, rf"/{name}=([^/]*)/[^/]*\z", 1)
+
+
+def _entry(schema: StructType, partitioning: Partitioning | None, folders: dict) -> dict:
+    return {
+        "schema": schema.jsonValue(),
+        "partitioned_by": partitioning.name if partitioning else None,
+        "sorted_by": list(partitioning.sort_by) if partitioning else [],
+        "folders": folders,
+    }
+
+
+def _check_same_layout(table: str, stored: dict, offered: dict) -> None:
+    """Refuse to put new folders beside old ones with other columns or partitions."""
+
+    def layout(entry: dict) -> tuple[dict[str, str], str | None]:
+        fields = StructType.fromJson(entry["schema"])
+        return {f.name: f.dataType.simpleString() for f in fields}, entry["partitioned_by"]
+
+    if layout(offered) != layout(stored):
+        raise ValueError(
+            f"{table} has the columns and partitioning {layout(stored)}, not {layout(offered)}"
         )
-        prefix = f"{partitioning.name}="
-        names = [n for n in files.list_names(self.spark, folder) if n.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
+
+def _write_rows(rows: DataFrame, partitioning: Partitioning | None, folder: str) -> dict[str, str]:
+    """Write the rows under ``folder`` and return the folder of each partition."""
+    if partitioning is None:
+        rows.write.parquet(folder)
+        return {_UNPARTITIONED: folder}
+    name = partitioning.name
+    rows = rows.withColumn(name, partitioning.value)
+    if partitioning.rebalance:
+        rows = rows.hint("rebalance", name)
+    rows.sortWithinPartitions(name, *partitioning.sort_by).write.partitionBy(name).parquet(folder)
+    written = (n for n in files.list_names(rows.sparkSession, folder) if n.startswith(f"{name}="))
+    return {child.removeprefix(f"{name}="): f"{folder}/{child}" for child in written}

@@ -1,0 +1,40 @@
+"""Upkeep of a store that many loads have written to."""
+
+from __future__ import annotations
+
+from lakeferry.sources import files
+from lakeferry.sources.store import Replace, ReplacePartitions, TableStore
+
+
+def compact(store: TableStore, most_folders: int = 16) -> list[str]:
+    """Rewrite what appends have spread over more than ``most_folders``, and name those tables.
+
+    The rows stay the same. Like any other write, this must not overlap with a load.
+    """
+    changes = {}
+    for table in store.tables:
+        partitions = store.partitions(table)
+        scattered = {name for name, folders in partitions.items() if len(folders) > most_folders}
+        if scattered:
+            rows, cut = store.read(table, scattered), store.partitioning(table)
+            gathered = ReplacePartitions(rows, cut) if cut else Replace(rows.hint("rebalance"))
+            changes[table] = gathered
+    if changes:
+        store.commit(changes)
+    return list(changes)
+
+
+def retired_folders(store: TableStore) -> list[str]:
+    """The folders of earlier or failed writes that no table uses any more.
+
+    They are only listed. Whoever runs the storage knows when their last reader has finished.
+    """
+    retired = []
+    for table in store.tables:
+        root = f"{store.path}/{table}/"
+        in_use = {folder.removeprefix(root).split("/")[0] for folder in store.folders(table)}
+        for name in files.list_names(store.spark, root):
+            version = name.partition("-")[0]
+            if name not in in_use and version.isdigit() and int(version) <= store.version:
+                retired.append(root + name)
+    return retired

@@ -38,7 +38,8 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count deliveries by hour of arrival: rows, senders, missing keys and empty rows."""
     updates = readings.read_updates(spark, data_dir)
-    return replay(updates, TableStore(spark, output_dir), merges.count_deliveries).read(merges.HOURS)
+    store = replay(updates, TableStore(spark, output_dir), merges.count_deliveries)
+    return store.read(merges.HOURS)
 
 
 def stream_landed_files(
@@ -49,12 +50,13 @@ def stream_landed_files(
     The stream carries the notices of landing. Each batch fetches its files' lines, so files stay
     whole without ever being packed into one row.
     """
+    files = read_table(spark, data_dir, "landed_files")
     lines = read_table(spark, data_dir, "landed_lines")
 
-    def merge(store: TableStore, files: DataFrame) -> dict[str, Change]:
-        return Lake(store, WEATHER_LAYOUT).newest_wins(files, lines)
+    def merge(store: TableStore, landed: DataFrame) -> dict[str, Change]:
+        return Lake(store, WEATHER_LAYOUT).newest_wins(landed, lines)
 
-    store = replay(read_table(spark, data_dir, "landed_files"), TableStore(spark, output_dir), merge)
+    store = replay(files, TableStore(spark, output_dir), merge)
     rows = Lake(store, WEATHER_LAYOUT).rows()
     return rows.select(*TABLE, *readings.CSV_COLUMNS, "file_id", "line_no")
 
@@ -73,4 +75,5 @@ def stream_people_skills(
 ) -> DataFrame:
     """Shred a stream of JSON documents into person and skill rows, each document once."""
     documents = read_table(spark, data_dir, "people_docs")
-    return replay(documents, TableStore(spark, output_dir), people.append_skills).read(people.SKILLS)
+    store = replay(documents, TableStore(spark, output_dir), people.append_skills)
+    return store.read(people.SKILLS)

@@ -11,7 +11,14 @@ from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog
 from lakeferry.functions.dates import hour_start
 from lakeferry.operators.merge import merge_latest
 from lakeferry.readings import ARRIVAL, COLUMNS, KEY, READINGS
-from lakeferry.sources.store import Append, Change, Partitioning, Replace, TableStore
+from lakeferry.sources.store import (
+    Append,
+    Change,
+    Partitioning,
+    Replace,
+    ReplacePartitions,
+    TableStore,
+)
 
 ARCHIVE, HOURS, SENDERS = "archive", "hours", "senders"
 
@@ -28,7 +35,8 @@ def merge_updates(store: TableStore, updates: DataFrame) -> dict[str, Change]:
     """Upsert readings into the years that they fall in; an older update never beats a newer."""
     years = readings.by_year()
     stored = store.read(READINGS, years.touched_by(updates))
-    return {READINGS: Replace(merge_latest(stored, updates, KEY, ARRIVAL, keep_newer=True), years)}
+    merged = merge_latest(stored, updates, KEY, ARRIVAL, keep_newer=True)
+    return {READINGS: ReplacePartitions(merged, years)}
 
 
 def archive_new_readings(store: TableStore, updates: DataFrame) -> dict[str, Change]:
@@ -36,7 +44,9 @@ def archive_new_readings(store: TableStore, updates: DataFrame) -> dict[str, Cha
     years, delivered = readings.by_year(), updates.select(*COLUMNS)
     touched = years.touched_by(delivered) if ARCHIVE in store else ()
     archived = store.read_or_empty(ARCHIVE, delivered.schema, touched)
-    return {ARCHIVE: Append(delivered.distinct().subtract(archived), years)}
+    # Asked this way round, Spark can broadcast a small batch and leave the archive unshuffled.
+    resent = archived.intersect(delivered)
+    return {ARCHIVE: Append(delivered.distinct().subtract(resent), years)}
 
 
 def count_deliveries(store: TableStore, updates: DataFrame) -> dict[str, Change]:
@@ -45,7 +55,7 @@ def count_deliveries(store: TableStore, updates: DataFrame) -> dict[str, Change]
     Counts of different stations can't be added up, so each hour's senders are remembered.
     """
     sender = ["window_start", "station"]
-    months = Partitioning("month", F.trunc(F.to_date("window_start"), "month"))
+    months = Partitioning("month", F.trunc(F.to_date("window_start"), "month"), rebalance=False)
     timed = updates.withColumn("window_start", hour_start(F.col("arrived_at")))
     sent = timed.groupBy(*sender).agg(
         F.count("*").alias("row_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lakeferry.sources import files
+from lakeferry.sources.scratch import scratch_scope
 from lakeferry.sources.store import Change, TableStore
 
 # Given a store and one batch, the changes that merge the batch into the store.
@@ -37,7 +38,8 @@ def start_merging(
         store = TableStore(batch.sparkSession, store_path)
         # Spark offers a batch again if it stopped between this commit and noting its progress.
         if number > store.marks.get(LAST_BATCH, -1):
-            store.commit(merge(store, batch), {LAST_BATCH: number})
+            with scratch_scope(store.spark):
+                store.commit(merge(store, batch), {LAST_BATCH: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
@@ -58,8 +60,7 @@ def replay(table: DataFrame, store: TableStore, merge: BatchMerge, parts: int =
         dealt = table.withColumn("part", F.monotonically_increasing_id() % parts)
         dealt.write.partitionBy("part").parquet(cutting)
         files.rename(spark, cutting, waiting)
-    if not files.exists(spark, inbox):
-        files.create_folder(spark, inbox)
+    files.create_folder(spark, inbox)
 
     def catch_up() -> None:
         reader = file_watcher(spark).schema(table.schema).option("recursiveFileLookup", True)

@@ -66,7 +66,8 @@ def split_fields(line: str) -> list[str | None]:
 
 
 def _integer(text: str, bits: int) -> int:
-    if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+    limit = 2 ** (bits - 1)
+    if not re.fullmatch(r"[+-]?[0-9]+", text) or not -limit <= int(text) < limit:
         raise ValueError(text)
     return int(text)
 
@@ -138,9 +139,12 @@ class Lake:
         for file_id, name, header, lines in landed_files(folder):
             outcome = "merged" if name in self.tables else "created"
             reason, good, bad = self._load(name, header, lines)
-            self.outcomes.append((file_id, *name, "refused" if reason else outcome, reason, good, bad))
+            outcome = "refused" if reason else outcome
+            self.outcomes.append((file_id, *name, outcome, reason, good, bad))
 
-    def _load(self, name: tuple, header: str | None, lines: list[str]) -> tuple[str | None, int, int]:
+    def _load(
+        self, name: tuple, header: str | None, lines: list[str]
+    ) -> tuple[str | None, int, int]:
         if not all(name):
             return "no_table_name", 0, 0
         if header is None:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeferry.operators.sizing import BROADCAST_BYTES, HOT_KEY_ROWS
 from lakeferry.session import build_session
 from tests import odd_rows
 from tests.support import read_rows, write_tables
@@ -45,6 +46,8 @@ def cluster_like(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(HOT_KEY_ROWS, "1000")
     return session
 
 

@@ -208,14 +208,20 @@ _DOCUMENTS = [
                 *(None, "text", [], {"Name": "x"}, {"skills": []}, {"skills": "SQL"}),
                 {"name": 12, "surname": False, "skills": {"a": "long enough to cut"}},
                 {"name": "{}", "surname": "[1]", "skills": [None]},
-                {"name": {"a": 1}, "surname": ["x"], "skills": [1.5, 2.0, True, [], {}, 1234567890]},
+                {
+                    "name": {"a": 1},
+                    "surname": ["x"],
+                    "skills": [1.5, 2.0, True, [], {}, 1234567890],
+                },
                 {"name": "🌧" * 50, "surname": "é" * 51, "skills": ["🌧" * 8, "\n" * 9, "null"]},
                 {"name": "", "surname": " x ", "skills": ["SQL", " sql ", "Sql", "", " ", "\tsql"]},
             ]
         ]
     ),
     json.dumps({"id": "x", "info": {"name": "n" * 51, "skills": ["refused but long"]}}),
-    json.dumps({"id": 8, "a.b": 1, "a": {"b": 2, "": {"[*]": None}}, "d": [[[[[[[[{"e": []}]]]]]]]]}),
+    json.dumps(
+        {"id": 8, "a.b": 1, "a": {"b": 2, "": {"[*]": None}}, "d": [[[[[[[[{"e": []}]]]]]]]]}
+    ),
 ]
 _DELIVERED = [(_ID + i, at(-(i // 2)), doc) for i, doc in enumerate(_DOCUMENTS)]
 PEOPLE_DOCS = _DELIVERED + _DELIVERED[::2]

@@ -97,9 +97,12 @@ def assert_same_rows(
     got, wanted = (Counter(map(_comparable, rows)) for rows in (actual, expected))
     surplus, lacking = (sorted(c.elements(), key=_sort_key) for c in (got - wanted, wanted - got))
     assert len(surplus) == len(lacking), f"surplus {surplus[:4]}, lacking {lacking[:4]}"
+
+    def near(value):
+        return pytest.approx(value, rel=0, abs=tolerance) if isinstance(value, float) else value
+
     for row, other in zip(surplus, lacking):
-        near = [pytest.approx(v, rel=0, abs=tolerance) if isinstance(v, float) else v for v in other]
-        assert list(row) == near, f"got {row}, expected {other}"
+        assert list(row) == list(map(near, other)), f"got {row}, expected {other}"
 
 
 def data_files(folder: str | Path) -> dict[Path, int]:

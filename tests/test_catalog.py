@@ -88,7 +88,8 @@ def test_a_replay_equals_applying_the_calls_one_by_one(spark, data_dir, tmp_path
     tables = catalog_changes.catalog_replay_calls(spark, data_dir, str(tmp_path))
 
     store = TableStore(spark, str(tmp_path))
-    assert_same_rows(tables, [(name, *table) for name in schemas for table in schemas[name].items()])
+    expected = [(name, *table) for name in schemas for table in schemas[name].items()]
+    assert_same_rows(tables, expected)
     assert sorted(name.lower() for name in _names(store)[0]) == sorted(schemas)
     assert_same_rows(store.read("failed_calls").select("call_id", "reason"), failed)
 

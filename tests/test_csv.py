@@ -30,7 +30,7 @@ def test_every_short_line_splits_as_it_does_character_by_character(spark):
 
 
 def test_conversion_and_inference_agree_on_what_fits(spark):
-    limits = [str(sign * 2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-1, 0)]
+    limits = [str(limit + step) for limit in (2**31, 2**63, -(2**31), -(2**63)) for step in (-1, 0)]
     moments = ["2020-02-29", "2021-02-29", "2020-02-29 23:59:59", "2020-02-29 24:00:00", "2020-2-9"]
     texts = [*_all_texts("1-.e ", 5)[1:], *limits, *moments, "tRuE", "false ", "NaN", "1\n"]
     text = F.col("text")
@@ -55,7 +55,8 @@ def test_every_row_is_either_accepted_or_quarantined(spark, data_dir, tmp_path):
     bad = csv_checks.csv_quarantine(spark, data_dir, str(tmp_path)).drop("reason", "bad_column")
 
     rows = [line for line in lines if line.file_id in headed and line.line_no > 1 and line.line]
-    assert_same_rows(TableStore(spark, str(tmp_path)).read("accepted").unionByName(bad), rows)
+    accepted = TableStore(spark, str(tmp_path)).read("screened_rows", {"accepted"})
+    assert_same_rows(accepted.select(*bad.columns).unionByName(bad), rows)
 
 
 def test_sampled_types_fit_nearly_all_values_and_miss_no_sparse_column(spark, data_dir, tmp_path):
@@ -63,7 +64,8 @@ def test_sampled_types_fit_nearly_all_values_and_miss_no_sparse_column(spark, da
     sparse = ["n,rare,blank", "1,2020-01-01,", *(f"{i},," for i in range(20_000))]
     lines = [
         *read_rows(data_dir, "landed_lines"),
-        *((-10 - i, n, line) for i, file in enumerate([dense, sparse]) for n, line in enumerate(file, 1)),
+        *((-10, number, line) for number, line in enumerate(dense, start=1)),
+        *((-11, number, line) for number, line in enumerate(sparse, start=1)),
     ]
     headers, rows = {file: line for file, n, line in lines if n == 1}, defaultdict(list)
     for file, n, line in lines:
@@ -73,9 +75,10 @@ def test_sampled_types_fit_nearly_all_values_and_miss_no_sparse_column(spark, da
     tables = write_tables(tmp_path, landed_lines=lines)
     inferred = rows_of(csv_checks.sampled_schema_inference(spark, tables))
 
+    names = {header: brute_force.split_fields(header) for header in headers.values()}
     assert_same_rows(
         [column[:3] for column in inferred],
-        {(h, *name) for h in headers.values() for name in enumerate(brute_force.split_fields(h), 1)},
+        {(header, *name) for header in names for name in enumerate(names[header], start=1)},
     )
     for header, ordinal, _, data_type in inferred:
         values = [text for row in rows[header] for text in row[ordinal - 1 : ordinal] if text]

@@ -7,7 +7,8 @@ import json
 
 from lakeferry import people
 from lakeferry.functions import json_values
-from lakeferry.operators.json_shred import JsonField, json_paths, shred
+from lakeferry.operators.json_paths import path_profile
+from lakeferry.operators.json_shred import JsonField, shred
 from lakeferry.sources.store import TableStore
 from lakeferry.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, at, frame
@@ -81,7 +82,7 @@ def test_paths_are_followed_to_any_depth(spark):
     depth = 150
     documents = _documents(spark, (1, '{"a":' * depth + "1" + "}" * depth))
 
-    paths = json_paths(documents, "doc").select("path", "json_type")
+    paths = path_profile(documents, "doc").select("path", "json_type")
 
     objects = [("$" + ".a" * level, "object") for level in range(depth)]
     assert_same_rows(paths, [*objects, ("$" + ".a" * depth, "number")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.catalog.messages import register_messages, registered_tables
 from lakeferry.catalog.model import Catalog
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
-from lakeferry.lake.loader import Lake, UnknownTableError
+from lakeferry.lake.loader import Lake, LayoutError, UnknownTableError
 from lakeferry.plans import ingest
 from lakeferry.sources.store import TableStore
 from tests import brute_force
@@ -36,7 +36,9 @@ def test_weather_files_load_in_landing_order(loaded, one_by_one):
     assert_same_rows(loaded[1], expected)
 
 
-def test_each_file_gets_one_outcome_however_often_it_is_offered(spark, data_dir, loaded, one_by_one):
+def test_each_file_gets_one_outcome_however_often_it_is_offered(
+    spark, data_dir, loaded, one_by_one
+):
     store = loaded[0].store
 
     assert_same_rows(ingest.ingest_file_outcomes(spark, data_dir, store.path), one_by_one.outcomes)
@@ -66,12 +68,48 @@ def test_a_name_leads_to_the_first_table_that_took_it(loaded, one_by_one):
         lake.table("weather", "never landed")
 
 
+def test_a_location_leads_to_its_own_table(loaded, one_by_one):
+    container, dataset, name = max(one_by_one.tables, key=lambda t: len(one_by_one.tables[t]))
+
+    table = loaded[0].table_at(f"/{container}/output/delta/{dataset}/{name}/")
+
+    assert_same_rows(table, one_by_one.tables[container, dataset, name].rows())
+
+
+def test_a_lake_opens_only_with_its_own_layout(spark, loaded):
+    assert Lake(loaded[0].store).layout == WEATHER_LAYOUT
+    with pytest.raises(LayoutError, match="not InferredLayout"):
+        Lake(loaded[0].store, InferredLayout())
+    with pytest.raises(LayoutError, match="no lake"):
+        Lake(TableStore(spark))
+
+
+def test_run_parameters_pick_the_files_of_one_run(spark, tmp_path):
+    parameters = [
+        (None, None, None),
+        ("", "weather-external/other/weather", "Bangalore.csv"),
+        ("elsewhere", None, None),
+        (None, None, "Other.csv"),
+    ]
+    tables = write_tables(
+        tmp_path,
+        landed_files=[(i, at(i), *given) for i, given in enumerate(parameters)],
+        landed_lines=[
+            (i, number, line)
+            for i in range(len(parameters))
+            for number, line in enumerate(["time,tavg,tmin,tmax,prcp", f"k{i},,,,"], start=1)
+        ],
+    )
+
+    rows = ingest.ingest_landed_files(spark, tables, file_name="Bangalore.csv")
+
+    assert_same_rows(rows.select("table_name", "time"), [("Bangalore", "k0"), ("Bangalore", "k1")])
+
+
 def test_the_sql_side_can_register_the_result_messages(spark, loaded, one_by_one):
-    published = loaded[0].runs().where("message IS NOT NULL")
-    messages = published.select("file_id", "landed_at", "message")
-    store = TableStore(spark)
+    published, store = loaded[0].messages(), TableStore(spark)
 
-    register_messages(store, messages.toDF("message_id", "received_at", "doc"))
+    register_messages(store, published)
 
     names = {(dataset.lower(), table.lower()) for _, dataset, table in one_by_one.tables}
     registered = registered_tables(Catalog.stored(store)).select("schema_name", "table_name")
@@ -113,7 +151,7 @@ def test_a_first_load_keeps_all_rows_typed_and_is_never_overwritten(spark, tmp_p
     first_load(1, "time,n,N,", "2020-01-01,1,true", "2020-01-01,3000000000,FALSE,x,y", ",2")
     report = first_load(2, "time", "earlier")
 
-    table = Lake(TableStore(spark, str(tmp_path / "lake")), InferredLayout()).table("GAUGES", "weir")
+    table = Lake(TableStore(spark, str(tmp_path / "lake"))).table("GAUGES", "weir")
     day, types = datetime.date(2020, 1, 1), ["date", "bigint", "boolean", "string"]
     assert_same_rows(report, [("box", "gauges", "Weir", 1, 3, types)])
     assert table.dtypes == list(zip(["time", "n1", "N2", "_c3"], types))

@@ -77,7 +77,7 @@ def test_a_watcher_and_a_later_load_share_the_landing_area(spark, tmp_path, caps
     land(area, "box/staging/weather/Other.csv", 400, HEADER, "k,3,,,")
     watch_landing_area(lake(), str(area)).awaitTermination()
     land(area, "box/staging/weather/A.B.csv", 1, HEADER, "k,1,,,", "m,1,,,")
-    watch_landing_area(lake(), str(area)).awaitTermination()
+    main(["watch-area", str(tmp_path / "lake"), str(area)])
     folders = set(lake().store.folders("rows"))
 
     land(area, "box/staging/weather/Other.csv", 401, HEADER, "k,4,,,")
@@ -90,6 +90,10 @@ def test_a_watcher_and_a_later_load_share_the_landing_area(spark, tmp_path, caps
         [("A_B", "k", 2.0), ("A_B", None, 2.0), ("A_B", "m", 1.0), ("Other", "k", 4.0)],
     )
 
+    saving = ["--result-dir", str(tmp_path / "registered.parquet")]
+    main(["announce", str(tmp_path / "lake"), str(tmp_path / "catalog"), *saving])
+    assert sorted(row.table_name for row in read_rows(tmp_path, "registered")) == ["a_b", "other"]
+
 
 def test_jobs_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
     main(["jobs"])
@@ -99,3 +103,13 @@ def test_jobs_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
     assert len(read_rows(tmp_path, "runs")) == len(read_rows(data_dir, "landed_files"))
     with pytest.raises(SystemExit, match="--result-dir"):
         main(["run", "resolve_run_paths", data_dir, "--output-dir", str(tmp_path)])
+
+
+def test_job_parameters_can_be_set(spark, data_dir, tmp_path):
+    run = ["run", "hottest_days", data_dir, "--result-dir", str(tmp_path / "hottest.parquet")]
+
+    main([*run, "--set", "places=2"])
+
+    assert {row.place for row in read_rows(tmp_path, "hottest")} == {1, 2}
+    with pytest.raises(SystemExit, match="places"):
+        main([*run, "--set", "days=2"])

@@ -6,13 +6,14 @@ import random
 
 import pytest
 
-from lakeferry.operators.merge import AmbiguousMatchError, merge_latest, upsert
+from lakeferry.operators.merge import AmbiguousMatchError, change_feed, merge_latest, upsert
 from lakeferry.operators.ordered_merge import OrderedMerge
+from lakeferry.operators.sizing import BROADCAST_BYTES, HOT_KEY_ROWS
 from lakeferry.plans import merges
 from lakeferry.sources.store import TableStore
 from lakeferry.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, at, data_files, frame, read_rows, write_tables
+from tests.support import assert_same_rows, at, data_files, frame, read_rows, rows_of, write_tables
 
 COLUMNS = "k string, v int, w int"
 
@@ -54,6 +55,38 @@ def test_merge_latest_is_the_same_with_and_without_broadcast(spark, cluster_like
         assert_same_rows(merge_latest(target, updates, ["k"], ["w"], keep_newer=True), expected)
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {BROADCAST_BYTES: "0"}, {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "3"}],
+    ids=["broadcast", "shuffled", "shuffled around hot keys"],
+)
+def test_every_way_of_joining_gives_the_same_merge_and_feed(spark, settings):
+    chance, session = random.Random(11), spark.newSession()
+    for setting in settings.items():
+        session.conf.set(*setting)
+
+    def random_rows(keys: range) -> list[tuple]:
+        choices = [None] * 9 + ["hot"] * 20 + [str(key) for key in keys]
+        return [(chance.choice(choices), chance.choice([None, 1]), turn) for turn in range(150)]
+
+    stored, delivered = [row[:2] for row in random_rows(range(60))], random_rows(range(30, 90))
+    latest = {key: value for key, value, _ in delivered if key is not None}
+    expected = [
+        *((key, latest.get(key, value)) for key, value in stored),
+        *((key, value) for key, value in latest.items() if key not in dict(stored)),
+        *((key, value) for key, value, _ in delivered if key is None),
+    ]
+    target, updates = frame(session, "k string, v int", stored), frame(session, COLUMNS, delivered)
+
+    feed = rows_of(change_feed(target, updates, ["k"], ["w"]))
+
+    removed = [(row.k, row.v) for row in feed if row.change_type == "before"]
+    added = [(row.k, row.v) for row in feed if row.change_type != "before"]
+    assert_same_rows(merge_latest(target, updates, ["k"], ["w"]), expected)
+    assert_same_rows(stored + added, expected + removed)
+    assert not set(removed) & set(added)
+
+
 def _ordered_merge(spark, stored, updates, **options) -> OrderedMerge:
     target = frame(spark, SCHEMAS["lake_readings"], stored)
     delivered = frame(spark, SCHEMAS["reading_updates"], updates)
@@ -68,7 +101,8 @@ def test_random_batches_merge_as_they_would_one_by_one(spark):
         return (str(station), key, chance.random(), None, None, None)
 
     stored = [reading(station) for station in range(0, 200, 2) for _ in range(2)]
-    rows = [(at(batch / 3), *reading(s)) for s in range(200) for batch in range(12) for _ in range(5)]
+    batches = [(at(batch / 3), station) for station in range(200) for batch in range(12)]
+    rows = [(arrival, *reading(station)) for arrival, station in batches for _ in range(5)]
     updates = [(i, *row) for i, row in enumerate(rows)]
     expected_rows, expected_ledger = brute_force.merge_deliveries(stored, updates)
 
@@ -81,7 +115,7 @@ def test_random_batches_merge_as_they_would_one_by_one(spark):
 def test_a_long_chain_of_verdicts_is_followed_to_its_end(spark):
     links = 700
     keys = [(batch, key) for batch in range(links) for key in (batch, batch, batch + 1)]
-    updates = [(i, at(batch), "s", str(key), 0.0, 0.0, 0.0, 0.0) for i, (batch, key) in enumerate(keys)]
+    updates = [(i, at(batch), "s", str(key), *[0.0] * 4) for i, (batch, key) in enumerate(keys)]
 
     refused = _ordered_merge(spark, [], updates).refused
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.components import connected_components
-from lakeferry.operators.frames import lookup_join
+from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.numbering import with_row_numbers
 from lakeferry.plans import climate, csv_checks, messages, people
@@ -24,6 +24,11 @@ def _plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _json_parses(result: DataFrame) -> int:
+    """Counted in the optimized plan, as the physical one doesn't print all its expressions."""
+    return result._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
 def _hot_rows(session) -> DataFrame:
     """Rows of which a third share the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -83,8 +88,8 @@ def test_contraction_joins_long_chains_and_large_stars(spark):
 
 
 def test_texts_are_parsed_once_and_scans_are_pruned(spark, data_dir):
-    assert _plan(people.people_shred(spark, data_dir)).count("parseJson") == 1
-    assert _plan(messages.message_unpack(spark, data_dir)).count("parseJson") == 1
+    assert _json_parses(people.people_shred(spark, data_dir)) == 1
+    assert _json_parses(messages.message_unpack(spark, data_dir)) == 1
     assert "EqualTo(line_no,1)" in _plan(csv_checks.csv_header_check(spark, data_dir))
 
     hottest = _plan(climate.hottest_days(spark, data_dir))

@@ -38,7 +38,9 @@ def test_key_counts_are_close(spark, data_dir):
 
     rows = rows_of(estimates.approx_key_counts(spark, data_dir))
 
-    pairs = [(truth[row.station], estimate) for row in rows for truth, estimate in zip(truths, row[1:])]
+    pairs = [
+        (truth[row.station], estimate) for row in rows for truth, estimate in zip(truths, row[1:])
+    ]
     assert sorted(row.station for row in rows) == sorted({station for station, _ in key_sets[2]})
     assert all(abs(estimate - n) <= (max(0.15 * n, 2) if n else 0) for n, estimate in pairs)
     assert sum(abs(estimate - n) > max(0.05 * n, 2) for n, estimate in pairs) <= len(pairs) / 100
@@ -69,7 +71,8 @@ def test_quantiles_are_values_near_their_ranks(spark, data_dir):
     for station, measure, n, *found in rows:
         ordered = sorted(values[station, measure])
         for share, value in zip((0.01, 0.5, 0.99), found):
-            first, last = bisect.bisect_left(ordered, value) + 1, bisect.bisect_right(ordered, value)
+            first = bisect.bisect_left(ordered, value) + 1
+            last = bisect.bisect_right(ordered, value)
             assert first <= last
             assert first - 0.002 * n - 1 <= share * n <= last + 0.002 * n + 1
 
@@ -125,12 +128,23 @@ def test_a_fit_that_is_not_unique_gives_no_model(spark):
     rows = [(name, *point) for name in points for point in points[name]]
 
     table = frame(spark, "name string, x double, y double, z double", rows)
-    fits = dict(rows_of(fit_linear(table, ["x", "y"], "z", ["name"])))
+    fits = dict(rows_of(fit_linear(table, ["x", "y"], "z", ["name"]).select("name", "model")))
 
     assert fits.pop("plane") == pytest.approx({"intercept": 1, "x": 2, "y": 3})
     assert list(fits.values()) == [None] * 3
 
 
+def test_an_exact_cycle_is_fitted_without_error(spark, tmp_path):
+    def reading(day: int) -> tuple:
+        years = day / 365.25
+        tavg = 15 + 0.3 * years + 20 * math.sin(math.tau * years + 1)
+        return ("s", str(datetime.date(2020, 1, 1) + datetime.timedelta(day)), tavg, *[None] * 3)
+
+    tables = write_tables(tmp_path, lake_readings=map(reading, range(900, 1265)))
+
+    assert_same_rows(models.seasonal_trend(spark, tables), [("s", 365, 0.3, 20.0, 0.0)], 1e-6)
+
+
 def test_each_station_gets_its_own_trend_and_cycle(spark, many_stations):
     series = f"""WITH {DAILY_MEANS}
                  SELECT station, list((day - DATE '2020-01-01') / 365.25), list(tavg)
@@ -198,12 +212,12 @@ def test_stations_fall_into_five_tight_climates(spark, many_stations):
     _assert_stable_clusters(np.array(profiles), np.array(clusters), list(distances))
 
 
-def test_clusters_settle_when_the_sample_is_a_poor_start(spark):
+def test_clusters_settle_when_there_are_more_clumps_than_clusters(spark):
     chance = np.random.default_rng(5)
     points = chance.normal(size=(300, 2)) + 6 * chance.integers(0, 3, size=(300, 2))
     table = frame(spark, "point array<double>", zip(points.tolist())).coalesce(2)
 
-    points, clusters, distances = zip(*rows_of(k_means(table, "point", 5, seed_points=5)))
+    points, clusters, distances = zip(*rows_of(k_means(table, "point", 5)))
 
     _assert_stable_clusters(np.array(points), np.array(clusters), list(distances))
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.lake.monthly import MonthlyLoader
 from lakeferry.readings import read_updates, readings_store
-from lakeferry.sources.scratch import materialize, shared_folder
-from lakeferry.sources.store import Append, Partitioning, Replace, TableStore
+from lakeferry.sources.files import exists
+from lakeferry.sources.scratch import materialize, scratch_scope, shared_folder
+from lakeferry.sources.store import Append, Partitioning, Replace, ReplacePartitions, TableStore
+from lakeferry.sources.upkeep import compact, retired_folders
 from tests.support import assert_same_rows, at, data_files, write_tables
 
 
@@ -58,7 +60,36 @@ def test_new_folders_must_match_the_ones_that_stay(spark):
     with pytest.raises(ValueError, match="columns and partitioning"):
         store.commit({"t": Append(spark.range(1).toDF("other"))})
     with pytest.raises(ValueError, match="columns and partitioning"):
-        store.commit({"t": Replace(spark.range(1), Partitioning("odd", F.col("id") % 2))})
+        store.commit({"t": ReplacePartitions(spark.range(1), Partitioning("odd", F.col("id") % 2))})
+
+
+def test_partitions_are_replaced_alone_or_with_their_whole_table(spark):
+    store, parity = TableStore(spark), Partitioning("odd", F.col("id") % 2)
+    store.commit({"t": Replace(spark.range(4), parity)})
+
+    store.commit({"t": ReplacePartitions(spark.range(5, 6), parity)})
+    assert_same_rows(store.read("t"), [(0,), (2,), (5,)])
+
+    store.commit({"t": Replace(spark.range(7, 8), parity)})
+    assert_same_rows(store.read("t"), [(7,)])
+
+
+def test_compaction_gathers_scattered_folders_and_removes_nothing(spark):
+    store, parity = TableStore(spark), Partitioning("odd", F.col("id") % 2)
+    for rows in (spark.range(2), spark.range(3, 4)):
+        store.commit({"whole": Append(rows), "cut": Append(rows, parity)})
+    whole, even = store.folders("whole"), store.folders("cut", {"0"})
+    second_cut = store.folders("cut", {"1"})[-1].removesuffix("/odd=1")
+    before = data_files(store.path)
+
+    assert compact(store, most_folders=1) == ["whole", "cut"]
+
+    assert_same_rows(store.read("whole"), [(0,), (1,), (3,)])
+    assert_same_rows(store.read("cut", {"1"}), [(1,), (3,)])
+    assert store.folders("cut", {"0"}) == even
+    assert retired_folders(store) == [*whole, second_cut]
+    assert before.items() <= data_files(store.path).items()
+    assert compact(store, most_folders=1) == []
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -67,6 +98,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
+    (outside,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
+
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
+        assert exists(spark, inside)
+
+    assert (exists(spark, outside), exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -17,8 +17,10 @@ from tests.support import assert_same_rows, at, frame, write_tables
 
 
 def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path, monkeypatch):
-    updates = [(i, at(-i), "s", key, 1.0, None, None, None) for i, key in enumerate(["k", None] * 3)]
-    tables, output = write_tables(tmp_path / "tables", reading_updates=updates), str(tmp_path / "out")
+    keys = ["k", None] * 3
+    updates = [(i, at(-i), "s", key, 1.0, None, None, None) for i, key in enumerate(keys)]
+    tables = write_tables(tmp_path / "tables", reading_updates=updates)
+    output = str(tmp_path / "out")
     publish = TableStore.publish
 
     def publish_and_crash(store: TableStore, draft: str) -> None:
@@ -34,7 +36,8 @@ def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path,
     version = TableStore(spark, output).version
     result = jobs.stream_upsert(spark, tables, output)
 
-    assert_same_rows(result.select("time", "update_id"), [("k", 0), (None, 1), (None, 3), (None, 5)])
+    expected = [("k", 0), (None, 1), (None, 3), (None, 5)]
+    assert_same_rows(result.select("time", "update_id"), expected)
     assert TableStore(spark, output).version == version
     assert TableStore(spark, output).marks[LAST_BATCH] == 2
 
