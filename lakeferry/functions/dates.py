@@ -14,8 +14,6 @@ _YEAR_FIRST = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = r"[0-9]{2}-[0-9]{2}-" + _YEAR
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-NO_PERIOD = "none"
-
 
 def iso_date(text: Column) -> Column:
     """``text`` as a date if it is wholly a valid ``yyyy-MM-dd``."""
@@ -47,19 +45,9 @@ def whole_instant(text: Column) -> Column:
     return F.when(well_formed, instant.try_cast("timestamp_ntz"))
 
 
-def _period_label(text: Column, width: int) -> Column:
-    label = _year_first(text).substr(1, width)
-    return F.when(leading_day(text).isNotNull(), label).otherwise(NO_PERIOD)
-
-
 def month_label(text: Column) -> Column:
     """``yyyy-MM`` of the leading day, or ``none`` without one."""
-    return _period_label(text, len("yyyy-MM"))
-
-
-def year_label(text: Column) -> Column:
-    """``yyyy`` of the leading day, or ``none`` without one."""
-    return _period_label(text, len("yyyy"))
+    return F.coalesce(leading_day(text).cast("string").substr(1, len("yyyy-MM")), F.lit("none"))
 
 
 def hour_start(instant: Column) -> Column:

@@ -18,6 +18,7 @@ from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import with_inferred_columns
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.keys import earliest_per_key
+from lakeferry.sources.scratch import materialize
 
 COLUMNS_TYPE = "array<struct<name: string, type: string>>"
 
@@ -124,9 +125,13 @@ def saved_layout(fields: Mapping) -> Layout:
 
 
 def _founders(runs: DataFrame, tables: DataFrame) -> DataFrame:
-    """The earliest valid run with a header for each table that ``tables`` lacks."""
+    """The earliest valid run with a header for each table that ``tables`` lacks.
+
+    They are stored, so that the planner knows their size before it joins them to the lines.
+    """
     able = runs.where(F.col("valid") & F.col("header").isNotNull())
-    return earliest_per_key(able, TABLE, LANDING).join(tables, TABLE, "left_anti")
+    founders = earliest_per_key(able, TABLE, LANDING).join(tables, TABLE, "left_anti")
+    return materialize(founders, "founders")
 
 
 def _with_columns(founders: DataFrame, rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = _union_find(edges)
     for leaders in reversed(contractions):
         labels = _relabelled(leaders, "component", labels)
-    return labels
+    return materialize(labels, "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

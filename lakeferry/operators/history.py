@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import hour_start
 from lakeferry.operators.keys import has_key
+from lakeferry.operators.sizing import hot_key_test
 
 
 def version_history(
@@ -19,9 +20,11 @@ def version_history(
     Of a key's updates at one ``time``, that with the highest ``sequence`` counts. Adds
     ``version_no`` from 1, ``valid_from``, and ``valid_to``, which is null for the last version.
 
-    No window spans all updates of a key. Changes are found within each hour, and what one hour
-    must know of the others is worked out on one summary row per hour.
+    No window spans all updates of a hot key. Its changes are found within each hour, and what
+    one hour must know of the others is worked out on one summary row per hour. For any other
+    key, all time counts as a single hour.
     """
+    hot = hot_key_test(updates, keys)
     span = [*keys, "_hour"]
     in_hour = Window.partitionBy(*span).orderBy(time)
     current = F.struct(*values)
@@ -29,11 +32,12 @@ def version_history(
         updates.where(has_key(keys))
         .groupBy(*keys, time)
         .agg(*(F.max_by(name, sequence).alias(name) for name in values))
-        .withColumn("_hour", hour_start(F.col(time)))
+        .withColumn("_hour", F.when(hot, hour_start(F.col(time))))
         .withColumn("_changed", current != F.lag(current).over(in_hour))
     )
     # _changed is null for an hour's first delivery, which is compared with the hour before.
-    starts = deliveries.join(_across_hours(deliveries, keys, values, time), span, "left").where(
+    carried = _across_hours(deliveries.where(hot), keys, values, time)
+    starts = deliveries.join(carried, span, "left").where(
         F.coalesce("_changed", "_opens_version", F.lit(True))
     )
     number = F.coalesce("_versions_before", F.lit(0)) + F.row_number().over(in_hour)

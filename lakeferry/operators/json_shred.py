@@ -79,6 +79,12 @@ def shred(documents: DataFrame, text: str, fields: Sequence[JsonField], position
     return with_fields(judged, "_element", [f for f in fields if not f.strict]).drop("_element")
 
 
+def fail_on_rejects(elements: DataFrame) -> DataFrame:
+    """The rows of ``shred``, made to fail their job at the first rejected one, quoting it."""
+    complaint = F.concat_ws(": ", "reason", "json_text")
+    return elements.where(F.assert_true(F.col("reason").isNull(), complaint).isNull())
+
+
 def outer_apply(rows: DataFrame, array: str, position: str, item: str) -> DataFrame:
     """One row per ``item`` of ``array``, numbered from 1; a row without items stays, at 0."""
     exploded = rows.select("*", F.posexplode_outer(array).alias(position, item)).drop(array)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import columns
+from lakeferry.functions.names import column, columns
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
-from lakeferry.operators.keys import has_key, stored_keys
+from lakeferry.operators.keys import has_key, repeat_screen, stored_keys
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.refusals import REPLAYED_CLAIMS, refused_batches
 from lakeferry.operators.running import with_total_before
@@ -21,8 +21,8 @@ class OrderedMerge:
     """Batches of ``updates``, each upserted in turn into its table within ``target``.
 
     ``table`` names the columns that tell tables apart. A batch is a table's updates that share
-    the ``order`` columns, of which the first is a timestamp, and it merges on ``key``. A batch
-    that repeats a key stored at that moment is refused whole; later batches go on.
+    the ``order`` columns, which are never null, and it merges on ``key``. A batch that repeats a
+    key stored at that moment is refused whole; later batches go on.
 
     Creating the object finds the ``refused`` batches, before anything is written.
     """
@@ -39,13 +39,15 @@ class OrderedMerge:
         self._target, self._updates = target, updates
         self._table, self._order = list(table), list(order)
         self._keys, self._batch = [*table, key], [*table, *order]
-        held = updates.where(has_key(self._keys)).groupBy(*columns([*self._keys, *order]))
-        repeats = held.agg(F.count("*").alias("_repeats")).where(F.col("_repeats") > 1)
-        self._repeats = materialize(repeats, "repeats")
-        self.refused = refused_batches(
-            target, updates, self._repeats, table, key, order, replayed_claims
+
+        # Only the keys that some batch repeats can get a batch refused, and they are few.
+        screen = repeat_screen(updates, self._keys, within=order)
+        stored = screen(target.select(*columns(self._keys))).distinct()
+        self._contested = materialize(union_all([screen(updates), stored]), "contested")
+        self._claims = self._contested.groupBy(*columns([*self._keys, *order])).agg(
+            (F.count("*") > 1).alias("repeated")
         )
-        self._accepted = lookup_join(updates, self.refused, self._batch, "left_anti")
+        self.refused = refused_batches(self._claims, table, key, order, replayed_claims)
 
     def refused_rows(self) -> DataFrame:
         """Every row of every refused batch."""
@@ -56,24 +58,29 @@ class OrderedMerge:
         """The final rows.
 
         An accepted batch can only repeat a key that it is the first to bring. With those rows
-        put in beforehand, all that is left is to let each key's latest update win.
+        put in beforehand, all that is left is to let each key's latest batch win.
         """
-        target, is_repeat = self._target, F.col("_repeats").isNotNull()
-        rows = lookup_join(self._accepted, self._repeats, [*self._keys, *self._order], "left")
-        seeded = target.unionByName(rows.where(is_repeat).select(*columns(target.columns)))
-        others = rows.where(~is_repeat).drop("_repeats")
-        return merge_latest(seeded, others, self._keys, self._order)
+        turns = {f"_turn_{i}": column(name) for i, name in enumerate(self._order)}
+
+        def in_turn(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(turns).select(*columns([*self._target.columns, *turns]))
+
+        repeats = self._accepted(self._claims.where("repeated"))
+        seeds = lookup_join(self._contested, repeats, [*self._keys, *self._order], "left_semi")
+        seeded = union_all([self._target, in_turn(seeds)])
+        updates = in_turn(self._accepted(self._updates))
+        return merge_latest(seeded, updates, self._keys, list(turns), keep_newer=True).drop(*turns)
 
     def ledger(self) -> DataFrame:
         """One row per batch: its ``outcome`` (created, merged or refused) and its row counts."""
         counts = ["source_rows", "rows_updated", "rows_inserted"]
         refused = self.refused_rows().groupBy(*self._batch).agg(F.count("*").alias("source_rows"))
         batches = union_all([self._effects(), refused.withColumn("_refused", F.lit(True))])
-        batches = batches.fillna(0, counts)
+        batches = materialize(batches.fillna(0, counts), "batches")
         batches = with_total_before(batches, self._table, self._order, "rows_inserted", "_added")
 
         sizes = self._target.groupBy(*self._table).agg(F.count("*").alias("_stored"))
-        rows_before = F.coalesce("_stored", F.lit(0)) + F.col("_added")
+        rows_before = F.zeroifnull("_stored") + F.col("_added")
         outcome = (
             F.when(F.col("_refused"), "refused")
             .when(rows_before == 0, "created")
@@ -86,10 +93,14 @@ class OrderedMerge:
             (rows_before + F.col("rows_inserted")).alias("rows_after"),
         )
 
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self.refused, self._batch, "left_anti")
+
     def _effects(self) -> DataFrame:
         """The rows that each accepted batch brought, updated and inserted."""
         keys, turn = self._keys, F.struct(*self._order)
-        held = self._accepted.groupBy(*keys, *self._order).agg(F.count("*").alias("_rows"))
+        held = self._accepted(self._updates).groupBy(*keys, *self._order)
+        held = held.agg(F.count("*").alias("_rows"))
         origins = (
             held.where(has_key(keys))
             .groupBy(*keys)

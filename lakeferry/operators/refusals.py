@@ -33,9 +33,7 @@ _KEY = ["table", "key"]
 
 
 def refused_batches(
-    target: DataFrame,
-    updates: DataFrame,
-    repeats: DataFrame,
+    claims: DataFrame,
     table: Sequence[str],
     key: str,
     order: Sequence[str],
@@ -43,11 +41,16 @@ def refused_batches(
 ) -> DataFrame:
     """The ``table`` and ``order`` columns of every refused batch.
 
-    A batch is the updates sharing those columns, and it merges into its table on ``key``.
-    ``repeats`` has a row for each batch and key that the batch holds more than once.
+    ``claims`` has those columns, the ``key``, and whether the batch has ``repeated`` that key.
+    The stored rows count as a first batch, with a null order and no repeats.
     ``replayed_claims`` bounds the work of one task and has no effect on the result.
     """
-    claims = _claims(target, updates, repeats, table, key, order)
+    claims = claims.select(
+        F.struct(*columns(table)).alias("table"),
+        F.struct(*columns(order)).alias("batch"),
+        column(key).alias("key"),
+        "repeated",
+    )
     refused = []
     while True:
         replayed = materialize(_replay_earliest(claims, replayed_claims), "replayed")
@@ -65,28 +68,6 @@ def refused_batches(
         claims = lookup_join(claims, contested, _KEY, "left_semi")
 
 
-def _claims(
-    target: DataFrame,
-    updates: DataFrame,
-    repeats: DataFrame,
-    table: Sequence[str],
-    key: str,
-    order: Sequence[str],
-) -> DataFrame:
-    """All claims. The stored rows count as a first batch, with a null order and no repeats."""
-    keys = [*table, key]
-    holders = [target.select(*columns(keys)), updates.select(*columns([*keys, *order]))]
-    contested = repeats.select(*columns(keys)).distinct()
-    rows = lookup_join(union_all(holders), contested, keys, "left_semi")
-    claims = rows.groupBy(*columns([*keys, *order])).agg((F.count(order[0]) > 1).alias("repeated"))
-    return claims.select(
-        F.struct(*columns(table)).alias("table"),
-        F.struct(*columns(order)).alias("batch"),
-        column(key).alias("key"),
-        "repeated",
-    )
-
-
 def _replay_earliest(claims: DataFrame, limit: int) -> DataFrame:
     """Per table: the ``refused`` among its earliest batches, and where to resume, if anywhere."""
     place = F.row_number().over(Window.partitionBy("table").orderBy("batch"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json_values as J
@@ -13,27 +15,32 @@ from lakeferry.sources.store import Append, Change, Replace, TableStore
 PEOPLE, SKILLS, OVERLONG = "people", "people_skills", "overlong_values"
 QUARANTINE = "quarantined_elements"
 
+_ID = JsonField("id", "$.id", J.as_int, strict=True)
 PERSON_FIELDS = (
-    JsonField("id", "$.id", J.as_int, strict=True),
+    _ID,
     JsonField("first_name", "$.info.name"),
     JsonField("last_name", "$.info.surname"),
     JsonField("age", "$.age", J.as_int),
     JsonField("date_of_birth", "$.dob", J.as_timestamp),
     JsonField("skills", "$.info.skills", J.as_text_array),
-    # The same texts with null for numbers and booleans, for the checks that concern only strings.
-    JsonField("first_name_string", "$.info.name", J.as_string),
-    JsonField("last_name_string", "$.info.surname", J.as_string),
-    JsonField("skill_strings", "$.info.skills", J.as_string_array),
 )
 DETAILS = ("first_name", "last_name", "age", "date_of_birth")
 
+# Names and skills with null for numbers and booleans, for the reports that concern only strings.
+STRING_FIELDS = (
+    _ID,
+    JsonField("first_name", "$.info.name", J.as_string),
+    JsonField("last_name", "$.info.surname", J.as_string),
+    JsonField("skills", "$.info.skills", J.as_string_array),
+)
+
 # The lengths declared on the SQL side, which cuts longer values without a word.
 NAME_LENGTH, SKILL_LENGTH = 50, 8
 
 
-def shred_people(documents: DataFrame) -> DataFrame:
+def shred_people(documents: DataFrame, fields: Sequence[JsonField] = PERSON_FIELDS) -> DataFrame:
     """One row per element of the distinct ``documents``, typed or with a ``reason`` against it."""
-    return shred(documents, "doc", PERSON_FIELDS, position="person_no")
+    return shred(documents, "doc", fields, position="person_no")
 
 
 def accepted(elements: DataFrame) -> DataFrame:
@@ -53,26 +60,21 @@ def skill_rows(elements: DataFrame) -> DataFrame:
     return rows.select("doc_id", "person_no", "skill_no", "id", *DETAILS, "skill")
 
 
-def overlong_values() -> Column:
-    """The names and skills of an element that exceed their declared lengths."""
-
-    def finding(field_name: str, skill_no: Column, text: Column, limit: int) -> Column:
-        found = F.struct(
-            F.lit(field_name).alias("field_name"),
-            skill_no.alias("skill_no"),
-            text.alias("field_value"),
-            F.length(text).alias("field_length"),
-        )
-        return F.when(F.length(text) > limit, found)
-
-    names = F.array(
-        finding("first_name", F.lit(0), F.col("first_name_string"), NAME_LENGTH),
-        finding("last_name", F.lit(0), F.col("last_name_string"), NAME_LENGTH),
-    )
-    skills = F.transform(
-        "skill_strings", lambda text, index: finding("skill", index + 1, text, SKILL_LENGTH)
+def overlong_values(elements: DataFrame) -> DataFrame:
+    """One row per name or skill that exceeds its declared length."""
+    texts = F.concat(F.array("first_name", "last_name"), F.coalesce("skills", F.array()))
+    values = elements.select("doc_id", "person_no", F.posexplode(texts).alias("place", "text"))
+    place, length = F.col("place"), F.length("text")
+    field_name = F.when(place == 0, "first_name").when(place == 1, "last_name").otherwise("skill")
+    limit = F.when(field_name == "skill", SKILL_LENGTH).otherwise(NAME_LENGTH)
+    return values.where(length > limit).select(
+        "doc_id",
+        "person_no",
+        field_name.alias("field_name"),
+        F.greatest(place - 1, F.lit(0)).alias("skill_no"),
+        F.col("text").alias("field_value"),
+        length.alias("field_length"),
     )
-    return F.array_compact(F.concat(names, F.coalesce(skills, F.array())))
 
 
 def _unseen(store: TableStore, documents: DataFrame, table: str) -> tuple[DataFrame, dict]:
@@ -87,13 +89,11 @@ def _unseen(store: TableStore, documents: DataFrame, table: str) -> tuple[DataFr
 def append_skills(store: TableStore, documents: DataFrame) -> dict[str, Change]:
     """The changes that add the skill rows, rejects and overlong values of unseen documents."""
     unseen, noted = _unseen(store, documents, SKILLS)
-    shredded = shred_people(unseen).withColumn("overlong", overlong_values())
-    kept = ["doc_id", "person_no", "id", *DETAILS, "skills", "overlong", "reason", "json_text"]
-    elements = materialize(shredded.select(*kept), "people")
+    elements = materialize(shred_people(unseen.select("doc_id", "doc")), "people")
     return {
         SKILLS: Append(skill_rows(elements)),
         QUARANTINE: Append(rejected(elements)),
-        OVERLONG: Append(elements.select("doc_id", "person_no", F.inline("overlong"))),
+        OVERLONG: Append(overlong_values(elements)),
         **noted,
     }
 

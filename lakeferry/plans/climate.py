@@ -6,11 +6,12 @@ every second costs a window no more than one that reports daily.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.operators.clipping import sigma_clip
-from lakeferry.readings import daily, dated, plausible, read_lake
+from lakeferry.operators.series import day_runs
+from lakeferry.readings import daily, dated, measured, plausible, read_lake
 
 
 def _by_day() -> WindowSpec:
@@ -33,19 +34,20 @@ def monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days missing within each station's series, to ask for backfills."""
-    days = dated(read_lake(spark, data_dir)).select("station", "day").distinct()
-    steps = days.withColumn("next_day", F.lead("day").over(_by_day())).select(
+    runs = day_runs(dated(read_lake(spark, data_dir)), ["station"])
+    resumed = F.lead("first_day").over(Window.partitionBy("station").orderBy("first_day"))
+    gaps = runs.withColumn("resumed", resumed).where(F.col("resumed").isNotNull())
+    return gaps.select(
         "station",
-        F.date_add("day", 1).alias("gap_start"),
-        F.date_sub("next_day", 1).alias("gap_end"),
-        (F.datediff("next_day", "day") - 1).alias("missing_days"),
+        F.date_add("last_day", 1).alias("gap_start"),
+        F.date_sub("resumed", 1).alias("gap_end"),
+        (F.datediff("resumed", "last_day") - 1).alias("missing_days"),
     )
-    return steps.where(F.col("missing_days") > 0)
 
 
 def daily_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each station's daily mean temperature an unbroken series, by linear interpolation."""
-    days = daily(read_lake(spark, data_dir), "tavg", F.avg("tavg"))
+    days = daily(read_lake(spark, data_dir), "tavg", F.avg)
     stretches = days.withColumns(
         {
             "span": F.coalesce(F.datediff(F.lead("day").over(_by_day()), "day"), F.lit(1)),
@@ -63,30 +65,38 @@ def daily_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each day's temperature against its last 30 days and the station's normal that month."""
-    trailing = Window.partitionBy("station").orderBy(F.unix_date("day")).rangeBetween(-29, 0)
+    by_day_number = Window.partitionBy("station").orderBy("day_number")
+
+    def last_30_days(total: Column) -> Column:
+        # Spark adds up a sliding frame anew for each row, but a growing one only once.
+        until_today = total.over(by_day_number.rangeBetween(Window.unboundedPreceding, 0))
+        until_start = total.over(by_day_number.rangeBetween(Window.unboundedPreceding, -30))
+        return until_today - F.zeroifnull(until_start)
+
+    days = last_30_days(F.count("*"))
     same_month = Window.partitionBy("station", F.month("day"))
     return (
-        daily(read_lake(spark, data_dir), "tavg", F.avg("tavg"))
-        .withColumn("mean_30d", F.avg("tavg").over(trailing))
-        .withColumn("days_30d", F.count("*").over(trailing))
+        daily(read_lake(spark, data_dir), "tavg", F.avg)
+        .withColumn("day_number", F.unix_date("day"))
+        .withColumns({"mean_30d": last_30_days(F.sum("tavg")) / days, "days_30d": days})
         .withColumn("month_normal", F.avg("tavg").over(same_month))
         .withColumn("anomaly", F.col("tavg") - F.col("month_normal"))
+        .drop("day_number")
     )
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each station's longest run of dry days. A day without a value ends a run."""
-    dry = daily(read_lake(spark, data_dir), "prcp", F.max("prcp")).where(F.col("prcp") == 0)
-    # Within a run of consecutive days, the day minus its rank stays the same.
-    runs = dry.withColumn("run", F.date_sub("day", F.row_number().over(_by_day())))
-    spells = runs.groupBy("station", "run").agg(
-        F.min("day").alias("spell_start"),
-        F.max("day").alias("spell_end"),
-        F.count("*").cast("int").alias("spell_days"),
+    gauged = measured(read_lake(spark, data_dir), "prcp")
+    spells = day_runs(gauged, ["station"], spoils=F.col("prcp") > 0)
+    length = F.datediff("last_day", "first_day") + 1
+    spell = F.struct(
+        F.col("first_day").alias("spell_start"),
+        F.col("last_day").alias("spell_end"),
+        length.alias("spell_days"),
     )
-    spell = F.struct("spell_start", "spell_end", "spell_days")
     stations = spells.groupBy("station").agg(
-        F.min_by(spell, F.struct(-F.col("spell_days"), "spell_start")).alias("longest"),
+        F.min_by(spell, F.struct(-length, "first_day")).alias("longest"),
         F.count("*").alias("spell_count"),
     )
     return stations.select("station", "longest.*", "spell_count")
@@ -95,7 +105,7 @@ def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def hottest_days(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank each station's hottest days; of equally hot ones the earlier comes first."""
     hottest_first = Window.partitionBy("station").orderBy(F.desc("tmax"), "day")
-    days = daily(read_lake(spark, data_dir), "tmax", F.max("tmax"))
+    days = daily(read_lake(spark, data_dir), "tmax", F.max)
     ranked = days.withColumn("place", F.row_number().over(hottest_first))
     return ranked.where(F.col("place") <= places).select("station", "place", "day", "tmax")
 

@@ -24,8 +24,7 @@ from lakeferry.readings import (
     readings_store,
 )
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import Append, Link, Replace, ReplacePartitions, TableStore
-from lakeferry.sources.tables import SCHEMAS, table_path
+from lakeferry.sources.store import Append, Replace, ReplacePartitions, TableStore
 
 
 def upsert_merge(
@@ -84,21 +83,22 @@ def upsert_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_rerun_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per station what merging the same updates twice does: null keys go in again.
 
-    Only rows are counted, so both merges run on the key columns alone.
+    A match never changes the number of rows, so only the rows that each merge inserts are worked
+    out. An update that finds its key the first time finds it again, which leaves the first
+    merge's inserts as the only candidates for the second's.
     """
-    before = read_lake(spark, data_dir).select(*KEY)
+    stored = read_lake(spark, data_dir).select(*KEY)
     updates = read_updates(spark, data_dir).select(*KEY, *ARRIVAL)
-    first = materialize(merge.merge_latest(before, updates, KEY, ARRIVAL), "merged-keys")
-    second = merge.merge_latest(first, updates, KEY, ARRIVAL)
+    first = materialize(merge.absent_rows(stored, updates, KEY, ARRIVAL), "inserts")
+    second = merge.absent_rows(first, first, KEY, ARRIVAL)
 
-    states = [before, first, second]
-    rows = union_all(state.withColumn("merges", F.lit(i)) for i, state in enumerate(states))
-    merges = F.col("merges")
+    parts = [stored, first, second]
+    rows = union_all(part.withColumn("merge", F.lit(i)) for i, part in enumerate(parts))
     return rows.groupBy("station").agg(
-        F.count_if(merges == 0).alias("rows_before"),
-        F.count_if(merges == 1).alias("rows_after_first"),
-        F.count_if(merges == 2).alias("rows_after_second"),
-        F.count_if((merges == 2) & F.col("time").isNull()).alias("null_time_rows"),
+        F.count_if(F.col("merge") == 0).alias("rows_before"),
+        F.count_if(F.col("merge") <= 1).alias("rows_after_first"),
+        F.count("*").alias("rows_after_second"),
+        F.count_if(F.col("time").isNull()).alias("null_time_rows"),
     )
 
 
@@ -109,9 +109,7 @@ def insert_if_absent(
 
     Added rows carry their ``update_id``.
     """
-    store = TableStore(spark, output_dir)
-    columns = f"{SCHEMAS['lake_readings']}, update_id bigint"
-    store.create_if_absent({READINGS: Link(table_path(data_dir, "lake_readings"), columns)})
+    store = readings_store(spark, data_dir, output_dir, further_columns=["update_id bigint"])
     added = merge.absent_rows(store.read(READINGS), read_updates(spark, data_dir), KEY, ARRIVAL)
     store.commit({READINGS: Append(added.select(*COLUMNS, "update_id"))})
     return store.read(READINGS)
@@ -137,15 +135,17 @@ def upsert_partition_rewrite(
     """
     store, months = TableStore(spark, output_dir), by_month()
     store.create_if_absent({READINGS: Replace(read_lake(spark, data_dir), months)})
-    before = store.partition_sizes(READINGS).withColumnRenamed("count", "rows_before")
 
+    def month_sizes(name: str) -> DataFrame:
+        return store.read_with_partition(READINGS).groupBy("month").agg(F.count("*").alias(name))
+
+    before = month_sizes("rows_before")
     updates = read_updates(spark, data_dir)
     touched = months.touched_by(updates)
     merged = merge.merge_latest(store.read(READINGS, touched), updates, KEY, ARRIVAL)
     store.commit({READINGS: ReplacePartitions(merged, months)})
 
-    after = store.partition_sizes(READINGS).withColumnRenamed("count", "rows_after")
-    sizes = before.join(after, "month", "right").fillna(0)
+    sizes = before.join(month_sizes("rows_after"), "month", "right").fillna(0)
     return sizes.withColumn("rewritten", F.col("month").isin(sorted(touched)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.clustering import k_means
 from lakeferry.operators.regression import fit_linear, predict
-from lakeferry.readings import daily, dated, plausible, read_lake
+from lakeferry.readings import daily, measured, plausible, read_lake
 from lakeferry.sources.scratch import materialize
 
 _EPOCH, _DAYS_PER_YEAR = datetime.date(2020, 1, 1), 365.25
@@ -39,7 +39,7 @@ def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     years = F.datediff("day", F.lit(_EPOCH)) / _DAYS_PER_YEAR
     features = {"years": years, "cos": F.cos(math.tau * years), "sin": F.sin(math.tau * years)}
-    days = daily(read_lake(spark, data_dir), "tavg", F.avg("tavg")).withColumns(features)
+    days = daily(read_lake(spark, data_dir), "tavg", F.avg).withColumns(features)
     fits = fit_linear(days, list(features), "tavg", ["station"])
     return fits.where(F.col("row_count") >= _DAYS_FOR_A_TREND).select(
         "station",
@@ -68,7 +68,7 @@ def rain_next_day(
 def _rain_examples(readings: DataFrame) -> DataFrame:
     """The days for which it is known whether they were ``wet``, and whether ``after_wet``."""
     by_day = Window.partitionBy("station").orderBy("day")
-    days = daily(readings, "prcp", F.max("prcp")).withColumn("wet", F.col("prcp") > 0)
+    days = daily(readings, "prcp", F.max).withColumn("wet", F.col("prcp") > 0)
     follows = F.lag("day").over(by_day) == F.date_sub("day", 1)
     after_wet = F.when(follows, F.lag("wet").over(by_day)).alias("after_wet")
     examples = days.select("station", "day", F.month("day").alias("month"), "wet", after_wet)
@@ -99,10 +99,10 @@ def _wet_chances(examples: DataFrame, is_training: Column) -> DataFrame:
 def station_climate_clusters(spark: SparkSession, data_dir: str, climates: int = 5) -> DataFrame:
     """Group the stations that have all twelve monthly mean temperatures into climates."""
     months = range(1, 13)
-    measured = dated(read_lake(spark, data_dir).where(plausible("tavg").isNotNull()))
     monthly = (F.avg(F.when(F.col("month") == month, F.col("tavg"))) for month in months)
     profiles = (
-        measured.withColumn("month", F.month("day"))
+        measured(read_lake(spark, data_dir), "tavg")
+        .withColumn("month", F.month("day"))
         .groupBy("station")
         .agg(F.array_compact(F.array(*monthly)).alias("profile"))
         .where(F.size("profile") == len(months))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import people
 from lakeferry.operators.json_paths import path_profile
+from lakeferry.operators.json_shred import fail_on_rejects
 from lakeferry.sources.store import Replace, TableStore
 from lakeferry.sources.tables import read_table
 
@@ -23,9 +24,18 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.shred_people(_distinct_texts(spark, data_dir))
 
 
-def people_shred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one typed row per person, with the skills as an array."""
-    persons = people.accepted(_elements(spark, data_dir))
+def _strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.shred_people(_distinct_texts(spark, data_dir), people.STRING_FIELDS)
+
+
+def people_shred(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Give one typed row per person, with the skills as an array.
+
+    Malformed documents and elements without a valid id are left out. With ``fail_fast``, they
+    fail the job instead.
+    """
+    elements = _elements(spark, data_dir)
+    persons = fail_on_rejects(elements) if fail_fast else people.accepted(elements)
     return persons.select("doc_id", "person_no", "id", *people.DETAILS, "skills")
 
 
@@ -50,8 +60,7 @@ def people_strict_rejects(
 
 def people_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names and skills that the SQL side would cut, whatever the person's id."""
-    findings = F.inline(people.overlong_values())
-    return _elements(spark, data_dir).select("doc_id", "person_no", findings)
+    return people.overlong_values(_strings(spark, data_dir))
 
 
 def people_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +72,8 @@ def people_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def people_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each skill's mentions and the different people who list it, whatever its case."""
-    persons = people.accepted(_elements(spark, data_dir))
-    mentions = persons.select("id", F.explode_outer("skill_strings").alias("skill"))
+    persons = people.accepted(_strings(spark, data_dir))
+    mentions = persons.select("id", F.explode_outer("skills").alias("skill"))
     skills = mentions.withColumn("skill", F.lower(F.trim("skill"))).where(F.col("skill") != "")
     return skills.groupBy("skill").agg(
         F.count("*").alias("mention_count"), F.count_distinct("id").alias("people_count")

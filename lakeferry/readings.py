@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import leading_day, month_label, year_label
+from lakeferry.functions.dates import leading_day, month_label
 from lakeferry.operators.frames import with_columns_once
+from lakeferry.operators.series import per_day
 from lakeferry.sources.store import Link, Partitioning, TableStore
 from lakeferry.sources.tables import SCHEMAS, read_table, table_path
 
@@ -39,11 +42,16 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_updates")
 
 
-def readings_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
-    """The store in ``output_dir``, starting from the readings in ``data_dir`` if it has none."""
+def readings_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, further_columns: Sequence[str] = ()
+) -> TableStore:
+    """The store in ``output_dir``, starting from the readings in ``data_dir`` if it has none.
+
+    ``further_columns`` declares columns that are null in those first rows.
+    """
     store = TableStore(spark, output_dir)
-    start = Link(table_path(data_dir, "lake_readings"), SCHEMAS["lake_readings"])
-    store.create_if_absent({READINGS: start})
+    schema = ", ".join([SCHEMAS["lake_readings"], *further_columns])
+    store.create_if_absent({READINGS: Link(table_path(data_dir, "lake_readings"), schema)})
     return store
 
 
@@ -53,8 +61,8 @@ def by_month() -> Partitioning:
 
 
 def by_year() -> Partitioning:
-    """One folder per year of the key's day."""
-    return Partitioning("year", year_label(F.col("time")), rebalance=False)
+    """One folder per year of the key's day, and the year 0 for keys without one."""
+    return Partitioning("year", F.zeroifnull(F.year(leading_day(F.col("time")))), rebalance=False)
 
 
 def plausible(measure: str) -> Column:
@@ -77,11 +85,11 @@ def dated(readings: DataFrame) -> DataFrame:
     return with_day(readings).where(F.col("day").isNotNull())
 
 
-def daily(readings: DataFrame, measure: str, summary: Column) -> DataFrame:
-    """The ``summary`` of a measure's plausible values, per station and day that has any.
+def measured(readings: DataFrame, measure: str) -> DataFrame:
+    """The rows that have a ``day`` and a plausible value of ``measure``."""
+    return dated(readings.where(F.col(measure).between(*_PLAUSIBLE[measure])))
 
-    However dense a station's readings, the calendar bounds its number of daily rows, so a window
-    over a whole station is safe on this result.
-    """
-    measured = dated(readings.where(F.col(measure).between(*_PLAUSIBLE[measure])))
-    return measured.groupBy("station", "day").agg(summary.alias(measure))
+
+def daily(readings: DataFrame, measure: str, summary: Callable[[Column], Column]) -> DataFrame:
+    """The ``summary`` of a measure's plausible values, per station and day that has any."""
+    return per_day(measured(readings, measure), ["station"], measure, summary)

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -128,12 +130,10 @@ class TableStore:
         return StructType.fromJson(self._record["tables"][table]["schema"])
 
     def partitioning(self, table: str) -> Partitioning | None:
-        """How ``table`` is cut. Its ``value`` is read off the folders in a scan of the table."""
+        """How ``table`` is cut, in terms of the column that ``read_with_partition`` adds."""
         entry = self._record["tables"][table]
         name = entry["partitioned_by"]
-        if name is None:
-            return None
-        return Partitioning(name, _partition_of("_metadata.file_path", name), entry["sorted_by"])
+        return Partitioning(name, F.col(name), entry["sorted_by"]) if name else None
 
     def partitions(self, table: str) -> dict[str, list[str]]:
         """The folders of each partition of ``table``."""
@@ -163,14 +163,19 @@ class TableStore:
         prefix = f"{self.path}/{table}/{self.version:08d}-"
         return self._scan(table, [f for f in self.folders(table) if f.startswith(prefix)])
 
-    def partition_sizes(self, table: str) -> DataFrame:
-        """The ``count`` of rows in each partition's folders, without reading any column."""
-        name = self._record["tables"][table]["partitioned_by"]
-        if not self.folders(table):
-            return empty_table(self.spark, f"{name} string, count bigint")
-        per_file = self.read(table).groupBy("_metadata.file_path").count()
-        partitions = per_file.groupBy(_partition_of("file_path", name).alias(name))
-        return partitions.agg(F.sum("count").alias("count"))
+    def read_with_partition(
+        self, table: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like ``read``, with each row's partition in one more column, as text."""
+        schema = self.schema(table).add(self.partitioning(table).name, "string")
+        by_write = defaultdict(list)
+        for folder in self.folders(table, partitions):
+            by_write[folder.rpartition("/")[0]].append(files.escape_pattern(folder))
+        scans = [
+            self.spark.read.schema(schema).option("basePath", write).parquet(*folders)
+            for write, folders in by_write.items()
+        ]
+        return reduce(DataFrame.unionByName, scans, empty_table(self.spark, schema))
 
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> None:
         """Make all ``changes`` and save the ``marks``, or do neither."""
@@ -230,7 +235,8 @@ class TableStore:
             linked = {_UNPARTITIONED: [files.qualified(self.spark, change.path)]}
             return _entry(StructType.fromDDL(change.schema), None, linked)
 
-        entry = _entry(change.rows.schema.toNullable(), change.partitioning, folders={})
+        stored = change.rows.drop(change.partitioning.name) if change.partitioning else change.rows
+        entry = _entry(stored.schema.toNullable(), change.partitioning, folders={})
         if table in self and not isinstance(change, Replace):
             _check_same_layout(table, self._record["tables"][table], entry)
             entry["folders"] = self.partitions(table)
@@ -241,10 +247,6 @@ class TableStore:
         return entry
 
 
-def _partition_of(file_path: str, name: str) -> Column:
-    return F.regexp_extract(file_path, rf"/{name}=([^/]*)/[^/]*\z", 1)
-
-
 def _entry(schema: StructType, partitioning: Partitioning | None, folders: dict) -> dict:
     return {
         "schema": schema.jsonValue(),

@@ -15,10 +15,12 @@ def compact(store: TableStore, most_folders: int = 16) -> list[str]:
     for table in store.tables:
         partitions = store.partitions(table)
         scattered = {name for name, folders in partitions.items() if len(folders) > most_folders}
-        if scattered:
-            rows, cut = store.read(table, scattered), store.partitioning(table)
-            gathered = ReplacePartitions(rows, cut) if cut else Replace(rows.hint("rebalance"))
-            changes[table] = gathered
+        if not scattered:
+            continue
+        if cut := store.partitioning(table):
+            changes[table] = ReplacePartitions(store.read_with_partition(table, scattered), cut)
+        else:
+            changes[table] = Replace(store.read(table).hint("rebalance"))
     if changes:
         store.commit(changes)
     return list(changes)

@@ -1,6 +1,6 @@
 """Continuous loading with Structured Streaming.
 
-Nothing may be dropped for lateness, so no watermark could ever trim a state store. The stored
-tables are the state instead: each batch is merged into them, and its number is saved in the same
-commit. That makes every batch take effect exactly once, whenever the stream stops.
+Each batch is merged into stored tables, and its number is saved in the same commit. That makes
+every batch take effect exactly once, whenever the stream stops. Nothing may be dropped for
+lateness, so no stream has a watermark.
 """

@@ -18,8 +18,8 @@ from lakeferry.streaming.runner import replay
 
 def stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the readings current from a stream of updates; each row names its ``update_id``."""
-    store = TableStore(spark, output_dir)
-    store.create_if_absent(merges.start_readings(readings.read_lake(spark, data_dir)))
+    origin = ["arrived_at timestamp_ntz", "update_id bigint"]
+    store = readings.readings_store(spark, data_dir, output_dir, further_columns=origin)
     store = replay(readings.read_updates(spark, data_dir), store, merges.merge_updates)
     return store.read(readings.READINGS).drop("arrived_at")
 
@@ -29,7 +29,8 @@ def stream_drop_resent(
 ) -> DataFrame:
     """Archive each different delivered reading once, however often files send it again."""
     updates = readings.read_updates(spark, data_dir).select(*readings.COLUMNS)
-    store = replay(updates, TableStore(spark, output_dir), merges.archive_new_readings)
+    store = TableStore(spark, output_dir)
+    store = replay(updates, store, merges.archive_readings, prepare=merges.unseen_readings)
     return store.read(merges.ARCHIVE)
 
 

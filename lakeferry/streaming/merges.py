@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from lakeferry.catalog.messages import sort_out
 from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog
 from lakeferry.functions.dates import hour_start
 from lakeferry.operators.merge import merge_latest
-from lakeferry.readings import ARRIVAL, COLUMNS, KEY, READINGS
+from lakeferry.readings import ARRIVAL, COLUMNS, KEY, MEASURES, READINGS
+from lakeferry.sources.scratch import materialize
 from lakeferry.sources.store import (
     Append,
     Change,
@@ -23,30 +26,29 @@ from lakeferry.sources.store import (
 ARCHIVE, HOURS, SENDERS = "archive", "hours", "senders"
 
 
-def start_readings(stored: DataFrame) -> dict[str, Change]:
-    """The first content of a store for ``merge_updates``: rows that no update has supplied."""
-    unsupplied = stored.withColumns(
-        {"arrived_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-    )
-    return {READINGS: Replace(unsupplied, readings.by_year())}
-
-
 def merge_updates(store: TableStore, updates: DataFrame) -> dict[str, Change]:
-    """Upsert readings into the years that they fall in; an older update never beats a newer."""
+    """Upsert readings into the years that they fall in; an older update never beats a newer.
+
+    The stored rows have the ``ARRIVAL`` columns of the update that supplied them, if one did.
+    Readings that aren't stored by year yet are laid out that way by their first merge.
+    """
     years = readings.by_year()
-    stored = store.read(READINGS, years.touched_by(updates))
+    laid_out = store.partitioning(READINGS) is not None
+    stored = store.read(READINGS, years.touched_by(updates) if laid_out else None)
     merged = merge_latest(stored, updates, KEY, ARRIVAL, keep_newer=True)
-    return {READINGS: ReplacePartitions(merged, years)}
+    return {READINGS: ReplacePartitions(merged, years) if laid_out else Replace(merged, years)}
+
+
+def unseen_readings(updates: DataFrame) -> DataFrame:
+    """Each different reading of a stream once. Here, unlike in a merge, null equals null."""
+    # A stream's state compares bytes, so -0.0 and every NaN must first take their usual form.
+    normal = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in MEASURES}
+    return updates.select(*COLUMNS).withColumns(normal).dropDuplicates()
 
 
-def archive_new_readings(store: TableStore, updates: DataFrame) -> dict[str, Change]:
-    """Append the readings that the archive lacks. Here, unlike in a merge, null equals null."""
-    years, delivered = readings.by_year(), updates.select(*COLUMNS)
-    touched = years.touched_by(delivered) if ARCHIVE in store else ()
-    archived = store.read_or_empty(ARCHIVE, delivered.schema, touched)
-    # Asked this way round, Spark can broadcast a small batch and leave the archive unshuffled.
-    resent = archived.intersect(delivered)
-    return {ARCHIVE: Append(delivered.distinct().subtract(resent), years)}
+def archive_readings(store: TableStore, unseen: DataFrame) -> dict[str, Change]:
+    """Append a batch of ``unseen_readings``. The archive itself is never read."""
+    return {ARCHIVE: Append(unseen)}
 
 
 def count_deliveries(store: TableStore, updates: DataFrame) -> dict[str, Change]:
@@ -62,7 +64,8 @@ def count_deliveries(store: TableStore, updates: DataFrame) -> dict[str, Change]
         F.count_if(F.col("time").isNull()).alias("null_time_rows"),
         F.count_if(readings.is_empty()).alias("empty_rows"),
     )
-    touched = months.touched_by(timed) if SENDERS in store else ()
+    sent = materialize(sent, "senders")
+    touched = months.touched_by(sent) if SENDERS in store else ()
     known = store.read_or_empty(SENDERS, sent.select(*sender).schema, touched)
     sent = sent.join(known.withColumn("known", F.lit(True)), sender, "left")
 

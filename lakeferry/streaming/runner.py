@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lakeferry.session import default_settings
 from lakeferry.sources import files
 from lakeferry.sources.scratch import scratch_scope
 from lakeferry.sources.store import Change, TableStore
@@ -18,6 +19,14 @@ BatchMerge = Callable[[TableStore, DataFrame], Mapping[str, Change]]
 
 LAST_BATCH = "last batch"
 
+# Without a watermark a stream's state only grows, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of new files. By default Spark would ignore any a week older than the newest."""
@@ -36,22 +45,34 @@ def start_merging(
 
     def commit(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, store_path)
-        # Spark offers a batch again if it stopped between this commit and noting its progress.
         if number > store.marks.get(LAST_BATCH, -1):
             with scratch_scope(store.spark):
                 store.commit(merge(store, batch), {LAST_BATCH: number})
+        else:
+            # Spark offers a batch again if it stopped between the commit and noting its progress.
+            # The rows are stored already, but must still flow for Spark to save the stream's state.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store_path}/_progress").start()
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{store_path}/_progress").start()
 
 
-def replay(table: DataFrame, store: TableStore, merge: BatchMerge, parts: int = 3) -> TableStore:
+def replay(
+    table: DataFrame,
+    store: TableStore,
+    merge: BatchMerge,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    parts: int = 3,
+) -> TableStore:
     """Stream a table that has piled up into ``store``, and return the store as it is afterwards.
 
     The table is cut into ``parts`` without regard to time. One part after another is delivered
     to a watched folder. The stream stops after each and resumes from its saved progress, so the
     replay can itself be stopped at any point and run again.
+
+    ``prepare`` transforms the stream before its batches are merged, and may keep state.
     """
     spark = table.sparkSession
     waiting, inbox = f"{store.path}/feed/waiting", f"{store.path}/feed/inbox"
@@ -64,7 +85,7 @@ def replay(table: DataFrame, store: TableStore, merge: BatchMerge, parts: int =
 
     def catch_up() -> None:
         reader = file_watcher(spark).schema(table.schema).option("recursiveFileLookup", True)
-        start_merging(reader.parquet(inbox), store.path, merge).awaitTermination()
+        start_merging(prepare(reader.parquet(inbox)), store.path, merge).awaitTermination()
 
     undelivered = [name for name in files.list_names(spark, waiting) if name.startswith("part=")]
     for part in undelivered:
@@ -76,5 +97,5 @@ def replay(table: DataFrame, store: TableStore, merge: BatchMerge, parts: int =
     store = TableStore(spark, store.path)
     if LAST_BATCH not in store.marks:
         # An empty table gives no batch, but its readers still expect the store's tables.
-        store.commit(merge(store, table))
+        store.commit(merge(store, prepare(table)))
     return store
