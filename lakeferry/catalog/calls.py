@@ -11,12 +11,44 @@ from lakeferry.functions.text import is_filled
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.running import with_last_before
 from lakeferry.sources.scratch import materialize
+from lakeferry.sources.store import Append, TableStore
 
 # The procedures that a call can name.
 CREATE_SCHEMA = "create_schema"
 CREATE_TABLE = "create_external_table"
 DROP_SCHEMA = "drop_schema_cascade"
 RECREATE_SCHEMA = "recreate_schema"
+PROCEDURES = (CREATE_SCHEMA, CREATE_TABLE, DROP_SCHEMA, RECREATE_SCHEMA)
+
+FAILED_CALLS = "failed_calls"
+
+
+def apply_calls(store: TableStore, calls: DataFrame) -> None:
+    """Apply a log of calls, in order, to the store's catalog, and add to its ``failed_calls``."""
+    catalog, requests = Catalog.stored(store), call_requests(calls)
+    failed = Append(failed_calls(catalog, requests))
+    store.commit({**replay(catalog, requests).as_replacement(), FAILED_CALLS: failed})
+
+
+def call(
+    store: TableStore,
+    proc_name: str,
+    schema_name: str,
+    table_name: str | None = None,
+    creation_query: str | None = None,
+) -> str | None:
+    """Apply one call to the store's catalog now. Returns why it failed, or None if it didn't."""
+    logged = store.spark.range(1).select(
+        F.lit(store.version + 1).cast("bigint").alias("call_id"),
+        F.localtimestamp().alias("called_at"),
+        F.lit(proc_name).alias("proc_name"),
+        F.lit(schema_name).alias("schema_name"),
+        F.lit(table_name).cast("string").alias("table_name"),
+        F.lit(creation_query).cast("string").alias("creation_query"),
+    )
+    apply_calls(store, logged)
+    failure = store.read_last_written(FAILED_CALLS).first()
+    return failure["reason"] if failure else None
 
 
 def call_requests(calls: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.catalog.model import Catalog, as_requests
@@ -17,6 +17,7 @@ from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.json_shred import parse_documents
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.store import Append, Change, TableStore
+from lakeferry.sources.text_files import file_id, read_documents
 
 QUARANTINE = "quarantined_messages"
 
@@ -64,6 +65,13 @@ def result_message() -> Column:
     return table_message(F.col("dataset"), F.col("table_name"), F.col("location"), published)
 
 
+def read_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each JSON file at or below ``root`` as one message, received when it was last written."""
+    return read_documents(spark, root, "*.json").select(
+        file_id().alias("message_id"), F.col("modified_at").alias("received_at"), "doc"
+    )
+
+
 def unpack(messages: DataFrame) -> DataFrame:
     """Add the string values of each ``doc``, and a ``status``: malformed, incomplete or ok."""
     document = F.col("_document")

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.catalog.messages import register_messages, registered_tables
+from lakeferry.catalog import calls
+from lakeferry.catalog.messages import read_messages, register_messages, registered_tables
 from lakeferry.catalog.model import Catalog
 from lakeferry.jobs import JOBS
 from lakeferry.lake import landing
@@ -68,6 +69,8 @@ def _like(default: object, text: str) -> object:
     """``text`` as a value of the same kind as a parameter's ``default``."""
     if isinstance(default, datetime.date):
         return datetime.date.fromisoformat(text)
+    if isinstance(default, bool):
+        return text.lower() == "true"
     if isinstance(default, tuple):
         return tuple(text.split(","))
     return text if default is None else type(default)(text)
@@ -127,11 +130,30 @@ def _show_table(options: argparse.Namespace) -> None:
     print(f"{table.count()} rows")
 
 
+def _register(messages: DataFrame, options: argparse.Namespace) -> None:
+    store = TableStore(_session(options), options.catalog)
+    register_messages(store, messages)
+    _deliver(registered_tables(Catalog.stored(store)), options)
+
+
 def _announce(options: argparse.Namespace) -> None:
     """Register the tables of a lake's result messages in a catalog, and show the catalog."""
+    _register(_existing_lake(options).messages(), options)
+
+
+def _register_files(options: argparse.Namespace) -> None:
+    """Register the tables of result messages saved as JSON files, and show the catalog."""
+    _register(read_messages(_session(options), options.messages), options)
+
+
+def _call(options: argparse.Namespace) -> None:
+    """Create, drop or recreate a schema of a catalog, or create a table in it."""
     store = TableStore(_session(options), options.catalog)
-    register_messages(store, _existing_lake(options).messages())
-    _deliver(registered_tables(Catalog.stored(store)), options)
+    arguments = options.schema_name, options.table_name, options.creation_query
+    reason = calls.call(store, options.procedure, *arguments)
+    # Dropping a schema that isn't there leaves the catalog as it was asked to be.
+    if reason and (options.procedure, reason) != (calls.DROP_SCHEMA, "no_schema"):
+        sys.exit(f"{options.procedure} failed: {reason}")
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -199,6 +221,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("lake", help="folder of the lake")
     argument("catalog", help="folder of the catalog")
 
+    argument = command("register", _register_files, session, result)
+    argument("messages", help="a JSON file, or a folder with such files at any depth")
+    argument("catalog", help="folder of the catalog")
+
+    argument = command("call", _call, session)
+    argument("catalog", help="folder of the catalog")
+    argument("procedure", choices=calls.PROCEDURES)
+    argument("schema_name")
+    argument("table_name", nargs="?")
+    argument("creation_query", nargs="?")
+
     argument = command("compact", _compact, session)
     argument("folder", help="a lake, a catalog or the output folder of a job")
     return parser

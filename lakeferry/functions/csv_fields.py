@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
+# The delimiters that senders use, the most usual first.
+DELIMITERS = [",", ";", "\t", "|"]
+
+
 def raw_fields(line: Column) -> Column:
     """``line`` split at the commas outside double quotes, with the quotes still on."""
     protected = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
@@ -29,6 +33,19 @@ def field_value(raw: Column) -> Column:
     )
 
 
+def field_count(line: Column, delimiter: Column) -> Column:
+    """The number of fields in ``line``, split at a one-byte ``delimiter`` outside double quotes."""
+    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"?', "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, delimiter)) + 1
+
+
+def likely_delimiter(header: Column) -> Column:
+    """The first of ``DELIMITERS`` that splits ``header`` into the most fields."""
+    counts = F.array(*(field_count(header, F.lit(delimiter)) for delimiter in DELIMITERS))
+    best = F.array_position(counts, F.array_max(counts)).cast("int")
+    return F.element_at(F.lit(DELIMITERS), best)
+
+
 def header_names(header: Column) -> Column:
     """The names in a header line as written; an empty name is null."""
     return F.transform(raw_fields(header), field_value)

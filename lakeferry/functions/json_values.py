@@ -29,11 +29,6 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def as_members(value: Column) -> Column:
-    """The members of a JSON object, by key."""
-    return value.try_cast("map<string, variant>")
-
-
 def as_string(value: Column) -> Column:
     """The unescaped content of a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -17,7 +17,7 @@ from lakeferry.lake.single_table import SingleTable
 from lakeferry.sources.external import is_catalog_name
 from lakeferry.sources.files import escape_pattern
 from lakeferry.sources.store import TableStore
-from lakeferry.sources.text_files import number_lines, scan_text
+from lakeferry.sources.text_files import file_id, number_lines, scan_text
 
 
 class RefusedFileError(ValueError):
@@ -35,14 +35,14 @@ def files_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     A file's id is a hash of its path and modification time: offering the same file again loads
     nothing, while a new file under an old name is loaded.
     """
-    lines = number_lines(scan).withColumn("file_id", F.xxhash64("path", "modified_at"))
+    lines = number_lines(scan).withColumn("file_id", file_id())
     segments = F.split("path", "/")
     files = (
         lines.select("file_id", "path", "modified_at")
         .distinct()
         .select(
             "file_id",
-            F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("landed_at"),
+            F.col("modified_at").alias("landed_at"),
             F.lit(None).cast("string").alias("storage_account"),
             F.array_join(F.slice(segments, -4, 3), "/").alias("input_path_prefix"),
             F.element_at(segments, -1).alias("file_name"),

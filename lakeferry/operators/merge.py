@@ -32,7 +32,8 @@ from lakeferry.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_STORED, _UPDATE = "_stored", "_update"
+# The columns that ``paired_rows`` adds.
+STORED, UPDATE = "_stored", "_update"
 
 
 class AmbiguousMatchError(ValueError):
@@ -50,7 +51,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     example = ambiguous_keys(target, updates, keys).select(*columns(keys)).first()
     if example is not None:
         raise AmbiguousMatchError(f"several updates match the stored key {example.asDict()}")
-    return _applied(_pairs(target, updates, keys), target, keys, F.col(_UPDATE).isNotNull())
+    return _applied(paired_rows(target, updates, keys), target, keys, F.col(UPDATE).isNotNull())
 
 
 def merge_latest(
@@ -66,36 +67,12 @@ def merge_latest(
     update has supplied) and a late, older update can't overwrite a newer one. The result is then
     the same however the updates are cut into merges.
     """
-    update = F.col(_UPDATE)
+    update = F.col(UPDATE)
     applies = update.isNotNull()
     if keep_newer:
         offered = F.struct(*(update[name].alias(name) for name in order))
-        applies &= F.col(_STORED).isNull() | (offered > F.struct(*columns(order)))
-    return _applied(_pairs(target, updates, keys, order), target, keys, applies)
-
-
-def change_feed(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """What ``merge_latest`` would really change, with the ``order`` columns of each update.
-
-    ``change_type`` is ``insert``, or ``before`` and ``after`` for each stored row that differs.
-    """
-    update = F.col(_UPDATE)
-    values = [name for name in target.columns if name not in keys]
-    old, new = columns(values), [update[name].alias(name) for name in values]
-
-    def change(change_type: str, row: list[Column]) -> Column:
-        return F.struct(F.lit(change_type).alias("change_type"), *row)
-
-    changes = F.when(F.col(_STORED).isNull(), F.array(change("insert", new))).when(
-        F.struct(*old) != F.struct(*new), F.array(change("before", old), change("after", new))
-    )
-    matched = _pairs(target, updates, keys, order).where(update.isNotNull())
-    feed = matched.select(
-        *(update[name].alias(name) for name in order), *columns(keys), F.inline(changes)
-    )
-    return feed.select(*columns([*order, "change_type", *target.columns]))
+        applies &= F.col(STORED).isNull() | (offered > F.struct(*columns(order)))
+    return _applied(paired_rows(target, updates, keys, order), target, keys, applies)
 
 
 def absent_rows(
@@ -125,21 +102,21 @@ def ambiguous_keys(
     )
 
 
-def _pairs(
+def paired_rows(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row of the merged table: whether it is ``_stored``, and its ``_update``.
+    """One row per row of the merged table: whether it is ``STORED``, and its ``UPDATE``.
 
     With an ``order``, only each key's latest update takes part.
     """
 
     def packed(rows: DataFrame) -> DataFrame:
         values = columns(name for name in updates.columns if name not in keys)
-        return rows.select(*columns(keys), F.struct(*values).alias(_UPDATE))
+        return rows.select(*columns(keys), F.struct(*values).alias(UPDATE))
 
     keyed = latest_per_key(updates, keys, order) if order else updates.where(has_key(keys))
     full_join = broadcast_full_join if fits_broadcast(updates) else shuffled_full_join
-    joined = full_join(target.withColumn(_STORED, F.lit(True)), packed(keyed), keys)
+    joined = full_join(target.withColumn(STORED, F.lit(True)), packed(keyed), keys)
     return union_all([joined, packed(updates.where(~has_key(keys)))])
 
 
@@ -149,7 +126,7 @@ def _applied(
     """The columns of ``target``, taken from a pair's update where that ``applies``."""
 
     def merged(name: str) -> Column:
-        return F.when(applies, F.col(_UPDATE)[name]).otherwise(column(name)).alias(name)
+        return F.when(applies, F.col(UPDATE)[name]).otherwise(column(name)).alias(name)
 
     return pairs.select(*(column(n) if n in keys else merged(n) for n in target.columns))
 

@@ -133,9 +133,7 @@ def catalog_replay_calls(
     Calls that were invalid or found no schema are reported in ``failed_calls``.
     """
     store = catalog_store(spark, data_dir, output_dir)
-    catalog, requests = Catalog.stored(store), _requests(spark, data_dir)
-    failed = Replace(calls.failed_calls(catalog, requests))
-    store.commit({**calls.replay(catalog, requests).as_replacement(), "failed_calls": failed})
+    calls.apply_calls(store, read_table(spark, data_dir, "catalog_calls"))
     return (
         Catalog.stored(store)
         .standing()

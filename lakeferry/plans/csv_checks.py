@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry import readings
 from lakeferry.functions import csv_fields
 from lakeferry.functions.declarations import PUBLISHED_TEXT_LENGTH, type_differences, types_by_name
-from lakeferry.functions.text_types import preferred_type
+from lakeferry.functions.text_types import is_decimal, preferred_type
 from lakeferry.lake.runs import LANDING, resolve_runs
 from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import file_schemas, sampled_layout_types
@@ -134,6 +134,30 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("mergeable", blockers == 0)
 
 
+def csv_dialect_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each file its likely delimiter, and whether its first line is a header at all.
+
+    This explains files that are refused for missing columns although their data is sound. A first
+    line with a number among its fields counts as data. ``ragged_rows`` are the later lines that
+    the delimiter splits into more or fewer fields than the first.
+    """
+    lines, header, delimiter = _lines(spark, data_dir), F.col("header"), F.col("delimiter")
+    files = csv_rows.header_table(
+        lines, header, csv_fields.likely_delimiter(header).alias("delimiter")
+    ).withColumn("field_count", csv_fields.field_count(header, delimiter))
+
+    ragged = csv_fields.field_count(F.col("line"), delimiter) != F.col("field_count")
+    counts = (
+        lookup_join(csv_rows.data_lines(lines), files, ["file_id"])
+        .groupBy("file_id")
+        .agg(F.count("*").alias("row_count"), F.count_if(ragged).alias("ragged_rows"))
+    )
+    names = csv_fields.header_names(F.replace(header, delimiter, F.lit(",")))
+    has_header = (~F.exists(F.array_compact(names), is_decimal)).alias("has_header")
+    dialects = files.select("file_id", delimiter, "field_count", has_header)
+    return dialects.join(counts, "file_id", "left").fillna(0)
+
+
 def csv_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each file whether loading it twice is harmless.
 

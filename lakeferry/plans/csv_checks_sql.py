@@ -76,6 +76,24 @@ FROM (
 )
 """
 
+CSV_DIALECT_CHECK = f"""
+WITH bare AS (SELECT *, regexp_replace(line, '"[^"]*"?', '', 'g') AS text FROM landed_lines),
+dialects AS (
+    SELECT file_id, line, delimiter, len(string_split(text, delimiter))::INT AS field_count
+    FROM (SELECT *, unnest([',', ';', chr(9), '|']) AS delimiter, unnest(range(4)) AS preference
+          FROM bare WHERE line_no = 1)
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY field_count DESC, preference) = 1
+)
+SELECT file_id, delimiter, field_count,
+       len(list_filter(string_split(replace(replace(line, '"', ''), delimiter, ','), ','),
+                       lambda value: {IS_NUMBER})) = 0 AS has_header,
+       count(text) AS row_count,
+       count(text) FILTER (len(string_split(text, delimiter)) <> field_count) AS ragged_rows
+FROM dialects
+LEFT JOIN (SELECT file_id, text FROM bare WHERE line_no > 1 AND line <> '') USING (file_id)
+GROUP BY file_id, line, delimiter, field_count
+"""
+
 CSV_KEY_AUDIT = f"""
 WITH {CSV},
 keys AS (

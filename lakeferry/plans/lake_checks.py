@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeferry import readings
 from lakeferry.catalog.model import Catalog
-from lakeferry.functions.dates import whole_instant
 from lakeferry.functions.declarations import PUBLISHED_TEXT_LENGTH
 from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.keys import repeated_keys
@@ -78,7 +77,7 @@ def lake_rekey(spark: SparkSession, data_dir: str, output_dir: str | None = None
     be read go to ``unreadable_rows``.
     """
     store = TableStore(spark, output_dir)
-    rows = with_columns_once(read_lake(spark, data_dir), observed_at=whole_instant(F.trim("time")))
+    rows = with_columns_once(read_lake(spark, data_dir), observed_at=readings.observed_at())
     readable = F.col("observed_at").isNotNull()
     fullness = sum(F.col(name).isNotNull().cast("int") for name in MEASURES)
     repaired = (

@@ -1,6 +1,6 @@
 """The results of the checks on stored readings, in DuckDB's SQL."""
 
-from lakeferry.plans.shared_sql import DATED, DAY, ENTRIES
+from lakeferry.plans.shared_sql import DATED, DAY, ENTRIES, INSTANT
 
 EXTERNAL_TABLE_SCAN = "SELECT * FROM lake_readings WHERE time IS NULL OR length(time) <= 20"
 
@@ -17,9 +17,8 @@ FROM facts GROUP BY table_name
 
 LAKE_REKEY = f"""
 WITH timed AS (
-    SELECT *, {DAY} + coalesce(try_cast(time[12:] AS TIME), TIME '00:00:00') AS observed_at
+    SELECT *, {INSTANT} AS observed_at
     FROM (SELECT * REPLACE (trim(time, ' ') AS time) FROM lake_readings)
-    WHERE regexp_full_match(time[11:], '( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
 )
 SELECT station, observed_at, tavg, tmin, tmax, prcp,
        count(*) OVER (PARTITION BY station, observed_at) AS source_rows

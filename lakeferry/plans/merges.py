@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.lake.monthly import MonthlyLoader
-from lakeferry.operators import merge
+from lakeferry.operators import merge, merge_preview
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.history import version_history
 from lakeferry.operators.ordered_merge import OrderedMerge
@@ -19,12 +19,14 @@ from lakeferry.readings import (
     MEASURES,
     READINGS,
     by_month,
+    merge_into_months,
+    observed_at,
     read_lake,
     read_updates,
     readings_store,
 )
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import Append, Replace, ReplacePartitions, TableStore
+from lakeferry.sources.store import Append, Replace, TableStore
 
 
 def upsert_merge(
@@ -80,6 +82,32 @@ def upsert_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, before merging, the keys that would be inserted although their reading is stored.
+
+    A merge compares text. A station in another case, a padded time or a day in its other spelling
+    finds no match, and lets the same reading in a second time.
+    """
+    lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
+    reading = [F.lower("station"), observed_at()]
+    return merge_preview.near_misses(lake, updates, KEY, reading).select(
+        *KEY,
+        "update_rows",
+        F.col("stored.station").alias("stored_station"),
+        F.col("stored.time").alias("stored_time"),
+    )
+
+
+def upsert_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per station and measure the stored values that the merge fills, withdraws or corrects.
+
+    A match replaces every column, so a sender who stops filling one erases what was stored.
+    """
+    lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
+    changes = merge_preview.value_changes(lake, updates, KEY, ARRIVAL, group=["station"])
+    return changes.withColumnRenamed("column_name", "measure")
+
+
 def upsert_rerun_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per station what merging the same updates twice does: null keys go in again.
 
@@ -121,7 +149,7 @@ def upsert_change_feed(
     """Write the rows that the merge inserts, and those it changes both before and after."""
     store = TableStore(spark, output_dir)
     lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
-    feed = merge.change_feed(lake, updates, KEY, ARRIVAL)
+    feed = merge_preview.change_feed(lake, updates, KEY, ARRIVAL)
     store.commit({"changes": Replace(feed.drop("arrived_at"))})
     return store.read("changes")
 
@@ -133,20 +161,19 @@ def upsert_partition_rewrite(
 
     Returns each month's size before and after, as counted in its folder.
     """
-    store, months = TableStore(spark, output_dir), by_month()
-    store.create_if_absent({READINGS: Replace(read_lake(spark, data_dir), months)})
+    store = TableStore(spark, output_dir)
+    store.create_if_absent({READINGS: Replace(read_lake(spark, data_dir), by_month())})
 
     def month_sizes(name: str) -> DataFrame:
         return store.read_with_partition(READINGS).groupBy("month").agg(F.count("*").alias(name))
 
-    before = month_sizes("rows_before")
-    updates = read_updates(spark, data_dir)
-    touched = months.touched_by(updates)
-    merged = merge.merge_latest(store.read(READINGS, touched), updates, KEY, ARRIVAL)
-    store.commit({READINGS: ReplacePartitions(merged, months)})
+    before, old_folders = month_sizes("rows_before"), store.partitions(READINGS)
+    store.commit(merge_into_months(store, read_updates(spark, data_dir)))
+    after, new_folders = month_sizes("rows_after"), store.partitions(READINGS)
 
-    sizes = before.join(month_sizes("rows_after"), "month", "right").fillna(0)
-    return sizes.withColumn("rewritten", F.col("month").isin(sorted(touched)))
+    rewritten = [month for month in new_folders if new_folders[month] != old_folders.get(month)]
+    sizes = before.join(after, "month", "right").fillna(0)
+    return sizes.withColumn("rewritten", F.col("month").isin(rewritten))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

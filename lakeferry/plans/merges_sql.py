@@ -1,6 +1,6 @@
 """The results of the merge jobs, in DuckDB's SQL."""
 
-from lakeferry.plans.shared_sql import DAY, MERGED
+from lakeferry.plans.shared_sql import DAY, INSTANT, MERGED
 
 UPSERT_MERGE = f"WITH {MERGED} SELECT * EXCLUDE (update_id) FROM merged"
 
@@ -13,6 +13,39 @@ GROUP BY station, arrived_at, time, stored_rows
 HAVING count(*) > 1
 """
 
+UPSERT_NEAR_MISS_KEYS = f"""
+WITH keys AS (
+    SELECT station, time, NULL AS update_rows FROM lake_readings
+    UNION ALL
+    SELECT station, time, count(*)
+    FROM reading_updates ANTI JOIN lake_readings USING (station, time) GROUP BY ALL
+),
+meanings AS (
+    SELECT station, spelled, update_rows, lower(station) AS name, {INSTANT} AS instant
+    FROM (SELECT station, time AS spelled, trim(time, ' ') AS time, update_rows FROM keys)
+)
+SELECT u.station, u.spelled AS time, u.update_rows,
+       s.station AS stored_station, s.spelled AS stored_time
+FROM meanings u JOIN meanings s USING (name, instant)
+WHERE u.update_rows IS NOT NULL AND s.update_rows IS NULL
+QUALIFY row_number() OVER (PARTITION BY u.station, u.spelled ORDER BY s.station, s.spelled) = 1
+"""
+
+UPSERT_VALUE_CHANGES = f"""
+WITH {MERGED},
+cells AS (
+    SELECT station, unnest(['tavg', 'tmin', 'tmax', 'prcp']) AS measure,
+           unnest([s.tavg, s.tmin, s.tmax, s.prcp]) AS earlier,
+           unnest([u.tavg, u.tmin, u.tmax, u.prcp]) AS later
+    FROM counting u JOIN lake_readings s USING (station, time)
+)
+SELECT station, measure, count(*) AS matched_rows,
+       count(later) FILTER (earlier IS NULL) AS filled,
+       count(earlier) FILTER (later IS NULL) AS withdrawn,
+       count(*) FILTER (earlier <> later) AS corrected
+FROM cells GROUP BY station, measure
+"""
+
 UPSERT_RERUN_GROWTH = f"""
 WITH {MERGED},
 states AS (

@@ -10,6 +10,11 @@ DAY = """
 DATED = f"""
 dated AS (SELECT * FROM (SELECT *, {DAY} AS day FROM lake_readings) WHERE day IS NOT NULL)"""
 
+# The instant that the whole of a trimmed time spells.
+INSTANT = f"""
+    if(regexp_full_match(time[11:], '( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?'),
+       {DAY} + coalesce(try_cast(time[12:] AS TIME), TIME '00:00:00'), NULL)"""
+
 DAILY_MEANS = f"""{DATED},
 daily AS (
     SELECT station, day, avg(tavg) AS tavg FROM dated WHERE tavg BETWEEN -90 AND 60 GROUP BY ALL

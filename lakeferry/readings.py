@@ -7,10 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import leading_day, month_label
+from lakeferry.functions.dates import leading_day, month_label, whole_instant
 from lakeferry.operators.frames import with_columns_once
+from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.series import per_day
-from lakeferry.sources.store import Link, Partitioning, TableStore
+from lakeferry.sources.store import (
+    Change,
+    Link,
+    Partitioning,
+    Replace,
+    ReplacePartitions,
+    TableStore,
+)
 from lakeferry.sources.tables import SCHEMAS, read_table, table_path
 
 READINGS = "readings"
@@ -60,9 +68,23 @@ def by_month() -> Partitioning:
     return Partitioning("month", month_label(F.col("time")))
 
 
-def by_year() -> Partitioning:
-    """One folder per year of the key's day, and the year 0 for keys without one."""
-    return Partitioning("year", F.zeroifnull(F.year(leading_day(F.col("time")))), rebalance=False)
+def merge_into_months(
+    store: TableStore, updates: DataFrame, keep_newer: bool = False
+) -> dict[str, Change]:
+    """The change that merges ``updates``, reading and rewriting only the months that they touch.
+
+    Readings that aren't stored by month yet are laid out that way by their first merge.
+    """
+    months = by_month()
+    laid_out = store.partitioning(READINGS) is not None
+    stored = store.read(READINGS, months.touched_by(updates) if laid_out else None)
+    merged = merge_latest(stored, updates, KEY, ARRIVAL, keep_newer)
+    return {READINGS: ReplacePartitions(merged, months) if laid_out else Replace(merged, months)}
+
+
+def observed_at() -> Column:
+    """The instant that the key names, in any of its spellings; null if it names none."""
+    return whole_instant(F.trim("time"))
 
 
 def plausible(measure: str) -> Column:

@@ -12,16 +12,27 @@ from lakeferry.sources.scratch import materialize
 _LONGEST_FILE_NAME = 255
 
 
-def _file_path() -> Column:
-    """The scanned file's path. Spark gives it as a URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def _file_columns() -> list[Column]:
+    """The scanned file's ``path``, and its ``modified_at`` in UTC."""
+    # Spark gives the path as a URI, in which a plus sign is no space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    modified_at = F.timestamp_add(
+        "MICROSECOND",
+        F.unix_micros("_metadata.file_modification_time"),
+        F.lit("1970-01-01").cast("timestamp_ntz"),
+    )
+    return [path.alias("path"), modified_at.alias("modified_at")]
+
+
+def file_id() -> Column:
+    """An id for one version of a scanned file, which stays the same however often it is read."""
+    return F.xxhash64("path", "modified_at")
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each ``line`` of the files at ``path``, unsplit, with the file and block that it is from."""
     return reader.text(path).select(
-        _file_path().alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
@@ -44,11 +55,10 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, root: str, file_name: str) -> DataFrame:
-    """The ``path`` and whole text, ``doc``, of every file called ``file_name`` below ``root``."""
-    texts = spark.read.text(
-        root, wholetext=True, pathGlobFilter=file_name, recursiveFileLookup=True
-    )
-    return texts.select(_file_path().alias("path"), F.col("value").alias("doc"))
+    """The whole text, ``doc``, of every file below ``root`` whose name matches ``file_name``."""
+    reader = spark.read.options(pathGlobFilter=file_name, recursiveFileLookup=True)
+    texts = reader.text(files.escape_pattern(root), wholetext=True)
+    return texts.select(*_file_columns(), F.col("value").alias("doc"))
 
 
 def _storable_name(name: Column) -> Column:

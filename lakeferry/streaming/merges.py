@@ -11,32 +11,19 @@ from lakeferry import readings
 from lakeferry.catalog.messages import sort_out
 from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog
 from lakeferry.functions.dates import hour_start
-from lakeferry.operators.merge import merge_latest
-from lakeferry.readings import ARRIVAL, COLUMNS, KEY, MEASURES, READINGS
+from lakeferry.readings import COLUMNS, MEASURES
 from lakeferry.sources.scratch import materialize
-from lakeferry.sources.store import (
-    Append,
-    Change,
-    Partitioning,
-    Replace,
-    ReplacePartitions,
-    TableStore,
-)
+from lakeferry.sources.store import Append, Change, Partitioning, Replace, TableStore
 
 ARCHIVE, HOURS, SENDERS = "archive", "hours", "senders"
 
 
 def merge_updates(store: TableStore, updates: DataFrame) -> dict[str, Change]:
-    """Upsert readings into the years that they fall in; an older update never beats a newer.
+    """Upsert readings, so that a late, older update never overwrites a newer one.
 
-    The stored rows have the ``ARRIVAL`` columns of the update that supplied them, if one did.
-    Readings that aren't stored by year yet are laid out that way by their first merge.
+    For this the stored rows keep the arrival and the id of the update that supplied them.
     """
-    years = readings.by_year()
-    laid_out = store.partitioning(READINGS) is not None
-    stored = store.read(READINGS, years.touched_by(updates) if laid_out else None)
-    merged = merge_latest(stored, updates, KEY, ARRIVAL, keep_newer=True)
-    return {READINGS: ReplacePartitions(merged, years) if laid_out else Replace(merged, years)}
+    return readings.merge_into_months(store, updates, keep_newer=True)
 
 
 def unseen_readings(updates: DataFrame) -> DataFrame:

@@ -132,6 +132,8 @@ _FILES = [
     (24, "box/" + "d" * 300, "T.csv", [_WEATHER, "k,1,1,1,1"]),
     (25, "box/TWIN", "SAME.csv", [_WEATHER]),
     (26, "box/twin", "Fresh.csv", ['"TIME"']),
+    (27, "box/odd", "Tabs.csv", ['"a,b,c"\ttime', '"\t"\tk', "k", "1,5\tk"]),
+    (28, "box/odd", "Bars.csv", ['k|"1.5"|;', "k|2|", "k;2;"]),
 ]
 LANDED_FILES = [
     (_ID + i, at(hour), [None, "", "account"][i % 3], prefix, name)

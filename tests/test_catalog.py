@@ -8,6 +8,7 @@ import pytest
 
 from lakeferry.catalog.messages import QUARANTINE
 from lakeferry.catalog.model import Catalog
+from lakeferry.cli import main
 from lakeferry.plans import catalog_changes, lake_checks
 from lakeferry.sources.external import Database
 from lakeferry.sources.store import TableStore
@@ -94,6 +95,22 @@ def test_a_replay_equals_applying_the_calls_one_by_one(spark, data_dir, tmp_path
     assert_same_rows(store.read("failed_calls").select("call_id", "reason"), failed)
 
 
+def test_a_catalog_takes_saved_messages_and_single_calls(spark, tmp_path):
+    folder, saved = str(tmp_path / "catalog"), tmp_path / "results [1]/new/result.json"
+    saved.parent.mkdir(parents=True)
+    saved.write_text(json.dumps(json.loads(_message()), indent=2))
+
+    main(["register", str(tmp_path / "results [1]"), folder])
+    main(["call", folder, "create_external_table", "NEW", "Added", STATEMENT])
+    assert _names(TableStore(spark, folder)) == (["New"], ["Added", "T"])
+
+    for _ in range(2):
+        main(["call", folder, "drop_schema_cascade", "new"])
+    with pytest.raises(SystemExit, match="no_schema"):
+        main(["call", folder, "create_external_table", "new", "Late", STATEMENT])
+    assert _names(TableStore(spark, folder)) == ([], [])
+
+
 def test_external_tables_share_a_folder_that_outlives_each_of_them(spark, tmp_path):
     fitting, overlong = (("s", "é" * length, 1.0, None, None, None) for length in (20, 21))
     tables = write_tables(tmp_path / "tables", lake_readings=[fitting, overlong])

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
+
 from lakeferry import people
 from lakeferry.functions import json_values
 from lakeferry.operators.json_paths import path_profile
-from lakeferry.operators.json_shred import JsonField, shred
+from lakeferry.operators.json_shred import JsonField, fail_on_rejects, shred
 from lakeferry.sources.store import TableStore
 from lakeferry.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, at, frame
@@ -78,6 +80,16 @@ def test_any_path_can_be_declared_strict_lax_or_as_json(spark):
     )
 
 
+def test_a_strict_path_can_fail_the_whole_job(spark):
+    def ages(*persons: dict) -> list:
+        elements = people.shred_people(_documents(spark, (1, persons)))
+        return [row.age for row in fail_on_rejects(elements).select("age").collect()]
+
+    assert ages({"id": 1, "age": 30}, {"id": 2}) == [30, None]
+    with pytest.raises(Exception, match='missing_id: {"age":31}'):
+        ages({"id": 1, "age": 30}, {"age": 31})
+
+
 def test_paths_are_followed_to_any_depth(spark):
     depth = 150
     documents = _documents(spark, (1, '{"a":' * depth + "1" + "}" * depth))

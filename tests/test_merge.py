@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from lakeferry.operators.merge import AmbiguousMatchError, change_feed, merge_latest, upsert
+from lakeferry.operators.merge import AmbiguousMatchError, merge_latest, upsert
+from lakeferry.operators.merge_preview import change_feed
 from lakeferry.operators.ordered_merge import OrderedMerge
 from lakeferry.operators.sizing import BROADCAST_BYTES, HOT_KEY_ROWS
 from lakeferry.plans import merges

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,11 +17,9 @@ from lakeferry.streaming.runner import LAST_BATCH
 from tests.support import assert_same_rows, at, frame, write_tables
 
 
-def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path, monkeypatch):
-    keys = ["k", None] * 3
-    updates = [(i, at(-i), "s", key, 1.0, None, None, None) for i, key in enumerate(keys)]
-    tables = write_tables(tmp_path / "tables", reading_updates=updates)
-    output = str(tmp_path / "out")
+@pytest.fixture
+def crash(monkeypatch):
+    """Runs a job up to a crash between storing its second batch and noting that progress."""
     publish = TableStore.publish
 
     def publish_and_crash(store: TableStore, draft: str) -> None:
@@ -28,10 +27,22 @@ def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path,
         if store.marks.get(LAST_BATCH) == 1:
             raise OSError("power cut")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(TableStore, "publish", publish_and_crash)
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            jobs.stream_upsert(spark, tables, output)
+    def run(job, *arguments) -> None:
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "publish", publish_and_crash)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(*arguments)
+
+    return run
+
+
+def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path, crash):
+    keys = ["k", None] * 3
+    updates = [(i, at(-i), "s", key, 1.0, None, None, None) for i, key in enumerate(keys)]
+    tables = write_tables(tmp_path / "tables", reading_updates=updates)
+    output = str(tmp_path / "out")
+
+    crash(jobs.stream_upsert, spark, tables, output)
     jobs.stream_upsert(spark, tables, output)
     version = TableStore(spark, output).version
     result = jobs.stream_upsert(spark, tables, output)
@@ -42,6 +53,20 @@ def test_a_batch_offered_again_after_a_crash_takes_effect_once(spark, tmp_path,
     assert TableStore(spark, output).marks[LAST_BATCH] == 2
 
 
+def test_readings_archived_just_before_a_crash_are_still_known_after_it(spark, tmp_path, crash):
+    # Rows are dealt to three batches in turn, so the third resends what the second brought.
+    measures = [1.0, 0.0, -0.0, 1.0, math.nan, -math.nan, 1.0, None, None]
+    updates = [(i, at(i), "s", None, tavg, None, None, None) for i, tavg in enumerate(measures)]
+    tables = write_tables(tmp_path / "tables", reading_updates=updates)
+    settings = spark.conf.getAll
+
+    crash(jobs.stream_drop_resent, spark, tables, str(tmp_path / "out"))
+    archive = jobs.stream_drop_resent(spark, tables, str(tmp_path / "out"))
+
+    assert_same_rows(archive.select("tavg"), [(1.0,), (0.0,), (math.nan,), (None,)])
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_earlier_message_takes_over_its_table(spark):
     def message(number: int, table: str) -> tuple:
         doc = {"schema_name": "s", "table_name": table, "location": f"/{number}", "query": "q"}
