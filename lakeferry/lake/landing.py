@@ -17,7 +17,7 @@ from lakeferry.lake.single_table import SingleTable
 from lakeferry.sources.external import is_catalog_name
 from lakeferry.sources.files import escape_pattern
 from lakeferry.sources.store import TableStore
-from lakeferry.sources.text_files import file_id, number_lines, scan_text
+from lakeferry.sources.text_files import file_id, list_files, number_lines, scan_text
 
 
 class RefusedFileError(ValueError):
@@ -52,8 +52,15 @@ def files_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_landing_area(lake: Lake, root: str) -> None:
-    """Load all files under ``root`` that the lake hasn't seen, oldest first."""
-    lake.load(*files_and_lines(scan_text(lake.store.spark.read, staged_files(root))))
+    """Load all files under ``root`` that the lake hasn't seen, oldest first.
+
+    Files older than all of those are only listed, so a long history costs no reading.
+    """
+    spark, pattern = lake.store.spark, staged_files(root)
+    unseen = lake.unseen(list_files(spark, pattern).withColumn("file_id", file_id()))
+    oldest = unseen.agg(F.min("modified_at").cast("string")).first()[0]
+    recent = F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz")
+    lake.load(*files_and_lines(scan_text(spark.read, pattern).where(recent)))
 
 
 def load_landed_file(lake: Lake, container_path: str, parameters: RunParameters) -> str:

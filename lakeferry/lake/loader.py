@@ -21,7 +21,7 @@ from lakeferry.operators.keys import earliest_per_key
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.ordered_merge import OrderedMerge
 from lakeferry.sources.external import Database
-from lakeferry.sources.scratch import materialize
+from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.store import Append, Change, Partitioning, ReplacePartitions, TableStore
 
 ROWS, DATABASES, TABLES, RUNS, BAD_LINES = "rows", "databases", "tables", "runs", "bad_lines"
@@ -80,16 +80,15 @@ class Lake:
         A table's first file creates it and later ones merge into it. A file that repeats a key
         which its table holds by then is ambiguous, and refused whole.
         """
-        runs = self._runs(files, lines, self.layout.describe)
-        parsed = self._parse(runs, lines)
-        rows = _good_rows(parsed)
-        stored = self._stored_rows(runs, rows.schema)
-        merge = OrderedMerge(stored, rows, TABLE, self.layout.stored_key, LANDING)
-        ambiguous = merge.refused.select("file_id", F.lit("ambiguous_keys").alias("verdict"))
-        judged = runs.join(ambiguous, "file_id", "left")
-        judged = judged.withColumn("reason", F.coalesce("reason", "verdict"))
-        merged = ReplacePartitions(merge.merged(), self._shards)
-        self.store.commit({ROWS: merged, **self._entries(runs), **_records(judged, parsed)})
+        with scratch_scope(self.store.spark):
+            runs = self._runs(files, lines, self.layout.describe)
+            parsed = self._parse(runs, lines)
+            rows = _good_rows(parsed)
+            stored = self._stored_rows(runs, rows.schema)
+            merge = OrderedMerge(stored, rows, TABLE, self.layout.stored_key, LANDING)
+            merged = ReplacePartitions(merge.merged(), self._shards)
+            records = _records(_refusing(runs, merge.refused, "ambiguous_keys"), parsed)
+            self.store.commit({ROWS: merged, **self._entries(runs), **records})
 
     def newest_wins(self, files: DataFrame, lines: DataFrame) -> dict[str, Change]:
         """The changes that merge files coming in any order: a key keeps its latest landed row."""
@@ -109,10 +108,15 @@ class Lake:
         """
         if not isinstance(self.layout, InferredLayout):
             raise TypeError("only inferred types are sure to fit all rows of a first file")
-        runs = self._runs(files, lines, self.layout.describe_first_files)
-        parsed = self._parse(runs, lines, keep_all=True)
-        rows = Append(_good_rows(parsed), self._shards)
-        self.store.commit({ROWS: rows, **self._entries(runs), **_records(runs, parsed)})
+        with scratch_scope(self.store.spark):
+            runs = self._runs(files, lines, self.layout.describe_first_files)
+            parsed = self._parse(runs, lines, keep_all=True)
+            rows = Append(_good_rows(parsed), self._shards)
+            self.store.commit({ROWS: rows, **self._entries(runs), **_records(runs, parsed)})
+
+    def unseen(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` that no load has dealt with yet."""
+        return files.join(self.store.read_or_empty(RUNS, "file_id bigint"), "file_id", "left_anti")
 
     def rows(self) -> DataFrame:
         """The stored rows of all tables."""
@@ -187,9 +191,7 @@ class Lake:
 
     def _runs(self, files: DataFrame, lines: DataFrame, describe: Callable) -> DataFrame:
         """The unseen files, matched to their tables' columns or with the ``reason`` why not."""
-        seen = self.store.read_or_empty(RUNS, "file_id bigint")
-        unseen = resolve_runs(files.join(seen, "file_id", "left_anti"))
-        headed = unseen.join(csv_rows.headers(lines), "file_id", "left")
+        headed = resolve_runs(self.unseen(files)).join(csv_rows.headers(lines), "file_id", "left")
 
         folded, wanted = F.col("folded"), csv_fields.folded_names(F.col("columns.name"))
         missing = wanted.isNull() | (F.size(csv_fields.missing_names(folded, wanted)) > 0)
@@ -236,6 +238,12 @@ def _good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason", "line")
 
 
+def _refusing(runs: DataFrame, refused: DataFrame, reason: str) -> DataFrame:
+    verdicts = refused.select("file_id", F.lit(reason).alias("verdict"))
+    judged = runs.join(verdicts, "file_id", "left")
+    return judged.withColumn("reason", F.coalesce("reason", "verdict")).drop("verdict")
+
+
 def _records(runs: DataFrame, parsed: DataFrame) -> dict[str, Change]:
     """Record each file with its result message or its refusal, and quarantine the bad lines."""
     accepted = F.col("reason").isNull()

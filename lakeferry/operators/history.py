@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import hour_start
 from lakeferry.operators.keys import has_key
+from lakeferry.operators.numbering import with_group_positions, with_row_numbers
 from lakeferry.operators.sizing import hot_key_test
 
 
@@ -19,64 +19,45 @@ def version_history(
 
     Of a key's updates at one ``time``, that with the highest ``sequence`` counts. Adds
     ``version_no`` from 1, ``valid_from``, and ``valid_to``, which is null for the last version.
-
-    No window spans all updates of a hot key. Its changes are found within each hour, and what
-    one hour must know of the others is worked out on one summary row per hour. For any other
-    key, all time counts as a single hour.
     """
-    hot = hot_key_test(updates, keys)
-    span = [*keys, "_hour"]
-    in_hour = Window.partitionBy(*span).orderBy(time)
-    current = F.struct(*values)
     deliveries = (
         updates.where(has_key(keys))
-        .groupBy(*keys, time)
-        .agg(*(F.max_by(name, sequence).alias(name) for name in values))
-        .withColumn("_hour", F.when(hot, hour_start(F.col(time))))
-        .withColumn("_changed", current != F.lag(current).over(in_hour))
-    )
-    # _changed is null for an hour's first delivery, which is compared with the hour before.
-    carried = _across_hours(deliveries.where(hot), keys, values, time)
-    starts = deliveries.join(carried, span, "left").where(
-        F.coalesce("_changed", "_opens_version", F.lit(True))
+        .groupBy(*keys, F.col(time).alias("valid_from"))
+        .agg(F.struct(*(F.max_by(name, sequence).alias(name) for name in values)).alias("_values"))
     )
-    number = F.coalesce("_versions_before", F.lit(0)) + F.row_number().over(in_hour)
-    return starts.select(
-        *keys,
-        number.cast("int").alias("version_no"),
-        *values,
-        F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_hour), "_next_start").alias("valid_to"),
+    hot = hot_key_test(updates, keys)
+    if hot is None:
+        versions = _versions_by_window(deliveries, keys)
+    else:
+        versions = _versions_by_window(deliveries.where(~hot), keys)
+        versions = versions.unionByName(_versions_by_join(deliveries.where(hot), keys))
+    number = F.col("version_no").cast("int")
+    return versions.select(*keys, number, "_values.*", "valid_from", "valid_to")
+
+
+def _versions_by_window(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    starts = _changed(deliveries.withColumn("_previous", F.lag("_values").over(in_order)))
+    return starts.withColumns(
+        {
+            "version_no": F.row_number().over(in_order),
+            "valid_to": F.lead("valid_from").over(in_order),
+        }
     )
 
 
-def _across_hours(
-    deliveries: DataFrame, keys: Sequence[str], values: Sequence[str], time: str
-) -> DataFrame:
-    """What each hour needs from its key's other hours; no row for an hour that needs nothing."""
-    hours = deliveries.groupBy(*keys, "_hour").agg(
-        F.min(time).alias("first_at"),
-        F.min_by(F.struct(*values), time).alias("first_values"),
-        F.max_by(F.struct(*values), time).alias("last_values"),
-        F.count_if("_changed").alias("changes"),
-        F.min(F.when(F.col("_changed"), F.col(time))).alias("first_change_at"),
-    )
-    forward = Window.partitionBy(*keys).orderBy("_hour")
-    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc("_hour"))
+def _versions_by_join(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for keys too large for a window: rows meet their neighbours by their numbers."""
 
-    opens = F.col("_opens_version")
-    versions = F.col("changes") + opens.cast("int")
-    first_start = F.when(opens, F.col("first_at")).otherwise(F.col("first_change_at"))
-    continues = F.col("first_values").eqNullSafe(F.lag("last_values").over(forward))
-    return (
-        hours.withColumn("_opens_version", ~continues)
-        .select(
-            *keys,
-            "_hour",
-            opens,
-            F.sum(versions).over(earlier).alias("_versions_before"),
-            F.min(first_start).over(later).alias("_next_start"),
-        )
-        .where(F.col("_versions_before").isNotNull() | F.col("_next_start").isNotNull())
-    )
+    def with_neighbour(rows: DataFrame, number: str, step: int, value: str, name: str) -> DataFrame:
+        shifted = rows.select(*keys, (F.col(number) - step).alias(number), F.col(value).alias(name))
+        return rows.join(shifted, [*keys, number], "left")
+
+    numbered = with_row_numbers(deliveries, [*keys, "valid_from"], "_no")
+    starts = _changed(with_neighbour(numbered, "_no", -1, "_values", "_previous")).drop("_no")
+    versions = with_group_positions(starts, keys, ["valid_from"], "version_no")
+    return with_neighbour(versions, "version_no", 1, "valid_from", "valid_to")
+
+
+def _changed(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(~F.col("_values").eqNullSafe(F.col("_previous"))).drop("_previous")

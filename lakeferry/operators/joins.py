@@ -50,5 +50,7 @@ def shuffled_full_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     join, so hot keys go round the shuffle: they are few, and their lookup rows are broadcast.
     """
     hot = hot_key_test(rows, keys)
+    if hot is None:
+        return rows.join(lookup, list(keys), "full")
     shuffled = rows.where(~hot).join(lookup.where(~hot), list(keys), "full")
     return shuffled.unionByName(broadcast_full_join(rows.where(hot), lookup.where(hot), keys))

@@ -47,27 +47,22 @@ def stored_keys(target: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return counts.join(wanted.select(*columns(keys)), list(keys), "left_semi")
 
 
-def repeat_screen(
-    rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that lets through every key which ``rows`` repeat ``within`` some columns' values.
+def possible_repeats(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """All rows of the non-null keys that are repeated ``within`` some value of those columns.
 
     Most keys occur once. They are ruled out by counting hashes, which shuffles a few bytes per
-    key. A key that only shares its hash gets through too, so callers compare what is left in full.
+    key. A key that only shares its hash stays in, so callers compare what is left in full.
     """
-
-    def hashed(table: DataFrame) -> DataFrame:
-        return table.where(has_key(keys)).withColumn("_hash", F.xxhash64(*columns(keys)))
-
-    counts = hashed(rows).groupBy("_hash", *columns(within)).count()
+    hashed = rows.where(has_key(keys)).withColumn("_hash", F.xxhash64(*columns(keys)))
+    counts = hashed.groupBy("_hash", *columns(within)).count()
     repeated = materialize(counts.where(F.col("count") > 1).select("_hash").distinct(), "hashes")
-    return lambda table: hashed(table).join(repeated, "_hash", "left_semi").drop("_hash")
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows: their ``row_count`` and different ``version_count``."""
-    screen = repeat_screen(rows, keys)
-    versions = screen(rows).groupBy(*columns(rows.columns)).agg(F.count("*").alias("_rows"))
+    suspects = possible_repeats(rows, keys)
+    versions = suspects.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_rows"))
     counts = versions.groupBy(*columns(keys)).agg(
         F.sum("_rows").alias("row_count"), F.count("*").alias("version_count")
     )

@@ -10,32 +10,43 @@ from pyspark.sql import functions as F
 from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
+# The columns that ``in_ranges`` adds.
+RANGE, ROW_ID = "_range", "_row_id"
 
-def with_row_numbers(
-    rows: DataFrame, order: Sequence[Column | str], name: str = "row_no"
-) -> DataFrame:
-    """Add as ``name`` each row's position from 1 in ``order``; ties take consecutive numbers.
 
-    The rows are sorted into ranges, numbered within each, and stored, so that a retried task
-    can't number them differently. Each range is then shifted by the size of those before it.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into ranges of about equal size, at most one per shuffle partition.
+
+    Adds each row's ``RANGE`` from 0, and a ``ROW_ID`` that counts up by one within a range. The
+    result is stored, so that a retried task can't place a row differently.
     """
-    ranges = materialize(
+    return materialize(
         # The source partition breaks ties, so that a flood of equal rows spans several ranges.
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        .withColumns({RANGE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()}),
         "sorted",
     )
-    sizes = ranges.groupBy("_range").agg(F.min("_id"), F.count("*"))
+
+
+def with_row_numbers(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "row_no"
+) -> DataFrame:
+    """Add as ``name`` each row's position from 1 in ``order``; ties take consecutive numbers.
+
+    The rows are numbered within ranges, and each range is shifted by the size of those before it.
+    """
+    ranges = in_ranges(rows, order)
+    sizes = ranges.groupBy(RANGE).agg(F.min(ROW_ID), F.count("*"))
     shifts, numbered = {}, 0
-    for index, first_id, size in sorted(sizes.collect()):  # one row per shuffle partition
+    for index, first_id, size in sorted(sizes.collect()):
         shifts[index] = numbered + 1 - first_id
         numbered += size
     by_range = ", ".join(f"{shifts.get(i, 0)}L" for i in range(max(shifts, default=0) + 1))
-    number = F.col("_id") + F.expr(f"array({by_range})")[F.col("_range")]
-    return ranges.withColumn(name, number).drop("_range", "_id")
+    number = F.col(ROW_ID) + F.expr(f"array({by_range})")[F.col(RANGE)]
+    return ranges.withColumn(name, number).drop(RANGE, ROW_ID)
 
 
 def with_group_positions(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
-from lakeferry.operators.keys import has_key, repeat_screen, stored_keys
+from lakeferry.operators.keys import has_key, possible_repeats, stored_keys
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.refusals import REPLAYED_CLAIMS, refused_batches
 from lakeferry.operators.running import with_total_before
@@ -41,12 +41,8 @@ class OrderedMerge:
         self._keys, self._batch = [*table, key], [*table, *order]
 
         # Only the keys that some batch repeats can get a batch refused, and they are few.
-        screen = repeat_screen(updates, self._keys, within=order)
-        stored = screen(target.select(*columns(self._keys))).distinct()
-        self._contested = materialize(union_all([screen(updates), stored]), "contested")
-        self._claims = self._contested.groupBy(*columns([*self._keys, *order])).agg(
-            (F.count("*") > 1).alias("repeated")
-        )
+        self._contested = materialize(possible_repeats(updates, self._keys, order), "contested")
+        self._claims = materialize(self._claims_on_contested_keys(), "claims")
         self.refused = refused_batches(self._claims, table, key, order, replayed_claims)
 
     def refused_rows(self) -> DataFrame:
@@ -93,6 +89,17 @@ class OrderedMerge:
             (rows_before + F.col("rows_inserted")).alias("rows_after"),
         )
 
+    def _claims_on_contested_keys(self) -> DataFrame:
+        keys = columns(self._keys)
+        stored = stored_keys(self._target, self._contested.select(*keys).distinct(), self._keys)
+        held = self._contested.groupBy(*keys, *columns(self._order))
+        return union_all(
+            [
+                held.agg((F.count("*") > 1).alias("repeated")),
+                stored.select(*keys, F.lit(False).alias("repeated")),
+            ]
+        )
+
     def _accepted(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self.refused, self._batch, "left_anti")
 

@@ -1,8 +1,9 @@
 """Running aggregates over a log, for groups too large to pass through one task.
 
-A window over a whole group sorts that group in a single task. Here each group is cut by the
-hour of its entries: one window runs within each hour, and a second one over the hours' totals,
-of which the calendar allows only so many.
+A window over a whole group sorts that group in a single task. Here the log is sorted into ranges
+of about equal size: one window runs within each range, and a second one over the ranges' totals.
+
+The ``order`` must be unique within a ``group``, and neither may hold nulls.
 """
 
 from __future__ import annotations
@@ -12,39 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import hour_start
-
-
-def _with_aggregates_before(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    aggregate: Callable[[Column], Column],
-) -> DataFrame:
-    """Add ``aggregate`` over ``_earlier_hours`` and over the earlier rows of ``_this_hour``."""
-    before = (Window.unboundedPreceding, -1)
-    hours_before = Window.partitionBy(*group).orderBy("_hour").rowsBetween(*before)
-    rows_before = Window.partitionBy(*group, "_hour").orderBy(*order).rowsBetween(*before)
-
-    rows = rows.withColumn("_hour", hour_start(F.col(order[0])))
-    hours = rows.groupBy(*group, "_hour").agg(aggregate(value).alias("_total"))
-    carried = hours.select(
-        *group, "_hour", aggregate(F.col("_total")).over(hours_before).alias("_earlier_hours")
-    )
-    within = rows.withColumn("_this_hour", aggregate(value).over(rows_before))
-    return within.join(carried, [*group, "_hour"]).drop("_hour")
+from lakeferry.operators.numbering import RANGE, in_ranges
 
 
 def with_total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
 ) -> DataFrame:
-    """Add as ``name`` the sum of ``amount`` over the group's earlier rows; 0 for its first.
-
-    ``order`` starts with a timestamp and is unique within a group. Neither holds nulls.
-    """
+    """Add as ``name`` the sum of ``amount`` over the group's earlier rows; 0 for its first."""
     parts = _with_aggregates_before(rows, group, order, F.col(amount), F.sum)
-    total = F.coalesce("_earlier_hours", F.lit(0)) + F.coalesce("_this_hour", F.lit(0))
+    total = F.zeroifnull("_earlier_ranges") + F.zeroifnull("_this_range")
     return parts.select(*rows.columns, total.alias(name))
 
 
@@ -54,5 +31,26 @@ def with_last_before(
     """Add as ``name`` the last non-null ``value`` among the group's earlier rows."""
     dated = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
     parts = _with_aggregates_before(rows, group, order, dated, F.max)
-    last = F.coalesce("_this_hour", "_earlier_hours")["_value"]
+    last = F.coalesce("_this_range", "_earlier_ranges")["_value"]
     return parts.select(*rows.columns, last.alias(name))
+
+
+def _with_aggregates_before(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    aggregate: Callable[[Column], Column],
+) -> DataFrame:
+    """Add ``aggregate`` over ``_earlier_ranges`` and over the earlier rows of ``_this_range``."""
+    before = (Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(*before)
+    rows_before = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(*before)
+
+    rows = in_ranges(rows, [*group, *order])
+    totals = rows.groupBy(*group, RANGE).agg(aggregate(value).alias("_total"))
+    carried = totals.select(
+        *group, RANGE, aggregate(F.col("_total")).over(ranges_before).alias("_earlier_ranges")
+    )
+    within = rows.withColumn("_this_range", aggregate(value).over(rows_before))
+    return within.join(carried, [*group, RANGE])

@@ -43,8 +43,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= _setting(rows, BROADCAST_BYTES)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the keys that a sample shows to be hot in ``rows``, a thousand at most."""
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that a sample shows to be hot in ``rows``; None if there are none."""
     key_hash = F.xxhash64(*columns(keys))
     hot_rows = _setting(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -56,4 +56,4 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS)
     )
-    return key_hash.isin([row["key_hash"] for row in hottest])
+    return key_hash.isin([row["key_hash"] for row in hottest]) if hottest else None

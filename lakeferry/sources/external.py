@@ -41,7 +41,7 @@ class Database:
     def for_folder(cls, spark: SparkSession, folder: str) -> Database:
         """A database named after ``folder``, so that jobs on other folders never meet in it."""
         digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()[:12]
-        return cls.create_if_absent(spark, f"weather_{digest}", scratch_path(spark, "database"))
+        return cls.create_if_absent(spark, f"lake_{digest}", scratch_path(spark, "database"))
 
     def declare_table(
         self, table: str, columns: str, folder: str, owner: str = "lakeferry"

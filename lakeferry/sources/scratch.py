@@ -45,7 +45,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give up the scratch space taken inside on leaving, so that a stream can run for ever."""
+    """Give up the scratch space taken inside on leaving, so that loads can go on for ever."""
     with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
         outer = _scope_folder.set(folder.path)
         try:

@@ -29,6 +29,11 @@ def file_id() -> Column:
     return F.xxhash64("path", "modified_at")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``modified_at`` of each non-empty file at ``path``, without opening any."""
+    return spark.read.format("binaryFile").load(path).where("length > 0").select(*_file_columns())
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each ``line`` of the files at ``path``, unsplit, with the file and block that it is from."""
     return reader.text(path).select(

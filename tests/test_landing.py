@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from lakeferry.cli import main
 from lakeferry.jobs import JOBS
+from lakeferry.lake.landing import load_landing_area
 from lakeferry.lake.layouts import WEATHER_LAYOUT
 from lakeferry.lake.loader import Lake
 from lakeferry.sources.store import TableStore
@@ -95,6 +97,24 @@ def test_a_watcher_and_a_later_load_share_the_landing_area(spark, tmp_path, caps
     assert sorted(row.table_name for row in read_rows(tmp_path, "registered")) == ["a_b", "other"]
 
 
+def test_files_loaded_earlier_are_not_read_again(spark, tmp_path):
+    lake, area = Lake(TableStore(spark), WEATHER_LAYOUT), tmp_path / "area"
+    old = area / "box/staging/weather/Old.gz"
+    land(area, "box/staging/weather/Old.gz", 1)
+    old.write_bytes(gzip.compress(f"{HEADER}\nk,1,,,\n".encode()))
+    os.utime(old, (86400, 86400))
+    load_landing_area(lake, str(area))
+
+    # The damage is made up for the test: plain text under this name would fail any reader.
+    land(area, "box/staging/weather/Old.gz", 1, "no longer compressed")
+    land(area, "box/staging/weather/New.csv", 2, HEADER, "k,2,,,")
+    for _ in range(2):
+        load_landing_area(lake, str(area))
+
+    assert_same_rows(lake.rows().select("table_name", "tavg"), [("Old", 1.0), ("New", 2.0)])
+    assert lake.latest_runs().isEmpty()
+
+
 def test_jobs_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
     main(["jobs"])
     main(["run", "resolve_run_paths", data_dir, "--result-dir", str(tmp_path / "runs.parquet")])
