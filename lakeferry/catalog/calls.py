@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.catalog.model import ORIGIN, Catalog, as_requests
+from lakeferry.catalog.model import NAME, ORIGIN, Catalog, as_requests
 from lakeferry.functions.declarations import declared_location
 from lakeferry.functions.text import is_filled
 from lakeferry.operators.joins import lookup_join
@@ -22,6 +22,9 @@ PROCEDURES = (CREATE_SCHEMA, CREATE_TABLE, DROP_SCHEMA, RECREATE_SCHEMA)
 
 FAILED_CALLS = "failed_calls"
 
+_ORDER = ["called_at", "call_id"]
+_REPORTED = ["call_id", "called_at", "proc_name", "schema_name", "table_name"]
+
 
 def apply_calls(store: TableStore, calls: DataFrame) -> None:
     """Apply a log of calls, in order, to the store's catalog, and add to its ``failed_calls``."""
@@ -93,16 +96,58 @@ def replay(catalog: Catalog, requests: DataFrame) -> Catalog:
 
 def failed_calls(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """The calls of a replay that were ``invalid`` or found ``no_schema``, with that ``reason``."""
+    unplaced = _in_schema_state(catalog, requests).where(_lacks_schema())
+    failures = unplaced.select(*_REPORTED, F.lit("no_schema").alias("reason"))
+    return failures.unionByName(_invalid_calls(requests, "reason"))
+
+
+def call_outcomes(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Every call of a replay with its ``outcome``.
+
+    That is a reason for failing, ``created``, ``exists``, ``dropped`` or ``recreated``.
+    """
     procedure = F.col("proc_name")
-    reported = ["call_id", "called_at", "proc_name", "schema_name", "table_name"]
-    invalid = requests.where(~F.col("valid")).select(*reported, F.lit("invalid").alias("reason"))
-
-    valid = requests.where("valid").select(*reported, "schema_key")
-    leaves_schema = F.when(procedure != CREATE_TABLE, procedure != DROP_SCHEMA)
-    order = ["called_at", "call_id"]
-    states = with_last_before(valid, ["schema_key"], order, leaves_schema, "schema_was_left")
-    found = F.coalesce("schema_was_left", F.col("schema_id").isNotNull())
-    unplaced = lookup_join(states, catalog.schema_keys(), ["schema_key"], "left").where(
-        procedure.isin(CREATE_TABLE, DROP_SCHEMA) & ~found
+    placed = materialize(_in_schema_state(catalog, requests), "calls")
+
+    # After each reset the first call for a table creates it; before any, the table may be held.
+    firsts = (
+        placed.where((procedure == CREATE_TABLE) & F.col("has_schema"))
+        .groupBy(*NAME, "last_reset")
+        .agg(F.min_by("call_id", F.struct(*_ORDER)).alias("call_id"))
     )
-    return invalid.unionByName(unplaced.select(*reported, F.lit("no_schema").alias("reason")))
+    held = catalog.entries().select(*NAME, F.lit(True).alias("held")).distinct()
+    creates = F.col("last_reset").isNotNull() | F.col("held").isNull()
+    creators = firsts.join(held, NAME, "left").select("call_id", creates.alias("creates"))
+
+    outcome = (
+        F.when(_lacks_schema(), "no_schema")
+        .when(~F.col("has_schema") | F.col("creates"), "created")
+        .when(procedure == DROP_SCHEMA, "dropped")
+        .when(procedure == RECREATE_SCHEMA, "recreated")
+        .otherwise("exists")
+    )
+    answered = placed.join(creators, "call_id", "left").select(*_REPORTED, outcome.alias("outcome"))
+    return answered.unionByName(_invalid_calls(requests, "outcome"))
+
+
+def _in_schema_state(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The valid calls: whether each ``has_schema`` in its turn, and its schema's ``last_reset``."""
+    procedure = F.col("proc_name")
+    states = with_last_before(
+        requests.where("valid").select(*_REPORTED, *NAME),
+        ["schema_key"],
+        _ORDER,
+        schema_was_left=F.when(procedure != CREATE_TABLE, procedure != DROP_SCHEMA),
+        last_reset=F.when(procedure.isin(DROP_SCHEMA, RECREATE_SCHEMA), F.col("call_id")),
+    )
+    has_schema = F.coalesce("schema_was_left", F.col("schema_id").isNotNull())
+    placed = lookup_join(states, catalog.schema_keys(), ["schema_key"], "left")
+    return placed.select(*_REPORTED, *NAME, has_schema.alias("has_schema"), "last_reset")
+
+
+def _lacks_schema() -> Column:
+    return F.col("proc_name").isin(CREATE_TABLE, DROP_SCHEMA) & ~F.col("has_schema")
+
+
+def _invalid_calls(requests: DataFrame, name: str) -> DataFrame:
+    return requests.where(~F.col("valid")).select(*_REPORTED, F.lit("invalid").alias(name))

@@ -24,6 +24,6 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """``column`` for each of ``names``."""
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """References to the top-level columns called ``names``, for ``select`` and its like."""
+    return [quoted(name) for name in names]

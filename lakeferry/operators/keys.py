@@ -9,13 +9,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import columns
+from lakeferry.functions.names import column, columns
 from lakeferry.sources.scratch import materialize
 
 
 def has_key(keys: Sequence[str]) -> Column:
     """Whether a row can match at all: none of its key columns is null."""
-    return reduce(and_, (key.isNotNull() for key in columns(keys)))
+    return reduce(and_, (column(key).isNotNull() for key in keys))
 
 
 def _one_per_key(

@@ -25,7 +25,7 @@ def change_feed(
     values = [name for name in target.columns if name not in keys]
     old, new = columns(values), [update[name].alias(name) for name in values]
 
-    def change(change_type: str, row: list[Column]) -> Column:
+    def change(change_type: str, row: Sequence[Column | str]) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), *row)
 
     changes = F.when(F.col(STORED).isNull(), F.array(change("insert", new))).when(

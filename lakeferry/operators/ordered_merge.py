@@ -73,7 +73,8 @@ class OrderedMerge:
         refused = self.refused_rows().groupBy(*self._batch).agg(F.count("*").alias("source_rows"))
         batches = union_all([self._effects(), refused.withColumn("_refused", F.lit(True))])
         batches = materialize(batches.fillna(0, counts), "batches")
-        batches = with_total_before(batches, self._table, self._order, "rows_inserted", "_added")
+        inserted = F.col("rows_inserted")
+        batches = with_total_before(batches, self._table, self._order, _added=inserted)
 
         sizes = self._target.groupBy(*self._table).agg(F.count("*").alias("_stored"))
         rows_before = F.zeroifnull("_stored") + F.col("_added")
@@ -86,7 +87,7 @@ class OrderedMerge:
             *self._batch,
             outcome.alias("outcome"),
             *counts,
-            (rows_before + F.col("rows_inserted")).alias("rows_after"),
+            (rows_before + inserted).alias("rows_after"),
         )
 
     def _claims_on_contested_keys(self) -> DataFrame:

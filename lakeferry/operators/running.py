@@ -8,7 +8,7 @@ The ``order`` must be unique within a ``group``, and neither may hold nulls.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,40 +17,50 @@ from lakeferry.operators.numbering import RANGE, in_ranges
 
 
 def with_total_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], /, **amounts: Column
 ) -> DataFrame:
-    """Add as ``name`` the sum of ``amount`` over the group's earlier rows; 0 for its first."""
-    parts = _with_aggregates_before(rows, group, order, F.col(amount), F.sum)
-    total = F.zeroifnull("_earlier_ranges") + F.zeroifnull("_this_range")
-    return parts.select(*rows.columns, total.alias(name))
+    """Add the sum of each of ``amounts`` over the group's earlier rows; 0 for its first."""
+
+    def total(earlier_ranges: Column, this_range: Column) -> Column:
+        return F.zeroifnull(earlier_ranges) + F.zeroifnull(this_range)
+
+    return _with_aggregates_before(rows, group, order, amounts, F.sum, total)
 
 
 def with_last_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], /, **values: Column
 ) -> DataFrame:
-    """Add as ``name`` the last non-null ``value`` among the group's earlier rows."""
-    dated = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
-    parts = _with_aggregates_before(rows, group, order, dated, F.max)
-    last = F.coalesce("_this_range", "_earlier_ranges")["_value"]
-    return parts.select(*rows.columns, last.alias(name))
+    """Add for each of ``values`` the last that isn't null among the group's earlier rows."""
+
+    def last(earlier_ranges: Column, this_range: Column) -> Column:
+        return F.coalesce(this_range, earlier_ranges)["_value"]
+
+    dated = {
+        name: F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
+        for name, value in values.items()
+    }
+    return _with_aggregates_before(rows, group, order, dated, F.max, last)
 
 
 def _with_aggregates_before(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``aggregate`` over ``_earlier_ranges`` and over the earlier rows of ``_this_range``."""
+    """``combine`` the ``aggregate`` of the earlier ranges with that of the row's own so far."""
     before = (Window.unboundedPreceding, -1)
     ranges_before = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(*before)
     rows_before = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(*before)
 
-    rows = in_ranges(rows, [*group, *order])
-    totals = rows.groupBy(*group, RANGE).agg(aggregate(value).alias("_total"))
-    carried = totals.select(
-        *group, RANGE, aggregate(F.col("_total")).over(ranges_before).alias("_earlier_ranges")
-    )
-    within = rows.withColumn("_this_range", aggregate(value).over(rows_before))
-    return within.join(carried, [*group, RANGE])
+    ranges = in_ranges(rows, [*group, *order]).withColumns(values)
+    aggregates = {name: aggregate(F.col(name)) for name in values}
+    totals = ranges.groupBy(*group, RANGE).agg(*(aggregates[name].alias(name) for name in values))
+    earlier = F.struct(*(aggregates[name].over(ranges_before).alias(name) for name in values))
+    carried = totals.select(*group, RANGE, earlier.alias("_earlier"))
+
+    within = ranges.withColumns({name: aggregates[name].over(rows_before) for name in values})
+    combined = (combine(F.col("_earlier")[name], F.col(name)).alias(name) for name in values)
+    return within.join(carried, [*group, RANGE]).select(*rows.columns, *combined)

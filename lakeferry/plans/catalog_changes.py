@@ -1,6 +1,6 @@
 """Creating and dropping schemas and external tables on the SQL side.
 
-Each job writes the resulting catalog to its store. None touches a table's data folder.
+A job that changes the catalog writes the result to its store. None touches a table's data folder.
 """
 
 from __future__ import annotations
@@ -143,3 +143,9 @@ def catalog_replay_calls(
             F.col("created_by").alias("call_id"),
         )
     )
+
+
+def catalog_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each call does when the whole log is applied in order, as a dry run of a replay."""
+    outcomes = calls.call_outcomes(Catalog.read(spark, data_dir), _requests(spark, data_dir))
+    return outcomes.drop("called_at")

@@ -16,6 +16,7 @@ removed. A store has one writer at a time; a second one fails when it tries to p
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -33,6 +34,8 @@ from lakeferry.sources import files
 from lakeferry.sources.scratch import scratch_path
 from lakeferry.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 _UNPARTITIONED = ""
 
 
@@ -219,6 +222,7 @@ class TableStore:
         target = f"{self._records}/{record['version']:08d}.json"
         files.rename(self.spark, f"{self._records}/{draft}", target)
         self._record = record
+        logger.info("published version %d of %s", self.version, self.path)
 
     def _read_record(self, name: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{self._records}/{name}"))

@@ -186,10 +186,10 @@ def sigma_clip(values: list[float]) -> tuple[int, int, int, float, float]:
         kept, passes = near, passes + 1
 
 
-def replay_calls(folder: str) -> tuple[dict[str, dict], list[tuple[int, str]]]:
-    """The final schemas with each table's creating call, and the calls that failed."""
+def replay_calls(folder: str) -> tuple[dict[str, dict], dict[int, str]]:
+    """The final schemas with each table's creating call, and the outcome of every call."""
     names = {row.schema_id: row.name.lower() for row in read_rows(folder, "catalog_schemas")}
-    schemas, failed = {name: {} for name in names.values()}, []
+    schemas, outcomes = {name: {} for name in names.values()}, {}
     for table in read_rows(folder, "catalog_tables"):
         if table.schema_id in names:
             schemas[names[table.schema_id]][table.name.lower()] = None
@@ -197,16 +197,19 @@ def replay_calls(folder: str) -> tuple[dict[str, dict], list[tuple[int, str]]]:
         schema, table = (call.schema_name or "").lower(), (call.table_name or "").lower()
         match call.proc_name if schema else None:
             case "create_schema":
+                outcome = "exists" if schema in schemas else "created"
                 schemas.setdefault(schema, {})
             case "recreate_schema":
+                outcome = "recreated" if schema in schemas else "created"
                 schemas[schema] = {}
             case "drop_schema_cascade":
-                if schemas.pop(schema, None) is None:
-                    failed.append((call.call_id, "no_schema"))
+                outcome = "no_schema" if schemas.pop(schema, None) is None else "dropped"
             case "create_external_table" if table and schema in schemas:
+                outcome = "exists" if table in schemas[schema] else "created"
                 schemas[schema].setdefault(table, call.call_id)
             case "create_external_table" if table:
-                failed.append((call.call_id, "no_schema"))
+                outcome = "no_schema"
             case _:
-                failed.append((call.call_id, "invalid"))
-    return schemas, failed
+                outcome = "invalid"
+        outcomes[call.call_id] = outcome
+    return schemas, outcomes

@@ -84,7 +84,8 @@ def test_processing_messages_again_changes_nothing(apply):
 
 
 def test_a_replay_equals_applying_the_calls_one_by_one(spark, data_dir, tmp_path):
-    schemas, failed = brute_force.replay_calls(data_dir)
+    schemas, outcomes = brute_force.replay_calls(data_dir)
+    failed = [call for call in outcomes.items() if call[1] in ("invalid", "no_schema")]
 
     tables = catalog_changes.catalog_replay_calls(spark, data_dir, str(tmp_path))
 
@@ -95,6 +96,15 @@ def test_a_replay_equals_applying_the_calls_one_by_one(spark, data_dir, tmp_path
     assert_same_rows(store.read("failed_calls").select("call_id", "reason"), failed)
 
 
+def test_a_dry_run_tells_what_each_call_would_do(spark, data_dir):
+    _, outcomes = brute_force.replay_calls(data_dir)
+
+    told = catalog_changes.catalog_call_outcomes(spark, data_dir)
+
+    assert len(set(outcomes.values())) == 6
+    assert_same_rows(told.select("call_id", "outcome"), outcomes.items())
+
+
 def test_a_catalog_takes_saved_messages_and_single_calls(spark, tmp_path):
     folder, saved = str(tmp_path / "catalog"), tmp_path / "results [1]/new/result.json"
     saved.parent.mkdir(parents=True)

@@ -97,7 +97,7 @@ def test_running_aggregates_carry_over_from_range_to_range(cluster_like):
         seen[group] += [value] if value else []
 
     rows = frame(cluster_like, "g string, n int, v int", log)
-    rows = with_total_before(rows, ["g"], ["n"], "v", "total")
-    rows = with_last_before(rows, ["g"], ["n"], F.col("v"), "last")
+    rows = with_total_before(rows, ["g"], ["n"], total=F.col("v"))
+    rows = with_last_before(rows, ["g"], ["n"], last=F.col("v"))
 
     assert_same_rows(rows.select("n", "total", "last"), expected)
