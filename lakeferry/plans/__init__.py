@@ -4,5 +4,5 @@ Every job is a function of a Spark session and the folder that holds the input t
 returns a DataFrame. Jobs that write take an ``output_dir`` as well. Without one they write to
 scratch space, which lasts as long as the application. No job changes its input.
 
-Beside each module, ``NAME_sql`` states the same results in DuckDB's SQL, for the tests.
+Where SQL can state a module's results, ``NAME_sql`` beside it does so for DuckDB and the tests.
 """

@@ -1,5 +1,6 @@
 """Creating and dropping schemas and external tables on the SQL side.
 
+Names compare in lower case, and requests take effect in the order of their time, then of their id.
 A job that changes the catalog writes the result to its store. None touches a table's data folder.
 """
 
@@ -31,7 +32,11 @@ def _with_created(requests: DataFrame, store: TableStore, table: str) -> DataFra
 def register_from_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Create the schema and table of each result message if absent; return the whole catalog."""
+    """Create the schema and table of each result message if absent; return the whole catalog.
+
+    A table's earliest usable message creates it, and its statement is kept with the entry.
+    Malformed, incomplete and overlong messages go to ``quarantined_messages`` with their reason.
+    """
     store = catalog_store(spark, data_dir, output_dir)
     register_messages(store, read_table(spark, data_dir, "result_messages"))
     return registered_tables(Catalog.stored(store))

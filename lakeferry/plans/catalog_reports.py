@@ -1,4 +1,8 @@
-"""Questions about the SQL side's catalog."""
+"""Questions about the SQL side's catalog.
+
+Names compare in lower case. A *folder* is a location without trailing slashes, and its case
+matters. Of the result messages, only those count that registration would accept.
+"""
 
 from __future__ import annotations
 

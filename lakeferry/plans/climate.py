@@ -1,5 +1,9 @@
 """Summaries of the published readings as daily series.
 
+A row belongs to the day that its key starts with, as dd-MM-yyyy or yyyy-MM-dd; other rows are
+ignored. Values are *plausible* from -90 to 60 degrees and from 0 to 2000 mm, which rules out
+sentinels such as -999.
+
 Readings are reduced to days before any window runs over a station, so a station that reports
 every second costs a window no more than one that reports daily.
 """
@@ -111,7 +115,11 @@ def hottest_days(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
 
 
 def outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each station's monthly normals, with sentinels and unit slips clipped at three sigma."""
+    """Give each station's monthly normals, with sentinels and unit slips clipped at three sigma.
+
+    A large outlier hides smaller ones by widening the deviation, so clipping is repeated until it
+    drops nothing more.
+    """
     rows = dated(read_lake(spark, data_dir)).withColumn("month_no", F.month("day"))
     return sigma_clip(rows, ["station", "month_no"], "tavg").withColumnsRenamed(
         {"passes": "rounds", "mean": "tavg_mean", "stddev": "tavg_stddev"}

@@ -1,4 +1,11 @@
-"""What to know about landed CSV files before they are loaded."""
+"""What to know about landed CSV files before they are loaded.
+
+Line 1 of a file is its header, and its later non-empty lines are its rows. Fields split at commas
+outside double quotes, lose their enclosing quotes and are never trimmed; an empty one is null.
+
+A column's inferred type is the first of int, bigint, double, date, timestamp and boolean that
+fits all its values. It is string if none does, or if there are no values.
+"""
 
 from __future__ import annotations
 
@@ -59,12 +66,20 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_schema_inference(
     spark: SparkSession, data_dir: str, fraction: float = 0.05
 ) -> DataFrame:
-    """Infer the column types of each distinct header from a sample of the rows under it."""
+    """Infer the column types of each distinct header from a sample of the rows under it.
+
+    Only a ``fraction`` of the rows is parsed, so a type may fail on a few rare values. Headers
+    with too few sampled values to be sure of are read in full.
+    """
     return sampled_layout_types(_lines(spark, data_dir), fraction)
 
 
 def csv_dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each dataset the column types that hold the values of all its files."""
+    """Find for each dataset the column types that hold the values of all its files.
+
+    Inference differs from file to file, as when a measure happens to be whole or blank. These are
+    the types to declare instead. Columns match by name, in any case.
+    """
     datasets = resolve_runs(_files(spark, data_dir)).select("file_id", "dataset")
 
     def is_first_of_its_name(column: Column, index: Column) -> Column:
@@ -102,14 +117,19 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all files through the weather schema, counting the values that don't convert."""
+    """Read all files through the weather schema, counting the values that don't convert.
+
+    No row is dropped. Columns match by name in any case, and one that a file lacks is null.
+    """
     return csv_rows.conform(_lines(spark, data_dir), readings.CSV_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide all rows between the folders ``accepted`` and ``quarantine``; return the latter.
 
-    Both are partitions of the table ``screened_rows``, so each line is read and written once.
+    A row is quarantined, with its reason and text, if it repeats the header, is narrower or wider
+    than it, or has a measure that is no number. Both folders are partitions of the table
+    ``screened_rows``, so each line is read and written once.
     """
     store = TableStore(spark, output_dir)
     screened = csv_rows.screen_rows(_lines(spark, data_dir), readings.MEASURES)
@@ -202,7 +222,11 @@ def csv_overlong_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files whose content has landed before, so that a replay can be skipped."""
+    """Find the files whose content has landed before, so that a replay can be skipped.
+
+    Each names the earliest file with the same lines in the same order. Without
+    ``same_parameters``, the two may be meant for different tables.
+    """
     contents = repeated_contents(_lines(spark, data_dir)).join(_files(spark, data_dir), "file_id")
     files = contents.select(*LANDING, "line_count", "digest", _given_parameters())
     repeats = _with_earliest(materialize(files, "digests"), ["line_count", "digest"], "parameters")

@@ -46,7 +46,11 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the low, middle and high quantiles of each measure's finite values per station."""
+    """Estimate the low, middle and high quantiles of each measure's finite values per station.
+
+    They suggest limits of plausibility. Each is one of the values, at most 0.05% of them away
+    from its exact rank.
+    """
 
     def summary(measure: str) -> Column:
         finite = F.when(F.abs(measure) < math.inf, F.col(measure))
@@ -65,7 +69,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_match_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the delivered keys into sure inserts and those that may be stored already.
 
-    The screen is a Bloom filter of the stored keys, so it never misses one.
+    The screen is a Bloom filter of the stored keys, so it never misses one. About one new key in
+    two hundred is taken for a stored one.
     """
     stored = read_lake(spark, data_dir)
     summary = BloomTable.build(stored.where(has_key(KEY)), KEY, expected_keys=stored.count())

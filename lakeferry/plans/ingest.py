@@ -1,4 +1,9 @@
-"""From landed files to lake tables, result messages and catalog entries."""
+"""From landed files to lake tables, result messages and catalog entries.
+
+Each row of ``landed_files`` is one *run*: a file, and the parameters that name its container,
+dataset and table. ``landed_lines`` holds the files' text. Runs take effect in the order of their
+landing time, then of their id.
+"""
 
 from __future__ import annotations
 
@@ -37,8 +42,9 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Load all landed weather files in landing order, and return every row of the lake.
 
-    A table's first file creates it and later ones merge into it on ``time``. Bad lines and
-    refused files go to the quarantine; each loaded file leaves a result message.
+    A table's first file creates and registers it, and later ones merge into it on ``time``. Bad
+    lines and refused files go to the quarantine; each loaded file leaves a result message. All of
+    it is committed at once, and a ``Lake`` opened on ``output_dir`` then reads each table by name.
 
     Given any of the three parameters of a run, only the files of that run are loaded.
     """
@@ -206,7 +212,11 @@ def landing_to_catalog(
 
 
 def resolve_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the account, names and paths that each file's run parameters lead to."""
+    """Show the account, names and paths that each file's run parameters lead to.
+
+    Null or empty parameters take their defaults. A run isn't ``valid``, and would be refused, if
+    its container, dataset or table name comes out empty.
+    """
     runs = resolve_runs(read_table(spark, data_dir, "landed_files"))
     return runs.select("file_id", "account", *TABLE, "staging_path", "location", "valid")
 

@@ -92,7 +92,7 @@ def lake_rekey(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def lake_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the stored readings column by column."""
+    """Profile the stored readings column by column, to see what types and lengths to declare."""
     return column_profile(read_lake(spark, data_dir))
 
 
@@ -109,7 +109,10 @@ def lake_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys stored more than once, and how many different versions each has."""
+    """List the keys stored more than once, and how many different versions each has.
+
+    A merge inserts all repeats of a new key, so nothing else keeps the key unique.
+    """
     return repeated_keys(read_lake(spark, data_dir), KEY)
 
 

@@ -1,4 +1,10 @@
-"""Merging delivered readings into the stored ones."""
+"""Merging delivered readings into the stored ones.
+
+The key is (station, time), compared as exact text. An update replaces all measures, nulls
+included, in every stored row of its key, or is inserted if there is none; an update without a
+time is always inserted. A *delivery* is the updates of one station that arrived together, and
+updates are ordered by arrival, then by id.
+"""
 
 from __future__ import annotations
 
@@ -67,7 +73,11 @@ def upsert_batches_in_order(
 def upsert_batch_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Record what each delivery does when merged in turn, and how many rows it touches."""
+    """Record what each delivery does when merged in turn, and how many rows it touches.
+
+    A delivery creates its station's table, merges into it, or is refused as ambiguous. The table
+    ``ledger`` so accounts for every change in a station's size.
+    """
     store = TableStore(spark, output_dir)
     deliveries = _deliveries(read_lake(spark, data_dir), read_updates(spark, data_dir))
     store.commit({"ledger": Replace(deliveries.ledger())})
@@ -75,7 +85,11 @@ def upsert_batch_ledger(
 
 
 def upsert_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, before merging, the stored keys that a delivery holds more than once."""
+    """List, before merging, the stored keys that a delivery holds more than once.
+
+    Each would get its delivery refused. Unless the rows are ``conflicting``, the sender only has
+    to drop the repeats.
+    """
     lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
     return merge.ambiguous_keys(lake, updates, KEY, batch=["arrived_at"]).select(
         "station", "arrived_at", "time", "update_rows", "stored_rows", "conflicting"
@@ -146,7 +160,11 @@ def insert_if_absent(
 def upsert_change_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the rows that the merge inserts, and those it changes both before and after."""
+    """Write the rows that the merge inserts, and those it changes both before and after.
+
+    Updates that change nothing are left out. A consumer keeps its own copy current by removing
+    the ``before`` rows and adding the others.
+    """
     store = TableStore(spark, output_dir)
     lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
     feed = merge_preview.change_feed(lake, updates, KEY, ARRIVAL)
@@ -204,5 +222,9 @@ def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every delivered version of each reading, with the period in which it was current."""
+    """List every delivered version of each reading, with the period in which it was current.
+
+    A merge overwrites; this is where earlier values can be looked up. Sending the same measures
+    again starts no new version, but returning to earlier ones does.
+    """
     return version_history(read_updates(spark, data_dir), KEY, MEASURES, *ARRIVAL)

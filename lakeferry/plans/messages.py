@@ -1,4 +1,8 @@
-"""Reading and writing the JSON messages that announce tables."""
+"""Reading and writing the JSON messages that announce tables.
+
+A result message is an object with the strings ``schema_name``, ``table_name``, ``location`` and
+``query``, the statement that creates the table. A redelivered message counts once.
+"""
 
 from __future__ import annotations
 

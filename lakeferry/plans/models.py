@@ -22,7 +22,10 @@ _RAIN_CELL = ["station", "month", "after_wet"]
 
 
 def impute_tavg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate missing mean temperatures from the day's lowest and highest, by least squares."""
+    """Estimate missing mean temperatures from the day's lowest and highest, by least squares.
+
+    One model is fitted to all rows whose three temperatures are plausible and in order.
+    """
     features = ["tmin", "tmax"]
     eligible = read_lake(spark, data_dir).where(plausible("tmin") <= plausible("tmax"))
     training = eligible.where(F.col("tavg").between(F.col("tmin"), F.col("tmax")))
@@ -97,7 +100,11 @@ def _wet_chances(examples: DataFrame, is_training: Column) -> DataFrame:
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str, climates: int = 5) -> DataFrame:
-    """Group the stations that have all twelve monthly mean temperatures into climates."""
+    """Group the stations that have all twelve monthly mean temperatures into climates.
+
+    The groups come from k-means. A station's ``distance`` to its group's mean profile tells how
+    untypical of the group it is.
+    """
     months = range(1, 13)
     monthly = (F.avg(F.when(F.col("month") == month, F.col("tavg"))) for month in months)
     profiles = (

@@ -1,4 +1,9 @@
-"""Shredding JSON documents about people. A redelivered document counts once in every job."""
+"""Shredding JSON documents about people.
+
+A document is an array of people or a lone one, and counts once however often it is delivered.
+The id is strict: an element without a 32-bit integer there is rejected, while its neighbours
+stay. Every other field is lax, and null if it is missing or of another form.
+"""
 
 from __future__ import annotations
 

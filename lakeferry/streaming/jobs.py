@@ -1,4 +1,9 @@
-"""The streaming jobs. Each replays an input table in several batches, with stops in between."""
+"""The streaming jobs.
+
+Each replays an input table as a stream of several batches, stopping after every batch and
+resuming from saved progress. It returns the stored table at the end, which is the same however
+the rows were cut into batches or ordered.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +22,11 @@ from lakeferry.streaming.runner import replay
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the readings current from a stream of updates; each row names its ``update_id``."""
+    """Keep the readings current from a stream of updates; each row names its ``update_id``.
+
+    Every batch is merged into the months that it touches. A late, older update never overwrites a
+    newer one, and a replayed batch inserts nothing again.
+    """
     origin = ["arrived_at timestamp_ntz", "update_id bigint"]
     store = readings.readings_store(spark, data_dir, output_dir, further_columns=origin)
     store = replay(readings.read_updates(spark, data_dir), store, merges.merge_updates)
@@ -65,7 +74,10 @@ def stream_landed_files(
 def stream_register_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Register external tables as their messages arrive, late or repeated; return the catalog."""
+    """Register external tables as their messages arrive, late or repeated; return the catalog.
+
+    A table ends up with its earliest usable message. Unusable messages are quarantined.
+    """
     messages = read_table(spark, data_dir, "result_messages")
     store = replay(messages, catalog_store(spark, data_dir, output_dir), merges.register_tables)
     return registered_tables(Catalog.stored(store))
@@ -74,7 +86,10 @@ def stream_register_tables(
 def stream_people_skills(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Shred a stream of JSON documents into person and skill rows, each document once."""
+    """Shred a stream of JSON documents into person and skill rows, each document once.
+
+    Redeliveries are dropped across batches too, and rejects are quarantined.
+    """
     documents = read_table(spark, data_dir, "people_docs")
     store = replay(documents, TableStore(spark, output_dir), people.append_skills)
     return store.read(people.SKILLS)
