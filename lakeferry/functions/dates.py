@@ -27,7 +27,7 @@ def iso_timestamp(text: Column, separator: str = " ") -> Column:
 
 
 def _year_first(text: Column) -> Column:
-    """The first ten characters, turned round if they start with the day."""
+    """The first ten characters, turned around if they start with the day."""
     turned = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
     return F.when(text.substr(3, 1) == "-", turned).otherwise(text.substr(1, 10))
 

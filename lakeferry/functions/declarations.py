@@ -51,7 +51,7 @@ def _look_up(key: Column, values: Mapping[str, str]) -> Column:
 
 def _type_name(printed: Column, names: Mapping[str, str]) -> Column:
     digits = F.regexp_extract(printed, r"\ADecimalType(\([0-9]+,[0-9]+\))(?:\(\))?\z", 1)
-    plain = _look_up(F.regexp_replace(printed, r"\(\)\z", ""), names)
+    plain = _look_up(printed, {spark + end: names[spark] for spark in names for end in ("", "()")})
     return F.coalesce(plain, F.when(digits != "", F.concat(F.lit(names["DecimalType"]), digits)))
 
 

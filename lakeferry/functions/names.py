@@ -25,5 +25,5 @@ def column(name: str) -> Column:
 
 
 def columns(names: Iterable[str]) -> list[str]:
-    """References to the top-level columns called ``names``, for ``select`` and its like."""
+    """The top-level columns called ``names``, quoted for ``select`` and its like."""
     return [quoted(name) for name in names]

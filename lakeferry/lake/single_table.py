@@ -16,19 +16,27 @@ from pyspark.sql.types import StructType
 from lakeferry.catalog.messages import table_message
 from lakeferry.functions.declarations import published_columns
 from lakeferry.operators.conform import conform_types, require_columns
+from lakeferry.operators.keys import repeated_keys
 from lakeferry.operators.merge import upsert
 from lakeferry.sources.external import Database, is_catalog_name
-from lakeferry.sources.scratch import materialize
+from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.store import Append, Change, Replace, TableStore
 
 ROWS, BAD_ROWS, MANIFEST = "rows", "bad_rows", "manifest"
 
 
+class RepeatedKeyError(ValueError):
+    """A delivery repeats a key of a table whose keys must be unique."""
+
+
 @dataclass(frozen=True)
 class SingleTable:
     """The table ``dataset.name``, kept in ``store`` and merged on ``keys``.
 
     Its messages announce it at ``location``, which by default is the store's own path.
+
+    Repeats of a new key normally all go in, and only make their delivery ambiguous if it is sent
+    again. A table with ``unique_keys`` refuses that delivery the first time.
     """
 
     store: TableStore
@@ -36,6 +44,7 @@ class SingleTable:
     name: str
     keys: Sequence[str] = ("time",)
     location: str | None = None
+    unique_keys: bool = False
 
     def load(
         self, csv_path: str, schema: str | None = None, options: Mapping[str, str] | None = None
@@ -46,19 +55,13 @@ class SingleTable:
         in inferred ones. A later one is conformed to the table's types and upserted. Rows with a
         value that doesn't convert go to ``bad_rows``, and each load adds a row to ``manifest``.
 
-        Raises ``MissingColumnsError`` or ``AmbiguousMatchError`` before anything is changed.
+        A delivery is refused, with nothing changed, by a ``MissingColumnsError``,
+        ``AmbiguousMatchError`` or ``RepeatedKeyError``.
         """
         reader = self.store.spark.read.options(header=True, **(options or {}))
-        delivered, quarantine = self._read(reader, csv_path, schema)
-        require_columns(delivered, list(self.keys))
-        rows = upsert(self.rows(), delivered, self.keys) if ROWS in self.store else delivered
-        entry = delivered.agg(
-            F.lit(csv_path).alias("source"),
-            F.count("*").alias("good_rows"),
-            self._message(rows.schema).alias("message"),
-            F.current_timestamp().alias("finished_at"),
-        )
-        self.store.commit({ROWS: Replace(rows), MANIFEST: Append(entry), **quarantine})
+        with scratch_scope(self.store.spark):
+            delivered, quarantine = self._read(reader, csv_path, schema)
+            self.store.commit({**self._merge(delivered, csv_path), **quarantine})
         self.register()
         return self.store.read_last_written(MANIFEST).first()["message"]
 
@@ -77,6 +80,20 @@ class SingleTable:
             database = Database.create_if_absent(self.store.spark, self.dataset)
             database.declare_table(self.name, columns, folder, owner=self.store.path)
 
+    def _merge(self, delivered: DataFrame, csv_path: str) -> dict[str, Change]:
+        """The changes that put a delivery's rows into the table and note it in the manifest."""
+        require_columns(delivered, list(self.keys))
+        if self.unique_keys and (repeat := repeated_keys(delivered, self.keys).first()):
+            raise RepeatedKeyError(f"{csv_path} repeats the key {repeat[: len(self.keys)]}")
+        rows = upsert(self.rows(), delivered, self.keys) if ROWS in self.store else delivered
+        entry = delivered.agg(
+            F.lit(csv_path).alias("source"),
+            F.count("*").alias("good_rows"),
+            self._message(rows.schema).alias("message"),
+            F.current_timestamp().alias("finished_at"),
+        )
+        return {ROWS: Replace(rows), MANIFEST: Append(entry)}
+
     def _read(
         self, reader: DataFrameReader, csv_path: str, schema: str | None
     ) -> tuple[DataFrame, dict[str, Change]]:

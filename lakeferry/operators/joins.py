@@ -47,7 +47,7 @@ def shuffled_full_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     """A full outer join with a ``lookup`` of any size that has one row per key of ``rows``.
 
     Each side is shuffled once. Adaptive execution can't split the partitions of a full outer
-    join, so hot keys go round the shuffle: they are few, and their lookup rows are broadcast.
+    join, so hot keys bypass the shuffle: they are few, and their lookup rows are broadcast.
     """
     hot = hot_key_test(rows, keys)
     if hot is None:

@@ -38,6 +38,9 @@ logger = logging.getLogger(__name__)
 
 _UNPARTITIONED = ""
 
+# A partition is spread over up to this many tasks even before adaptive execution finds it large.
+_WRITERS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -46,7 +49,7 @@ class Partitioning:
     ``value`` must follow from the merge key, or a merge would miss a match in another folder.
     It must never be null, and have a bounded range of plain values, such as months or shards.
 
-    To ``rebalance`` is to shuffle the rows first, which gives a small partition one file and
+    To ``rebalance`` is to shuffle the rows first, which gives a small partition few files and
     shares a large one among many tasks. With only a few partitions that isn't worth its cost.
     """
 
@@ -281,7 +284,8 @@ def _write_rows(rows: DataFrame, partitioning: Partitioning | None, folder: str)
     name = partitioning.name
     rows = rows.withColumn(name, partitioning.value)
     if partitioning.rebalance:
-        rows = rows.hint("rebalance", name)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+        rows = salted.hint("rebalance", name, "_salt").drop("_salt")
     rows.sortWithinPartitions(name, *partitioning.sort_by).write.partitionBy(name).parquet(folder)
     written = (n for n in files.list_names(rows.sparkSession, folder) if n.startswith(f"{name}="))
     return {child.removeprefix(f"{name}="): f"{folder}/{child}" for child in written}

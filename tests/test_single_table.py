@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from lakeferry.cli import main
-from lakeferry.lake.single_table import BAD_ROWS, MANIFEST, SingleTable
+from lakeferry.lake.single_table import BAD_ROWS, MANIFEST, RepeatedKeyError, SingleTable
 from lakeferry.operators.conform import MissingColumnsError
 from lakeferry.operators.merge import AmbiguousMatchError
 from lakeferry.sources.store import TableStore
@@ -49,6 +49,16 @@ def test_later_deliveries_are_conformed_and_merged_or_refused(spark, tmp_path, c
     assert_same_rows(table.store.read(MANIFEST).select("good_rows"), [(3,), (2,)])
 
 
+def test_unique_keys_can_be_required_from_the_first_delivery_on(spark, csv_file):
+    table = SingleTable(TableStore(spark), "rivers", "strict", unique_keys=True)
+
+    with pytest.raises(RepeatedKeyError, match="'twice'"):
+        table.load(csv_file("time,level", "twice,1", "twice,1"))
+    table.load(csv_file("time,level", "once,1", ",2", ",2"))
+
+    assert_same_rows(table.rows(), [("once", 1), (None, 2), (None, 2)])
+
+
 def test_a_declared_schema_is_announced_in_the_sql_side_names(spark, csv_file):
     table = SingleTable(TableStore(spark), "tide gauges", "Pier", keys=["site", "at"])
     schema = "site tinyint, at timestamp_ntz, `max.level` decimal(12,3)"
