@@ -8,6 +8,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.catalog import calls
@@ -244,3 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(options)
     except _REFUSALS as error:
         sys.exit(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sys.exit(f"there is nothing to read at {error.getMessageParameters()['path']}")

@@ -14,6 +14,7 @@ from lakeferry.functions.paths import LAKE_AREA, STAGING_AREA
 from lakeferry.lake.loader import Lake
 from lakeferry.lake.runs import RunParameters
 from lakeferry.lake.single_table import SingleTable
+from lakeferry.session import default_settings
 from lakeferry.sources.external import is_catalog_name
 from lakeferry.sources.files import escape_pattern
 from lakeferry.sources.store import TableStore
@@ -57,10 +58,13 @@ def load_landing_area(lake: Lake, root: str) -> None:
     Files older than all of those are only listed, so a long history costs no reading.
     """
     spark, pattern = lake.store.spark, staged_files(root)
-    unseen = lake.unseen(list_files(spark, pattern).withColumn("file_id", file_id()))
+    # Spark would look for a stream's log under the pattern itself, and warn that it isn't a path.
+    with default_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+        listed, scan = list_files(spark, pattern), scan_text(spark.read, pattern)
+    unseen = lake.unseen(listed.withColumn("file_id", file_id()))
     oldest = unseen.agg(F.min("modified_at").cast("string")).first()[0]
     recent = F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz")
-    lake.load(*files_and_lines(scan_text(spark.read, pattern).where(recent)))
+    lake.load(*files_and_lines(scan.where(recent)))
 
 
 def load_landed_file(lake: Lake, container_path: str, parameters: RunParameters) -> str:

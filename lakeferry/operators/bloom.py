@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 
+# Words without a bit take no space, so a filter of few keys may as well be sparse and nearly exact.
+_FEWEST_WORDS = 2**18
+_WORD_BYTES = 16
+
 
 def _word(keys: Sequence[str], word_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(word_count))
@@ -34,21 +38,26 @@ def _bits(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class BloomTable:
-    """A summary of keys: ``words`` holds the non-zero ones of ``word_count`` words."""
+    """A summary of keys: the non-zero ones of ``word_count`` words, ``byte_count`` at most."""
 
     words: DataFrame
     word_count: int
+    byte_count: int
     keys: Sequence[str]
 
     @classmethod
     def build(cls, rows: DataFrame, keys: Sequence[str], expected_keys: int) -> BloomTable:
         """Summarise the keys of ``rows``, of which there are at most ``expected_keys``."""
-        word_count = expected_keys // _KEYS_PER_WORD + 1
+        word_count = max(expected_keys // _KEYS_PER_WORD, _FEWEST_WORDS)
+        byte_count = min(expected_keys, word_count) * _WORD_BYTES
         words = rows.groupBy(_word(keys, word_count).alias("_word"))
-        return cls(words.agg(F.bit_or(_bits(keys)).alias("_bits")), word_count, keys)
+        return cls(words.agg(F.bit_or(_bits(keys)).alias("_bits")), word_count, byte_count, keys)
 
     def probe(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add as ``name`` whether each of the distinct keys in ``rows`` may have been seen."""
+        """Add as ``name`` whether each row's key may have been seen.
+
+        Unless the words are broadcast, the keys should be distinct, as a key goes to one task.
+        """
         wanted = _bits(self.keys)
         placed = rows.withColumn("_word", _word(self.keys, self.word_count))
         seen = F.col("_bits").bitwiseAND(wanted).eqNullSafe(wanted)

@@ -1,15 +1,20 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+They hash the keys, which must therefore have the same types on both sides.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import columns
+from lakeferry.functions.names import column, columns
+from lakeferry.operators.bloom import BloomTable
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.sizing import hot_key_test
+from lakeferry.operators.sizing import broadcast_limit, hot_key_test, measure
 
 _KEY_HASH = "_key_hash"
 
@@ -30,27 +35,66 @@ def lookup_join(
     return hashed_rows.join(hashed_lookup, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def broadcast_full_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join with a ``lookup`` whose size has been checked; ``rows`` aren't shuffled.
+def full_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """A full outer join that shuffles as few of ``rows`` as the size of ``lookup`` allows.
+
+    ``lookup`` has one row per key of ``rows`` at most. It is drawn from ``source``, which is
+    measured in its place because that needs no shuffle.
 
-    Spark can't broadcast either side of a full outer join. So this is a left join, plus the
-    lookup's rows for which a second scan, of the keys alone, finds no partner.
+    * If the source may be broadcast, none of ``rows`` is shuffled.
+    * If a Bloom filter of its keys may be, only the rows that pass the filter are.
+    * Otherwise, or if there are too few rows for a filter to pay, all are shuffled once.
     """
-    keys = list(keys)
+    keys, size, limit = list(keys), measure(source), broadcast_limit(rows)
+    if size.byte_count <= limit:
+        return _broadcast_full_join(rows, lookup, keys)
+
+    hot = hot_key_test(rows, keys)
+    worth_filtering = rows.count() >= size.row_count
+    parts = _split_by_filter(rows, source, keys, size.row_count) if worth_filtering else [rows]
+    passing, *others = parts
+    return union_all([_shuffled_full_join(passing, lookup, keys, hot), *others])
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` with a key of ``wanted``, and as few others as can be had without a shuffle."""
+    return _split_by_filter(rows, wanted, keys, wanted.count())[0]
+
+
+def with_key_types_of(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with their keys in the types that ``model`` has for them."""
+    fields = model.select(*columns(keys)).schema
+    return rows.withColumns({f.name: column(f.name).cast(f.dataType) for f in fields})
+
+
+def _split_by_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> list[DataFrame]:
+    """The rows that pass a filter of the wanted keys, and the rest; all pass if it is too large."""
+    summary = BloomTable.build(with_key_types_of(wanted, rows, keys), keys, wanted_count)
+    if summary.byte_count > broadcast_limit(rows):
+        return [rows]
+    probed = replace(summary, words=F.broadcast(summary.words)).probe(rows, "_passes")
+    return [probed.where(test).drop("_passes") for test in ("_passes", "NOT _passes")]
+
+
+def _broadcast_full_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    # Spark can't broadcast either side of a full outer join. So this is a left join, plus the
+    # lookup's rows for which a second scan, of the keys alone, finds no partner.
     wanted = F.broadcast(lookup.select(*columns(keys)))
     found = rows.select(*columns(keys)).join(wanted, keys, "left_semi").distinct()
     unmatched = lookup.join(F.broadcast(found), keys, "left_anti")
     return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
 
 
-def shuffled_full_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join with a ``lookup`` of any size that has one row per key of ``rows``.
-
-    Each side is shuffled once. Adaptive execution can't split the partitions of a full outer
-    join, so hot keys bypass the shuffle: they are few, and their lookup rows are broadcast.
-    """
-    hot = hot_key_test(rows, keys)
+def _shuffled_full_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None
+) -> DataFrame:
+    # Adaptive execution can't split the partitions of a full outer join, so hot keys bypass the
+    # shuffle: they are few, and their lookup rows are broadcast.
     if hot is None:
-        return rows.join(lookup, list(keys), "full")
-    shuffled = rows.where(~hot).join(lookup.where(~hot), list(keys), "full")
-    return shuffled.unionByName(broadcast_full_join(rows.where(hot), lookup.where(hot), keys))
+        return rows.join(lookup, keys, "full")
+    shuffled = rows.where(~hot).join(lookup.where(~hot), keys, "full")
+    return shuffled.unionByName(_broadcast_full_join(rows.where(hot), lookup.where(hot), keys))

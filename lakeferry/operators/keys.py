@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
+from lakeferry.operators.joins import possible_matches
 from lakeferry.sources.scratch import materialize
 
 
@@ -38,13 +39,12 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def stored_keys(target: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of the distinct ``wanted`` keys that ``target`` holds, with their ``stored_rows``.
+    """The ``stored_rows`` of every key of ``wanted`` that ``target`` holds, for joining to them.
 
-    When they are few enough to broadcast, Spark filters before it aggregates, and only matching
-    keys of the target are shuffled.
+    Other keys of the target are left out as far as that costs no shuffle, so some may remain.
     """
-    counts = target.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"))
-    return counts.join(wanted.select(*columns(keys)), list(keys), "left_semi")
+    candidates = possible_matches(target, wanted, keys)
+    return candidates.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"))
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -4,8 +4,8 @@ All merges here follow the same rules. Keys compare with plain equality, so a ro
 its key matches nothing and is always inserted. An update replaces every stored row of its key,
 nulls included, so a stored key keeps its number of rows.
 
-The updates are measured first. If they are small, they are broadcast and no stored row is
-shuffled; otherwise both sides are shuffled once, except for the rows of hot keys.
+The updates are measured first. The smaller they are, the fewer stored rows are shuffled: none,
+those that may match, or all except the rows of hot keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.conform import require_columns
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.joins import broadcast_full_join, lookup_join, shuffled_full_join
+from lakeferry.operators.joins import full_join, lookup_join, with_key_types_of
 from lakeferry.operators.keys import (
     earliest_per_key,
     has_key,
@@ -27,7 +27,6 @@ from lakeferry.operators.keys import (
     repeated_keys,
     stored_keys,
 )
-from lakeferry.operators.sizing import fits_broadcast
 from lakeferry.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -80,7 +79,7 @@ def absent_rows(
 ) -> DataFrame:
     """What insert-if-absent adds: the first candidate of each new key, and all without a key."""
     first = earliest_per_key(candidates, keys, order)
-    absent = first.join(stored_keys(target, first, keys), list(keys), "left_anti")
+    absent = first.join(stored_keys(target, candidates, keys), list(keys), "left_anti")
     return candidates.where(~has_key(keys)).unionByName(absent)
 
 
@@ -93,8 +92,7 @@ def ambiguous_keys(
     """
     delivered = updates.select(*columns([*batch, *target.columns]))
     repeats = materialize(repeated_keys(delivered, [*batch, *keys]), "repeats")
-    stored = stored_keys(target, repeats.select(*columns(keys)).distinct(), keys)
-    return lookup_join(repeats, stored, keys).select(
+    return lookup_join(repeats, stored_keys(target, repeats, keys), keys).select(
         *columns([*batch, *keys]),
         F.col("row_count").alias("update_rows"),
         "stored_rows",
@@ -114,9 +112,9 @@ def paired_rows(
         values = columns(name for name in updates.columns if name not in keys)
         return rows.select(*columns(keys), F.struct(*values).alias(UPDATE))
 
+    updates = with_key_types_of(updates, target, keys)
     keyed = latest_per_key(updates, keys, order) if order else updates.where(has_key(keys))
-    full_join = broadcast_full_join if fits_broadcast(updates) else shuffled_full_join
-    joined = full_join(target.withColumn(STORED, F.lit(True)), packed(keyed), keys)
+    joined = full_join(target.withColumn(STORED, F.lit(True)), packed(keyed), keys, source=updates)
     return union_all([joined, packed(updates.where(~has_key(keys)))])
 
 

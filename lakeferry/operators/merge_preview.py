@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
-from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.joins import lookup_join, possible_matches
 from lakeferry.operators.keys import stored_keys
 from lakeferry.operators.merge import STORED, UPDATE, paired_rows
 from lakeferry.sources.scratch import materialize
@@ -77,12 +77,11 @@ def near_misses(
     """
     meant = {f"_meaning_{i}": part for i, part in enumerate(meaning)}
     wanted = updates.groupBy(*columns(keys)).agg(F.count("*").alias("update_rows"))
-    absent = wanted.join(stored_keys(target, wanted, keys), list(keys), "left_anti")
+    absent = wanted.join(stored_keys(target, updates, keys), list(keys), "left_anti")
     absent = materialize(absent.withColumns(meant), "absent-keys")
     spellings = (
-        target.withColumns(meant)
+        possible_matches(target.withColumns(meant), absent, list(meant))
         .groupBy(*meant)
         .agg(F.min(F.struct(*columns(keys))).alias("stored"))
-        .join(absent.select(*meant).distinct(), list(meant), "left_semi")
     )
     return lookup_join(absent, spellings, list(meant)).drop(*meant)

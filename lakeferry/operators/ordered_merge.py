@@ -92,7 +92,8 @@ class OrderedMerge:
 
     def _claims_on_contested_keys(self) -> DataFrame:
         keys = columns(self._keys)
-        stored = stored_keys(self._target, self._contested.select(*keys).distinct(), self._keys)
+        stored = self._target.select(*keys).distinct()
+        stored = stored.join(self._contested.select(*keys).distinct(), self._keys, "left_semi")
         held = self._contested.groupBy(*keys, *columns(self._order))
         return union_all(
             [
@@ -114,7 +115,7 @@ class OrderedMerge:
             .groupBy(*keys)
             .agg(F.min(turn).alias("_first"), F.min_by("_rows", turn).alias("_first_rows"))
         )
-        origins = origins.join(stored_keys(self._target, origins, keys), keys, "left")
+        origins = origins.join(stored_keys(self._target, self._updates, keys), keys, "left")
         matched = F.coalesce("stored_rows", F.when(turn > F.col("_first"), F.col("_first_rows")))
         return (
             lookup_join(held, origins, keys, "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +26,31 @@ _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+class Size(NamedTuple):
+    """How many rows a table has, and about how many bytes they take in memory."""
+
+    row_count: int
+    byte_count: int
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to send to every executor.
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of ``rows`` allows to be sent to every executor."""
+    return _setting(rows, BROADCAST_BYTES)
+
 
-    The values are measured, as the size of compressed files says little about size in memory.
-    """
+def measure(rows: DataFrame) -> Size:
+    """Measure the values of ``rows``, as the size of compressed files says little about them."""
     lengths = (
         F.zeroifnull(F.octet_length(column(field.name).cast("string")))
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     )
     row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint"))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= _setting(rows, BROADCAST_BYTES)
+    return Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -69,8 +69,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_match_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the delivered keys into sure inserts and those that may be stored already.
 
-    The screen is a Bloom filter of the stored keys, so it never misses one. About one new key in
-    two hundred is taken for a stored one.
+    The screen is a Bloom filter of the stored keys, so it never misses one. At most about one new
+    key in two hundred is taken for a stored one.
     """
     stored = read_lake(spark, data_dir)
     summary = BloomTable.build(stored.where(has_key(KEY)), KEY, expected_keys=stored.count())

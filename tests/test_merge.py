@@ -58,8 +58,13 @@ def test_merge_latest_is_the_same_with_and_without_broadcast(spark, cluster_like
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {BROADCAST_BYTES: "0"}, {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "3"}],
-    ids=["broadcast", "shuffled", "shuffled around hot keys"],
+    [
+        pytest.param({}, id="broadcast"),
+        pytest.param({BROADCAST_BYTES: "3000"}, id="filtered"),
+        pytest.param({BROADCAST_BYTES: "3000", HOT_KEY_ROWS: "3"}, id="filtered with hot keys"),
+        pytest.param({BROADCAST_BYTES: "0"}, id="shuffled"),
+        pytest.param({BROADCAST_BYTES: "0", HOT_KEY_ROWS: "3"}, id="shuffled around hot keys"),
+    ],
 )
 def test_every_way_of_joining_gives_the_same_merge_and_feed(spark, settings):
     chance, session = random.Random(11), spark.newSession()

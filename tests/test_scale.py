@@ -13,6 +13,7 @@ from lakeferry.operators.components import connected_components
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.numbering import with_row_numbers
+from lakeferry.operators.sizing import BROADCAST_BYTES
 from lakeferry.plans import climate, csv_checks, messages, people
 from lakeferry.readings import ARRIVAL, KEY, read_lake, read_updates
 from tests.support import frame, rows_of
@@ -64,6 +65,21 @@ def test_small_updates_leave_the_stored_rows_unshuffled(spark, samples):
     assert re.search(r"BroadcastHashJoin .* LeftOuter, BuildRight", _plan(merged))
 
 
+def test_larger_updates_shuffle_only_the_stored_rows_that_may_match(spark):
+    session = spark.newSession()
+    # The limit lies between the size of the updates and that of a filter of their keys.
+    session.conf.set(BROADCAST_BYTES, "30000")
+    stored = session.range(ROWS, numPartitions=3).selectExpr("id AS k", "0 AS v")
+    updates = session.range(0, ROWS + 50, 50).selectExpr("int(id) AS k", "1 AS v")
+
+    merged = merge_latest(stored, updates, ["k"], ["v"])
+
+    tasks = merged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("v")).collect()
+    assert sum(size for _, size, _ in tasks) == ROWS + 1
+    assert sum(updated for *_, updated in tasks) == updates.count()
+    assert sum(size for _, size, updated in tasks if updated) < ROWS / 20
+
+
 def test_equal_rows_are_numbered_by_several_tasks(cluster_like):
     numbered = with_row_numbers(_hot_rows(cluster_like).select("k"), ["k"])
 

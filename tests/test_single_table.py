@@ -94,3 +94,5 @@ def test_a_run_loads_its_file_into_the_folder_that_it_announces(spark, tmp_path,
     assert_same_rows(TableStore(spark, f"{tmp_path}{location}").read("rows"), [("01-01-1990", 3)])
     with pytest.raises(SystemExit, match="no_table_name"):
         main([*load, "--file-name", "nodot"])
+    with pytest.raises(SystemExit, match="nothing to read at .*Absent.csv"):
+        main([*load, "--file-name", "Absent.csv"])
