@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -125,6 +126,12 @@ def test_jobs_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
         main(["run", "resolve_run_paths", data_dir, "--output-dir", str(tmp_path)])
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_job_parameters_can_be_set(spark, data_dir, tmp_path):
     run = ["run", "hottest_days", data_dir, "--result-dir", str(tmp_path / "hottest.parquet")]
 
