@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.names import columns
+
 # Two bytes per key, of which a key sets five bits: about 0.5% false positives.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
@@ -22,18 +23,13 @@ _FEWEST_WORDS = 2**18
 _WORD_BYTES = 16
 
 
-def _word(keys: Sequence[str], word_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(word_count))
-
-
-def _bits(keys: Sequence[str]) -> Column:
-    source = F.xxhash64(F.xxhash64(*keys))
-    one = F.lit(1).cast("bigint")
-    places = (F.shiftright(source, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
-    return reduce(
-        lambda bits, bit: bits.bitwiseOR(bit),
-        (F.call_function("shiftleft", one, place) for place in places),
-    )
+def _placed(rows: DataFrame, keys: Sequence[str], word_count: int) -> DataFrame:
+    """Add the ``_word`` that each row's key falls in, and the ``_key_bits`` that it sets there."""
+    places = (f"int(shiftright(xxhash64(_hash), {6 * i}) & 63)" for i in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns(keys)))
+    word = F.pmod("_hash", F.lit(word_count))
+    return hashed.withColumns({"_word": word, "_key_bits": bits}).drop("_hash")
 
 
 @dataclass(frozen=True)
@@ -50,15 +46,14 @@ class BloomTable:
         """Summarise the keys of ``rows``, of which there are at most ``expected_keys``."""
         word_count = max(expected_keys // _KEYS_PER_WORD, _FEWEST_WORDS)
         byte_count = min(expected_keys, word_count) * _WORD_BYTES
-        words = rows.groupBy(_word(keys, word_count).alias("_word"))
-        return cls(words.agg(F.bit_or(_bits(keys)).alias("_bits")), word_count, byte_count, keys)
+        words = _placed(rows, keys, word_count).groupBy("_word")
+        return cls(words.agg(F.bit_or("_key_bits").alias("_bits")), word_count, byte_count, keys)
 
     def probe(self, rows: DataFrame, name: str) -> DataFrame:
         """Add as ``name`` whether each row's key may have been seen.
 
         Unless the words are broadcast, the keys should be distinct, as a key goes to one task.
         """
-        wanted = _bits(self.keys)
-        placed = rows.withColumn("_word", _word(self.keys, self.word_count))
-        seen = F.col("_bits").bitwiseAND(wanted).eqNullSafe(wanted)
-        return placed.join(self.words, "_word", "left").select(*rows.columns, seen.alias(name))
+        probed = _placed(rows, self.keys, self.word_count).join(self.words, "_word", "left")
+        seen = F.expr("(_bits & _key_bits) <=> _key_bits")
+        return probed.select(*columns(rows.columns), seen.alias(name))
