@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.bloom import BloomTable
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.sizing import broadcast_limit, hot_key_test, measure
+from lakeferry.operators.sizing import broadcast_limit, fits_broadcast, hot_key_test
 
 _KEY_HASH = "_key_hash"
 
@@ -47,13 +47,13 @@ def full_join(
     * If a Bloom filter of its keys may be, only the rows that pass the filter are.
     * Otherwise, or if there are too few rows for a filter to pay, all are shuffled once.
     """
-    keys, size, limit = list(keys), measure(source), broadcast_limit(rows)
-    if size.byte_count <= limit:
+    keys, source_count = list(keys), source.count()
+    if fits_broadcast(source, source_count):
         return _broadcast_full_join(rows, lookup, keys)
 
     hot = hot_key_test(rows, keys)
-    worth_filtering = rows.count() >= size.row_count
-    parts = _split_by_filter(rows, source, keys, size.row_count) if worth_filtering else [rows]
+    worth_filtering = rows.count() >= source_count
+    parts = _split_by_filter(rows, source, keys, source_count) if worth_filtering else [rows]
     passing, *others = parts
     return union_all([_shuffled_full_join(passing, lookup, keys, hot), *others])
 

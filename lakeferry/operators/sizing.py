@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +25,6 @@ _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-class Size(NamedTuple):
-    """How many rows a table has, and about how many bytes they take in memory."""
-
-    row_count: int
-    byte_count: int
-
-
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
@@ -42,15 +34,22 @@ def broadcast_limit(rows: DataFrame) -> int:
     return _setting(rows, BROADCAST_BYTES)
 
 
-def measure(rows: DataFrame) -> Size:
-    """Measure the values of ``rows``, as the size of compressed files says little about them."""
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether the ``row_count`` rows are small enough to send to every executor.
+
+    Unless their number alone rules that out, their values are measured, as the size of compressed
+    files says little about size in memory.
+    """
+    room = broadcast_limit(rows) - row_count * _FIELD_BYTES * (len(rows.columns) + 1)
+    if room < 0:
+        return False
     lengths = (
         F.zeroifnull(F.octet_length(column(field.name).cast("string")))
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     )
-    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint"))
-    return Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+    row_bytes = sum(lengths, F.lit(0).cast("bigint"))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= room
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

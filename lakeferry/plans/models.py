@@ -62,8 +62,10 @@ def rain_next_day(
     all stations, then per station, then per station and month, each level leaning on the one
     before where it has few examples.
     """
-    examples = materialize(_rain_examples(read_lake(spark, data_dir)), "examples")
-    is_training = F.col("day") < F.lit(first_scored)
+    # Training examples are only counted, so they lose their day and shrink to a few rows per cell.
+    scored_day = F.when(F.col("day") >= F.lit(first_scored), F.col("day")).alias("day")
+    examples = _rain_examples(read_lake(spark, data_dir)).groupBy(*_RAIN_CELL, "wet", scored_day)
+    examples, is_training = materialize(examples.count(), "examples"), F.col("day").isNull()
     scored = examples.where(~is_training).join(_wet_chances(examples, is_training), _RAIN_CELL)
     return scored.select("station", "day", "wet", "probability")
 
@@ -80,8 +82,9 @@ def _rain_examples(readings: DataFrame) -> DataFrame:
 
 def _wet_chances(examples: DataFrame, is_training: Column) -> DataFrame:
     """The ``probability`` for every cell that occurs, learned from the training examples alone."""
+    trained = F.col("count") * is_training.cast("int")
     cells = examples.groupBy(*_RAIN_CELL).agg(
-        F.count_if(is_training).alias("days"), F.count_if(is_training & F.col("wet")).alias("wets")
+        F.sum(trained).alias("days"), F.sum(trained * F.col("wet").cast("int")).alias("wets")
     )
 
     def overall(after_wet: bool) -> Column:
