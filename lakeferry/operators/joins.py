@@ -40,8 +40,8 @@ def full_join(
 ) -> DataFrame:
     """A full outer join that shuffles as few of ``rows`` as the size of ``lookup`` allows.
 
-    ``lookup`` has one row per key of ``rows`` at most. It is drawn from ``source``, which is
-    measured in its place because that needs no shuffle.
+    ``lookup`` has one row per key. It is drawn from ``source``, which is measured in its place
+    because that needs no shuffle.
 
     * If the source may be broadcast, none of ``rows`` is shuffled.
     * If a Bloom filter of its keys may be, only the rows that pass the filter are.

@@ -47,10 +47,15 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     ignored.
     """
     updates = _in_columns_of(target, updates)
-    example = ambiguous_keys(target, updates, keys).select(*columns(keys)).first()
+    repeats = materialize(repeated_keys(updates, keys).select(*columns(keys)), "repeats")
+    example = repeats.join(stored_keys(target, repeats, keys), list(keys), "left_semi").first()
     if example is not None:
         raise AmbiguousMatchError(f"several updates match the stored key {example.asDict()}")
-    return _applied(paired_rows(target, updates, keys), target, keys, F.col(UPDATE).isNotNull())
+
+    # The repeated keys are all new, so their rows, however many, can bypass the join.
+    inserts = lookup_join(updates, repeats, keys, "left_semi")
+    pairs = paired_rows(target, lookup_join(updates, repeats, keys, "left_anti"), keys)
+    return _applied(pairs, target, keys, F.col(UPDATE).isNotNull()).unionByName(inserts)
 
 
 def merge_latest(
@@ -105,7 +110,7 @@ def paired_rows(
 ) -> DataFrame:
     """One row per row of the merged table: whether it is ``STORED``, and its ``UPDATE``.
 
-    With an ``order``, only each key's latest update takes part.
+    With an ``order``, only each key's latest update takes part. Without one, no key may repeat.
     """
 
     def packed(rows: DataFrame) -> DataFrame:

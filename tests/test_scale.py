@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.components import connected_components
 from lakeferry.operators.joins import lookup_join
-from lakeferry.operators.merge import merge_latest
+from lakeferry.operators.merge import merge_latest, upsert
 from lakeferry.operators.numbering import with_row_numbers
 from lakeferry.operators.sizing import BROADCAST_BYTES
 from lakeferry.plans import climate, csv_checks, messages, people
@@ -57,6 +57,15 @@ def test_a_merge_shares_a_hot_stored_key_among_tasks(cluster_like):
     assert _largest_task(merged) < ROWS / 6
 
 
+def test_an_upsert_shares_the_repeats_of_a_new_key_among_tasks(cluster_like):
+    delivery = _hot_rows(cluster_like)
+
+    merged = upsert(delivery.where("k % 2 = 1"), delivery, ["k"])
+
+    assert merged.count() == ROWS
+    assert _largest_task(merged) < ROWS / 6
+
+
 def test_small_updates_leave_the_stored_rows_unshuffled(spark, samples):
     tables = str(samples / "sf0.001")
 
