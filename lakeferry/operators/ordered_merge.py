@@ -70,7 +70,8 @@ class OrderedMerge:
     def ledger(self) -> DataFrame:
         """One row per batch: its ``outcome`` (created, merged or refused) and its row counts."""
         counts = ["source_rows", "rows_updated", "rows_inserted"]
-        refused = self.refused_rows().groupBy(*self._batch).agg(F.count("*").alias("source_rows"))
+        offered = self._updates.groupBy(*self._batch).agg(F.count("*").alias("source_rows"))
+        refused = offered.join(self.refused, self._batch, "left_semi")
         batches = union_all([self._effects(), refused.withColumn("_refused", F.lit(True))])
         batches = materialize(batches.fillna(0, counts), "batches")
         inserted = F.col("rows_inserted")
