@@ -1,9 +1,11 @@
-"""Connected components by randomised contraction.
-
-Every node joins the neighbour, itself included, that a fresh hash ranks lowest, and the edges
-between the merged nodes form the next, smaller graph. Each pass removes a constant share of the
-nodes in expectation, so even a long chain takes a logarithmic number of passes. See Boegeholz,
-Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+"""Connected components by contraction.
+
+Every node joins its lowest-ranked neighbour, itself included, and the edges between the merged
+nodes form the next, smaller graph, until no edge is left. Ranking nodes by their own value folds
+stars and dense clusters at once, but can be slow on a chain. So after a pass that fails to halve
+the graph, a fresh hash ranks the nodes. That removes a constant share of them in expectation, and
+keeps the number of passes logarithmic. See Boegeholz, Brand and Todor, "In-database connected
+component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
@@ -14,25 +16,24 @@ from pyspark.sql import functions as F
 from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
-# A graph that has shrunk to this many edges is finished sooner by one task than by more passes.
-EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges``, given as the non-null columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes linked only
     to themselves are left out.
     """
     edges = materialize(_simplified(edges), "edges")
-    contractions = []
-    while edges.count() > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
+    contractions, size, seed = [], edges.count(), None
+    while size:
+        leaders = materialize(_leaders(edges, seed), "leaders")
         contractions.append(leaders)
         edges = _relabelled(_relabelled(edges, "a", leaders), "b", leaders)
         edges = materialize(_simplified(edges), "edges")
+        size_before, size = size, edges.count()
+        seed = None if 2 * size <= size_before or seed else len(contractions)
 
-    labels = _union_find(edges)
+    labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for leaders in reversed(contractions):
         labels = _relabelled(leaders, "component", labels)
     return materialize(labels, "components")
@@ -43,14 +44,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("low")
-    )
-    return ends.groupBy("node").agg(F.min("low")["node"].alias("component"))
+    lowest = F.min("a") if seed is None else F.min(F.least(ranked("a"), ranked("b")))["node"]
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(lowest.alias("component"))
 
 
 def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -58,28 +58,3 @@ def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
     joined = lookup_join(rows, lookup, [name], "left")
     return joined.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked, in one task."""
-
-    # Defined here so that it travels to the executor by value, without this package.
-    def label(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

@@ -55,12 +55,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create one small UTF-8 file. It appears whole or not at all, and never replaces another."""
+    """``write_bytes`` for UTF-8 text."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. It appears whole or not at all, and never replaces another."""
     partial = f"{path}.partial"
     file_system, location = _locate(spark, partial)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, partial, path)

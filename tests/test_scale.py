@@ -104,7 +104,7 @@ def test_contraction_joins_long_chains_and_large_stars(spark):
     chain, star, pairs = nodes[:800], nodes[800:1400], list(zip(nodes[1400::2], nodes[1401::2]))
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
 
-    labels = connected_components(frame(spark, "a string, b string", edges), edges_per_task=200)
+    labels = connected_components(frame(spark, "a string, b string", edges))
 
     found = defaultdict(list)
     for node, component in rows_of(labels):
