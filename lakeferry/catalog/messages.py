@@ -14,8 +14,8 @@ from lakeferry.functions import json_values as J
 from lakeferry.functions.declarations import creation_statement, inferred_sql_type
 from lakeferry.functions.text import is_filled
 from lakeferry.operators.frames import with_columns_once
-from lakeferry.operators.json_shred import parse_documents
-from lakeferry.sources.scratch import materialize
+from lakeferry.operators.json_shred import OVERSIZED, parse_documents
+from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.store import Append, Change, TableStore
 from lakeferry.sources.text_files import file_id, read_documents
 
@@ -73,15 +73,23 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack(messages: DataFrame) -> DataFrame:
-    """Add the string values of each ``doc``, and a ``status``: malformed, incomplete or ok."""
+    """Add the string values of each ``doc``, and a ``status``: malformed, incomplete or ok.
+
+    Valid JSON beyond a variant's 128 MiB has the status oversized.
+    """
     document = F.col("_document")
     found = {f"_{key}": J.value_at(document, f"$.{key}") for key in _COLUMNS}
     values = {name: J.as_string(F.col(f"_{key}")) for key, name in _COLUMNS.items()}
     parsed = parse_documents(messages, "doc", "_document").withColumns(found)
     unpacked = with_columns_once(parsed, _is_object=J.is_object(document), **values)
     complete = reduce(and_, (is_filled(F.col(name)) for name in values))
-    status = F.when(~F.col("_is_object"), "malformed").when(complete, "ok").otherwise("incomplete")
-    return unpacked.withColumn("status", status).drop("_document", "_is_object", *found)
+    status = (
+        F.when(F.col(OVERSIZED), "oversized")
+        .when(~F.col("_is_object"), "malformed")
+        .when(complete, "ok")
+        .otherwise("incomplete")
+    )
+    return unpacked.withColumn("status", status).drop("_document", "_is_object", OVERSIZED, *found)
 
 
 def keys_longer_than(limits: Mapping[str, int]) -> Column:
@@ -119,8 +127,9 @@ def register_messages(store: TableStore, messages: DataFrame) -> None:
     ``messages`` has ``message_id``, ``received_at`` and the JSON text ``doc``. The earliest
     usable message for a table wins, so processing the same messages again changes nothing.
     """
-    requests, quarantine = sort_out(store, messages)
-    store.commit({**Catalog.stored(store).additions(requests).as_addition(), **quarantine})
+    with scratch_scope(store.spark):
+        requests, quarantine = sort_out(store, messages)
+        store.commit({**Catalog.stored(store).additions(requests).as_addition(), **quarantine})
 
 
 def registered_tables(catalog: Catalog) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import iso_timestamp
+from lakeferry.functions.json_text import MARK, is_verbatim_number, to_text
+from lakeferry.functions.names import let
 from lakeferry.functions.text_types import convert
 
 
@@ -29,9 +31,29 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def members(value: Column) -> Column:
+    """The ``key`` and ``value`` of each member of a JSON object; of equal keys only the last."""
+    entries = F.map_entries(value.try_cast("map<string, variant>"))
+    return F.filter(entries, lambda entry: ~entry["key"].startswith(MARK))
+
+
 def as_string(value: Column) -> Column:
     """The unescaped content of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(MARK), text)
+
+
+def scalar_type(value: Column) -> Column:
+    """string, number, boolean or null; nothing for an object or array."""
+    text = value.cast("string")
+    of_string = F.when(~text.startswith(MARK), "string").when(is_verbatim_number(text), "number")
+    return let(
+        F.schema_of_variant(value),
+        lambda kind: F.when(kind == "STRING", of_string)
+        .when(kind == "BIGINT", "number")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null"),
+    )
 
 
 def as_string_array(value: Column) -> Column:
@@ -40,17 +62,11 @@ def as_string_array(value: Column) -> Column:
 
 
 def _scalar_text(kind: Column, text: Column) -> Column:
-    # A variant prints 5.0 as 5, but still knows that it was written as a decimal.
-    lost_fraction = kind.endswith(",0)") & text.try_cast("bigint").isNotNull()
-    return (
-        F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), None)
-        .when(lost_fraction, F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
+    return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), F.replace(text, F.lit(MARK)))
 
 
 def as_text(value: Column) -> Column:
-    """A string, number or boolean as text."""
+    """A string, number or boolean as text. A number is spelled as it was written."""
     return _scalar_text(F.schema_of_variant(value), value.cast("string"))
 
 
@@ -62,8 +78,7 @@ def as_text_array(value: Column) -> Column:
 
 def as_int(value: Column) -> Column:
     """A 32-bit integer, bare or quoted, written without fraction or exponent."""
-    bare_or_quoted = F.schema_of_variant(value).isin("BIGINT", "STRING")
-    return F.when(bare_or_quoted, convert(value.cast("string"), "int"))
+    return convert(as_text(value), "int")
 
 
 def as_timestamp(value: Column) -> Column:
@@ -73,4 +88,4 @@ def as_timestamp(value: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """An object or array as JSON text, for shredding further or passing on."""
-    return F.when(is_object(value) | as_array(value).isNotNull(), F.to_json(value))
+    return F.when(is_object(value) | as_array(value).isNotNull(), to_text(value))

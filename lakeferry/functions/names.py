@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def column(name: str) -> Column:
 def columns(names: Iterable[str]) -> list[str]:
     """The top-level columns called ``names``, quoted for ``select`` and its like."""
     return [quoted(name) for name in names]
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

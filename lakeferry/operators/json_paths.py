@@ -2,72 +2,86 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from lakeferry.functions import json_text
+from lakeferry.functions import json_values as J
+from lakeferry.functions.names import let
+from lakeferry.operators.frames import with_columns_once
+from lakeferry.operators.json_shred import OVERSIZED, elements_of, parse_documents
+
+_PLACED = "array<struct<path: string, value: variant>>"
 
 
 def path_profile(documents: DataFrame, text: str) -> DataFrame:
     """The ``value_count`` and ``doc_count`` of each ``path`` and ``json_type``, at every depth.
 
-    Each row is one document: an array of elements or a lone object. Any other text is ignored.
-    An element has the path ``$``. A member adds a dot and its key, an array's item ``[*]``.
+    Each row is one document: an array of elements or a lone object. Any other text is ignored, but
+    valid JSON too large for a variant fails the job. An element has the path ``$``. A member adds a
+    dot and its key, an array's item ``[*]``.
 
-    Column expressions can't descend to an unknown depth, so the documents are walked in Python.
-    Each Arrow batch is counted on the spot, and only the counts are shuffled.
+    A document is descended level by level within its row, so only counts are shuffled.
     """
+    parsed = parse_documents(documents.select(F.col(text).alias("text")), "text", "document")
+    too_large = F.when(F.col(OVERSIZED), F.raise_error("a document is too large for a variant"))
+    elements = F.coalesce(elements_of(F.col("document")), too_large)
+    top = F.transform(elements, lambda element: _placed(F.lit("$"), element))
+    most_levels = F.regexp_count("text", F.lit(r"[\[{]")) + 1
+    start = _state(F.array().cast("array<string>"), top)
+    descent = F.aggregate(F.array_repeat(F.lit(0), most_levels), start, _descend)
+    visited = with_columns_once(parsed, visits=descent["visits"])
 
-    # Defined here so that they travel to the executors by value, without this package.
-    def elements_of(doc):
-        try:
-            # int refuses NaN and Infinity, which Python's parser would otherwise let through.
-            parsed = json.loads(doc or "", parse_int=float, parse_constant=int)
-        except (ValueError, RecursionError):
-            return []
-        return parsed if isinstance(parsed, list) else [parsed] if isinstance(parsed, dict) else []
-
-    def visits(doc):
-        pending = [("$", element) for element in elements_of(doc)]
-        while pending:
-            path, value = pending.pop()
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[*]", item) for item in value]
-
-    def count(batches):
-        for batch in batches:
-            values, docs = Counter(), Counter()
-            for doc in batch.column(0).to_pylist():
-                found = list(visits(doc))
-                values.update(found)
-                docs.update(set(found))
-            if values:
-                counts = {
-                    # A key may hold half of a surrogate pair, which has no UTF-8 form.
-                    "path": [path.encode(errors="replace").decode() for path, _ in values],
-                    "json_type": [json_type for _, json_type in values],
-                    "values": list(values.values()),
-                    "docs": [docs[visit] for visit in values],
-                }
-                yield pa.record_batch(counts)
-
-    partial = documents.select(text).mapInArrow(
-        count, "path string, json_type string, values bigint, docs bigint"
-    )
-    return partial.groupBy("path", "json_type").agg(
-        F.sum("values").alias("value_count"), F.sum("docs").alias("doc_count")
+    countings = F.posexplode(F.array("visits", F.array_distinct("visits"))).alias("per_doc", "list")
+    visits = visited.select(countings).select("per_doc", F.explode("list").alias("visit"))
+    counts = visits.groupBy("visit").agg(
+        F.count_if(F.col("per_doc") == 0).alias("value_count"), F.sum("per_doc").alias("doc_count")
     )
+    parts = F.split("visit", " ", 2)
+    path, json_type = parts[1].alias("path"), parts[0].alias("json_type")
+    return counts.select(path, json_type, "value_count", "doc_count")
+
+
+def _placed(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def _state(visits: Column, level: Column) -> Column:
+    """The ``visits`` so far, each as type and path, and the values of the ``level`` to come."""
+    return F.struct(visits.alias("visits"), level.cast(_PLACED).alias("level"))
+
+
+def _descend(state: Column, _: Column) -> Column:
+    def advanced(opened: Column) -> Column:
+        return _state(F.concat(state["visits"], opened["visit"]), F.flatten(opened["children"]))
+
+    deeper = let(F.transform(state["level"], _open), advanced)
+    return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
+
+
+def _open(placed: Column) -> Column:
+    """The ``visit`` to one value, and its ``children`` with their paths."""
+    path = placed["path"]
+
+    def opened(json_type: Column, children: Column) -> Column:
+        visit = F.concat_ws(" ", json_type, path)
+        return F.struct(visit.alias("visit"), children.cast(_PLACED).alias("children"))
+
+    def member(entry: Column) -> Column:
+        return _placed(F.concat_ws(".", path, entry["key"]), entry["value"])
+
+    def item(value: Column) -> Column:
+        return _placed(F.concat(path, F.lit("[*]")), value)
+
+    def as_container(value: Column) -> Column:
+        members = F.transform(J.members(value), member)
+        items = F.transform(J.as_array(value), item)
+        array = let(items, lambda found: F.when(found.isNotNull(), opened(F.lit("array"), found)))
+        return F.when(J.is_object(value), opened(F.lit("object"), members)).otherwise(array)
+
+    def as_scalar(json_type: Column) -> Column:
+        return F.when(json_type.isNotNull(), opened(json_type, F.array()))
+
+    value = placed["value"]
+    deep = let(json_text.parse_verbatim(value), as_container)
+    return F.coalesce(as_container(value), let(J.scalar_type(value), as_scalar), deep)

@@ -7,17 +7,18 @@ one bad element doesn't cost its neighbours.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions import json_text
 from lakeferry.functions import json_values as J
 from lakeferry.operators.frames import with_columns_once
 
-_END_MARK = uuid.uuid4().hex
+# A column that ``parse_documents`` adds.
+OVERSIZED = "_oversized"
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,18 @@ class JsonField:
 
 
 def parse_documents(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add as ``name`` the variant in the column ``text``; null unless that is wholly JSON."""
-    # JSON allows a repeated key (the last one counts). Variants do only by a session setting.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. It only reaches a mark behind the text if nothing
-    # else follows that value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    document = F.when(whole, J.value_at(F.col("_wrapped"), "$[0]"))
-    parsed = with_columns_once(rows.withColumn("_wrapped", wrapped), **{name: document})
-    return parsed.drop("_wrapped")
+    """Add as ``name`` the variant in the column ``text``; null unless that is wholly JSON.
+
+    It is also null for valid JSON that no variant can hold, which the column ``OVERSIZED`` tells.
+    """
+    parsed = with_columns_once(rows, **{name: json_text.parse(F.col(text))})
+    refused = F.when(F.col(name).isNull(), F.col(text))
+    return parsed.withColumn(OVERSIZED, json_text.is_json(refused))
+
+
+def elements_of(document: Column) -> Column:
+    """The elements of an array, or a lone object as the only one; null for anything else."""
+    return F.coalesce(J.as_array(document), F.when(J.is_object(document), F.array(document)))
 
 
 def with_fields(rows: DataFrame, variant: str, fields: Sequence[JsonField]) -> DataFrame:
@@ -59,13 +62,18 @@ def shred(documents: DataFrame, text: str, fields: Sequence[JsonField], position
     A document is an array of elements or a lone object. Adds ``position`` from 1, one column per
     field, and ``reason``, which is null unless the element is rejected: ``not_object``,
     ``missing_NAME`` or ``bad_NAME``. Any other document gives one row at position 0, with the
-    reason ``bad_document``. Rejected rows have their text in ``json_text``.
+    reason ``bad_document``, or ``oversized_document`` if it is JSON beyond a variant's 128 MiB.
+    Rejected rows have their text in ``json_text``.
 
     Fields that aren't strict cost nothing unless they are used.
     """
     strict = [field for field in fields if field.strict]
     element = F.col("_element")
-    reason = F.when(F.col(position) == 0, "bad_document").when(~J.is_object(element), "not_object")
+    reason = (
+        F.when(F.col(OVERSIZED), "oversized_document")
+        .when(F.col(position) == 0, "bad_document")
+        .when(~J.is_object(element), "not_object")
+    )
     for field in strict:
         missing = J.is_absent(J.value_at(element, field.path))
         fault = F.when(missing, f"missing_{field.name}").otherwise(f"bad_{field.name}")
@@ -74,9 +82,10 @@ def shred(documents: DataFrame, text: str, fields: Sequence[JsonField], position
     elements = with_fields(_elements(documents, text, position), "_element", strict)
     judged = with_columns_once(elements, reason=reason).withColumn(
         "json_text",
-        F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(element))),
+        F.when(F.col("reason").isNotNull(), F.coalesce("json_text", json_text.to_text(element))),
     )
-    return with_fields(judged, "_element", [f for f in fields if not f.strict]).drop("_element")
+    lax = [field for field in fields if not field.strict]
+    return with_fields(judged, "_element", lax).drop("_element", OVERSIZED)
 
 
 def fail_on_rejects(elements: DataFrame) -> DataFrame:
@@ -93,9 +102,7 @@ def outer_apply(rows: DataFrame, array: str, position: str, item: str) -> DataFr
 
 def _elements(documents: DataFrame, text: str, position: str) -> DataFrame:
     """Each ``_element`` with its position; a bad document is at 0 and keeps its ``json_text``."""
-    document = F.col("_document")
-    elements = F.coalesce(J.as_array(document), F.when(J.is_object(document), F.array(document)))
-    is_bad = F.col("_elements").isNull()
+    elements, is_bad = elements_of(F.col("_document")), F.col("_elements").isNull()
     listed = parse_documents(documents, text, "_document").withColumn("_elements", elements)
     listed = listed.withColumns({"_is_bad": is_bad, "json_text": F.when(is_bad, F.col(text))})
     rows = outer_apply(listed.drop(text, "_document"), "_elements", position, "_element")

@@ -23,22 +23,22 @@ def _documents(spark, *documents: tuple[int, object]):
 
 def test_people_without_skills_stay_and_rejects_keep_their_text(spark):
     document = [
-        {"id": 2, "info": {"name": "Ila", "surname": "Varn"}, "age": 25},
+        {"id": 41, "info": {"name": "Ila", "surname": "Varn"}, "age": 63},
         {"id": "zz"},
-        {"id": 5, "info": {"skills": ["SQL", "Hydrology"]}, "dob": "2005-11-04T12:00:00"},
+        {"id": 77, "info": {"skills": ["Maps", "Hydrology"]}, "dob": "1987-06-19T08:30:00"},
     ]
     store = TableStore(spark)
 
     for _ in range(2):
         store.commit(people.append_skills(store, _documents(spark, (1, document), (2, "[{"))))
 
-    born = datetime.datetime(2005, 11, 4, 12)
+    born = datetime.datetime(1987, 6, 19, 8, 30)
     assert_same_rows(
         store.read(people.SKILLS),
         [
-            (1, 1, 0, 2, "Ila", "Varn", 25, None, None),
-            (1, 3, 1, 5, None, None, None, born, "SQL"),
-            (1, 3, 2, 5, None, None, None, born, "Hydrology"),
+            (1, 1, 0, 41, "Ila", "Varn", 63, None, None),
+            (1, 3, 1, 77, None, None, None, born, "Maps"),
+            (1, 3, 2, 77, None, None, None, born, "Hydrology"),
         ],
     )
     assert_same_rows(
@@ -91,10 +91,51 @@ def test_a_strict_path_can_fail_the_whole_job(spark):
 
 
 def test_paths_are_followed_to_any_depth(spark):
-    depth = 150
-    documents = _documents(spark, (1, '{"a":' * depth + "1" + "}" * depth))
+    depth = 1100
+    documents = _documents(spark, (1, '{"a":' * depth + "1.5" + "}" * depth))
 
     paths = path_profile(documents, "doc").select("path", "json_type")
 
     objects = [("$" + ".a" * level, "object") for level in range(depth)]
     assert_same_rows(paths, [*objects, ("$" + ".a" * depth, "number")])
+    assert "Arrow" not in paths._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_keep_the_text_that_they_were_written_in(spark):
+    numbers = ["1.50", "1e3", "-0", "7", "1" * 42, "1e999", "0.1E-2"]
+    skills = " , ".join([*numbers, '"a 1.0,"'])
+    document = f"""[{{"id": 1, "info": {{"name": 2.0, "skills": [{skills}]}}}},
+                    {{"id": 1.0, "x": [1e3]}}]"""
+
+    person, reject = people.shred_people(_documents(spark, (1, document))).collect()
+
+    assert (person.first_name, person.skills) == ("2.0", [*numbers, "a 1.0,"])
+    assert (reject.reason, reject.json_text) == ("bad_id", '{"id":1.0,"x":[1e3]}')
+
+
+def test_huge_long_and_deep_members_cost_a_document_nothing(spark):
+    deep = "[" * 20_000 + '"é]"' + "]" * 20_000
+    members = [json.dumps("x" * 21_000_000), "9" * 1100, deep]
+    # Deliberately corrupted, made up for the test.
+    broken = [deep.replace('"é]"', "1 2"), f"{deep}}},{deep}", "0" + "9" * 1100, "{1.5: 1}"]
+    texts = [f'[{{"id": 1}}, {{"id": 2, "x": {member}}}]' for member in members + broken]
+    texts += [f'{{"x":{deep}}}']
+
+    found = people.shred_people(_documents(spark, *enumerate(texts)))
+
+    kept = [(doc_id, person, None) for doc_id in range(3) for person in (1, 2)]
+    refused = [(doc_id, None, "bad_document") for doc_id in range(3, 7)] + [(7, None, "missing_id")]
+    assert_same_rows(found.select("doc_id", "id", "reason"), kept + refused)
+    assert found.where("doc_id = 7").first().json_text == texts[-1]
+
+
+def test_of_repeated_keys_the_last_counts_without_a_session_setting(spark):
+    text = '[{"id": 1, "x": {"id": 5}, "id" : [], "\\u0069d": 2}, {"id": 3, "a": 1, "a": 2}]'
+    settings, documents = spark.conf.getAll, _documents(spark, (1, text))
+
+    found, profile = people.shred_people(documents).select("id"), path_profile(documents, "doc")
+
+    assert_same_rows(found, [(2,), (3,)])
+    numbers = [("$.id", "number", 2), ("$.x.id", "number", 1), ("$.a", "number", 1)]
+    assert_same_rows(profile.drop("doc_count").where("json_type != 'object'"), numbers)
+    assert spark.conf.getAll == settings
