@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.keys import has_key
 from lakeferry.operators.numbering import with_group_positions, with_row_numbers
-from lakeferry.operators.sizing import hot_key_test
+from lakeferry.operators.sizing import hot_keys
+from lakeferry.sources.scratch import materialize
 
 
 def version_history(
@@ -25,12 +27,13 @@ def version_history(
         .groupBy(*keys, F.col(time).alias("valid_from"))
         .agg(F.struct(*(F.max_by(name, sequence).alias(name) for name in values)).alias("_values"))
     )
-    hot = hot_key_test(updates, keys)
-    if hot is None:
+    hot = materialize(hot_keys(updates.where(has_key(keys)), keys), "hot-keys")
+    if hot.isEmpty():
         versions = _versions_by_window(deliveries, keys)
     else:
-        versions = _versions_by_window(deliveries.where(~hot), keys)
-        versions = versions.unionByName(_versions_by_join(deliveries.where(hot), keys))
+        usual = lookup_join(deliveries, hot, keys, "left_anti")
+        large = lookup_join(deliveries, hot, keys, "left_semi")
+        versions = _versions_by_window(usual, keys).unionByName(_versions_by_join(large, keys))
     number = F.col("version_no").cast("int")
     return versions.select(*keys, number, "_values.*", "valid_from", "valid_to")
 

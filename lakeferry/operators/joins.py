@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.bloom import BloomTable
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.sizing import broadcast_limit, fits_broadcast, hot_key_test
+from lakeferry.operators.sizing import broadcast_limit, fits_broadcast
 
 _KEY_HASH = "_key_hash"
 
@@ -35,27 +35,26 @@ def lookup_join(
     return hashed_rows.join(hashed_lookup, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def full_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], source: DataFrame
-) -> DataFrame:
-    """A full outer join that shuffles as few of ``rows`` as the size of ``lookup`` allows.
+def full_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a full outer join, shuffling as few of ``rows`` as the size of ``lookup`` allows.
 
-    ``lookup`` has one row per key. It is drawn from ``source``, which is measured in its place
-    because that needs no shuffle.
+    ``lookup`` is a stored table with one row per key. Spark can neither broadcast a side of a full
+    outer join nor split its hot keys. So this is a left join, plus the lookup's rows for which a
+    scan of the keys alone finds no partner.
 
-    * If the source may be broadcast, none of ``rows`` is shuffled.
+    * If the lookup may be broadcast, none of ``rows`` is shuffled.
     * If a Bloom filter of its keys may be, only the rows that pass the filter are.
-    * Otherwise, or if there are too few rows for a filter to pay, all are shuffled once.
+    * Otherwise, or if there are too few rows for a filter to pay, all are shuffled.
     """
-    keys, source_count = list(keys), source.count()
-    if fits_broadcast(source, source_count):
+    keys, lookup_count = list(keys), lookup.count()
+    if fits_broadcast(lookup, lookup_count):
         return _broadcast_full_join(rows, lookup, keys)
 
-    hot = hot_key_test(rows, keys)
-    worth_filtering = rows.count() >= source_count
-    parts = _split_by_filter(rows, source, keys, source_count) if worth_filtering else [rows]
+    worth_filtering = rows.count() >= lookup_count
+    parts = _split_by_filter(rows, lookup, keys, lookup_count) if worth_filtering else [rows]
     passing, *others = parts
-    return union_all([_shuffled_full_join(passing, lookup, keys, hot), *others])
+    unmatched = lookup.join(passing.select(*columns(keys)).distinct(), keys, "left_anti")
+    return union_all([lookup_join(passing, lookup, keys, "left"), unmatched, *others])
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,20 +80,7 @@ def _split_by_filter(
 
 
 def _broadcast_full_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    # Spark can't broadcast either side of a full outer join. So this is a left join, plus the
-    # lookup's rows for which a second scan, of the keys alone, finds no partner.
     wanted = F.broadcast(lookup.select(*columns(keys)))
     found = rows.select(*columns(keys)).join(wanted, keys, "left_semi").distinct()
     unmatched = lookup.join(F.broadcast(found), keys, "left_anti")
     return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
-
-
-def _shuffled_full_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None
-) -> DataFrame:
-    # Adaptive execution can't split the partitions of a full outer join, so hot keys bypass the
-    # shuffle: they are few, and their lookup rows are broadcast.
-    if hot is None:
-        return rows.join(lookup, keys, "full")
-    shuffled = rows.where(~hot).join(lookup.where(~hot), keys, "full")
-    return shuffled.unionByName(_broadcast_full_join(rows.where(hot), lookup.where(hot), keys))

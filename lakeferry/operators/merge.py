@@ -4,8 +4,8 @@ All merges here follow the same rules. Keys compare with plain equality, so a ro
 its key matches nothing and is always inserted. An update replaces every stored row of its key,
 nulls included, so a stored key keeps its number of rows.
 
-The updates are measured first. The smaller they are, the fewer stored rows are shuffled: none,
-those that may match, or all except the rows of hot keys.
+The updates are first reduced to one per key, stored and measured. The smaller they are, the fewer
+stored rows are shuffled: none, those that may match, or all, with hot keys split among tasks.
 """
 
 from __future__ import annotations
@@ -119,7 +119,8 @@ def paired_rows(
 
     updates = with_key_types_of(updates, target, keys)
     keyed = latest_per_key(updates, keys, order) if order else updates.where(has_key(keys))
-    joined = full_join(target.withColumn(STORED, F.lit(True)), packed(keyed), keys, source=updates)
+    reduced = materialize(packed(keyed), "updates")
+    joined = full_join(target.withColumn(STORED, F.lit(True)), reduced, keys)
     return union_all([joined, packed(updates.where(~has_key(keys)))])
 
 

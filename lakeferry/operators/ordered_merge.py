@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column, columns
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
-from lakeferry.operators.keys import has_key, possible_repeats, stored_keys
+from lakeferry.operators.keys import has_key, latest_per_key, possible_repeats, stored_keys
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.refusals import REPLAYED_CLAIMS, refused_batches
 from lakeferry.operators.running import with_total_before
@@ -63,8 +63,10 @@ class OrderedMerge:
 
         repeats = self._accepted(self._claims.where("repeated"))
         seeds = lookup_join(self._contested, repeats, [*self._keys, *self._order], "left_semi")
-        seeded = union_all([self._target, in_turn(seeds)])
         updates = in_turn(self._accepted(self._updates))
+        if self._target.isEmpty():
+            return self._first_rows(in_turn(seeds), updates, list(turns)).drop(*turns)
+        seeded = union_all([self._target, in_turn(seeds)])
         return merge_latest(seeded, updates, self._keys, list(turns), keep_newer=True).drop(*turns)
 
     def ledger(self) -> DataFrame:
@@ -103,6 +105,14 @@ class OrderedMerge:
             ]
         )
 
+    def _first_rows(self, seeds: DataFrame, updates: DataFrame, turns: list[str]) -> DataFrame:
+        """``merged`` for an empty target: each key's latest row, as often as the key was seeded."""
+        seeds = seeds.select(*columns(self._keys), F.struct("*").alias("_seed"))
+        latest = lookup_join(latest_per_key(updates, self._keys, turns), seeds, self._keys, "left")
+        unchanged = F.struct(*(f"_seed.{turn}" for turn in turns)) == F.struct(*turns)
+        row = F.when(unchanged, F.col("_seed")).otherwise(F.struct(*columns(updates.columns)))
+        return latest.select(F.inline(F.array(row))).union(updates.where(~has_key(self._keys)))
+
     def _accepted(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self.refused, self._batch, "left_anti")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +15,6 @@ BROADCAST_BYTES = "spark.lakeferry.broadcastBytes"
 HOT_KEY_ROWS = "spark.lakeferry.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 100_000}
 
-# Any key that isn't among this many largest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
-
-# The sample is just dense enough for a key on the limit to show up this often.
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -52,17 +46,7 @@ def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= room
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that a sample shows to be hot in ``rows``; None if there are none."""
-    key_hash = F.xxhash64(*columns(keys))
-    hot_rows = _setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return key_hash.isin([row["key_hash"] for row in hottest]) if hottest else None
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All keys with so many of ``rows`` that they shouldn't meet in one task."""
+    counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") >= _setting(rows, HOT_KEY_ROWS)).drop("_rows")

@@ -9,7 +9,7 @@ import pytest
 from lakeferry.operators.merge import AmbiguousMatchError, merge_latest, upsert
 from lakeferry.operators.merge_preview import change_feed
 from lakeferry.operators.ordered_merge import OrderedMerge
-from lakeferry.operators.sizing import BROADCAST_BYTES, HOT_KEY_ROWS
+from lakeferry.operators.sizing import BROADCAST_BYTES
 from lakeferry.plans import merges
 from lakeferry.sources.store import TableStore
 from lakeferry.sources.tables import SCHEMAS
@@ -60,10 +60,8 @@ def test_merge_latest_is_the_same_with_and_without_broadcast(spark, cluster_like
     "settings",
     [
         pytest.param({}, id="broadcast"),
-        pytest.param({BROADCAST_BYTES: "3000"}, id="filtered"),
-        pytest.param({BROADCAST_BYTES: "3000", HOT_KEY_ROWS: "3"}, id="filtered with hot keys"),
+        pytest.param({BROADCAST_BYTES: "1200"}, id="filtered"),
         pytest.param({BROADCAST_BYTES: "0"}, id="shuffled"),
-        pytest.param({BROADCAST_BYTES: "0", HOT_KEY_ROWS: "3"}, id="shuffled around hot keys"),
     ],
 )
 def test_every_way_of_joining_gives_the_same_merge_and_feed(spark, settings):

@@ -66,6 +66,16 @@ def test_an_upsert_shares_the_repeats_of_a_new_key_among_tasks(cluster_like):
     assert _largest_task(merged) < ROWS / 6
 
 
+def test_a_merge_reduces_its_updates_once_and_needs_no_full_outer_join(cluster_like, samples):
+    tables = str(samples / "sf0.001")
+    stored, updates = read_lake(cluster_like, tables), read_updates(cluster_like, tables)
+
+    plan = _plan(merge_latest(stored, updates, KEY, ARRIVAL))
+
+    assert "LeftOuter" in plan and "LeftAnti" in plan
+    assert "FullOuter" not in plan and "max_by" not in plan
+
+
 def test_small_updates_leave_the_stored_rows_unshuffled(spark, samples):
     tables = str(samples / "sf0.001")
 
