@@ -19,10 +19,10 @@ from lakeferry.lake import landing
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
 from lakeferry.lake.loader import Lake, LayoutError, UnknownTableError
 from lakeferry.lake.runs import RunParameters
+from lakeferry.lake.single_table import SingleTable
 from lakeferry.operators.conform import MissingColumnsError
 from lakeferry.operators.merge import AmbiguousMatchError
 from lakeferry.session import build_session
-from lakeferry.sources import upkeep
 from lakeferry.sources.store import TableStore
 from lakeferry.streaming.landing import watch_landing_area
 
@@ -52,7 +52,7 @@ def _lake_to_load(options: argparse.Namespace) -> Lake:
         layout = InferredLayout(options.key or "time")
     else:
         layout = None
-    return Lake(store, layout, options.shards)
+    return Lake(store, layout)
 
 
 def _run_parameters(options: argparse.Namespace) -> RunParameters:
@@ -99,9 +99,10 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _load_table(options: argparse.Namespace) -> None:
-    """Load one landed file into a table with a folder of its own, and print the result message."""
-    spark, run, keys = _session(options), _run_parameters(options), options.key or ["time"]
-    print(landing.load_into_own_folder(spark, options.container_path, run, keys))
+    """Load CSV files as one delivery into a single table, and print the result message."""
+    store = TableStore(_session(options), options.folder)
+    table = SingleTable(store, options.dataset, options.table_name, options.key or ["time"])
+    print(table.load(options.csv_path, options.schema, options.delimiter))
 
 
 def _load_file(options: argparse.Namespace) -> None:
@@ -113,8 +114,11 @@ def _load_file(options: argparse.Namespace) -> None:
 def _load_area(options: argparse.Namespace) -> None:
     """Load all new files of a landing area into a lake, and show what became of them."""
     lake = _lake_to_load(options)
-    landing.load_landing_area(lake, options.root)
-    lake.latest_runs().groupBy("reason").count().fillna("loaded").toDF("outcome", "files").show()
+    if landing.load_landing_area(lake, options.root):
+        outcomes = lake.latest_runs().groupBy("reason").count()
+        outcomes.fillna("loaded").toDF("outcome", "files").show()
+    else:
+        print("no new files")
 
 
 def _watch_area(options: argparse.Namespace) -> None:
@@ -157,14 +161,6 @@ def _call(options: argparse.Namespace) -> None:
         sys.exit(f"{options.procedure} failed: {reason}")
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Gather tables that many appends have scattered, and list the folders no longer in use."""
-    store = TableStore(_session(options), options.folder)
-    upkeep.compact(store)
-    for folder in upkeep.retired_folders(store):
-        print(folder)
-
-
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -179,7 +175,6 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("lake", help="folder of the lake")
     lake.add_argument("--key", help="column that a new lake merges on; default: time")
     lake.add_argument("--weather", action="store_true", help="give a new lake the weather columns")
-    lake.add_argument("--shards", type=int, help="number of folders for a new lake's rows")
     run.add_argument("container_path", help="such as 's3a://{account}/{container}'")
     for parameter in ("--input-path-prefix", "--file-name", "--storage-account"):
         run.add_argument(parameter)
@@ -200,7 +195,13 @@ def _parser() -> argparse.ArgumentParser:
     argument("--output-dir", help="where the job keeps its tables; default: scratch space")
     argument("--set", help="parameter of the job", **repeated_setting)
 
-    argument = command("load-table", _load_table, session, run)
+    argument = command("load-table", _load_table, session)
+    argument("folder", help="where the table is kept")
+    argument("dataset")
+    argument("table_name")
+    argument("csv_path", help="a file, a folder or a pattern")
+    argument("--schema", help="columns of a new table, such as 'time date, level double'")
+    argument("--delimiter", default=",")
     argument("--key", action="append", help="a column that rows merge on; default: time")
 
     command("load-file", _load_file, session, lake, run)
@@ -232,9 +233,6 @@ def _parser() -> argparse.ArgumentParser:
     argument("schema_name")
     argument("table_name", nargs="?")
     argument("creation_query", nargs="?")
-
-    argument = command("compact", _compact, session)
-    argument("folder", help="a lake, a catalog or the output folder of a job")
     return parser
 
 

@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the field after it. A quote that is never closed protects the rest of the line.
-_COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-
+from lakeferry.functions.names import let
 
 # The delimiters that senders use, the most usual first.
 DELIMITERS = [",", ";", "\t", "|"]
 
 
-def raw_fields(line: Column) -> Column:
-    """``line`` split at the commas outside double quotes, with the quotes still on."""
-    protected = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), protected).otherwise(F.split(line, ","))
+def raw_fields(line: Column, delimiter: str = ",") -> Column:
+    """``line`` split at the character ``delimiter`` outside double quotes, with the quotes on."""
+    mark = f"\\{delimiter}" if delimiter in r".$|()[]{}^?*+-\\" else delimiter
+    # A delimiter and the field after it. An unclosed quote protects the rest of the line.
+    field = f'{mark}((?:[^{mark}"]++|"[^"]*+"?)*+)'
+    protected = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
+    return F.when(line.contains('"'), protected).otherwise(F.split(line, mark))
 
 
 def field_value(raw: Column) -> Column:
@@ -46,9 +47,9 @@ def likely_delimiter(header: Column) -> Column:
     return F.element_at(F.lit(DELIMITERS), best)
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, delimiter: str = ",") -> Column:
     """The names in a header line as written; an empty name is null."""
-    return F.transform(raw_fields(header), field_value)
+    return F.transform(raw_fields(header, delimiter), field_value)
 
 
 def folded_names(names: Column) -> Column:
@@ -57,21 +58,29 @@ def folded_names(names: Column) -> Column:
 
 
 def unique_names(names: Column) -> Column:
-    """Header names fit for a table, renamed as Spark's CSV reader does.
+    """Header names fit for a table: none is empty, and no two are alike in any case.
 
-    An empty name becomes ``_c`` plus its index, and a repeated one gets its index appended.
+    As in Spark's CSV reader, an empty name becomes ``_c`` plus its index and a repeated one gets
+    its index appended. Where that clashes anew, more underscores than any name has in a row go
+    before the index.
     """
 
-    def rename(name: Column, index: Column) -> Column:
-        suffix = index.cast("string")
-        repeated = F.size(F.filter(names, lambda other: F.lower(other) == F.lower(name))) > 1
-        return (
-            F.when(name.isNull(), F.concat(F.lit("_c"), suffix))
-            .when(repeated, F.concat(name, suffix))
-            .otherwise(name)
+    def is_repeated(name: Column, among: Column) -> Column:
+        return F.size(F.filter(among, lambda other: F.lower(other) == F.lower(name))) > 1
+
+    def numbered(index: Column, gap: Column) -> Column:
+        name = F.get(names, index)
+        generated = F.concat(F.coalesce(name, F.lit("_c")), gap, index.cast("string"))
+        return F.when(name.isNull() | is_repeated(name, names), generated).otherwise(name)
+
+    def without_clashes(usual: Column) -> Column:
+        runs = F.regexp_extract_all(F.array_join(names, ","), F.lit("_*"), 0)
+        gap = F.concat(F.array_max(runs), F.lit("_"))
+        return F.transform(
+            usual, lambda n, i: F.when(is_repeated(n, usual), numbered(i, gap)).otherwise(n)
         )
 
-    return F.transform(names, rename)
+    return let(F.transform(names, lambda _, i: numbered(i, F.lit(""))), without_clashes)
 
 
 def index_of(folded: Column, name: Column | str) -> Column:

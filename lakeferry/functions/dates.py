@@ -32,6 +32,11 @@ def _year_first(text: Column) -> Column:
     return F.when(text.substr(3, 1) == "-", turned).otherwise(text.substr(1, 10))
 
 
+def starts_like_day(text: Column) -> Column:
+    """Whether ``text`` starts with what looks like a date in any spelling, valid or not."""
+    return text.rlike(r"\A *[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]")
+
+
 def leading_day(text: Column) -> Column:
     """The valid date that the first ten characters spell as ``dd-MM-yyyy`` or ``yyyy-MM-dd``."""
     well_formed = text.rlike(rf"\A(?:{_DAY_FIRST}|{_YEAR_FIRST})")

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from lakeferry.functions.names import let
+
 # The length under which text columns are published on the SQL side.
 PUBLISHED_TEXT_LENGTH = 4096
 
@@ -43,6 +45,8 @@ _INFERRED_TYPES = {
 _SHALLOW_LIST = r"\A[^(]*+\(((?:[^()]++|\([^()]*+\))*+)\)"
 _SHALLOW_ENTRY = r"(?:[^(,]++|\([^)]*+\))++"
 
+_BRACKETED_NAME_OR_REST = r"\[(?:[^\]]++|\]\])*+\]|[^\[]++|\["
+
 
 def _look_up(key: Column, values: Mapping[str, str]) -> Column:
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
@@ -87,9 +91,8 @@ def published_columns(schema: StructType) -> Column:
 
 
 def _sql_identifier(name: Column) -> Column:
-    """A name for the SQL side, in brackets unless it is a plain word."""
-    bracketed = F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
-    return F.when(name.rlike(r"\A[\p{L}_][\p{L}0-9_]*\z"), name).otherwise(bracketed)
+    """A name for the SQL side. It is always in brackets, as even a plain word may be reserved."""
+    return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
 def creation_statement(
@@ -176,6 +179,24 @@ def declared_columns(statement: Column) -> Column:
     return F.filter(pairs, lambda pair: pair["name"] != "")
 
 
+def unquoted_columns(statement: Column) -> Column:
+    """``declared_columns``, with bracketed names as what they stand for, whatever they hold."""
+
+    def masked(piece: Column) -> Column:
+        name = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit("]]"), F.lit("]"))
+        in_hex = F.concat(F.lit("["), F.hex(name), F.lit("]"))
+        return F.when(piece.startswith("[") & piece.endswith("]"), in_hex).otherwise(piece)
+
+    def unmasked(column: Column) -> Column:
+        name = F.unhex(F.btrim(column["name"], F.lit("[]"))).cast("string")
+        is_masked = column["name"].rlike(r"\A\[[0-9A-F]*\]\z")
+        return F.when(is_masked, column.withField("name", name)).otherwise(column)
+
+    pieces = F.regexp_extract_all(statement, F.lit(_BRACKETED_NAME_OR_REST), 0)
+    harmless = F.array_join(F.transform(pieces, masked), "")
+    return F.transform(let(harmless, declared_columns), unmasked)
+
+
 def types_by_name(columns: Column) -> Column:
     """An array of (name, type) as a map in lower case. Of equal names the first counts."""
     folded = F.transform(

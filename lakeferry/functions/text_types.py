@@ -41,14 +41,6 @@ def convert(text: Column, data_type: str) -> Column:
     return _CONVERSIONS[data_type](text)
 
 
-def convert_to_variant(text: Column, data_type: Column) -> Column:
-    """``convert`` for a type that differs from row to row."""
-    value = F.when(text.isNull(), None)
-    for name in TYPES:
-        value = value.when(data_type == name, convert(text, name).cast("variant"))
-    return value
-
-
 def spark_type(data_type: str) -> str:
     """Spark SQL's name for one of ``TYPES``. Timestamps in CSV text carry no zone."""
     return "timestamp_ntz" if data_type == "timestamp" else data_type
@@ -85,3 +77,28 @@ def preferred_type(fitting: Column) -> Column:
     """The first of ``TYPES`` in a set of fitting types; ``string`` if there were no values."""
     choices = [F.when(fitting.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(TYPES)]
     return F.coalesce(*choices, F.lit("string"))
+
+
+def widenings(data_type: Column) -> Column:
+    """The set of types that a column of ``data_type`` may grow into, its own included."""
+    chains = (("int", "bigint", "double"), ("date", "timestamp"), ("boolean",), ("string",))
+    sets = (
+        F.when(data_type == name, sum(1 << TYPES.index(wider) for wider in chain[i:]))
+        for chain in chains
+        for i, name in enumerate(chain)
+    )
+    return F.coalesce(*sets)
+
+
+def comparable(text: Column, data_type: Column) -> Column:
+    """One spelling for all texts that mean the same value in ``data_type`` or its widenings."""
+    number = text.try_cast("double")
+    whole = F.when(number == number.try_cast("bigint"), number.try_cast("bigint"))
+    exact = F.when(data_type != "double", convert(text, "bigint"))
+    spelled = F.coalesce(F.coalesce(exact, whole).cast("string"), number.cast("string"))
+    return (
+        F.when(data_type.isin("int", "bigint", "double"), spelled)
+        .when(data_type.isin("date", "timestamp"), text.try_cast("timestamp_ntz").cast("string"))
+        .when(data_type == "boolean", F.lower(text))
+        .otherwise(text)
+    )

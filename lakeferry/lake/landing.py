@@ -1,24 +1,26 @@
-"""CSV files as they lie in storage, at ``container/staging/dataset/file``.
+"""CSV files as they lie in storage, in ``container/staging/dataset``.
 
-A ``container_path`` says where the containers are, as in ``s3a://{account}/{container}``.
+A file directly in that folder landed when it was last written. Its id is a hash of its path and
+that time, so a new file under an old name is loaded again. Deliveries of one name that must stay
+apart each get a subfolder, named for their landing time and id: ``2024-04-01T093000_17``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import LAKE_AREA, STAGING_AREA
-from lakeferry.lake.loader import Lake
-from lakeferry.lake.runs import RunParameters
-from lakeferry.lake.single_table import SingleTable
+from lakeferry.functions import stored_names
+from lakeferry.functions.paths import STAGING_AREA, storage_path
+from lakeferry.lake.loader import RUNS, Lake
+from lakeferry.lake.runs import RunParameters, valid_runs
+from lakeferry.operators.joins import lookup_join
 from lakeferry.session import default_settings
-from lakeferry.sources.external import is_catalog_name
-from lakeferry.sources.files import escape_pattern
-from lakeferry.sources.store import TableStore
-from lakeferry.sources.text_files import file_id, list_files, number_lines, scan_text
+from lakeferry.sources import text_files
+from lakeferry.sources.files import escape_pattern, matches
+from lakeferry.sources.scratch import materialize, scratch_scope
+
+_DELIVERY = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})([0-9]{2})([0-9.]+)_(-?[0-9]+)\z"
 
 
 class RefusedFileError(ValueError):
@@ -30,81 +32,89 @@ def staged_files(root: str) -> str:
     return f"{escape_pattern(root)}/*/{STAGING_AREA}/*/*"
 
 
-def files_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of a load, from a ``scan_text`` of landed files.
+def restore_deliveries(files: DataFrame, lines: DataFrame, root: str) -> None:
+    """Lay the archived ``files`` that name a table below ``root``, with their ``lines`` unchanged.
 
-    A file's id is a hash of its path and modification time: offering the same file again loads
-    nothing, while a new file under an old name is loaded.
+    A file whose first line is missing gets an empty one, so that it is still seen and refused.
     """
-    lines = number_lines(scan).withColumn("file_id", file_id())
-    segments = F.split("path", "/")
-    files = (
-        lines.select("file_id", "path", "modified_at")
-        .distinct()
-        .select(
-            "file_id",
-            F.col("modified_at").alias("landed_at"),
-            F.lit(None).cast("string").alias("storage_account"),
-            F.array_join(F.slice(segments, -4, 3), "/").alias("input_path_prefix"),
-            F.element_at(segments, -1).alias("file_name"),
-        )
-    )
-    return files, lines.select("file_id", "line_no", "line")
+    landed_at = F.regexp_replace(F.col("landed_at").cast("string"), " (..):(..):", "T$1$2")
+    name = stored_names.file_name(F.col("file_name"))
+    delivery = F.format_string("%s_%s/%s", landed_at, "file_id", name)
+    container, dataset = (stored_names.folder_name(F.col(c)) for c in ("container", "dataset"))
+    path = storage_path(container, STAGING_AREA, dataset, delivery)
+    with scratch_scope(files.sparkSession):
+        placed = materialize(valid_runs(files).select("file_id", path.alias("path")), "deliveries")
+        headless = placed.join(lines.where(F.col("line_no") == 1), "file_id", "left_anti")
+        blanks = headless.withColumns({"line_no": F.lit(1), "line": F.lit("")})
+        text_files.write_files(lookup_join(lines, placed, ["file_id"]).unionByName(blanks), root)
 
 
-def load_landing_area(lake: Lake, root: str) -> None:
-    """Load all files under ``root`` that the lake hasn't seen, oldest first.
+def files_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of a load, from a ``scan_text`` of landed files."""
+    lines = text_files.number_lines(scan)
+    files = materialize(_as_landed(lines.select("path", "modified_at").distinct()), "files")
+    lines = lookup_join(lines, files.select("path", "file_id"), ["path"])
+    return files.drop("path"), lines.select("file_id", "line_no", "line")
+
 
-    Files older than all of those are only listed, so a long history costs no reading.
+def load_landing_area(lake: Lake, root: str) -> int:
+    """Load all files under ``root`` that the lake hasn't seen, oldest first, and count them.
+
+    The others are only listed, so a long history costs no reading.
     """
-    spark, pattern = lake.store.spark, staged_files(root)
-    # Spark would look for a stream's log under the pattern itself, and warn that it isn't a path.
-    with default_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
-        listed, scan = list_files(spark, pattern), scan_text(spark.read, pattern)
-    unseen = lake.unseen(listed.withColumn("file_id", file_id()))
-    oldest = unseen.agg(F.min("modified_at").cast("string")).first()[0]
-    recent = F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz")
-    lake.load(*files_and_lines(scan.where(recent)))
+    spark, pattern, unseen = lake.store.spark, staged_files(root), []
+    if matches(spark, pattern):
+        # Spark would look for a stream's log under the pattern, and warn that it isn't a path.
+        with default_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+            listed = _as_landed(text_files.list_files(spark, pattern))
+        unseen = [path for (path,) in lake.unseen(listed).select("path").collect()]
+    if unseen or RUNS not in lake.store:
+        with scratch_scope(spark):
+            lake.load(*files_and_lines(text_files.scan_files(spark, unseen)))
+    lake.finish_load()
+    return len(unseen)
 
 
 def load_landed_file(lake: Lake, container_path: str, parameters: RunParameters) -> str:
     """Load one landed file into ``lake``; return its result message or raise ``RefusedFileError``.
 
-    The table is also exposed to Spark SQL, if Spark's catalog can hold its names.
+    ``container_path`` says where the containers are, as in ``s3a://{account}/{container}``. The
+    table is also exposed to Spark SQL, if Spark's catalog can hold its names.
     """
     spark = lake.store.spark
-    path = _staged_path(container_path, parameters.resolve(spark))
-    files, lines = files_and_lines(scan_text(spark.read, escape_pattern(path)))
-    lake.load(files.withColumns(parameters.as_columns()), lines)
-
-    run = lake.runs().join(files, "file_id", "left_semi").first()
+    named = parameters.resolve(spark)
+    container = container_path.format(account=named["account"], container=named["container"])
+    path = f"{container}/{STAGING_AREA}/{named['dataset']}/{named['file_name']}"
+    with scratch_scope(spark):
+        files, lines = files_and_lines(text_files.scan_files(spark, [path]))
+        lake.load(files.withColumns(parameters.as_columns()), lines)
+        run = lake.runs().join(files, "file_id", "left_semi").first()
     if run is None or run["reason"]:
         raise RefusedFileError(f"{path}: {run['reason'] if run else 'no_header'}")
-    if is_catalog_name(run["dataset"]) and is_catalog_name(run["table_name"]):
-        lake.expose(run["dataset"], run["table_name"])
+    lake.expose(run["dataset"], run["table_name"])
     return run["message"]
 
 
-def load_into_own_folder(
-    spark: SparkSession,
-    container_path: str,
-    parameters: RunParameters,
-    keys: Sequence[str] = ("time",),
-) -> str:
-    """Load one landed file into the ``SingleTable`` at its location; return its result message."""
-    run = parameters.resolve(spark)
-    path = _staged_path(container_path, run)
-    if not run["valid"]:
-        raise RefusedFileError(f"{path}: no_table_name")
-    folder = f"{_container(container_path, run)}/{LAKE_AREA}/{run['dataset']}/{run['table_name']}"
-    store = TableStore(spark, folder)
-    table = SingleTable(store, run["dataset"], run["table_name"], keys, run["location"])
-    return table.load(escape_pattern(path))
-
-
-def _container(container_path: str, run: Row) -> str:
-    return container_path.format(account=run["account"], container=run["container"])
+def _as_landed(stored: DataFrame) -> DataFrame:
+    """The id, landing time and run parameters that follow from a ``path`` and ``modified_at``."""
+    names = F.col("names")
+    folder = F.element_at(names, -2)
+    is_delivery = folder.rlike(_DELIVERY) & (F.element_at(names, -4) == STAGING_AREA)
+    prefix = F.slice(names, F.when(is_delivery, -5).otherwise(-4), 3)
 
+    def of_delivery(template: str, data_type: str, otherwise: Column) -> Column:
+        stated = F.regexp_replace(folder, _DELIVERY, template).try_cast(data_type)
+        return F.coalesce(F.when(is_delivery, stated), otherwise)
 
-def _staged_path(container_path: str, run: Row) -> str:
-    return f"{_container(container_path, run)}/{STAGING_AREA}/{run['dataset']}/{run['file_name']}"
+    return (
+        stored.withColumn("names", stored_names.names_in(F.col("path")))
+        .where(F.get(prefix, 1) == STAGING_AREA)
+        .select(
+            "path",
+            of_delivery("$5", "bigint", text_files.file_id()).alias("file_id"),
+            of_delivery("$1 $2:$3:$4", "timestamp_ntz", F.col("modified_at")).alias("landed_at"),
+            F.lit(None).cast("string").alias("storage_account"),
+            F.array_join(prefix, "/").alias("input_path_prefix"),
+            F.element_at(names, -1).alias("file_name"),
+        )
+    )

@@ -6,20 +6,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry import readings
 from lakeferry.functions import csv_fields
-from lakeferry.functions.names import quoted
-from lakeferry.functions.text_types import spark_type
+from lakeferry.functions.names import column
+from lakeferry.functions.text_types import (
+    comparable,
+    fitting_types,
+    preferred_type,
+    spark_type,
+    widenings,
+)
 from lakeferry.lake.runs import LANDING, TABLE
 from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import with_inferred_columns
+from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.keys import earliest_per_key
 from lakeferry.sources.scratch import materialize
 
+# A table's columns, each as its name and one of the types of CSV text.
+Columns = Sequence[tuple[str, str]]
 COLUMNS_TYPE = "array<struct<name: string, type: string>>"
 
 
@@ -27,17 +36,27 @@ class Layout(Protocol):
     """What a lake needs to know about the columns of its tables."""
 
     @property
-    def stored_key(self) -> str:
-        """The stored column that rows merge on."""
+    def merge_key(self) -> str:
+        """The one of the converted values that rows merge on."""
+
+    @property
+    def common_columns(self) -> Columns:
+        """The columns that every table is known to have."""
 
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         """Add to runs with their headers the ``columns`` of their tables, known or new."""
 
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add typed values and ``bad_values`` to raw rows; also name the columns to store."""
+        """Add checked values and ``bad_values`` to raw rows; also name the values' columns."""
+
+    def widened(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        """``runs`` with ``columns`` of types that hold the ``rows`` of all admitted files."""
+
+    def to_stored(self, columns: Columns) -> list[Column]:
+        """The typed ``columns`` of a table, from the values that ``convert`` gives."""
 
-    def select_list(self, columns: Sequence[Row]) -> list[str]:
-        """The SQL expressions that read one table's ``columns`` from the stored rows."""
+    def from_stored(self, columns: Columns) -> list[Column]:
+        """The values that ``convert`` gives, from the typed ``columns`` of a table."""
 
 
 @dataclass(frozen=True)
@@ -48,9 +67,13 @@ class DeclaredLayout:
     key: str
 
     @property
-    def stored_key(self) -> str:
+    def merge_key(self) -> str:
         return self.key
 
+    @property
+    def common_columns(self) -> Columns:
+        return list(self.columns.items())
+
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         pairs = [F.struct(F.lit(name), F.lit(kind)) for name, kind in self.columns.items()]
         return runs.withColumn("columns", F.array(*pairs).cast(COLUMNS_TYPE))
@@ -58,8 +81,13 @@ class DeclaredLayout:
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         return csv_rows.with_declared_values(rows, self.columns), list(self.columns)
 
-    def select_list(self, columns: Sequence[Row]) -> list[str]:
-        return [quoted(name) for name in self.columns]
+    def widened(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        return runs
+
+    def to_stored(self, columns: Columns) -> list[Column]:
+        return list(map(column, self.columns))
+
+    from_stored = to_stored
 
 
 WEATHER_LAYOUT = DeclaredLayout(readings.CSV_COLUMNS, key="time")
@@ -67,13 +95,15 @@ WEATHER_LAYOUT = DeclaredLayout(readings.CSV_COLUMNS, key="time")
 
 @dataclass(frozen=True)
 class InferredLayout:
-    """Each table keeps the columns and types of its first file, and merges on ``key``.
+    """Each table has the columns of its first file, and merges on ``key``.
 
-    Tables of any shape share files by storing a row's typed values as an array of variants.
+    Types widen as later values need it: int to bigint to double, and date to timestamp. So that
+    tables of any shape are merged in one job, values stay checked ``texts`` until they are written.
     """
 
     key: str = "time"
-    stored_key = "merge_key"
+    merge_key = "merge_key"
+    common_columns = ()
 
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         """A table is founded by its first file that has the key column.
@@ -86,7 +116,7 @@ class InferredLayout:
         rows = csv_rows.rows_under(lines, founders.select("file_id", "header", "width"))
         founded = _with_columns(founders, rows.where(csv_rows.shape_fault().isNull()))
         described = tables.select(*TABLE, "columns").unionByName(founded.select(*TABLE, "columns"))
-        return self._with_key_cell(lookup_join(runs, described, TABLE, "left"))
+        return self._with_key_place(lookup_join(runs, described, TABLE, "left"))
 
     def describe_first_files(
         self, runs: DataFrame, lines: DataFrame, tables: DataFrame
@@ -94,29 +124,56 @@ class InferredLayout:
         """``describe`` for only the first file of each new table, with types that fit all rows."""
         founders = _founders(self._with_unique_names(runs), tables)
         rows = lookup_join(csv_rows.data_lines(lines), founders, ["file_id"], "left_semi")
-        return self._with_key_cell(_with_columns(founders, rows))
+        return self._with_key_place(_with_columns(founders, rows))
 
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        key = F.get("cells", "key_cell").cast("string")
-        converted = csv_rows.with_cells(rows).withColumn(self.stored_key, key)
-        return converted, [self.stored_key, "cells"]
+        def is_bad(text: Column, data_type: Column) -> Column:
+            return fitting_types(text).bitwiseAND(widenings(data_type)) == 0
+
+        rows = with_columns_once(rows, texts=F.transform("indexes", csv_rows.field_at))
+        bad_values = F.size(F.filter(F.zip_with("texts", "types", is_bad), lambda bad: bad))
+        key = comparable(F.get("texts", "key_place"), F.get("types", "key_place"))
+        converted = rows.withColumns({"bad_values": bad_values, self.merge_key: key})
+        return converted, [self.merge_key, "texts"]
+
+    def widened(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        admitted = runs.where(F.col("reason").isNull()).select("file_id")
+        fitting = (
+            lookup_join(rows, admitted, ["file_id"], "left_semi")
+            .select(*TABLE, F.posexplode("texts").alias("place", "text"))
+            .groupBy(*TABLE, "place")
+            .agg(F.bit_and(fitting_types(F.col("text"))).alias("types"))
+            .groupBy(*TABLE)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "types")))["types"].alias("fitting"))
+        )
+
+        def widen(declared: Column, place: Column) -> Column:
+            fits = F.coalesce(F.get("fitting", place), F.lit(-1))
+            wider = preferred_type(widenings(declared["type"]).bitwiseAND(fits))
+            return declared.withField("type", wider)
 
-    def select_list(self, columns: Sequence[Row]) -> list[str]:
+        runs = lookup_join(runs, fitting, TABLE, "left")
+        return materialize(runs.withColumn("columns", F.transform("columns", widen)), "runs")
+
+    def to_stored(self, columns: Columns) -> list[Column]:
         return [
-            f"CAST(cells[{i}] AS {spark_type(column['type'])}) AS {quoted(column['name'])}"
-            for i, column in enumerate(columns)
+            F.col("texts")[place].cast(spark_type(data_type)).alias(name)
+            for place, (name, data_type) in enumerate(columns)
         ]
 
+    def from_stored(self, columns: Columns) -> list[Column]:
+        texts = {name: column(name).cast("string") for name, _ in columns}
+        keys = (comparable(texts[n], F.lit(t)) for n, t in columns if n.lower() == self.key.lower())
+        key = next(keys, F.lit(None).cast("string"))
+        return [key.alias(self.merge_key), F.array(*texts.values()).alias("texts")]
+
     def _with_unique_names(self, runs: DataFrame) -> DataFrame:
-        return (
-            runs.withColumn("names", csv_fields.unique_names(F.col("names")))
-            .withColumn("folded", csv_fields.folded_names(F.col("names")))
-            .withColumn("key_index", csv_fields.index_of(F.col("folded"), self.key.lower()))
-        )
+        key_index = csv_fields.index_of(F.col("folded"), self.key.lower())
+        return csv_rows.with_unique_names(runs).withColumn("key_index", key_index)
 
-    def _with_key_cell(self, runs: DataFrame) -> DataFrame:
+    def _with_key_place(self, runs: DataFrame) -> DataFrame:
         names = csv_fields.folded_names(F.col("columns.name"))
-        return runs.withColumn("key_cell", csv_fields.index_of(names, self.key.lower()))
+        return runs.withColumn("key_place", csv_fields.index_of(names, self.key.lower()))
 
 
 def saved_layout(fields: Mapping) -> Layout:

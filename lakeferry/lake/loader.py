@@ -7,12 +7,11 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeferry.catalog.messages import result_message
 from lakeferry.functions import csv_fields
-from lakeferry.functions.names import columns, quoted, string_literal
-from lakeferry.functions.text_types import spark_type
+from lakeferry.functions.names import columns, quoted
+from lakeferry.lake.folders import ORIGIN, TableFolders
 from lakeferry.lake.layouts import COLUMNS_TYPE, InferredLayout, Layout, saved_layout
 from lakeferry.lake.runs import LANDING, TABLE, resolve_runs
 from lakeferry.operators import csv_rows
@@ -20,15 +19,18 @@ from lakeferry.operators.frames import union_all
 from lakeferry.operators.keys import earliest_per_key
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.ordered_merge import OrderedMerge
-from lakeferry.sources.external import Database
+from lakeferry.sources.external import Database, is_catalog_name
+from lakeferry.sources.files import escape_pattern
 from lakeferry.sources.scratch import materialize, scratch_scope
-from lakeferry.sources.store import Append, Change, Partitioning, ReplacePartitions, TableStore
+from lakeferry.sources.store import Append, Change, Replace, TableStore
 
-ROWS, DATABASES, TABLES, RUNS, BAD_LINES = "rows", "databases", "tables", "runs", "bad_lines"
+DATABASES, TABLES, RUNS, BAD_LINES = "databases", "tables", "runs", "bad_lines"
 
+_KEEPS_ORIGINS = "keeps origins"
 _TABLE_COLUMNS = (
     "container string, dataset string, table_name string, location string,"
-    f" landed_at timestamp_ntz, file_id bigint, columns {COLUMNS_TYPE}, since_version int"
+    f" landed_at timestamp_ntz, file_id bigint, since_version int, columns {COLUMNS_TYPE},"
+    " folder string, staged_in string, written_version int"
 )
 
 
@@ -41,38 +43,31 @@ class LayoutError(ValueError):
 
 
 class Lake:
-    """Any number of lake tables in one store, loaded together and committed together.
+    """Any number of lake tables below one root, loaded together and committed together.
 
-    A load takes ``files`` (id, landing time and run parameters) and their ``lines``. It writes:
+    Each table is a folder of plain Parquet files at the location that its messages announce,
+    ``/container/output/delta/dataset/table`` below the path of ``store``. A load takes ``files``
+    (id, landing time and run parameters) and their ``lines``, and rewrites only the tables that it
+    loads a file into. In the store it keeps:
 
-    * ``rows``: every table's rows, each with the file and line that supplied it;
-    * ``databases`` and ``tables``: an entry for each new dataset, and one for each new table
-      with its location, columns and first file;
+    * ``databases`` and ``tables``: an entry for each dataset, and one for each table with its
+      location, folder, columns and first file;
     * ``runs``: one row per file, with its result message or the reason it was refused;
     * ``bad_lines``: the lines that couldn't be loaded, with reasons.
 
-    A file is loaded once, however often it is offered.
-
-    Rows are placed by container, dataset and table name: a hash of them picks one of ``shards``
-    folders, within which rows are sorted by table. A folder per table would mean millions of
-    tiny files. This way a load rewrites only the shards it touches, and reading a table opens
-    one shard and skips the other tables' row groups.
-
-    The ``layout`` and the number of shards, by default the session's parallelism, are fixed when
-    the lake is created. A lake that exists can be opened without them.
+    A file is loaded once, however often it is offered. The ``layout`` is fixed when the lake is
+    created, and a lake that exists can be opened without it.
     """
 
-    def __init__(self, store: TableStore, layout: Layout | None = None, shards: int | None = None):
+    def __init__(self, store: TableStore, layout: Layout | None = None):
         if "layout" not in store.marks:
             if layout is None:
                 raise LayoutError(f"there is no lake in {store.path}")
-            shards = shards or store.spark.sparkContext.defaultParallelism
-            store.commit({}, {"layout": asdict(layout), "shards": shards})
+            store.commit({}, {"layout": asdict(layout)})
         self.store, self.layout = store, saved_layout(store.marks["layout"])
         if layout not in (None, self.layout):
             raise LayoutError(f"the lake in {store.path} has {self.layout}, not {layout}")
-        shard = F.pmod(F.xxhash64(*TABLE), F.lit(store.marks["shards"]))
-        self._shards = Partitioning("shard", shard, sort_by=TABLE)
+        self._folders = TableFolders(store.spark, store.path, self.layout)
 
     def load(self, files: DataFrame, lines: DataFrame) -> None:
         """Load the files as if one after another, in landing order.
@@ -82,24 +77,28 @@ class Lake:
         """
         with scratch_scope(self.store.spark):
             runs = self._runs(files, lines, self.layout.describe)
+            if RUNS in self.store and runs.isEmpty():
+                return
             parsed = self._parse(runs, lines)
-            rows = _good_rows(parsed)
-            stored = self._stored_rows(runs, rows.schema)
-            merge = OrderedMerge(stored, rows, TABLE, self.layout.stored_key, LANDING)
-            merged = ReplacePartitions(merge.merged(), self._shards)
-            records = _records(_refusing(runs, merge.refused, "ambiguous_keys"), parsed)
-            self.store.commit({ROWS: merged, **self._entries(runs), **records})
+            rows, key = _good_rows(parsed), self.layout.merge_key
+            merge = OrderedMerge(self._stored_rows(runs), rows, TABLE, key, LANDING)
+            runs = _refusing(runs, merge.refused, "ambiguous_keys")
+            self.store.commit(self._changes(runs, parsed, merge.merged()))
+        self.finish_load()
 
     def newest_wins(self, files: DataFrame, lines: DataFrame) -> dict[str, Change]:
-        """The changes that merge files coming in any order: a key keeps its latest landed row."""
+        """The changes that merge files coming in any order: a key keeps its latest landed row.
+
+        To tell which that is, the lake's rows from now on end in three more columns: their
+        ``_landed_at``, ``_file_id`` and ``_line_no``.
+        """
         runs = self._runs(files, lines, self.layout.describe)
+        if _KEEPS_ORIGINS not in self.store.marks:
+            self.store.commit({}, {_KEEPS_ORIGINS: True})
         parsed = self._parse(runs, lines)
-        rows = _good_rows(parsed)
-        stored = self._stored_rows(runs, rows.schema)
-        keys, order = [*TABLE, self.layout.stored_key], [*LANDING, "line_no"]
-        newest = merge_latest(stored, rows, keys, order, keep_newer=True)
-        merged = ReplacePartitions(newest, self._shards)
-        return {ROWS: merged, **self._entries(runs), **_records(runs, parsed)}
+        stored, keys = self._stored_rows(runs), [*TABLE, self.layout.merge_key]
+        newest = merge_latest(stored, _good_rows(parsed), keys, list(ORIGIN), keep_newer=True)
+        return self._changes(runs, parsed, newest)
 
     def load_first_files(self, files: DataFrame, lines: DataFrame) -> None:
         """Create each absent table from all rows of its first file, ragged ones included.
@@ -110,17 +109,32 @@ class Lake:
             raise TypeError("only inferred types are sure to fit all rows of a first file")
         with scratch_scope(self.store.spark):
             runs = self._runs(files, lines, self.layout.describe_first_files)
-            parsed = self._parse(runs, lines, keep_all=True)
-            rows = Append(_good_rows(parsed), self._shards)
-            self.store.commit({ROWS: rows, **self._entries(runs), **_records(runs, parsed)})
+            parsed = self._parse(runs, csv_rows.data_lines(lines), keep_all=True)
+            self.store.commit(self._changes(runs, parsed, _good_rows(parsed)))
+        self.finish_load()
+
+    def finish_load(self) -> None:
+        """Put the tables of the last committed load in their folders, as far as they aren't.
+
+        Every use of the tables starts with this, so it also completes a load that stopped halfway.
+        """
+        if TABLES in self.store:
+            self._folders.place(self.store.read(TABLES), self.store.version)
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that no load has dealt with yet."""
         return files.join(self.store.read_or_empty(RUNS, "file_id bigint"), "file_id", "left_anti")
 
     def rows(self) -> DataFrame:
-        """The stored rows of all tables."""
-        return self.store.read(ROWS)
+        """The rows in the folders of all tables, each with the names of its table."""
+        return self._folders.read(self.tables())
+
+    def with_row_counts(self, tables: DataFrame, **counted: str) -> DataFrame:
+        """Add to some of ``tables`` the ``row_count`` in their folders.
+
+        Each of ``counted`` names a declared column whose values are counted too.
+        """
+        return self._folders.with_counts(tables, counted)
 
     def databases(self) -> DataFrame:
         """The lower-case ``name`` of each database."""
@@ -128,8 +142,13 @@ class Lake:
 
     def tables(self) -> DataFrame:
         """One row per table."""
+        self.finish_load()
         return self.store.read_or_empty(TABLES, _TABLE_COLUMNS)
 
+    def latest_tables(self) -> DataFrame:
+        """Those of ``tables`` that the latest load wrote."""
+        return self.tables().where(F.col("written_version") == self.store.version)
+
     def runs(self) -> DataFrame:
         """One row per file seen. Those that were loaded have a ``message``."""
         return self.store.read(RUNS)
@@ -150,44 +169,46 @@ class Lake:
 
     def table(self, dataset: str, table_name: str) -> DataFrame:
         """The typed rows of the table registered under these names, given in any case."""
-        return self.store.spark.sql(self._query(self._look_up(dataset, table_name)))
+        entry = self._first_entry(_is_named(dataset, table_name), f"{dataset}.{table_name}")
+        return self.store.spark.sql(self._query(entry))
 
     def table_at(self, location: str) -> DataFrame:
         """The typed rows of the table that messages announce at ``location``.
 
         This also reaches a table whose name an earlier one has taken.
         """
-        table = self._first_entry(F.col("location") == location.rstrip("/"), location)
-        return self.store.spark.sql(self._query(table))
-
-    def expose(self, dataset: str, table_name: str) -> None:
-        """Let Spark SQL read the table, as it is now, under the name ``dataset.table_name``."""
-        table = self._look_up(dataset, table_name)
-        location = f"{self.store.path}/databases/{table['dataset'].lower()}"
-        database = Database.create_if_absent(self.store.spark, table["dataset"], location)
-        database.declare_view(table["table_name"], self._query(table))
-
-    def _look_up(self, dataset: str, table_name: str) -> Row:
-        """The entry that these names resolve to: of tables named alike, the first created."""
-        same_dataset = F.lower("dataset") == F.lower(F.lit(dataset))
-        same_name = F.lower("table_name") == F.lower(F.lit(table_name))
-        return self._first_entry(same_dataset & same_name, f"{dataset}.{table_name}")
+        entry = self._first_entry(F.col("location") == location.rstrip("/"), location)
+        return self.store.spark.sql(self._query(entry))
+
+    def expose(self, dataset: str, table_name: str, location: str | None = None) -> bool:
+        """Let Spark SQL read a table's folder as ``dataset.table_name``, and tell if it now can.
+
+        That is the table at ``location``, by default the one registered under these names. It
+        can't be exposed if there is none, or if Spark's catalog can't hold the names.
+        """
+        if not (is_catalog_name(dataset) and is_catalog_name(table_name)):
+            return False
+        wanted = F.col("location") == location if location else _is_named(dataset, table_name)
+        try:
+            entry = self._first_entry(wanted, table_name)
+        except UnknownTableError:
+            return False
+        folder = f"{self.store.path}/{DATABASES}/{dataset.lower()}"
+        database = Database.create_if_absent(self.store.spark, dataset, folder)
+        database.declare_view(table_name, self._query(entry))
+        return True
 
     def _first_entry(self, matches: Column, sought: str) -> Row:
-        placed = self.tables().where(matches).withColumn("shard", self._shards.value.cast("string"))
-        table = placed.orderBy("since_version", *LANDING).first()
+        """Of tables named alike, the first created keeps the name."""
+        table = self.tables().where(matches).orderBy("since_version", *LANDING).first()
         if table is None:
             raise UnknownTableError(f"no table is registered as {sought}")
         return table
 
     def _query(self, table: Row) -> str:
-        """The SQL that reads one table from the folders of its shard."""
-        values = ", ".join(self.layout.select_list(table["columns"]))
-        own = " AND ".join(f"{name} = {string_literal(table[name])}" for name in TABLE)
-        folders = self.store.folders(ROWS, {table["shard"]})
-        scans = [f"SELECT {values} FROM parquet.{quoted(f)} WHERE {own}" for f in folders]
-        nulls = (f"CAST(NULL AS {spark_type(t)}) AS {quoted(name)}" for name, t in table["columns"])
-        return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} LIMIT 0"
+        names = ", ".join(quoted(name) for name, _ in table["columns"])
+        folder = escape_pattern(self.store.path + table["folder"])
+        return f"SELECT {names} FROM parquet.{quoted(folder)}"
 
     def _runs(self, files: DataFrame, lines: DataFrame, describe: Callable) -> DataFrame:
         """The unseen files, matched to their tables' columns or with the ``reason`` why not."""
@@ -207,7 +228,7 @@ class Lake:
     def _parse(self, runs: DataFrame, lines: DataFrame, keep_all: bool = False) -> DataFrame:
         """The admitted files' rows, parsed once: typed values, or a ``reason`` and the ``line``."""
         admitted = runs.where(F.col("reason").isNull()).withColumn("types", F.col("columns.type"))
-        rows, values = self.layout.convert(csv_rows.rows_under(lines, admitted))
+        rows, values = self.layout.convert(csv_rows.lines_under(lines, admitted))
         if not keep_all:
             fault = csv_rows.shape_fault().when(F.col("bad_values") > 0, "bad_value")
             rows = rows.withColumn("reason", fault)
@@ -215,24 +236,42 @@ class Lake:
         parsed = rows.select(*TABLE, *columns(values), *LANDING, "line_no", "reason", bad_line)
         return materialize(parsed, "rows")
 
-    def _stored_rows(self, runs: DataFrame, schema: StructType) -> DataFrame:
-        """The stored rows of the shards that the admitted files fall in."""
-        admitted = runs.where(F.col("reason").isNull())
-        touched = self._shards.touched_by(admitted) if ROWS in self.store else ()
-        return self.store.read_or_empty(ROWS, schema, touched)
-
-    def _entries(self, runs: DataFrame) -> dict[str, Change]:
-        """Register the databases and tables that are absent. An entry is never changed."""
-        known = self.tables()
-        admitted = runs.where(F.col("reason").isNull())
-        entries = admitted.withColumn("since_version", F.lit(self.store.version + 1))
-        tables = earliest_per_key(entries.select(*known.columns), TABLE, LANDING)
-        databases = admitted.select(F.lower("dataset").alias("name")).distinct()
+    def _stored_rows(self, runs: DataFrame) -> DataFrame:
+        """The stored rows of the tables that the admitted files go to."""
+        admitted = runs.where(F.col("reason").isNull()).select(*TABLE).distinct()
+        return self._folders.read(self.tables().join(admitted, TABLE, "left_semi"))
+
+    def _changes(self, runs: DataFrame, parsed: DataFrame, merged: DataFrame) -> dict[str, Change]:
+        """Write the loaded tables' ``merged`` rows aside; return the changes that record it."""
+        runs = self.layout.widened(runs, _good_rows(parsed))
+        loaded, known = runs.where(F.col("reason").isNull()), self.tables()
+        written = materialize(self._folders.with_places(self._entries(loaded, known)), "tables")
+        self._folders.stage(written, merged, _KEEPS_ORIGINS in self.store.marks)
+        databases = written.select(F.lower("dataset").alias("name")).distinct()
         return {
             DATABASES: Append(databases.join(self.databases(), "name", "left_anti")),
-            TABLES: Append(tables.join(known, TABLE, "left_anti")),
+            TABLES: Replace(known.join(written, TABLE, "left_anti").unionByName(written)),
+            **_records(runs, parsed),
         }
 
+    def _entries(self, loaded: DataFrame, known: DataFrame) -> DataFrame:
+        """An entry for each loaded table. A known one keeps its founding file and version."""
+        version, founding = F.lit(self.store.version + 1), [*LANDING, "since_version"]
+        described = loaded.select(*TABLE, *LANDING, "location", "columns")
+        first = earliest_per_key(described, TABLE, LANDING)
+        earlier = known.select(*TABLE, F.struct(*founding).alias("earlier"))
+        return (
+            first.withColumns({"since_version": version, "written_version": version})
+            .join(earlier, TABLE, "left")
+            .withColumns({name: F.coalesce(f"earlier.{name}", name) for name in founding})
+            .drop("earlier")
+        )
+
+
+def _is_named(dataset: str, table_name: str) -> Column:
+    same_dataset = F.lower("dataset") == F.lower(F.lit(dataset))
+    return same_dataset & (F.lower("table_name") == F.lower(F.lit(table_name)))
+
 
 def _good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason", "line")

@@ -7,32 +7,31 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.merge import merge_latest
-from lakeferry.readings import ARRIVAL, KEY, READINGS
+from lakeferry.functions.names import columns, quoted
+from lakeferry.readings import COLUMNS, READINGS, merge_in_any_order
 from lakeferry.sources.external import Database
-from lakeferry.sources.store import Append, Replace, TableStore
+from lakeferry.sources.scratch import materialize, scratch_scope
+from lakeferry.sources.store import Append, Partitioning, TableStore
 
-LOADS = "loads"
+LOADS, LOADED_UPDATES = "loads", "loaded_updates"
 
 
 class MonthlyLoader:
-    """Merge ``updates`` into the readings of ``store``, each month of arrival exactly once.
+    """Merge ``updates`` into a ``changing_readings_store``, each update exactly once.
 
     A load is written, then recorded, then registered in Spark's catalog. It may stop between
     any two of these steps: a new loader on the same store carries on from there.
 
-    A month must be complete when it is loaded. If a recorded one has since changed in size, the
-    loader raises ``ValueError`` rather than pass over the new rows.
+    A month that has gained updates since its load is loaded again with just those. Being late,
+    they never overwrite what a newer update has supplied.
     """
 
     def __init__(self, store: TableStore, updates: DataFrame):
         self._store, self._updates = store, updates
         self._database = Database.for_folder(store.spark, store.path)
-        months = updates.groupBy(F.trunc(F.to_date("arrived_at"), "month")).count()
-        self._sizes: dict[datetime.date, int] = dict(sorted(months.collect()))
-        for month, size in self._sizes.items():
-            if store.marks.get(_mark(month), size) != size:
-                raise ValueError(f"the updates of {month:%Y-%m} have changed since their load")
+        months = updates.groupBy(F.trunc(F.to_date("arrived_at"), "month"))
+        digests = months.agg(F.bit_xor(F.xxhash64("update_id")))
+        self._digests: dict[datetime.date, int] = dict(sorted(digests.collect()))
 
     def run(self) -> None:
         """Finish what an earlier start left undone, then do the remaining loads, oldest first."""
@@ -45,18 +44,12 @@ class MonthlyLoader:
         """The draft of the oldest unrecorded load, written now unless a whole one is waiting."""
         if drafts := self._store.drafts():
             return drafts[0]
-        pending = [month for month in self._sizes if _mark(month) not in self._store.marks]
-        if not pending:
-            return None
-        month, arrival = F.lit(pending[0]), F.col("arrived_at")
-        start, end = (day.cast("timestamp_ntz") for day in (month, F.add_months(month, 1)))
-        updates = self._updates.where((arrival >= start) & (arrival < end))
-        stations = updates.groupBy("station").agg(F.count("*").alias("update_rows"))
-        changes = {
-            READINGS: Replace(merge_latest(self._store.read(READINGS), updates, KEY, ARRIVAL)),
-            LOADS: Append(stations.withColumn("month", month)),
-        }
-        return self._store.stage(changes, {_mark(pending[0]): self._sizes[pending[0]]})
+        for month, digest in self._digests.items():
+            mark = f"updates of {month:%Y-%m}"
+            if self._store.marks.get(mark) != digest:
+                with scratch_scope(self._store.spark):
+                    return self._store.stage(self._load(month), {mark: digest})
+        return None
 
     def table(self) -> DataFrame:
         """The readings, through their registered name."""
@@ -66,10 +59,28 @@ class MonthlyLoader:
         """One row per recorded load and station with updates in it."""
         return self._store.read_or_empty(LOADS, "station string, update_rows bigint, month date")
 
-    def _register(self) -> None:
-        (folder,) = self._store.folders(READINGS)
-        self._database.declare_table(READINGS, self._store.schema(READINGS).toDDL(), folder)
-
+    def _load(self, first_day: datetime.date) -> dict:
+        month, arrival = F.lit(first_day), F.col("arrived_at")
+        start, end = (day.cast("timestamp_ntz") for day in (month, F.add_months(month, 1)))
+        arrived = self._updates.where((arrival >= start) & (arrival < end))
+        loaded = self._store.read_or_empty(LOADED_UPDATES, "update_id bigint", {str(first_day)})
+        updates = materialize(arrived.join(loaded, "update_id", "left_anti"), "new-updates")
+        stations = updates.groupBy("station").agg(F.count("*").alias("update_rows"))
+        by_arrival = Partitioning("month", month, rebalance=False)
+        return {
+            **merge_in_any_order(self._store, updates),
+            LOADS: Append(stations.withColumn("month", month)),
+            LOADED_UPDATES: Append(updates.select("update_id"), by_arrival),
+        }
 
-def _mark(month: datetime.date) -> str:
-    return f"updates of {month:%Y-%m}"
+    def _register(self) -> None:
+        """Declare this version's folders as a table, then switch the name over in one step."""
+        store, database = self._store, self._database
+        table, previous = (f"{READINGS}_{store.version - back}" for back in (0, 1))
+        folders = {part: folder for part, (folder,) in store.partitions(READINGS).items()}
+        schema, partition = store.schema(READINGS).toDDL(), store.partition_column(READINGS)
+        database.declare_partitions(table, schema, f"{store.path}/{READINGS}", partition, folders)
+        query = f"SELECT {', '.join(columns(COLUMNS))} FROM {quoted(database.name, table)}"
+        database.declare_view(READINGS, query)
+        if previous in database:
+            database.drop_table(previous)

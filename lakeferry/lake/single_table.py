@@ -1,28 +1,33 @@
-"""A table in a folder of its own, loaded by Spark's CSV reader one delivery at a time.
+"""One table, loaded one delivery of CSV files at a time.
 
-This suits a few large feeds: the columns are plain Parquet columns, the key may have several
-parts, and any CSV dialect can be read. For many small feeds, ``Lake`` loads them all in one job.
+This suits a feed that needs more than a ``Lake`` offers: a key of several columns, another
+delimiter, or declared types of any kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.catalog.messages import table_message
+from lakeferry.functions import csv_fields
 from lakeferry.functions.declarations import published_columns
-from lakeferry.operators.conform import conform_types, require_columns
+from lakeferry.functions.names import quoted
+from lakeferry.functions.text_types import fitting_types, preferred_type, spark_type
+from lakeferry.operators import csv_rows
+from lakeferry.operators.conform import MissingColumnsError, require_columns
 from lakeferry.operators.keys import repeated_keys
 from lakeferry.operators.merge import upsert
 from lakeferry.sources.external import Database, is_catalog_name
 from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.store import Append, Change, Replace, TableStore
+from lakeferry.sources.text_files import number_lines, scan_text
 
-ROWS, BAD_ROWS, MANIFEST = "rows", "bad_rows", "manifest"
+ROWS, BAD_LINES, MANIFEST = "rows", "bad_lines", "manifest"
 
 
 class RepeatedKeyError(ValueError):
@@ -33,8 +38,6 @@ class RepeatedKeyError(ValueError):
 class SingleTable:
     """The table ``dataset.name``, kept in ``store`` and merged on ``keys``.
 
-    Its messages announce it at ``location``, which by default is the store's own path.
-
     Repeats of a new key normally all go in, and only make their delivery ambiguous if it is sent
     again. A table with ``unique_keys`` refuses that delivery the first time.
     """
@@ -43,27 +46,28 @@ class SingleTable:
     dataset: str
     name: str
     keys: Sequence[str] = ("time",)
-    location: str | None = None
     unique_keys: bool = False
 
-    def load(
-        self, csv_path: str, schema: str | None = None, options: Mapping[str, str] | None = None
-    ) -> str:
+    def load(self, csv_path: str, schema: str | None = None, delimiter: str = ",") -> str:
         """Load the CSV files at ``csv_path`` as one delivery, and return its result message.
 
-        The first delivery creates the table with all its rows, in the types of ``schema`` or else
-        in inferred ones. A later one is conformed to the table's types and upserted. Rows with a
-        value that doesn't convert go to ``bad_rows``, and each load adds a row to ``manifest``.
+        Each file is read under its own header, a large one by many tasks. The first delivery
+        creates the table, with the columns of ``schema`` or else with those of its first file in
+        inferred types. A later one is conformed to the table and upserted. Lines that are ragged or
+        don't convert go to ``bad_lines``, and each load adds a row to ``manifest``. The message
+        announces the folder that now holds the rows.
 
         A delivery is refused, with nothing changed, by a ``MissingColumnsError``,
         ``AmbiguousMatchError`` or ``RepeatedKeyError``.
         """
-        reader = self.store.spark.read.options(header=True, **(options or {}))
         with scratch_scope(self.store.spark):
-            delivered, quarantine = self._read(reader, csv_path, schema)
-            self.store.commit({**self._merge(delivered, csv_path), **quarantine})
+            parsed, is_good = self._parse(csv_path, schema, delimiter), F.col("reason").isNull()
+            changes = self._merge(parsed.where(is_good).select("row.*"), csv_path)
+            self.store.commit({**changes, BAD_LINES: Append(parsed.where(~is_good).drop("row"))})
         self.register()
-        return self.store.read_last_written(MANIFEST).first()["message"]
+        names = map(F.lit, [self.dataset, self.name, *self.store.folders(ROWS)])
+        message = table_message(*names, published_columns(self.store.schema(ROWS)))
+        return self.store.spark.range(1).select(message).first()[0]
 
     def rows(self) -> DataFrame:
         """The stored rows."""
@@ -89,23 +93,54 @@ class SingleTable:
         entry = delivered.agg(
             F.lit(csv_path).alias("source"),
             F.count("*").alias("good_rows"),
-            self._message(rows.schema).alias("message"),
+            published_columns(rows.schema).alias("columns"),
             F.current_timestamp().alias("finished_at"),
         )
         return {ROWS: Replace(rows), MANIFEST: Append(entry)}
 
-    def _read(
-        self, reader: DataFrameReader, csv_path: str, schema: str | None
-    ) -> tuple[DataFrame, dict[str, Change]]:
-        """The delivery's good rows, typed, and the change that quarantines the others."""
-        if ROWS not in self.store and schema is None:
-            return reader.csv(csv_path, inferSchema=True), {}
-        types = self.store.schema(ROWS) if ROWS in self.store else StructType.fromDDL(schema)
-        rows = materialize(conform_types(reader.csv(csv_path), types), "delivery")
-        is_good = F.col("_fault").isNull()
-        bad_rows = rows.where(~is_good).select(F.lit(csv_path).alias("source"), "_fault.*")
-        return rows.where(is_good).drop("_fault"), {BAD_ROWS: Append(bad_rows)}
-
-    def _message(self, schema: StructType) -> Column:
-        names = map(F.lit, [self.dataset, self.name, self.location or self.store.path])
-        return table_message(*names, published_columns(schema))
+    def _parse(self, csv_path: str, declared: str | None, delimiter: str) -> DataFrame:
+        """Each line after a header: its typed ``row``, or a ``reason`` and its text."""
+        lines = number_lines(scan_text(self.store.spark.read, csv_path))
+        lines = lines.withColumnRenamed("path", "file_id")
+        headers = csv_rows.with_unique_names(csv_rows.headers(lines, delimiter))
+        headers = materialize(headers, "headers")
+        if ROWS in self.store or declared:
+            schema = self.store.schema(ROWS) if ROWS in self.store else StructType.fromDDL(declared)
+            rows = _rows_by_name(lines, headers, schema.names, delimiter)
+        else:
+            names = headers.agg(F.min_by("names", "file_id")).first()[0] or list(self.keys)
+            rows = _rows_by_name(lines, headers, names, delimiter)
+            schema = _inferred_schema(rows.where(csv_rows.shape_fault().isNull()), names)
+
+        texts = [F.col("texts")[place] for place in range(len(schema))]
+        values = [text.try_cast(field.dataType) for text, field in zip(texts, schema)]
+        failed = F.array(*(text.isNotNull() & value.isNull() for text, value in zip(texts, values)))
+        reason = csv_rows.shape_fault().when(F.array_max(failed), "bad_value")
+        parsed = rows.withColumn("reason", reason).select(
+            F.col("file_id").alias("source"),
+            "line_no",
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            F.struct(*(v.alias(name) for v, name in zip(values, schema.names))).alias("row"),
+        )
+        return materialize(parsed, "delivery")
+
+
+def _rows_by_name(
+    lines: DataFrame, headers: DataFrame, names: list[str], delimiter: str
+) -> DataFrame:
+    """The lines with the ``texts`` that their own files have under ``names``."""
+    wanted = csv_fields.folded_names(F.lit(names))
+    missing = csv_fields.missing_names(F.col("folded"), wanted)
+    if lacking := headers.where(F.size(missing) > 0).select("file_id", missing).first():
+        raise MissingColumnsError(f"{lacking[0]} lacks the columns {lacking[1]}")
+    files = headers.withColumn("indexes", csv_rows.field_indexes(wanted))
+    rows = csv_rows.lines_under(lines, files, delimiter)
+    return rows.withColumn("texts", F.transform("indexes", csv_rows.field_at))
+
+
+def _inferred_schema(rows: DataFrame, names: list[str]) -> StructType:
+    fitting = (F.bit_and(fitting_types(F.col("texts")[place])) for place in range(len(names)))
+    types = rows.agg(*map(preferred_type, fitting)).first()
+    fields = (f"{quoted(name)} {spark_type(data_type)}" for name, data_type in zip(names, types))
+    return StructType.fromDDL(", ".join(fields))

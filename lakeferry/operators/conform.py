@@ -1,12 +1,8 @@
-"""Give a table of text the types of a declared schema."""
+"""Check that delivered rows have the columns of their table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from lakeferry.functions.names import column, columns
 
 
 class MissingColumnsError(ValueError):
@@ -19,21 +15,3 @@ def require_columns(rows: DataFrame, names: list[str]) -> None:
     missing = [name for name in names if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"the rows lack the columns {missing}")
-
-
-def conform_types(text: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` in its types, matched by name; further columns are left out.
-
-    A value that doesn't convert is null. Its row then has a ``_fault``: the ``bad_columns``, and
-    the whole original ``record`` as JSON.
-    """
-    require_columns(text, schema.names)
-    typed = {field.name: column(field.name).try_cast(field.dataType) for field in schema}
-    failures = (F.when(column(n).isNotNull() & value.isNull(), n) for n, value in typed.items())
-    bad_columns = F.array_compact(F.array(*failures))
-    record = F.to_json(F.struct(*columns(text.columns)))
-    fault = F.struct(bad_columns.alias("bad_columns"), record.alias("record"))
-    return text.select(
-        *(value.alias(name) for name, value in typed.items()),
-        F.when(F.size(bad_columns) > 0, fault).alias("_fault"),
-    )

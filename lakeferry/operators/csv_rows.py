@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_fields
 from lakeferry.functions.names import column
-from lakeferry.functions.text_types import convert, convert_to_variant, is_decimal
+from lakeferry.functions.text_types import convert, is_decimal
 from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """Per file: its ``header`` line, the ``names`` in it, those ``folded``, and its ``width``."""
     first = lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("header"))
-    named = with_columns_once(first, names=csv_fields.header_names(F.col("header")))
+    named = with_columns_once(first, names=csv_fields.header_names(F.col("header"), delimiter))
     return with_columns_once(
         named, folded=csv_fields.folded_names(F.col("names")), width=F.size("names")
     )
 
 
+def with_unique_names(files: DataFrame) -> DataFrame:
+    """``headers`` whose empty and repeated names are replaced by ones fit for a table."""
+    renamed = files.withColumn("names", csv_fields.unique_names(F.col("names")))
+    return renamed.withColumn("folded", csv_fields.folded_names(F.col("names")))
+
+
 def header_table(lines: DataFrame, *facts: Column | str) -> DataFrame:
     """Per file, the ``facts`` drawn from its ``headers``, worked out once and stored.
 
@@ -44,8 +50,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def rows_under(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of ``files``, each with its file's columns and its own raw ``fields``."""
-    joined = lookup_join(data_lines(lines), files, ["file_id"])
-    return with_columns_once(joined, fields=csv_fields.raw_fields(F.col("line")))
+    return lines_under(data_lines(lines), files)
+
+
+def lines_under(lines: DataFrame, files: DataFrame, delimiter: str = ",") -> DataFrame:
+    """``rows_under`` for all lines after the header, empty ones included."""
+    joined = lookup_join(lines.where(F.col("line_no") > 1), files, ["file_id"])
+    return with_columns_once(joined, fields=csv_fields.raw_fields(F.col("line"), delimiter))
 
 
 def field_at(index: Column) -> Column:
@@ -56,7 +67,8 @@ def field_at(index: Column) -> Column:
 def shape_fault() -> Column:
     """Why a row doesn't fit its ``header`` of ``width`` fields; null if it does."""
     return (
-        F.when(F.col("line") == F.col("header"), "repeated_header")
+        F.when(F.col("line") == "", "empty_line")
+        .when(F.col("line") == F.col("header"), "repeated_header")
         .when(F.size("fields") < F.col("width"), "too_few_fields")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
@@ -84,18 +96,6 @@ def with_declared_values(rows: DataFrame, declared: Mapping[str, str]) -> DataFr
     )
 
 
-def with_cells(rows: DataFrame) -> DataFrame:
-    """``with_declared_values`` for rows of many layouts, each row bringing its own ``types``.
-
-    The values come as ``cells``, an array of variants.
-    """
-    texts = F.transform("indexes", field_at)
-    cells = F.zip_with("_texts", "types", convert_to_variant)
-    bad_values = F.size(F.array_compact("_texts")) - F.size(F.array_compact("cells"))
-    converted = with_columns_once(with_columns_once(rows, _texts=texts), cells=cells)
-    return converted.withColumn("bad_values", bad_values).drop("_texts")
-
-
 def conform(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Read all rows through the ``declared`` columns and types, matching names in any case.
 

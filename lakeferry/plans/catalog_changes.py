@@ -15,6 +15,7 @@ from lakeferry.catalog.model import SCHEMAS, TABLES, Catalog, catalog_store
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.numbering import with_group_positions
+from lakeferry.sources.scratch import scratch_scope
 from lakeferry.sources.store import Append, Replace, TableStore
 from lakeferry.sources.tables import read_table
 
@@ -92,13 +93,15 @@ def drop_schemas_cascade(
     tables = lookup_join(names, schemas, ["schema_id"])
 
     order = [F.lower("name").asc_nulls_last(), "table_id"]
-    steps = with_group_positions(union_all([tables, schemas]), ["schema_id"], order, "step").select(
-        "schema_id",
-        "step",
-        F.when(F.col("table_id").isNull(), "schema").otherwise("table").alias("kind"),
-        F.concat_ws(".", "schema_name", "name").alias("object_name"),
-    )
-    store.commit({"drop_steps": Replace(steps), **catalog.without(requests).as_replacement()})
+    with scratch_scope(spark):
+        numbered = with_group_positions(union_all([tables, schemas]), ["schema_id"], order, "step")
+        steps = numbered.select(
+            "schema_id",
+            "step",
+            F.when(F.col("table_id").isNull(), "schema").otherwise("table").alias("kind"),
+            F.concat_ws(".", "schema_name", "name").alias("object_name"),
+        )
+        store.commit({"drop_steps": Replace(steps), **catalog.without(requests).as_replacement()})
     return store.read("drop_steps")
 
 

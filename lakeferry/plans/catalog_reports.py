@@ -15,12 +15,12 @@ from lakeferry.catalog.messages import screen, usable_requests
 from lakeferry.catalog.model import NAME, ORIGIN, Catalog, ordered_columns
 from lakeferry.functions.declarations import (
     creation_statement,
-    declared_columns,
     has_column_list,
     lake_type_name,
     sql_type_name,
     type_differences,
     types_by_name,
+    unquoted_columns,
 )
 from lakeferry.functions.paths import folder_of
 from lakeferry.operators.components import connected_components
@@ -151,13 +151,14 @@ def declared_column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Recreating such a table from its message would hide a column, or read it in the wrong type.
     Names and types compare in lower case, and a type is null on the side that lacks the column.
+    Brackets around a name are no part of it.
     """
     query = F.col("creation_query")
     listing = _announcements(spark, data_dir).where(has_column_list(query))
     declared = latest_per_key(listing.select(*NAME, *ORIGIN, query), NAME, ORIGIN).select(
         *NAME,
         F.col("created_by").alias("message_id"),
-        types_by_name(declared_columns(query)).alias("declared"),
+        types_by_name(unquoted_columns(query)).alias("declared"),
     )
     stored_type = F.coalesce(sql_type_name(F.col("spark_type")), F.lit("unsupported"))
     stored = ordered_columns(read_table(spark, data_dir, "table_columns"), stored_type)

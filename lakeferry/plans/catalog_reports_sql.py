@@ -55,8 +55,11 @@ FROM translated GROUP BY table_id
 
 
 def _identifier(name: str) -> str:
-    plain = rf"regexp_full_match({name}, '[\pL_][\pL0-9_]*')"
-    return f"if({plain}, {name}, '[' || replace({name}, ']', ']]') || ']')"
+    return f"'[' || replace({name}, ']', ']]') || ']'"
+
+
+def _unquoted(name: str) -> str:
+    return f"if({name} LIKE '[%]', replace({name}[2:-2], ']]', ']'), {name})"
 
 
 EXTERNAL_TABLE_STATEMENTS = f"""
@@ -106,7 +109,7 @@ compared AS (
     SEMI JOIN table_columns USING (table_id)
 ),
 said AS (
-    SELECT table_id, message_id, lower(declared.column_name) AS column_name,
+    SELECT table_id, message_id, lower({_unquoted("declared.column_name")}) AS column_name,
            first(lower(sql_type) ORDER BY ordinal) AS declared_type
     FROM compared JOIN declared USING (message_id) GROUP BY 1, 2, 3
 ),

@@ -7,25 +7,34 @@ landing time, then of their id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry import readings
 from lakeferry.catalog import model
 from lakeferry.catalog.messages import MESSAGE_SCHEMA, result_message, unpack
 from lakeferry.catalog.model import Catalog, as_requests, catalog_store
-from lakeferry.functions import paths
+from lakeferry.functions import paths, stored_names
+from lakeferry.lake.landing import load_landing_area, restore_deliveries
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
-from lakeferry.lake.loader import Lake
+from lakeferry.lake.loader import RUNS, Lake
 from lakeferry.lake.runs import LANDING, TABLE, RunParameters, resolve_runs, valid_runs
 from lakeferry.operators.csv_inference import file_schemas
 from lakeferry.operators.csv_rows import headers
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.keys import latest_per_key
-from lakeferry.sources.scratch import materialize, scratch_path
+from lakeferry.sources.files import qualified
+from lakeferry.sources.scratch import materialize, scratch_path, scratch_scope
 from lakeferry.sources.store import Append, Replace, TableStore
 from lakeferry.sources.tables import read_table
-from lakeferry.sources.text_files import read_documents, write_documents
+from lakeferry.sources.text_files import read_documents, write_files
+
+_RUN_COUNTS = "run_counts"
+_RUN_COUNT_COLUMNS = (
+    "run_month string, container string, dataset string, table_name string,"
+    " files_loaded bigint, row_count bigint, tmax_count bigint"
+)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,15 +52,19 @@ def ingest_landed_files(
     """Load all landed weather files in landing order, and return every row of the lake.
 
     A table's first file creates and registers it, and later ones merge into it on ``time``. Bad
-    lines and refused files go to the quarantine; each loaded file leaves a result message. All of
-    it is committed at once, and a ``Lake`` opened on ``output_dir`` then reads each table by name.
+    lines and refused files go to the quarantine; each loaded file leaves a result message. Each
+    table then lies at its announced location below ``output_dir``, and a ``Lake`` opened there
+    reads it by name.
 
-    Given any of the three parameters of a run, only the files of that run are loaded.
+    Given any of the three parameters of a run, only the files of that run are loaded. The table
+    that the parameters name, or their defaults, can then be read in Spark SQL too.
     """
     files, lines = _landed(spark, data_dir)
     run = RunParameters(input_path_prefix, file_name, storage_account)
     lake = Lake(TableStore(spark, output_dir), WEATHER_LAYOUT)
     lake.load(files if run == RunParameters() else run.select(files), lines)
+    named = run.resolve(spark)
+    lake.expose(named["dataset"], named["table_name"])
     return lake.rows().select(*TABLE, *readings.CSV_COLUMNS)
 
 
@@ -78,11 +91,101 @@ def ingest_inferred_tables(
     """Load landed files of any layout, and describe each resulting table.
 
     A table takes its columns and types from its first file that has a ``time`` column. Later
-    files are conformed to them by name and merged on ``time``. The description gives the
-    table's columns, its rows, and the files and lines that were loaded or turned away.
+    files are conformed to them by name, widening a type where they need it, and merged on
+    ``time``. The description gives the table's columns, its rows, and the files and lines that
+    were loaded or turned away.
+    """
+    lake = Lake(TableStore(spark, output_dir), InferredLayout(key="time"))
+    lake.load(*_landed(spark, data_dir))
+    return _tables_with_history(lake)
+
+
+def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore all landed files to their staging folders, and load them from there in any layout.
+
+    This is a backfill by the road that new files take: they are found in storage, and each is read
+    under its own header. The result describes the tables as ``ingest_inferred_tables`` does.
     """
     lake = Lake(TableStore(spark, output_dir), InferredLayout(key="time"))
+    restore_deliveries(*_landed(spark, data_dir), lake.store.path)
+    load_landing_area(lake, lake.store.path)
+    return _tables_with_history(lake)
+
+
+def ingest_staging_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load weather files from staging folders month by month; count the tables after each run.
+
+    A month's files are laid in storage once the run before has ended. Each run knows only what is
+    stored, finds the files that are new, and rewrites just their tables. The result has a row for
+    each run and table that it loaded files into, and is kept in the table ``run_counts``.
+    """
+    files, lines = _landed(spark, data_dir)
+    root, month = TableStore(spark, output_dir).path, _landing_month()
+    for (run_month,) in sorted(files.select(month).distinct().collect()):
+        lake = Lake(TableStore(spark, root), WEATHER_LAYOUT)
+        _count_latest_run(lake)
+        restore_deliveries(lake.unseen(files.where(month == run_month)), lines, root)
+        load_landing_area(lake, root)
+        _count_latest_run(lake)
+    return TableStore(spark, root).read_or_empty(_RUN_COUNTS, _RUN_COUNT_COLUMNS)
+
+
+def _landing_month() -> Column:
+    return F.substring(F.col("landed_at").cast("string"), 1, 7)
+
+
+def _count_latest_run(lake: Lake) -> None:
+    """Note the sizes of the tables that the latest load wrote, unless that has been done."""
+    store = lake.store
+    if RUNS not in store or store.marks.get(_RUN_COUNTS) == store.version:
+        return
+    loaded = lake.latest_runs().where(F.col("reason").isNull()).groupBy(*TABLE)
+    month = F.max(_landing_month()).alias("run_month")
+    runs = loaded.agg(month, F.count("*").alias("files_loaded"))
+    sizes = lake.with_row_counts(lake.latest_tables(), tmax_count="tmax").join(runs, TABLE)
+    counts = sizes.select(*StructType.fromDDL(_RUN_COUNT_COLUMNS).names)
+    store.commit({_RUN_COUNTS: Append(counts)}, {_RUN_COUNTS: store.version + 1})
+
+
+def published_table_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "WEATHER.BANGALORE",
+) -> DataFrame:
+    """Load the weather files, register their tables, and count each by its folder and its name.
+
+    The two differ where a name was taken already: it then still reads its ``registered_location``,
+    and ``name_rows`` is null if nothing was loaded there. Afterwards the loaded ``table``, named in
+    any case, can be counted in Spark SQL.
+    """
+    store = catalog_store(spark, data_dir, output_dir)
+    lake = Lake(store, WEATHER_LAYOUT)
     lake.load(*_landed(spark, data_dir))
+    requests = as_requests(unpack(lake.messages()), "received_at", "message_id")
+    store.commit(Catalog.stored(store).additions(requests).as_addition())
+
+    location, was_there = F.col("location"), F.col("created_by").isNull()
+    folder = F.when(was_there, paths.folder_of(location)).otherwise(location)
+    standing = Catalog.stored(store).standing()
+    names = standing.select(*model.NAME, folder.alias("registered_location"))
+    keys = dict(zip(model.NAME, map(F.lower, ["dataset", "table_name"])))
+    counted = lake.with_row_counts(lake.tables()).withColumns(keys)
+    tables = materialize(lookup_join(counted, names, model.NAME), "table-counts")
+    sizes = tables.selectExpr("location AS registered_location", "row_count AS name_rows")
+    tables = lookup_join(tables, sizes, ["registered_location"], "left")
+
+    dataset, _, table_name = table.partition(".")
+    named = tables.where(F.concat_ws(".", *model.NAME) == F.lower(F.lit(table)))
+    entry = named.where(F.col("name_rows").isNotNull()).first()
+    lake.expose(dataset, table_name, entry and entry["registered_location"])
+    folder_rows = F.col("row_count").alias("folder_rows")
+    return tables.select("location", folder_rows, "registered_location", "name_rows")
+
+
+def _tables_with_history(lake: Lake) -> DataFrame:
     history = (
         lake.runs()
         .groupBy(*TABLE)
@@ -108,18 +211,13 @@ def ingest_first_load(
 
 
 def _described_tables(lake: Lake) -> DataFrame:
-    sizes = lake.rows().groupBy(*TABLE).count()
-    return (
-        lake.tables()
-        .join(sizes, TABLE, "left")
-        .select(
-            *TABLE,
-            "file_id",
-            "location",
-            F.col("columns.name").alias("column_names"),
-            F.col("columns.type").alias("column_types"),
-            F.coalesce("count", F.lit(0)).alias("row_count"),
-        )
+    return lake.with_row_counts(lake.tables()).select(
+        *TABLE,
+        "file_id",
+        "location",
+        F.col("columns.name").alias("column_names"),
+        F.col("columns.type").alias("column_types"),
+        "row_count",
     )
 
 
@@ -156,22 +254,24 @@ def save_result_files(
 ) -> DataFrame:
     """Save each dataset's ``result.json`` for its latest run, and read the files back.
 
-    Earlier runs would only be overwritten, so theirs are never written.
+    Earlier runs would only be overwritten, so theirs are never written. Each ``path`` is that of
+    the file that was read. Names that storage can't hold are escaped there, and spelled out here.
     """
-    root = output_dir or scratch_path(spark, "results")
+    root = qualified(spark, output_dir or scratch_path(spark, "results"))
     runs = valid_runs(read_table(spark, data_dir, "landed_files"))
     latest = latest_per_key(runs.select(*TABLE, *LANDING, "location"), TABLE[:2], LANDING)
-    path = paths.storage_path(
-        F.col("container"), paths.RESULT_AREA, F.col("dataset"), F.lit(paths.RESULT_FILE_NAME)
-    )
-    results = latest.select(
-        path.alias("path"), F.col("dataset").alias("schema_name"), "table_name", "location"
-    )
-    text = F.to_json(F.struct("*"), {"pretty": "true"})
-    write_documents(results.select("path", text.alias("doc")), root)
+    container, dataset = (stored_names.folder_name(F.col(name)) for name in TABLE[:2])
+    path = paths.storage_path(container, paths.RESULT_AREA, dataset, F.lit(paths.RESULT_FILE_NAME))
+    result = F.struct(F.col("dataset").alias("schema_name"), "table_name", "location")
+    text = F.to_json(result, {"pretty": "true"})
+    with scratch_scope(spark):
+        write_files(latest.withColumns({"path": path, "line_no": F.lit(1), "line": text}), root)
 
     saved = read_documents(spark, root, paths.RESULT_FILE_NAME)
-    return saved.select(F.from_json("doc", results.schema).alias("result")).select("result.*")
+    depth = len(paths.RESULT_AREA.split("/")) + 3
+    names = F.slice(stored_names.names_in(F.col("path")), -depth, depth)
+    said = F.from_json("doc", "schema_name string, table_name string, location string")
+    return saved.select(F.concat_ws("/", F.lit(""), names).alias("path"), F.inline(F.array(said)))
 
 
 def landing_to_catalog(

@@ -25,13 +25,14 @@ from lakeferry.readings import (
     MEASURES,
     READINGS,
     by_month,
+    changing_readings_store,
     merge_into_months,
     observed_at,
     read_lake,
     read_updates,
     readings_store,
 )
-from lakeferry.sources.scratch import materialize
+from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.store import Append, Replace, TableStore
 
 
@@ -43,8 +44,9 @@ def upsert_merge(
     The earlier table stays readable while the merged one is written.
     """
     store = readings_store(spark, data_dir, output_dir)
-    merged = merge.merge_latest(store.read(READINGS), read_updates(spark, data_dir), keys, ARRIVAL)
-    store.commit({READINGS: Replace(merged)})
+    stored, updates = store.read(READINGS), read_updates(spark, data_dir)
+    with scratch_scope(spark):
+        store.commit({READINGS: Replace(merge.merge_latest(stored, updates, keys, ARRIVAL))})
     return store.read(READINGS)
 
 
@@ -60,13 +62,10 @@ def upsert_batches_in_order(
     A delivery that repeats a stored key is ambiguous and goes whole to ``refused_updates``.
     """
     store = readings_store(spark, data_dir, output_dir)
-    deliveries = _deliveries(store.read(READINGS), read_updates(spark, data_dir))
-    store.commit(
-        {
-            READINGS: Replace(deliveries.merged()),
-            "refused_updates": Append(deliveries.refused_rows()),
-        }
-    )
+    with scratch_scope(spark):
+        deliveries = _deliveries(store.read(READINGS), read_updates(spark, data_dir))
+        merged, refused = Replace(deliveries.merged()), Append(deliveries.refused_rows())
+        store.commit({READINGS: merged, "refused_updates": refused})
     return store.read(READINGS)
 
 
@@ -79,8 +78,9 @@ def upsert_batch_ledger(
     ``ledger`` so accounts for every change in a station's size.
     """
     store = TableStore(spark, output_dir)
-    deliveries = _deliveries(read_lake(spark, data_dir), read_updates(spark, data_dir))
-    store.commit({"ledger": Replace(deliveries.ledger())})
+    with scratch_scope(spark):
+        deliveries = _deliveries(read_lake(spark, data_dir), read_updates(spark, data_dir))
+        store.commit({"ledger": Replace(deliveries.ledger())})
     return store.read("ledger")
 
 
@@ -123,24 +123,18 @@ def upsert_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_rerun_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per station what merging the same updates twice does: null keys go in again.
-
-    A match never changes the number of rows, so only the rows that each merge inserts are worked
-    out. An update that finds its key the first time finds it again, which leaves the first
-    merge's inserts as the only candidates for the second's.
-    """
-    stored = read_lake(spark, data_dir).select(*KEY)
-    updates = read_updates(spark, data_dir).select(*KEY, *ARRIVAL)
-    first = materialize(merge.absent_rows(stored, updates, KEY, ARRIVAL), "inserts")
-    second = merge.absent_rows(first, first, KEY, ARRIVAL)
+    """Show per station what merging the same updates twice does: null keys go in again."""
+    stored, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
+    once = materialize(merge.merge_latest(stored, updates, KEY, ARRIVAL), "merged-once")
+    twice = merge.merge_latest(once, updates, KEY, ARRIVAL)
 
-    parts = [stored, first, second]
-    rows = union_all(part.withColumn("merge", F.lit(i)) for i, part in enumerate(parts))
+    states, merges = [stored, once, twice], F.col("merges")
+    rows = union_all(state.withColumn("merges", F.lit(i)) for i, state in enumerate(states))
     return rows.groupBy("station").agg(
-        F.count_if(F.col("merge") == 0).alias("rows_before"),
-        F.count_if(F.col("merge") <= 1).alias("rows_after_first"),
-        F.count("*").alias("rows_after_second"),
-        F.count_if(F.col("time").isNull()).alias("null_time_rows"),
+        F.count_if(merges == 0).alias("rows_before"),
+        F.count_if(merges == 1).alias("rows_after_first"),
+        F.count_if(merges == 2).alias("rows_after_second"),
+        F.count_if((merges == 2) & F.col("time").isNull()).alias("null_time_rows"),
     )
 
 
@@ -167,8 +161,9 @@ def upsert_change_feed(
     """
     store = TableStore(spark, output_dir)
     lake, updates = read_lake(spark, data_dir), read_updates(spark, data_dir)
-    feed = merge_preview.change_feed(lake, updates, KEY, ARRIVAL)
-    store.commit({"changes": Replace(feed.drop("arrived_at"))})
+    with scratch_scope(spark):
+        feed = merge_preview.change_feed(lake, updates, KEY, ARRIVAL)
+        store.commit({"changes": Replace(feed.drop("arrived_at"))})
     return store.read("changes")
 
 
@@ -186,7 +181,8 @@ def upsert_partition_rewrite(
         return store.read_with_partition(READINGS).groupBy("month").agg(F.count("*").alias(name))
 
     before, old_folders = month_sizes("rows_before"), store.partitions(READINGS)
-    store.commit(merge_into_months(store, read_updates(spark, data_dir)))
+    with scratch_scope(spark):
+        store.commit(merge_into_months(store, read_updates(spark, data_dir)))
     after, new_folders = month_sizes("rows_after"), store.partitions(READINGS)
 
     rewritten = [month for month in new_folders if new_folders[month] != old_folders.get(month)]
@@ -199,9 +195,10 @@ def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     This is a recovery drill. The first start stops with a load written but not recorded, the
     second finishes all loads, and the third finds nothing to do. The starts share only what is
-    in storage, and the result is that of an uninterrupted run.
+    in storage, and the result is that of an uninterrupted run. So it is if the job is run again
+    on the same ``output_dir`` after further updates were logged, however late.
     """
-    path = readings_store(spark, data_dir, output_dir).path
+    path = changing_readings_store(spark, data_dir, output_dir).path
 
     def start() -> MonthlyLoader:
         return MonthlyLoader(TableStore(spark, path), read_updates(spark, data_dir))
@@ -217,7 +214,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.count_if(F.col("time").isNull()).alias("null_time_rows"),
         F.count("tavg").alias("tavg_count"),
     )
-    loads = loader.loads().groupBy("station").agg(F.count("*").alias("loads"))
+    loads = loader.loads().groupBy("station").agg(F.count_distinct("month").alias("loads"))
     return sizes.join(loads, "station", "left").fillna(0)
 
 

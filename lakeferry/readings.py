@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from lakeferry.sources.tables import SCHEMAS, read_table, table_path
 
 READINGS = "readings"
 
+_BUCKETS, _MOST_BUCKETS = "station buckets", 1024
+
 KEY = ("station", "time")
 MEASURES = ("tavg", "tmin", "tmax", "prcp")
 COLUMNS = (*KEY, *MEASURES)
@@ -63,23 +66,51 @@ def readings_store(
     return store
 
 
+def changing_readings_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int | None = None
+) -> TableStore:
+    """A ``readings_store`` for many small merges, whose rows keep the update that supplied them.
+
+    It is cut by month and into ``buckets`` of stations. Their default grows as the root of the
+    rows, which balances the number of folders against the rows that one correction rewrites.
+    """
+    store = TableStore(spark, output_dir)
+    if READINGS not in store:
+        schema = f"{SCHEMAS['lake_readings']}, arrived_at timestamp_ntz, update_id bigint"
+        rows = spark.read.schema(schema).parquet(table_path(data_dir, "lake_readings"))
+        buckets = buckets or min(math.isqrt(rows.count() // 25_000) + 1, _MOST_BUCKETS)
+        store.commit({READINGS: Replace(rows, _by_month_and_station(buckets))}, {_BUCKETS: buckets})
+    return store
+
+
 def by_month() -> Partitioning:
     """One folder per month of the key's day."""
     return Partitioning("month", month_label(F.col("time")))
 
 
-def merge_into_months(
-    store: TableStore, updates: DataFrame, keep_newer: bool = False
-) -> dict[str, Change]:
-    """The change that merges ``updates``, reading and rewriting only the months that they touch.
+def _by_month_and_station(buckets: int) -> Partitioning:
+    bucket = F.pmod(F.xxhash64("station"), F.lit(buckets))
+    return Partitioning("part", F.concat_ws("_", by_month().value, bucket), writers=1)
 
-    Readings that aren't stored by month yet are laid out that way by their first merge.
-    """
-    months = by_month()
-    laid_out = store.partitioning(READINGS) is not None
-    stored = store.read(READINGS, months.touched_by(updates) if laid_out else None)
+
+def merge_into_months(store: TableStore, updates: DataFrame) -> dict[str, Change]:
+    """The change that merges ``updates`` into readings stored ``by_month``."""
+    return _merge_into_touched(store, updates, by_month(), keep_newer=False)
+
+
+def merge_in_any_order(store: TableStore, updates: DataFrame) -> dict[str, Change]:
+    """The change that merges into a ``changing_readings_store``; a late, older update loses."""
+    parts = _by_month_and_station(store.marks[_BUCKETS])
+    return _merge_into_touched(store, updates, parts, keep_newer=True)
+
+
+def _merge_into_touched(
+    store: TableStore, updates: DataFrame, parts: Partitioning, keep_newer: bool
+) -> dict[str, Change]:
+    """Only the parts that the updates fall in are read and rewritten."""
+    stored = store.read(READINGS, parts.touched_by(updates))
     merged = merge_latest(stored, updates, KEY, ARRIVAL, keep_newer)
-    return {READINGS: ReplacePartitions(merged, months) if laid_out else Replace(merged, months)}
+    return {READINGS: ReplacePartitions(merged, parts)}
 
 
 def observed_at() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,29 @@ class Database:
         else:
             logger.warning("%s is taken by another table, so %s stays unregistered", name, folder)
 
+    def declare_partitions(
+        self, table: str, columns: str, root: str, partition: str, folders: Mapping[str, str]
+    ) -> None:
+        """Declare ``table`` over one folder for each value of ``partition``, as far as it isn't."""
+        name, by = quoted(self.name, table), quoted(partition)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {by} string) USING PARQUET"
+            f" PARTITIONED BY ({by}) LOCATION {string_literal(root)}"
+        )
+        places = " ".join(
+            f"PARTITION ({by} = {string_literal(value)}) LOCATION {string_literal(folder)}"
+            for value, folder in folders.items()
+        )
+        if places:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+
     def declare_view(self, view: str, query: str) -> None:
-        """Make ``view`` stand for ``query``."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.name, view)} AS {query}")
+        """Make ``view`` stand for ``query``, whatever columns that has when it is run."""
+        name = quoted(self.name, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
+
+    def __contains__(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(quoted(self.name, table))
 
     def drop_table(self, table: str) -> None:
         """Forget an external table. Its files stay; any other kind of table is refused."""

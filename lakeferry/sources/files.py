@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+
+from lakeferry.session import default_settings
+
+_CALLS_AT_ONCE, _ROWS_AT_ONCE = 8, 4096
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,12 +27,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """``qualified``, with special characters escaped as in a URI."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def escape_pattern(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take as wildcards."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -36,6 +38,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the wildcards in ``pattern``."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """Scan exactly ``paths``. Left to itself, Spark would spend a task on listing each."""
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return reader.load(list(map(escape_pattern, paths)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -73,12 +87,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, unless ``target`` is taken."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
-    if file_system.exists(new):
-        raise FileExistsError(target)
-    if not file_system.rename(old, new):
-        raise OSError(f"could not rename {source} to {target}")
+    Volume(spark, source).rename(source, target)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -87,6 +96,52 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def for_each(paths: DataFrame, action: Callable[[Row], None]) -> None:
+    """Make a few calls to storage for each row of ``paths``, several rows at a time.
+
+    Spark's writers choose their own names, and only this process can reach Hadoop from Python.
+    Like Spark's own commit of a write, this handles names and never the data.
+    """
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        for rows in batched(paths.toLocalIterator(), _ROWS_AT_ONCE):
+            list(pool.map(action, rows))
+
+
+class Volume:
+    """The file system that holds ``root``, looked up once for many calls."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._file_system, _ = _locate(spark, root)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._known_folders: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._file_system.exists(self._path(path))
+
+    def only_file(self, folder: str) -> str:
+        """The path of the one file in ``folder``."""
+        (status,) = self._file_system.listStatus(self._path(folder))
+        return status.getPath().toString()
+
+    def rename(self, source: str, target: str) -> None:
+        """Rename a file or folder, unless ``target`` is taken. Missing parents are created."""
+        new, parent = self._path(target), target.rpartition("/")[0]
+        if parent not in self._known_folders:
+            self._file_system.mkdirs(new.getParent())
+            self._known_folders.add(parent)
+        if self._file_system.exists(new):
+            raise FileExistsError(target)
+        if not self._file_system.rename(self._path(source), new):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder, writing over a file at ``target``."""
+        system, old, new = self._file_system, self._path(source), self._path(target)
+        self._utilities.copy(system, old, system, new, False, True, system.getConf())
+
+
 class TemporaryFolder:
     """A new folder of unique name in ``parent``. It goes with the application at the latest."""
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -38,25 +39,23 @@ logger = logging.getLogger(__name__)
 
 _UNPARTITIONED = ""
 
-# A partition is spread over up to this many tasks even before adaptive execution finds it large.
-_WRITERS_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class Partitioning:
     """How a table is cut into folders.
 
     ``value`` must follow from the merge key, or a merge would miss a match in another folder.
-    It must never be null, and have a bounded range of plain values, such as months or shards.
+    It must never be null, and have a bounded range of plain values, such as months.
 
     To ``rebalance`` is to shuffle the rows first, which gives a small partition few files and
-    shares a large one among many tasks. With only a few partitions that isn't worth its cost.
+    shares a large one among many tasks: up to ``writers`` in any case, and more if adaptive
+    execution finds it large. With only a few partitions that isn't worth its cost.
     """
 
     name: str
     value: Column
-    sort_by: Sequence[str] = ()
     rebalance: bool = True
+    writers: int = 4
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
@@ -109,18 +108,12 @@ class TableStore:
         self.path = files.qualified(spark, path or scratch_path(spark, "store"))
         self._records = f"{self.path}/_records"
         self._record = {"version": 0, "marks": {}, "tables": {}}
-        published = [n for n in files.list_names(spark, self._records) if n.endswith(".json")]
-        if published:
-            self._record = self._read_record(published[-1])
+        if version := self._latest_version():
+            self._record = self._read_record(f"{version:08d}.json")
 
     def __contains__(self, table: str) -> bool:
         return table in self._record["tables"]
 
-    @property
-    def tables(self) -> list[str]:
-        """The names of all tables."""
-        return list(self._record["tables"])
-
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -135,11 +128,9 @@ class TableStore:
         """The columns of ``table``."""
         return StructType.fromJson(self._record["tables"][table]["schema"])
 
-    def partitioning(self, table: str) -> Partitioning | None:
-        """How ``table`` is cut, in terms of the column that ``read_with_partition`` adds."""
-        entry = self._record["tables"][table]
-        name = entry["partitioned_by"]
-        return Partitioning(name, F.col(name), entry["sorted_by"]) if name else None
+    def partition_column(self, table: str) -> str | None:
+        """The name by which ``table`` is cut into folders, if it is."""
+        return self._record["tables"][table]["partitioned_by"]
 
     def partitions(self, table: str) -> dict[str, list[str]]:
         """The folders of each partition of ``table``."""
@@ -173,7 +164,7 @@ class TableStore:
         self, table: str, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Like ``read``, with each row's partition in one more column, as text."""
-        schema = self.schema(table).add(self.partitioning(table).name, "string")
+        schema = self.schema(table).add(self.partition_column(table), "string")
         by_write = defaultdict(list)
         for folder in self.folders(table, partitions):
             by_write[folder.rpartition("/")[0]].append(files.escape_pattern(folder))
@@ -209,15 +200,15 @@ class TableStore:
             "marks": {**self.marks, **(marks or {})},
             "tables": {**self._record["tables"], **{t: w.result() for t, w in writes.items()}},
         }
-        draft = f"{attempt}.draft"
+        draft = f"drafts/{attempt}.json"
         files.write_text(self.spark, f"{self._records}/{draft}", json.dumps(record, indent=1))
         return draft
 
     def drafts(self) -> list[str]:
         """Drafts on top of the current version that were written whole but never published."""
-        names = files.list_names(self.spark, self._records)
+        names = files.list_names(self.spark, f"{self._records}/drafts")
         prefix = f"{self.version + 1:08d}-"
-        return [name for name in names if name.startswith(prefix) and name.endswith(".draft")]
+        return [f"drafts/{n}" for n in names if n.startswith(prefix) and n.endswith(".json")]
 
     def publish(self, draft: str) -> None:
         """Show a draft to readers. Raises ``FileExistsError`` if another writer came first."""
@@ -227,14 +218,25 @@ class TableStore:
         self._record = record
         logger.info("published version %d of %s", self.version, self.path)
 
+    def _latest_version(self) -> int:
+        """Versions count up from 1, so a binary search finds the last without listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, f"{self._records}/{version:08d}.json")
+
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_absent)
+
     def _read_record(self, name: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{self._records}/{name}"))
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema(table))
-        reader = self.spark.read.schema(self.schema(table))
-        return reader.parquet(*map(files.escape_pattern, folders))
+        reader = self.spark.read.format("parquet").schema(self.schema(table))
+        return files.load_paths(self.spark, reader, folders)
 
     def _write(self, table: str, change: Change, attempt: str) -> dict:
         """Carry out one change and return the table's entry for the next record."""
@@ -258,7 +260,6 @@ def _entry(schema: StructType, partitioning: Partitioning | None, folders: dict)
     return {
         "schema": schema.jsonValue(),
         "partitioned_by": partitioning.name if partitioning else None,
-        "sorted_by": list(partitioning.sort_by) if partitioning else [],
         "folders": folders,
     }
 
@@ -284,8 +285,8 @@ def _write_rows(rows: DataFrame, partitioning: Partitioning | None, folder: str)
     name = partitioning.name
     rows = rows.withColumn(name, partitioning.value)
     if partitioning.rebalance:
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % partitioning.writers)
         rows = salted.hint("rebalance", name, "_salt").drop("_salt")
-    rows.sortWithinPartitions(name, *partitioning.sort_by).write.partitionBy(name).parquet(folder)
+    rows.write.partitionBy(name).parquet(folder)
     written = (n for n in files.list_names(rows.sparkSession, folder) if n.startswith(f"{name}="))
     return {child.removeprefix(f"{name}="): f"{folder}/{child}" for child in written}

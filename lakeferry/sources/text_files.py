@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lakeferry.functions.stored_names import path_of_uri
 from lakeferry.sources import files
 from lakeferry.sources.scratch import materialize
 
-_LONGEST_FILE_NAME = 255
-
 
 def _file_columns() -> list[Column]:
     """The scanned file's ``path``, and its ``modified_at`` in UTC."""
-    # Spark gives the path as a URI, in which a plus sign is no space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = path_of_uri(F.col("_metadata.file_path"))
     modified_at = F.timestamp_add(
         "MICROSECOND",
         F.unix_micros("_metadata.file_modification_time"),
@@ -30,13 +31,23 @@ def file_id() -> Column:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``modified_at`` of each non-empty file at ``path``, without opening any."""
-    return spark.read.format("binaryFile").load(path).where("length > 0").select(*_file_columns())
+    """The ``path`` and ``modified_at`` of each non-empty file at or below ``path``, unopened."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listed.where("length > 0").select(*_file_columns())
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each ``line`` of the files at ``path``, unsplit, with the file and block that it is from."""
-    return reader.text(path).select(
+    return _placed_lines(reader.text(path, recursiveFileLookup=True))
+
+
+def scan_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``scan_text`` for just the given files, of which there may be none."""
+    return _placed_lines(files.load_paths(spark, spark.read.format("text"), paths))
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    return text.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
@@ -60,44 +71,36 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, root: str, file_name: str) -> DataFrame:
-    """The whole text, ``doc``, of every file below ``root`` whose name matches ``file_name``."""
-    reader = spark.read.options(pathGlobFilter=file_name, recursiveFileLookup=True)
-    texts = reader.text(files.escape_pattern(root), wholetext=True)
+    """The whole text, ``doc``, of the file ``root`` or of all below it that match ``file_name``."""
+    # Wildcards reach the folders whose names start with _ or a dot, which a recursive read skips.
+    level = files.escape_pattern(root)
+    patterns = [] if files.matches(spark, f"{level}/*") else [level]
+    while files.matches(spark, f"{level}/*"):
+        patterns += [f"{level}/{file_name}"] * files.matches(spark, f"{level}/{file_name}")
+        level += "/*"
+    texts = spark.read.text(patterns, wholetext=True)
     return texts.select(*_file_columns(), F.col("value").alias("doc"))
 
 
-def _storable_name(name: Column) -> Column:
-    """``name``, or a hash of it if it could leave the root, be hidden or be no valid name."""
-    unsafe = name.rlike(r"\A[._]|[:\\\p{Cntrl}]") | (F.octet_length(name) > _LONGEST_FILE_NAME)
-    return F.when(unsafe, F.sha2(name, 256)).otherwise(name)
-
-
-def write_documents(documents: DataFrame, root: str) -> None:
-    """Write each ``doc`` to its distinct ``path`` below ``root``, over any earlier version.
+def write_files(lines: DataFrame, root: str) -> None:
+    """Write each ``line``, by ``line_no``, to the file at ``root`` plus its ``path``.
 
-    Spark's writers choose file names themselves, so the executors write these files directly.
-    Each is renamed into place when complete, which also makes a retried task harmless.
+    The executors write the files through Hadoop, and they are then given their names. A file that
+    exists is written over.
     """
-    spark = documents.sparkSession
-    root_uri = files.uri(spark, root)
-    files.create_folder(spark, root)
-
-    # Defined here so that it travels to the executors by value, without this package.
-    def write(rows):
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
-        file_system, base = FileSystem.from_uri(root_uri)
-        for path, text in rows:
-            target = posixpath.join(base, path.lstrip("/"))
-            folder = posixpath.dirname(target)
-            partial = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(partial) as stream:
-                stream.write(text.encode())
-            file_system.move(partial, target)
-
-    safe_path = F.array_join(F.transform(F.split("path", "/"), _storable_name), "/")
-    documents.select(safe_path, "doc").foreachPartition(write)
+    spark = lines.sparkSession
+    lines = materialize(lines.select("path", "line_no", "line"), "lines")
+    lines = lines.withColumn("file", F.sha2("path", 256))
+    volume = files.Volume(spark, root)
+
+    with closing(files.TemporaryFolder(spark, root)) as unnamed:
+
+        def give_name(file: Row) -> None:
+            source, target = volume.only_file(f"{unnamed.path}/f/file={file[0]}"), root + file[1]
+            (volume.copy if volume.exists(target) else volume.rename)(source, target)
+
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = lines.repartition(tasks, "file").sortWithinPartitions("file", "line_no")
+        writer = ordered.select("file", "line").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file").text(f"{unnamed.path}/f", compression="none")
+        files.for_each(lines.select("file", "path").distinct(), give_name)

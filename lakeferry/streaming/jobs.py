@@ -2,7 +2,8 @@
 
 Each replays an input table as a stream of several batches, stopping after every batch and
 resuming from saved progress. It returns the stored table at the end, which is the same however
-the rows were cut into batches or ordered.
+the rows were cut into batches or ordered. Run again on the same ``output_dir``, it streams only
+the rows that the table has gained.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from lakeferry.catalog.model import Catalog, catalog_store
 from lakeferry.lake.layouts import WEATHER_LAYOUT
 from lakeferry.lake.loader import Lake
 from lakeferry.lake.runs import TABLE
+from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.store import Change, TableStore
 from lakeferry.sources.tables import read_table
 from lakeferry.streaming import merges
@@ -24,12 +27,12 @@ from lakeferry.streaming.runner import replay
 def stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the readings current from a stream of updates; each row names its ``update_id``.
 
-    Every batch is merged into the months that it touches. A late, older update never overwrites a
-    newer one, and a replayed batch inserts nothing again.
+    Every batch is merged into just the months and buckets of stations that it touches. A late,
+    older update never overwrites a newer one, and a replayed batch inserts nothing again.
     """
-    origin = ["arrived_at timestamp_ntz", "update_id bigint"]
-    store = readings.readings_store(spark, data_dir, output_dir, further_columns=origin)
-    store = replay(readings.read_updates(spark, data_dir), store, merges.merge_updates)
+    store = readings.changing_readings_store(spark, data_dir, output_dir)
+    updates = readings.read_updates(spark, data_dir)
+    store = replay(updates, "update_id", store, readings.merge_in_any_order)
     return store.read(readings.READINGS).drop("arrived_at")
 
 
@@ -37,9 +40,8 @@ def stream_drop_resent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive each different delivered reading once, however often files send it again."""
-    updates = readings.read_updates(spark, data_dir).select(*readings.COLUMNS)
-    store = TableStore(spark, output_dir)
-    store = replay(updates, store, merges.archive_readings, prepare=merges.unseen_readings)
+    updates, store = readings.read_updates(spark, data_dir), TableStore(spark, output_dir)
+    store = replay(updates, "update_id", store, merges.archive_readings, merges.unseen_readings)
     return store.read(merges.ARCHIVE)
 
 
@@ -48,7 +50,7 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count deliveries by hour of arrival: rows, senders, missing keys and empty rows."""
     updates = readings.read_updates(spark, data_dir)
-    store = replay(updates, TableStore(spark, output_dir), merges.count_deliveries)
+    store = replay(updates, "update_id", TableStore(spark, output_dir), merges.count_deliveries)
     return store.read(merges.HOURS)
 
 
@@ -57,16 +59,17 @@ def stream_landed_files(
 ) -> DataFrame:
     """Merge each landed weather file into its table as it is reported; the newest file wins.
 
-    The stream carries the notices of landing. Each batch fetches its files' lines, so files stay
-    whole without ever being packed into one row.
+    A batch brings whole files as one row per line, and rewrites only the tables of those files.
     """
     files = read_table(spark, data_dir, "landed_files")
     lines = read_table(spark, data_dir, "landed_lines")
 
     def merge(store: TableStore, landed: DataFrame) -> dict[str, Change]:
-        return Lake(store, WEATHER_LAYOUT).newest_wins(landed, lines)
+        notices = landed.select(*files.columns).distinct()
+        return Lake(store, WEATHER_LAYOUT).newest_wins(notices, landed.select(*lines.columns))
 
-    store = replay(files, TableStore(spark, output_dir), merge)
+    contents = union_all([files, lookup_join(lines, files, ["file_id"])])
+    store = replay(contents, "file_id", TableStore(spark, output_dir), merge, together=True)
     rows = Lake(store, WEATHER_LAYOUT).rows()
     return rows.select(*TABLE, *readings.CSV_COLUMNS, "file_id", "line_no")
 
@@ -79,7 +82,8 @@ def stream_register_tables(
     A table ends up with its earliest usable message. Unusable messages are quarantined.
     """
     messages = read_table(spark, data_dir, "result_messages")
-    store = replay(messages, catalog_store(spark, data_dir, output_dir), merges.register_tables)
+    store = catalog_store(spark, data_dir, output_dir)
+    store = replay(messages, "message_id", store, merges.register_tables)
     return registered_tables(Catalog.stored(store))
 
 
@@ -91,5 +95,5 @@ def stream_people_skills(
     Redeliveries are dropped across batches too, and rejects are quarantined.
     """
     documents = read_table(spark, data_dir, "people_docs")
-    store = replay(documents, TableStore(spark, output_dir), people.append_skills)
+    store = replay(documents, "doc_id", TableStore(spark, output_dir), people.append_skills)
     return store.read(people.SKILLS)

@@ -24,5 +24,8 @@ def watch_landing_area(
     def merge(store: TableStore, scan: DataFrame) -> dict[str, Change]:
         return Lake(store, lake.layout).newest_wins(*files_and_lines(scan))
 
+    def finish(store: TableStore) -> None:
+        Lake(store).finish_load()
+
     lines = scan_text(file_watcher(lake.store.spark, files_per_batch), staged_files(root))
-    return start_merging(lines, lake.store.path, merge, every)
+    return start_merging(lines, lake.store.path, merge, every, after_commit=finish)

@@ -18,14 +18,6 @@ from lakeferry.sources.store import Append, Change, Partitioning, Replace, Table
 ARCHIVE, HOURS, SENDERS = "archive", "hours", "senders"
 
 
-def merge_updates(store: TableStore, updates: DataFrame) -> dict[str, Change]:
-    """Upsert readings, so that a late, older update never overwrites a newer one.
-
-    For this the stored rows keep the arrival and the id of the update that supplied them.
-    """
-    return readings.merge_into_months(store, updates, keep_newer=True)
-
-
 def unseen_readings(updates: DataFrame) -> DataFrame:
     """Each different reading of a stream once. Here, unlike in a merge, null equals null."""
     # A stream's state compares bytes, so -0.0 and every NaN must first take their usual form.

@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lakeferry.operators.joins import lookup_join
 from lakeferry.session import default_settings
 from lakeferry.sources import files
 from lakeferry.sources.scratch import scratch_scope
@@ -35,7 +36,11 @@ def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> Dat
 
 
 def start_merging(
-    stream: DataFrame, store_path: str, merge: BatchMerge, every: str | None = None
+    stream: DataFrame,
+    store_path: str,
+    merge: BatchMerge,
+    every: str | None = None,
+    after_commit: Callable[[TableStore], None] = lambda store: None,
 ) -> StreamingQuery:
     """Start merging ``stream`` into a store, from where the last start on that store left off.
 
@@ -52,6 +57,7 @@ def start_merging(
             # Spark offers a batch again if it stopped between the commit and noting its progress.
             # The rows are stored already, but must still flow for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
+        after_commit(store)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
@@ -61,38 +67,52 @@ def start_merging(
 
 def replay(
     table: DataFrame,
+    identifier: str,
     store: TableStore,
     merge: BatchMerge,
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    together: bool = False,
     parts: int = 3,
 ) -> TableStore:
-    """Stream a table that has piled up into ``store``, and return the store as it is afterwards.
+    """Stream the rows of ``table`` that ``store`` hasn't been sent, and return it afterwards.
 
-    The table is cut into ``parts`` without regard to time. One part after another is delivered
-    to a watched folder. The stream stops after each and resumes from its saved progress, so the
-    replay can itself be stopped at any point and run again.
+    Rows are known by their ``identifier``. The new ones are cut into ``parts`` without regard to
+    time; rows with one identifier stay in one part if they belong ``together``. One part after
+    another is delivered to a watched folder. The stream stops after each and resumes from its saved
+    progress, so a replay can be stopped at any point, and run again whenever the table has grown.
 
     ``prepare`` transforms the stream before its batches are merged, and may keep state.
     """
-    spark = table.sparkSession
-    waiting, inbox = f"{store.path}/feed/waiting", f"{store.path}/feed/inbox"
-    if not files.exists(spark, waiting):
-        cutting = f"{waiting}-{uuid.uuid4().hex[:8]}"
-        dealt = table.withColumn("part", F.monotonically_increasing_id() % parts)
-        dealt.write.partitionBy("part").parquet(cutting)
-        files.rename(spark, cutting, waiting)
+    spark, feed = table.sparkSession, f"{store.path}/feed"
+    inbox, waiting = f"{feed}/inbox", f"{feed}/waiting"
     files.create_folder(spark, inbox)
 
-    def catch_up() -> None:
-        reader = file_watcher(spark).schema(table.schema).option("recursiveFileLookup", True)
-        start_merging(prepare(reader.parquet(inbox)), store.path, merge).awaitTermination()
+    def delivered(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
 
-    undelivered = [name for name in files.list_names(spark, waiting) if name.startswith("part=")]
-    for part in undelivered:
-        files.rename(spark, f"{waiting}/{part}", f"{inbox}/{part}")
-        catch_up()
-    if not undelivered:
+    def catch_up() -> None:
+        start_merging(prepare(delivered(file_watcher(spark))), store.path, merge).awaitTermination()
+
+    def deliver_waiting_parts() -> None:
+        for cut in files.list_names(spark, waiting):
+            for part in files.list_names(spark, f"{waiting}/{cut}"):
+                if part.startswith("part="):
+                    files.rename(spark, f"{waiting}/{cut}/{part}", f"{inbox}/{cut}/{part}")
+                    catch_up()
+
+    unsent = table
+    deliver_waiting_parts()
+    if files.list_names(spark, inbox):
         catch_up()
+        sent = delivered(spark.read).select(identifier).distinct()
+        unsent = lookup_join(table, sent, [identifier], "left_anti")
+
+    # A cut waits under its name only once it is whole.
+    cut, turn = uuid.uuid4().hex, identifier if together else F.monotonically_increasing_id()
+    dealt = unsent.withColumn("part", F.pmod(turn, F.lit(parts)))
+    dealt.write.partitionBy("part").parquet(f"{feed}/cutting/{cut}")
+    files.rename(spark, f"{feed}/cutting/{cut}", f"{waiting}/{cut}")
+    deliver_waiting_parts()
 
     store = TableStore(spark, store.path)
     if LAST_BATCH not in store.marks:

@@ -119,7 +119,7 @@ def landed_files(folder: str) -> Iterator[tuple[int, tuple[str, str, str], str |
         segments = (file.input_path_prefix or "weather-external/staging/weather").split("/")
         table_name = "_".join((file.file_name or "Bangalore.csv").split(".")[:-1])
         header = lines[file.file_id].pop(1, None)
-        rows = [line for _, line in sorted(lines[file.file_id].items()) if line]
+        rows = [line for _, line in sorted(lines[file.file_id].items())]
         yield file.file_id, (segments[0], segments[-1], table_name), header, rows
 
 
@@ -131,16 +131,38 @@ def _unique_names(names: list[str | None]) -> list[str]:
     ]
 
 
+_WIDER = {
+    "int": ["int", "bigint", "double"],
+    "bigint": ["bigint", "double"],
+    "date": ["date", "timestamp"],
+}
+
+
+def widest(kind: str) -> str:
+    """The widest type that a column of this one may grow into. ``Lake`` holds values in it."""
+    return _WIDER.get(kind, [kind])[-1]
+
+
+def _narrowest(kinds: list[str], texts: list[str]) -> str:
+    return next(kind for kind in kinds if all(read_value(t, kind) is not None for t in texts))
+
+
 class Lake:
-    """All files in a folder, loaded in turn with the weather columns or with inferred ones."""
+    """All files in a folder, loaded in turn with the weather columns or with inferred ones.
+
+    ``rows_after`` has the rows of each loaded file's table just after that file.
+    """
 
     def __init__(self, folder: str, inferred: bool):
         self.inferred, self.tables, self.columns, self.outcomes = inferred, {}, {}, []
+        self.rows_after = {}
         for file_id, name, header, lines in landed_files(folder):
             outcome = "merged" if name in self.tables else "created"
             reason, good, bad = self._load(name, header, lines)
             outcome = "refused" if reason else outcome
             self.outcomes.append((file_id, *name, outcome, reason, good, bad))
+            if not reason:
+                self.rows_after[file_id] = self.tables[name].rows()
 
     def _load(
         self, name: tuple, header: str | None, lines: list[str]
@@ -150,7 +172,7 @@ class Lake:
         if header is None:
             return "no_header", 0, 0
         names = split_fields(header)
-        rows = [split_fields(line) for line in lines if line != header]
+        rows = [split_fields(line) for line in lines if line not in (header, "")]
         rows = [row for row in rows if len(row) == len(names)]
         columns = WEATHER_COLUMNS
         if self.inferred:
@@ -164,14 +186,19 @@ class Lake:
         if any(found.count(n) > 1 for n in wanted):
             return "repeated_columns", 0, 0
 
-        batch = []
+        batch, accepted = [], []
+        choices = [_WIDER.get(kind, [kind]) for _, kind in columns]
         for row in rows:
             texts = [row[found.index(n)] for n in wanted]
-            values = [read_value(text, kind) for text, (_, kind) in zip(texts, columns)]
+            values = [read_value(text, kinds[-1]) for text, kinds in zip(texts, choices)]
             if values.count(None) == texts.count(None):
                 batch.append((values[wanted.index("time")], tuple(values)))
-        self.columns[name] = columns
-        merged = self.tables.setdefault(name, Table()).merge(batch)
+                accepted.append(texts)
+        if merged := self.tables.setdefault(name, Table()).merge(batch):
+            self.columns[name] = [
+                (column, _narrowest(kinds, [texts[i] for texts in accepted if texts[i]]))
+                for i, ((column, _), kinds) in enumerate(zip(columns, choices))
+            ]
         return None if merged else "ambiguous_keys", len(batch), len(lines) - len(batch)
 
 

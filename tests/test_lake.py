@@ -5,17 +5,31 @@ from __future__ import annotations
 import datetime
 import json
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeferry.catalog.messages import register_messages, registered_tables
 from lakeferry.catalog.model import Catalog
+from lakeferry.lake.landing import load_landing_area
 from lakeferry.lake.layouts import WEATHER_LAYOUT, InferredLayout
 from lakeferry.lake.loader import Lake, LayoutError, UnknownTableError
 from lakeferry.plans import ingest
+from lakeferry.sources.files import Volume
 from lakeferry.sources.store import TableStore
 from tests import brute_force
-from tests.support import assert_same_rows, at, rows_of, write_tables
+from tests.support import assert_same_rows, at, data_files, read_rows, rows_of, write_tables
+
+HEADER = "time,tavg,tmin,tmax,prcp"
+
+
+def landed(folder, *files: tuple, **others) -> str:
+    """Tables that hold ``files``, each given as its id, its name in box/gauges and its lines."""
+    return write_tables(
+        folder,
+        landed_files=[(i, at(24 * 20 * i), None, "box/gauges", name) for i, name, *_ in files],
+        landed_lines=[(i, *line) for i, _, *lines in files for line in enumerate(lines, start=1)],
+        **others,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -42,14 +56,14 @@ def test_each_file_gets_one_outcome_however_often_it_is_offered(
     store = loaded[0].store
 
     assert_same_rows(ingest.ingest_file_outcomes(spark, data_dir, store.path), one_by_one.outcomes)
-    assert TableStore(spark, store.path).folders("rows") == store.folders("rows")
+    assert TableStore(spark, store.path).version == store.version
 
 
 def test_the_quarantine_has_every_refused_file_and_bad_line(loaded, one_by_one):
     quarantine = rows_of(loaded[0].quarantine())
 
     files = [(entry.file_id, entry.reason) for entry in quarantine if entry.line_no is None]
-    lines = [(entry.file_id,) for entry in quarantine if entry.line and entry.reason]
+    lines = [(entry.file_id,) for entry in quarantine if entry.line is not None and entry.reason]
     assert_same_rows(files, [(i, reason) for i, *_, reason, _, _ in one_by_one.outcomes if reason])
     assert_same_rows(lines, [(i,) for i, *_, bad in one_by_one.outcomes for _ in range(bad)])
 
@@ -76,6 +90,136 @@ def test_a_location_leads_to_its_own_table(loaded, one_by_one):
     assert_same_rows(table, one_by_one.tables[container, dataset, name].rows())
 
 
+def test_the_announced_folder_holds_just_the_table_and_other_loads_leave_it(spark, tmp_path):
+    root, tables = tmp_path / "lake", tmp_path / "lake/box/output/delta/gauges"
+    first = [(1, "Weir.csv", HEADER, "k,1,,,", "", "m,2,,,"), (2, "_Dry é.csv", HEADER)]
+    first += [(3, "Pier.csv", HEADER, "k,3,,,")]
+    ingest.ingest_landed_files(spark, landed(tmp_path / "first", *first), str(root))
+    untouched = data_files(tables / "Pier") | data_files(tables / "_Dry é")
+
+    later = [(4, "Weir.csv", HEADER, "k,4,,,"), (5, "Pier.csv", HEADER, "k,5,,,", "k,6,,,")]
+    ingest.ingest_landed_files(spark, landed(tmp_path / "later", *later), str(root))
+
+    weir, dry = (pq.read_table(list(data_files(tables / name))) for name in ("Weir", "_Dry é"))
+    assert weir.column_names == dry.column_names == HEADER.split(",") and not len(dry)
+    assert_same_rows(
+        spark.read.parquet(str(tables / "Weir")), [("k", 4, *[None] * 3), ("m", 2, *[None] * 3)]
+    )
+    assert untouched == data_files(tables / "Pier") | data_files(tables / "_Dry é")
+    assert_same_rows(
+        Lake(TableStore(spark, str(root))).quarantine(),
+        [(1, 3, "empty_line", ""), (5, None, "ambiguous_keys", None)],
+    )
+
+
+def test_a_load_that_stops_between_two_renames_is_completed(spark, tmp_path, monkeypatch):
+    root, rename = str(tmp_path / "lake"), Volume.rename
+    ingest.ingest_landed_files(spark, landed(tmp_path / "a", (1, "A.csv", HEADER, "k,1,,,")), root)
+    later = landed(tmp_path / "b", (2, "A.csv", HEADER, ",2,,,"), (3, "B.csv", HEADER, "k,3,,,"))
+
+    def rename_until_power_cut(volume: Volume, source: str, target: str) -> None:
+        if "/_staged/" in source:
+            raise OSError("power cut")
+        rename(volume, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Volume, "rename", rename_until_power_cut)
+        ingest.ingest_landed_files(spark, later, root)
+
+    rows = ingest.ingest_landed_files(spark, later, root).select("table_name", "tavg")
+    assert_same_rows(rows, [("A", 1), ("A", 2), ("B", 3)])
+
+
+def test_a_folder_that_the_lake_did_not_write_is_left_alone(spark, tmp_path):
+    foreign = tmp_path / "lake/box/output/delta/gauges/A/notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+
+    with pytest.raises(FileExistsError):
+        tables = landed(tmp_path / "tables", (1, "A.csv", HEADER))
+        ingest.ingest_landed_files(spark, tables, str(tmp_path / "lake"))
+
+    assert foreign.exists() and Lake(TableStore(spark, str(tmp_path / "lake"))).tables().isEmpty()
+
+
+def test_staging_runs_count_the_tables_month_by_month(spark, data_dir, tmp_path, one_by_one):
+    months = {f.file_id: f"{f.landed_at:%Y-%m}" for f in read_rows(data_dir, "landed_files")}
+    expected = {}
+    for file_id, *table, _, reason, _, _ in one_by_one.outcomes:
+        if not reason:
+            run, rows = (months[file_id], *table), one_by_one.rows_after[file_id]
+            sizes = len(rows), sum(row[3] is not None for row in rows)
+            expected[run] = (expected.get(run, [0])[0] + 1, *sizes)
+
+    counts = ingest.ingest_staging_runs(spark, data_dir, str(tmp_path))
+
+    assert_same_rows(counts, [(*run, *sizes) for run, sizes in expected.items()])
+    texts = [file.read_text() for file in sorted(tmp_path.glob("box/staging/odd/*/A_B.csv"))]
+    assert texts == [f"{HEADER}\nk,1,1,1,1\nm,2,2,2,2\n", f"{HEADER}\nm,2,2,2,2\nk,1,1,1,1\n"]
+    stored = data_files(tmp_path)
+    assert load_landing_area(Lake(TableStore(spark, str(tmp_path))), str(tmp_path)) == 0
+    assert data_files(tmp_path) == stored
+
+
+def test_published_names_read_the_folder_that_was_registered_first(spark, tmp_path):
+    area = "/box/output/delta/gauges"
+    tables = landed(
+        tmp_path,
+        (1, "Weir.csv", HEADER, "k,1,,,"),
+        (2, "WEIR.csv", HEADER, "k,1,,,", "m,1,,,"),
+        (3, "Moved.csv", HEADER),
+        (4, "Alias.csv", HEADER, "k,1,,,"),
+        catalog_schemas=[(1, "Gauges")],
+        catalog_tables=[(1, "moved", 1, "/elsewhere//"), (2, "ALIAS", 1, f"{area}/WEIR/")],
+    )
+
+    counts = ingest.published_table_counts(spark, tables, table="GAUGES.alias")
+
+    assert_same_rows(
+        counts,
+        [
+            (f"{area}/Weir", 1, f"{area}/Weir", 1),
+            (f"{area}/WEIR", 2, f"{area}/Weir", 1),
+            (f"{area}/Moved", 0, "/elsewhere", None),
+            (f"{area}/Alias", 1, f"{area}/WEIR", 2),
+        ],
+    )
+    assert spark.sql("SELECT COUNT(*) FROM gauges.ALIAS").first()[0] == 2
+
+
+def test_real_files_match_by_name_and_widen_their_table(spark, tmp_path):
+    tables = landed(
+        tmp_path / "tables",
+        (1, "Weir.csv", "time,tmin,tmax", "2020-01-01,1,30", "2020-01-02,2,31"),
+        (2, "Weir.csv", "tmax,TIME,tmin", "30.5,2020-01-02 00:00:00,3000000000", "9,2020-01-01"),
+        (3, "Weir.csv", "time,tmin,tmax", "2020-01-01,1,2,3", "2020-01-01,NA,2"),
+    )
+
+    (described,) = rows_of(ingest.csv_ingest(spark, tables, str(tmp_path / "lake")))
+
+    lake, day = Lake(TableStore(spark, str(tmp_path / "lake"))), datetime.datetime(2020, 1, 1)
+    assert described[5:] == (["timestamp", "bigint", "double"], 2, 3, 0, 3)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/lake{described.location}"),
+        [(day, 1, 30.0), (day.replace(day=2), 3_000_000_000, 30.5)],
+    )
+    assert "[tmax] float" in lake.messages().where("message_id = 2").first()["doc"]
+    assert_same_rows(
+        lake.quarantine().select("reason"), zip(["too_few_fields", "too_many_fields", "bad_value"])
+    )
+
+
+def test_generated_column_names_never_clash(spark, tmp_path):
+    files = [(1, "A.csv", "time,t,t,t1", "k,1,2,3"), (2, "B.csv", ",_c0,time", "1,2,k")]
+    tables = landed(tmp_path / "tables", *files)
+
+    assert ingest.ingest_first_load(spark, tables, str(tmp_path / "lake")).count() == 2
+
+    lake = Lake(TableStore(spark, str(tmp_path / "lake")))
+    assert lake.table("gauges", "a").first().asDict() == {"time": "k", "t_1": 1, "t2": 2, "t1": 3}
+    assert lake.table("gauges", "b").first().asDict() == {"_c__0": 1, "_c0": 2, "time": "k"}
+
+
 def test_a_lake_opens_only_with_its_own_layout(spark, loaded):
     assert Lake(loaded[0].store).layout == WEATHER_LAYOUT
     with pytest.raises(LayoutError, match="not InferredLayout"):
@@ -104,6 +248,7 @@ def test_run_parameters_pick_the_files_of_one_run(spark, tmp_path):
     rows = ingest.ingest_landed_files(spark, tables, file_name="Bangalore.csv")
 
     assert_same_rows(rows.select("table_name", "time"), [("Bangalore", "k0"), ("Bangalore", "k1")])
+    assert spark.sql("SELECT COUNT(*) FROM WEATHER.BANGALORE").first()[0] == 2
 
 
 def test_the_sql_side_can_register_the_result_messages(spark, loaded, one_by_one):
@@ -131,10 +276,10 @@ def test_files_of_any_layout_are_conformed_to_their_tables(spark, data_dir, tmp_
         assert table.lines_quarantined == sum(outcome[-1] for outcome in outcomes)
 
     stored = Lake(TableStore(spark, str(tmp_path)), InferredLayout()).rows()
-    texts = rows_of(stored.withColumn("cells", F.col("cells").cast("array<string>")))
-    kinds = {name: [kind for _, kind in columns] for name, columns in expected.columns.items()}
+    texts = rows_of(stored)
+    kinds = {t[:3]: list(map(brute_force.widest, t.column_types)) for t in described}
     assert_same_rows(
-        [(*row[:3], *map(brute_force.read_value, row.cells, kinds[row[:3]])) for row in texts],
+        [(*row[:3], *map(brute_force.read_value, row.texts, kinds[row[:3]])) for row in texts],
         [(*name, *row) for name, table in expected.tables.items() for row in table.rows()],
     )
 
@@ -172,7 +317,7 @@ def test_a_rerun_publishes_no_message_twice(spark, tmp_path):
     (entry,) = rows_of(TableStore(spark, str(tmp_path / "store")).read("manifest"))
     assert entry.published_at is not None
     assert json.loads(entry.message)["query"].startswith(
-        "CREATE EXTERNAL TABLE gauges.[It's] (time varchar(4096), [load max] float)"
+        "CREATE EXTERNAL TABLE [gauges].[It's] ([time] varchar(4096), [load max] float)"
         " WITH (LOCATION = '/box/output/delta/gauges/It''s',"
     )
 
@@ -189,3 +334,19 @@ def test_result_files_are_overwritten_and_stay_below_their_root(spark, tmp_path)
     assert all(line.startswith('  "') for line in text.splitlines()[1:-1])
     assert [root in path.parents for path in tmp_path.rglob("result.json")] == [True, True]
     assert_same_rows(saved.select("schema_name", "table_name"), [("é d", "New"), ("..", "New")])
+
+
+def test_result_paths_are_those_of_the_files_on_any_file_system(spark, tmp_path):
+    (tmp_path / "saved").mkdir()
+    mount = "fs.viewfs.mounttable.results.link./saved"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, (tmp_path / "saved").as_uri())
+    earlier = tmp_path / "saved/old/output/schema/kept/result.json"
+    earlier.parent.mkdir(parents=True)
+    earlier.write_text('{"path": "/wrong", "table_name": "Kept"}')
+    tables = write_tables(tmp_path / "tables", landed_files=[(1, at(0), None, "c/_raw", "T.csv")])
+
+    saved = ingest.save_result_files(spark, tables, "viewfs://results/saved")
+
+    assert (tmp_path / "saved/c/output/schema/_raw/result.json").is_file()
+    paths = ["/c/output/schema/_raw/result.json", "/old/output/schema/kept/result.json"]
+    assert_same_rows(saved.select("path", "table_name"), zip(paths, ["T", "Kept"]))

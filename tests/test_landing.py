@@ -18,7 +18,7 @@ from lakeferry.lake.loader import Lake
 from lakeferry.sources.store import TableStore
 from lakeferry.sources.text_files import number_lines, scan_text
 from lakeferry.streaming.landing import watch_landing_area
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, data_files, read_rows
 
 HEADER = "time,tavg,tmin,tmax,prcp"
 
@@ -73,7 +73,7 @@ def test_one_file_after_another_creates_merges_and_is_refused(spark, tmp_path, c
 
 def test_a_watcher_and_a_later_load_share_the_landing_area(spark, tmp_path, capsys):
     def lake() -> Lake:
-        return Lake(TableStore(spark, str(tmp_path / "lake")), WEATHER_LAYOUT, shards=64)
+        return Lake(TableStore(spark, str(tmp_path / "lake")), WEATHER_LAYOUT)
 
     area = tmp_path / "area"
     land(area, "box/staging/weather/A_B.csv", 400, HEADER, "k,2,,,", ",2,,,")
@@ -81,13 +81,13 @@ def test_a_watcher_and_a_later_load_share_the_landing_area(spark, tmp_path, caps
     watch_landing_area(lake(), str(area)).awaitTermination()
     land(area, "box/staging/weather/A.B.csv", 1, HEADER, "k,1,,,", "m,1,,,")
     main(["watch-area", str(tmp_path / "lake"), str(area)])
-    folders = set(lake().store.folders("rows"))
+    watched = data_files(tmp_path / "lake/box/output/delta/weather/A_B")
 
     land(area, "box/staging/weather/Other.csv", 401, HEADER, "k,4,,,")
     main(["load-area", str(tmp_path / "lake"), str(area), "--weather"])
 
     assert "| loaded|    1|" in capsys.readouterr().out
-    assert len(folders & set(lake().store.folders("rows"))) == 1
+    assert watched and watched.items() <= data_files(tmp_path / "lake").items()
     assert_same_rows(
         lake().rows().select("table_name", "time", "tavg"),
         [("A_B", "k", 2.0), ("A_B", None, 2.0), ("A_B", "m", 1.0), ("Other", "k", 4.0)],
@@ -109,11 +109,9 @@ def test_files_loaded_earlier_are_not_read_again(spark, tmp_path):
     # The damage is made up for the test: plain text under this name would fail any reader.
     land(area, "box/staging/weather/Old.gz", 1, "no longer compressed")
     land(area, "box/staging/weather/New.csv", 2, HEADER, "k,2,,,")
-    for _ in range(2):
-        load_landing_area(lake, str(area))
+    assert [load_landing_area(lake, str(area)) for _ in range(2)] == [1, 0]
 
     assert_same_rows(lake.rows().select("table_name", "tavg"), [("Old", 1.0), ("New", 2.0)])
-    assert lake.latest_runs().isEmpty()
 
 
 def test_jobs_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):

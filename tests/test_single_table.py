@@ -1,4 +1,4 @@
-"""A table in a folder of its own, loaded from CSV files by Spark's reader."""
+"""A single table, loaded from CSV files one delivery at a time."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from lakeferry.cli import main
-from lakeferry.lake.single_table import BAD_ROWS, MANIFEST, RepeatedKeyError, SingleTable
+from lakeferry.lake.single_table import BAD_LINES, MANIFEST, RepeatedKeyError, SingleTable
 from lakeferry.operators.conform import MissingColumnsError
 from lakeferry.operators.merge import AmbiguousMatchError
 from lakeferry.sources.store import TableStore
@@ -42,10 +42,8 @@ def test_later_deliveries_are_conformed_and_merged_or_refused(spark, tmp_path, c
     assert_same_rows(
         spark.table("RIVERS.WEIR"), [(first, None), (first, None), (second, 3.5), (None, 7.0)]
     )
-    assert_same_rows(
-        table.store.read(BAD_ROWS).drop("source"),
-        [(["level"], '{"LEVEL":"NA","note":"y","Time":"2020-01-02"}')],
-    )
+    bad_lines = table.store.read(BAD_LINES).drop("source")
+    assert_same_rows(bad_lines, [(3, "bad_value", "NA,y,2020-01-02")])
     assert_same_rows(table.store.read(MANIFEST).select("good_rows"), [(3,), (2,)])
 
 
@@ -64,12 +62,12 @@ def test_a_declared_schema_is_announced_in_the_sql_side_names(spark, csv_file):
     schema = "site tinyint, at timestamp_ntz, `max.level` decimal(12,3)"
     path = csv_file("site;at;max.level", "7;2024-03-31 02:30:00;1.25")
 
-    message = json.loads(table.load(path, schema, options={"sep": ";"}))
+    message = json.loads(table.load(path, schema, delimiter=";"))
 
     assert_same_rows(table.rows(), [(7, datetime.datetime(2024, 3, 31, 2, 30), Decimal("1.25"))])
     assert message["query"].startswith(
-        "CREATE EXTERNAL TABLE [tide gauges].Pier"
-        " (site smallint, at datetime2, [max.level] decimal(12,3))"
+        "CREATE EXTERNAL TABLE [tide gauges].[Pier]"
+        " ([site] smallint, [at] datetime2, [max.level] decimal(12,3))"
     )
 
 
@@ -81,18 +79,19 @@ def test_a_name_stays_with_the_table_that_took_it_first(spark, csv_file, caplog)
     assert "stays unregistered" in caplog.text
 
 
-def test_a_run_loads_its_file_into_the_folder_that_it_announces(spark, tmp_path, capsys):
-    staged = tmp_path / "box/staging/tides/Quay.[2].csv"
-    staged.parent.mkdir(parents=True)
-    staged.write_text("time,level\n01-01-1990,3\n")
-    load = ["load-table", f"{tmp_path}/{{container}}", "--input-path-prefix", "box/any/tides"]
+def test_each_file_is_read_under_its_own_header_and_ragged_lines_stay_out(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/1.csv").write_text("time,tmin,tmax\na,1,9\na,2.0\n")
+    (tmp_path / "in/2.csv").write_text("time,tmax,tmin\nb,9,1\nb,2,5,9,5\n")
+    load = ["load-table", str(tmp_path / "table"), "tides", "quay"]
 
-    main([*load, "--file-name", staged.name])
+    main([*load, str(tmp_path / "in")])
 
     location = json.loads(capsys.readouterr().out)["location"]
-    assert location == "/box/output/delta/tides/Quay_[2]"
-    assert_same_rows(TableStore(spark, f"{tmp_path}{location}").read("rows"), [("01-01-1990", 3)])
-    with pytest.raises(SystemExit, match="no_table_name"):
-        main([*load, "--file-name", "nodot"])
+    assert_same_rows(spark.read.parquet(location), [("a", 1, 9), ("b", 1, 9)])
+    assert_same_rows(
+        TableStore(spark, str(tmp_path / "table")).read(BAD_LINES).select("reason", "line"),
+        [("too_few_fields", "a,2.0"), ("too_many_fields", "b,2,5,9,5")],
+    )
     with pytest.raises(SystemExit, match="nothing to read at .*Absent.csv"):
-        main([*load, "--file-name", "Absent.csv"])
+        main([*load, str(tmp_path / "Absent.csv")])

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.lake.monthly import MonthlyLoader
-from lakeferry.readings import read_updates, readings_store
+from lakeferry.plans.merges import ingest_restart
+from lakeferry.readings import changing_readings_store, read_updates
 from lakeferry.sources.files import exists
 from lakeferry.sources.scratch import materialize, scratch_scope, shared_folder
 from lakeferry.sources.store import Append, Partitioning, Replace, ReplacePartitions, TableStore
-from lakeferry.sources.upkeep import compact, retired_folders
 from tests.support import assert_same_rows, at, data_files, write_tables
 
 
@@ -74,22 +74,11 @@ def test_partitions_are_replaced_alone_or_with_their_whole_table(spark):
     assert_same_rows(store.read("t"), [(7,)])
 
 
-def test_compaction_gathers_scattered_folders_and_removes_nothing(spark):
-    store, parity = TableStore(spark), Partitioning("odd", F.col("id") % 2)
-    for rows in (spark.range(2), spark.range(3, 4)):
-        store.commit({"whole": Append(rows), "cut": Append(rows, parity)})
-    whole, even = store.folders("whole"), store.folders("cut", {"0"})
-    second_cut = store.folders("cut", {"1"})[-1].removesuffix("/odd=1")
-    before = data_files(store.path)
-
-    assert compact(store, most_folders=1) == ["whole", "cut"]
-
-    assert_same_rows(store.read("whole"), [(0,), (1,), (3,)])
-    assert_same_rows(store.read("cut", {"1"}), [(1,), (3,)])
-    assert store.folders("cut", {"0"}) == even
-    assert retired_folders(store) == [*whole, second_cut]
-    assert before.items() <= data_files(store.path).items()
-    assert compact(store, most_folders=1) == []
+def test_a_store_opens_at_its_latest_version(spark):
+    store = TableStore(spark)
+    for version in range(10):
+        assert TableStore(spark, store.path).version == version
+        store.commit({})
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -119,10 +108,10 @@ def test_monthly_loads_take_effect_once_wherever_they_stop(spark, tmp_path):
     keyless = ("s", None, 1.0, None, None, None)
     updates = [(1, at(0), *keyless), (2, at(24 * 31), *keyless)]
     tables = write_tables(tmp_path / "tables", lake_readings=[keyless], reading_updates=updates)
-    path = readings_store(spark, tables, str(tmp_path / "store")).path
+    path = changing_readings_store(spark, tables, str(tmp_path / "store")).path
 
-    def start(folder: str = tables) -> MonthlyLoader:
-        return MonthlyLoader(TableStore(spark, path), read_updates(spark, folder))
+    def start() -> MonthlyLoader:
+        return MonthlyLoader(TableStore(spark, path), read_updates(spark, tables))
 
     draft = start().write_next_load()
     assert TableStore(spark, path).read("readings").count() == 1
@@ -136,5 +125,27 @@ def test_monthly_loads_take_effect_once_wherever_they_stop(spark, tmp_path):
     assert (loader.table().count(), loader.loads().count()) == (3, 2)
     assert data_files(path) == finished
 
-    with pytest.raises(ValueError, match="2024-01"):
-        start(write_tables(tmp_path / "late", reading_updates=[*updates, (3, at(1), *keyless)]))
+
+def test_late_updates_are_merged_once_and_only_into_their_own_parts(spark, tmp_path):
+    def update(number: int, hour: int, time: str | None) -> tuple:
+        return (number, at(hour), "s0", time, float(number), None, None, None)
+
+    days = ("01-01-2020", "01-02-2020")
+    stored = [(f"s{i}", day, 0.0, None, None, None) for i in range(8) for day in days]
+    on_time = [update(1, 5, days[0]), update(2, 24 * 31, days[0])]
+    late = [update(3, 9, days[0]), update(4, 9, None)]
+    first, grown = (
+        write_tables(tmp_path / str(len(updates)), lake_readings=stored, reading_updates=updates)
+        for updates in (on_time, on_time + late)
+    )
+    store = changing_readings_store(spark, first, str(tmp_path / "store"), buckets=3)
+
+    ingest_restart(spark, first, store.path)
+    counts = ingest_restart(spark, grown, store.path)
+
+    before, after = store.partitions("readings"), TableStore(spark, store.path)
+    own_rows = after.read("readings").where("station = 's0'").select("time", "tavg")
+    assert_same_rows(own_rows, [(days[0], 2.0), (days[1], 0.0), (None, 4.0)])
+    assert_same_rows(counts.where("station = 's0'"), [("s0", 3, 1, 3, 2)])
+    rewritten = [part for part in before if before[part] != after.partitions("readings")[part]]
+    assert len(before) > 2 and len(rewritten) == 1

@@ -16,6 +16,9 @@ from lakeferry.streaming import jobs, merges
 from lakeferry.streaming.runner import LAST_BATCH
 from tests.support import assert_same_rows, at, frame, write_tables
 
+_BLANKS = (None,) * 3
+_BANGALORE = ("weather-external", "weather", "Bangalore")
+
 
 @pytest.fixture
 def crash(monkeypatch):
@@ -67,6 +70,73 @@ def test_readings_archived_just_before_a_crash_are_still_known_after_it(spark, t
     assert spark.conf.getAll == settings
 
 
+def _deliveries(count: int) -> dict[str, list[tuple]]:
+    """The first ``count`` entries of each log. Later entries are older, so all of them are late."""
+    numbers, header = range(count), "time,tavg,tmin,tmax,prcp"
+    keys = [[None, "a", "b", "a"][i % 4] for i in numbers]
+    message = {"schema_name": "s", "location": "/t", "query": "q"}
+    messages = [json.dumps({**message, "table_name": key}) for key in keys]
+    return {
+        "reading_updates": [(i, at(-i / 2), "s", keys[i], i // 4, *_BLANKS) for i in numbers],
+        "landed_files": [(i, at(-i), None, None, None) for i in numbers],
+        "landed_lines": [
+            (i, number, line)
+            for i in numbers
+            for number, line in enumerate([header, f"{keys[i] or ''},{i},,,", "ragged"], start=1)
+        ],
+        "result_messages": [(i, at(-i), messages[i]) for i in numbers],
+        "people_docs": [(i, at(-i), json.dumps([{"id": i}, {}])) for i in numbers for _ in "ab"],
+    }
+
+
+@pytest.mark.parametrize(
+    "job, expected, quarantine",
+    [
+        (
+            jobs.stream_upsert,
+            [("s", k, i // 4, *_BLANKS, i) for k, i in [(None, 0), (None, 4), ("a", 3), ("b", 2)]],
+            None,
+        ),
+        (
+            jobs.stream_drop_resent,
+            [("s", *reading, *_BLANKS) for reading in [(None, 0), (None, 1), ("a", 0), ("b", 0)]],
+            None,
+        ),
+        (
+            jobs.stream_load_monitor,
+            [(at(0), 1, 1, 1, 0), (at(-1), 2, 1, 0, 0), (at(-2), 2, 1, 1, 0)],
+            None,
+        ),
+        (
+            jobs.stream_landed_files,
+            [
+                (*_BANGALORE, key, i, *_BLANKS, i, 2)
+                for key, i in [(None, 0), (None, 4), ("a", 3), ("b", 2)]
+            ],
+            ("bad_lines", 5),
+        ),
+        (jobs.stream_register_tables, [("s", "a", "/t", 3), ("s", "b", "/t", 2)], (QUARANTINE, 2)),
+        (
+            jobs.stream_people_skills,
+            [(i, 1, 0, i, *[None] * 5) for i in range(5)],
+            ("quarantined_elements", 5),
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_stream_resumes_after_a_crash_and_takes_up_what_its_input_gained(
+    spark, tmp_path, crash, job, expected, quarantine
+):
+    output = str(tmp_path / "out")
+    crash(job, spark, write_tables(tmp_path / "first", **_deliveries(3)), output)
+
+    result = job(spark, write_tables(tmp_path / "grown", **_deliveries(5)), output)
+
+    assert_same_rows(result, expected)
+    if quarantine:
+        assert TableStore(spark, output).read(quarantine[0]).count() == quarantine[1]
+
+
 def test_a_late_earlier_message_takes_over_its_table(spark):
     def message(number: int, table: str) -> tuple:
         doc = {"schema_name": "s", "table_name": table, "location": f"/{number}", "query": "q"}
