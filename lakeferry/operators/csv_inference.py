@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import csv_fields
 from lakeferry.functions.text_types import fitting_types, preferred_type
-from lakeferry.operators.csv_rows import data_lines, header_table, headers
+from lakeferry.operators.csv_rows import data_lines, headers
+from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
@@ -78,33 +79,42 @@ def sampled_layout_types(
     """The ``data_type`` of each ``header`` and ``ordinal``, inferred from a share of the rows.
 
     Whether a row is sampled follows from a hash of its position, so the sample is the same on
-    every run. Layouts with a column that has too few values in the sample are read in full.
+    every run. One scan takes the headers and the sample. Only for a column that has too few values
+    in the sample is that one field read from all rows.
     """
-    layouts = header_table(lines, "header", "names")
-
-    def by_layout(rows: DataFrame, files: DataFrame) -> DataFrame:
-        named = files.select("file_id", "header", F.posexplode("names").alias("index", "name"))
-        return (
-            named.join(_field_statistics(rows), ["file_id", "index"], "left")
-            .groupBy("header", "index", "name")
-            .agg(F.bit_and("fitting").alias("fitting"), F.sum("value_count").alias("values"))
-        )
-
-    rows = data_lines(lines)
+    is_header, value = F.col("line_no") == 1, F.col("value")
     chance = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(2**32)) / 2**32
-    sampled = materialize(by_layout(rows.where(chance < fraction), layouts), "sampled-types")
-
-    thin = F.coalesce("values", F.lit(0)) < convincing_values
-    doubtful = sampled.where(thin).select("header").distinct()
-    reread = lookup_join(layouts, doubtful, ["header"], "left_semi")
-    exact = by_layout(lookup_join(rows, reread.select("file_id"), ["file_id"], "left_semi"), reread)
+    is_sampled = (F.col("line_no") > 1) & (chance < fraction)
+    fields = F.posexplode(csv_fields.raw_fields(F.col("line"))).alias("index", "raw")
+    fits = F.when(~is_header, fitting_types(value)).alias("fits")
+    sampled = (
+        lines.where(is_header | is_sampled)
+        .select("*", fields)
+        .withColumn("value", csv_fields.field_value(F.col("raw")))
+        .select("file_id", "index", F.when(is_header, F.col("line")).alias("line"), fits)
+        .groupBy("file_id", "index")
+        .agg(
+            F.max("line").alias("header"),
+            F.bit_and("fits").alias("fits"),
+            F.count("fits").alias("n"),
+        )
+    )
+    sampled = materialize(sampled.where(F.col("header").isNotNull()), "sampled-types")
+
+    column = ["header", "index"]
+    thin = sampled.groupBy(*column).sum("n").where(F.col("sum(n)") < convincing_values)
+    rechecked = lookup_join(sampled.select("file_id", *column), thin, column, "left_semi")
+    rechecked = materialize(rechecked, "thin-columns")
+    field = csv_fields.field_value(F.get(csv_fields.raw_fields(F.col("line")), "index"))
+    values = with_columns_once(lookup_join(data_lines(lines), rechecked, ["file_id"]), value=field)
+    evidence = sampled.select(*column, "fits").union(values.select(*column, fitting_types(value)))
     return (
-        sampled.join(doubtful, "header", "left_anti")
-        .unionByName(exact)
+        evidence.groupBy(*column)
+        .agg(preferred_type(F.bit_and("fits")).alias("data_type"))
         .select(
             "header",
             (F.col("index") + 1).alias("ordinal"),
-            F.col("name").alias("column_name"),
-            preferred_type(F.col("fitting")).alias("data_type"),
+            F.get(csv_fields.header_names(F.col("header")), "index").alias("column_name"),
+            "data_type",
         )
     )

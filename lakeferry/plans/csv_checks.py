@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import readings
 from lakeferry.functions import csv_fields
+from lakeferry.functions.dates import starts_like_day
 from lakeferry.functions.declarations import PUBLISHED_TEXT_LENGTH, type_differences, types_by_name
 from lakeferry.functions.text_types import is_decimal, preferred_type
 from lakeferry.lake.runs import LANDING, resolve_runs
@@ -68,7 +69,7 @@ def sampled_schema_inference(
 ) -> DataFrame:
     """Infer the column types of each distinct header from a sample of the rows under it.
 
-    Only a ``fraction`` of the rows is parsed, so a type may fail on a few rare values. Headers
+    Only a ``fraction`` of the rows is parsed, so a type may fail on a few rare values. Columns
     with too few sampled values to be sure of are read in full.
     """
     return sampled_layout_types(_lines(spark, data_dir), fraction)
@@ -158,8 +159,9 @@ def csv_dialect_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each file its likely delimiter, and whether its first line is a header at all.
 
     This explains files that are refused for missing columns although their data is sound. A first
-    line with a number among its fields counts as data. ``ragged_rows`` are the later lines that
-    the delimiter splits into more or fewer fields than the first.
+    line counts as data if a field is a number or starts with a date. ``ragged_rows`` are the later
+    lines that the delimiter splits into more or fewer fields than the first. A file without a first
+    line has no header, no delimiter and no fields.
     """
     lines, header, delimiter = _lines(spark, data_dir), F.col("header"), F.col("delimiter")
     files = csv_rows.header_table(
@@ -168,14 +170,15 @@ def csv_dialect_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ragged = csv_fields.field_count(F.col("line"), delimiter) != F.col("field_count")
     counts = (
-        lookup_join(csv_rows.data_lines(lines), files, ["file_id"])
+        lookup_join(csv_rows.data_lines(lines), files, ["file_id"], "left")
         .groupBy("file_id")
         .agg(F.count("*").alias("row_count"), F.count_if(ragged).alias("ragged_rows"))
     )
     names = csv_fields.header_names(F.replace(header, delimiter, F.lit(",")))
-    has_header = (~F.exists(F.array_compact(names), is_decimal)).alias("has_header")
-    dialects = files.select("file_id", delimiter, "field_count", has_header)
-    return dialects.join(counts, "file_id", "left").fillna(0)
+    is_data = F.exists(F.array_compact(names), lambda n: is_decimal(n) | starts_like_day(n))
+    dialects = files.select("file_id", delimiter, "field_count", (~is_data).alias("has_header"))
+    landed = _files(spark, data_dir).select("file_id").join(dialects, "file_id", "left")
+    return landed.join(counts, "file_id", "left").fillna(0).fillna(False)
 
 
 def csv_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,8 @@ FROM (
 )
 """
 
+_STARTS_LIKE_DAY = "regexp_matches(value, '^ *[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]')"
+
 CSV_DIALECT_CHECK = f"""
 WITH bare AS (SELECT *, regexp_replace(line, '"[^"]*"?', '', 'g') AS text FROM landed_lines),
 dialects AS (
@@ -84,12 +86,13 @@ dialects AS (
           FROM bare WHERE line_no = 1)
     QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY field_count DESC, preference) = 1
 )
-SELECT file_id, delimiter, field_count,
+SELECT file_id, delimiter, coalesce(field_count, 0) AS field_count,
        len(list_filter(string_split(replace(replace(line, '"', ''), delimiter, ','), ','),
-                       lambda value: {IS_NUMBER})) = 0 AS has_header,
+                       lambda value: {IS_NUMBER} OR {_STARTS_LIKE_DAY}))
+           IS NOT DISTINCT FROM 0 AS has_header,
        count(text) AS row_count,
        count(text) FILTER (len(string_split(text, delimiter)) <> field_count) AS ragged_rows
-FROM dialects
+FROM landed_files LEFT JOIN dialects USING (file_id)
 LEFT JOIN (SELECT file_id, text FROM bare WHERE line_no > 1 AND line <> '') USING (file_id)
 GROUP BY file_id, line, delimiter, field_count
 """

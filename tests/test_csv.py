@@ -11,7 +11,7 @@ from lakeferry.functions import csv_fields, text_types
 from lakeferry.plans import csv_checks
 from lakeferry.sources.store import TableStore
 from tests import brute_force
-from tests.support import assert_same_rows, frame, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, at, frame, read_rows, rows_of, write_tables
 
 
 def _all_texts(alphabet: str, longest: int) -> list[str]:
@@ -59,6 +59,29 @@ def test_every_row_is_either_accepted_or_quarantined(spark, data_dir, tmp_path):
     assert_same_rows(accepted.select(*bad.columns).unionByName(bad), rows)
 
 
+def test_a_first_line_with_a_date_or_number_is_no_header(spark, tmp_path):
+    firsts = ["01-01-2024,,,,", "2024/01/01 10:00;NA", "k\t1.5", "time|level 2"]
+    tables = write_tables(
+        tmp_path,
+        landed_files=[(i, at(i), None, None, None) for i in range(5)],
+        landed_lines=[(i, 1, line) for i, line in enumerate(firsts)],
+    )
+
+    dialects = csv_checks.csv_dialect_check(spark, tables).select("delimiter", "has_header")
+
+    expected = [(",", False), (";", False), ("\t", False), ("|", True), (None, False)]
+    assert_same_rows(dialects, expected)
+
+
+def test_only_thin_columns_are_read_beyond_the_sample(spark, tmp_path):
+    lines = ["dense,thin", "NA,2020-01-01", *(f"{i}," for i in range(10_000))]
+    tables = write_tables(tmp_path, landed_lines=[(1, *line) for line in enumerate(lines, 1)])
+
+    inferred = csv_checks.sampled_schema_inference(spark, tables).drop("header")
+
+    assert_same_rows(inferred, [(1, "dense", "int"), (2, "thin", "date")])
+
+
 def test_sampled_types_fit_nearly_all_values_and_miss_no_sparse_column(spark, data_dir, tmp_path):
     dense = ["n,x", *(f"{i},{i}.5" if i % 1000 else "NA,1" for i in range(20_000))]
     sparse = ["n,rare,blank", "1,2020-01-01,", *(f"{i},," for i in range(20_000))]
