@@ -99,7 +99,8 @@ def keep_listed(
     listed = materialize(listed.select("key").dropna().distinct(), "listed")
     parts = max(1, math.ceil(listed.count() / keys_per_cascade))
     for part in range(parts):
-        rows = _apply_part(materialize(rows, "screened") if part else rows, name, listed, part, parts)
+        stored = materialize(rows, "screened") if part else rows
+        rows = _apply_part(stored, name, listed, part, parts)
     return rows
 
 

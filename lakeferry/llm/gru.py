@@ -70,7 +70,7 @@ class Network:
         return network
 
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after all earlier ones of its document."""
+        """The natural logarithm of each symbol's probability, given its document so far."""
         starts = np.concatenate([[0], np.flatnonzero(stream[:-1] == END) + 1])
         lane_size = math.ceil(len(stream) / _MOST_LANES)
         lane_starts = starts[np.diff(starts // lane_size, prepend=-1) > 0]
@@ -97,7 +97,12 @@ class Window:
     """The forward pass over a grid of stream positions, steps by lanes, and its gradient."""
 
     def __init__(
-        self, net: Network, stream: np.ndarray, grid: np.ndarray, live: np.ndarray, state: np.ndarray
+        self,
+        net: Network,
+        stream: np.ndarray,
+        grid: np.ndarray,
+        live: np.ndarray,
+        state: np.ndarray,
     ):
         self.net = net
         # The stream closes with an end, which by wrapping round also opens its first document.
@@ -138,7 +143,7 @@ class Window:
         biased[:, :, :-1] = self.states.transpose(0, 2, 1)
         self.hidden = biased.reshape(self.inputs.size, -1).take(self.cells, axis=0)
         bounds = pairwise(np.searchsorted(classes, np.arange(net.shape.classes + 1)).tolist())
-        self.runs = [(c, slice(start, stop)) for c, (start, stop) in enumerate(bounds) if start < stop]
+        self.runs = [(c, slice(low, high)) for c, (low, high) in enumerate(bounds) if low < high]
 
         self.class_chances = net.to_class @ self.hidden.T
         self.member_chances = np.empty((net.shape.members, count), net.flat.dtype)
@@ -222,7 +227,7 @@ def _sigmoid_in_place(values: np.ndarray) -> None:
 
 
 def _softmax_in_place(logits: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """Turn columns of logits into probabilities; return the logarithms of those at flat ``picks``."""
+    """Turn columns of logits into probabilities; return the logarithms at the flat ``picks``."""
     logits -= logits.max(axis=0)
     picked = logits.reshape(-1)[picks]
     np.exp(logits, out=logits)

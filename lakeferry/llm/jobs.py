@@ -151,6 +151,23 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        top_k_search,
+        source_mix,
+        language_id,
+        url_verdicts,
+        token_files,
+        license_scan,
+        near_duplicates,
+        document_shards,
+        benchmark_overlap,
+        lm_scores,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 

@@ -156,7 +156,7 @@ def _sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Subwords:
-    """The words of some texts; the n-gram ``buckets`` of the distinct ones lie between ``offsets``."""
+    """Some texts' words, and between ``offsets`` the n-gram ``buckets`` of each distinct one."""
 
     words: Words
     buckets: np.ndarray
@@ -170,7 +170,8 @@ class _Subwords:
         padded = pc.binary_join_element_wise(" ", distinct, " ", "")
         spelled = pc.utf8_lower(pc.replace_substring_regex(padded, r"[^\p{L}\p{M}]+", " "))
         spelled = pc.if_else(pc.match_substring_regex(distinct, r"\p{L}"), spelled, "")
-        letters = np.frombuffer(flat_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        joined = flat_bytes(spelled)[0].tobytes().decode()
+        letters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         bounds = offsets_of(pc.utf8_length(spelled).to_numpy())
 
         room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
@@ -272,8 +273,8 @@ def _calibrated(
     chances = _chances(logits, counts, sharpness, power)
     surest_first = np.argsort(-chances.max(axis=0))
     hits = np.cumsum((chances.argmax(axis=0) == truth)[surest_first])
-    precise = surest_first[hits >= precision * np.arange(1, len(hits) + 1)]
-    least = 0.0 if hits[-1] >= precision * len(hits) else chances.max(axis=0)[precise].min(initial=1)
+    precise = hits >= precision * np.arange(1, len(hits) + 1)
+    least = 0.0 if precise[-1] else chances.max(axis=0)[surest_first[precise]].min(initial=1)
     return replace(
         model,
         sharpness=float(sharpness),

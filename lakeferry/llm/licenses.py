@@ -45,8 +45,8 @@ def scan_licenses(
 
     ``notices`` lists them in order, each with ``license``, ``coverage``, and ``start`` and ``end``
     in characters from 0. ``licenses`` are their sorted different names, and ``license`` and
-    ``coverage`` those of the first best-covered one. A text that is null or has no notice gets empty
-    lists, null and 0. Every row gives one row, and columns with the added names are replaced.
+    ``coverage`` those of the first best-covered one. A text that is null or has no notice gets
+    empty lists, null and 0. Every row gives one row, and columns with the added names are replaced.
     """
     if not 0 < least_coverage <= 1:
         raise ValueError("least_coverage must be above 0 and at most 1")
@@ -97,7 +97,7 @@ def _anchors(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[
 
 
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Patience sorting by the second number; each pile's top remembers the chain that ends in it."""
+    """Patience sorting by the second number; each pile's top keeps the chain that ends in it."""
     tops, chains = [], [None]
     for pair in pairs:
         pile = bisect_left(tops, pair[1])
@@ -178,7 +178,8 @@ class _Scanner:
         matches = [[] for _ in range(len(texts))]
         for pattern in self.patterns:
             for row in np.flatnonzero(pattern.may_match(counts)):
-                matches[row] += pattern.matches(numbers[words.offsets[row] : words.offsets[row + 1]])
+                start, stop = words.offsets[row : row + 2]
+                matches[row] += pattern.matches(numbers[start:stop])
         data, offsets = flat_bytes(texts)
         return [
             _notices(_best_apart(found), words, row, data, offsets) if found else []

@@ -115,7 +115,8 @@ def train_language_model(
     for epoch in range(epochs):
         draw = uniform(F.col("text"), F.lit(seed + epoch)) * int(limits[-1])
         for (_, rate), low, high in zip(phases, limits.tolist(), limits[1:].tolist()):
-            network = _train_phase(texts.where((draw >= low) & (draw < high)), shared, network, rate)
+            drawn = texts.where((draw >= low) & (draw < high))
+            network = _train_phase(drawn, shared, network, rate)
     totals = int(tokens.sum()), int(distinct.sum())
     return LanguageModel(vocabulary.drop("symbol"), *totals, shared, shape, network.flat)
 
@@ -132,10 +133,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = _partial_scores(docs, model).withColumn("number", F.monotonically_increasing_id())
     partial = materialize(partial, "partial-scores")
     rare_words = partial.select("number", F.explode("rare").alias("word"))
+    log_count = F.log10(F.col("count") + _SMOOTHING)
     rare = (
         lookup_join(rare_words, model.vocabulary, ["word"])
         .groupBy("number")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("logs"))
+        .agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("logs"))
     )
     n_known = F.col("n_common") + F.zeroifnull("n_rare")
     unknown = (F.col("n_tokens") - n_known) * math.log10(_SMOOTHING)
@@ -171,8 +173,8 @@ def _count_words(texts: DataFrame, symbols: int) -> DataFrame:
                 parts.append(pa.table({"word": spellings, "count": np.bincount(words.codes)}))
             grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
             for rows in grouped.aggregate([("count", "sum")]).to_batches():
-                shared = _shared_symbols(rows["word"], symbols)
-                yield pa.record_batch({"word": rows["word"], "symbol": shared, "n": rows["count_sum"]})
+                columns = [rows["word"], _shared_symbols(rows["word"], symbols), rows["count_sum"]]
+                yield pa.record_batch(columns, ["word", "symbol", "n"])
 
     counts = texts.mapInArrow(count, "word binary, symbol int, n bigint")
     return counts.groupBy("word", "symbol").agg(F.sum("n").alias("count"))

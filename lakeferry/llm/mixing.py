@@ -97,7 +97,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     name = unused_name(docs, "mix")
     worded = docs.where(F.col("text").rlike(_WORD))
     planned = attach(worded, _unit(), materialize(taken, "copies"), name)
-    return planned.withColumn(name, F.explode(F.array_repeat(F.lit(0), f"{name}.copies"))).drop(name)
+    each_copy = F.explode(F.array_repeat(F.lit(0), f"{name}.copies"))
+    return planned.withColumn(name, each_copy).drop(name)
 
 
 def _source_key() -> Column:

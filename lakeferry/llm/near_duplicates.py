@@ -2,8 +2,8 @@
 
 A signature is a small collection of half-keys, and every pair of half-keys is the key of one hash
 table. So 24 half-keys of 4 minhashes give 276 tables with keys of 8, for 96 minhashes in place of
-2,208. See Andoni and Indyk, "E2LSH 0.1 user manual" (2005), and Christiani, "Fast locality-sensitive
-hashing frameworks for approximate near neighbor search" (SISAP 2019).
+2,208. See Andoni and Indyk, "E2LSH 0.1 user manual" (2005), and Christiani, "Fast
+locality-sensitive hashing frameworks for approximate near neighbor search" (SISAP 2019).
 
 No pairs are listed and no bucket is cut short:
 
@@ -159,10 +159,12 @@ def _links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> D
     texts = possible_matches(texts, nodes, ["doc_id"]).withColumnRenamed("doc_id", "node")
     texts = materialize(texts, "candidate-texts")
 
-    members = _with_block_counts(members, "blocks", settings)
+    counts = members.groupBy("pivot").agg(_block_count(settings).alias("blocks"))
+    members = lookup_join(members, counts, ["pivot"])
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.when(is_pivot, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
-    tiles = members.select("pivot", "node", is_pivot.alias("settled"), F.explode(blocks).alias("tile"))
+    tile = F.explode(blocks).alias("tile")
+    tiles = members.select("pivot", "node", is_pivot.alias("settled"), tile)
     forests = materialize(_forests(tiles, texts, settings), "forests")
 
     reached = forests.where(F.col("root") == F.col("pivot")).distinct()
@@ -178,11 +180,6 @@ def _block_count(settings: MinHashSettings) -> Column:
     return F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / settings.block_shingles)
 
 
-def _with_block_counts(members: DataFrame, name: str, settings: MinHashSettings) -> DataFrame:
-    counts = members.groupBy("pivot").agg(_block_count(settings).alias(name))
-    return lookup_join(members, counts, ["pivot"])
-
-
 def _own_block(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 

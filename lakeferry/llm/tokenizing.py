@@ -64,7 +64,8 @@ class BatchEncoder:
         encoded = np.fromiter(map(self._remembered.get, keys), object, len(keys))
         new = np.flatnonzero(~encoded.astype(bool))
         encoded[new] = self._encode_pieces(pieces.take(new)).to_numpy(zero_copy_only=False)
-        short = (pair for pair in zip(keys[new], encoded[new]) if len(pair[0]) <= _LONGEST_REMEMBERED)
+        learned = zip(keys[new], encoded[new])
+        short = ((piece, ids) for piece, ids in learned if len(piece) <= _LONGEST_REMEMBERED)
         self._remembered.update(islice(short, _REMEMBERED_PIECES - len(self._remembered)))
         return pa.array(encoded, pa.large_binary())
 

@@ -43,8 +43,8 @@ def judge_urls(
     # Only keys with as many labels, and as long a path, as some entry has can be listed.
     shapes = entries.select("kind", F.size(F.split("host", r"\.")), F.length("path")).distinct()
     probes = [
-        F.concat(F.lit(kind), F.substring_index("host", ".", -labels), F.substring("path", 1, length))
-        for kind, labels, length in sorted(shapes.collect())
+        F.concat(F.lit(kind), F.substring_index("host", ".", -labels), F.substring("path", 1, n))
+        for kind, labels, n in sorted(shapes.collect())
     ]
     keys = unused_name(pages, "keys")
     keyed = pages.withColumns({"host": ascii_lower(_url_part(1)), "path": _url_part(2)})

@@ -47,8 +47,8 @@ def test_notices_may_be_edited_or_repeated_but_not_scrambled(spark):
     edited = " ".join("blurred" if i % 9 == 4 else word for i, word in enumerate(words))
     scrambled = " ".join(random.Random(1).sample(words, len(words)))
     twice = "Ünï: all rights reserved. All rights\nreserved; released under the MIT license"
-    texts = [edited, scrambled, twice, "Released under the Pond License.", "all of my rights are reserved"]
-    result = scanned(spark, texts)
+    near_misses = ["Released under the Pond License.", "all of my rights are reserved"]
+    result = scanned(spark, [edited, scrambled, twice, *near_misses])
     assert (result[0].license, result[0].coverage) == ("MIT", pytest.approx(0.89, abs=0.02))
     assert [twice[notice["start"] : notice["end"]] for notice in result[2].notices] == [
         "all rights reserved",

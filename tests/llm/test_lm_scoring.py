@@ -60,11 +60,11 @@ def test_the_gradient_matches_finite_differences():
     def window(flat):
         return next(Network(SMALL, flat).windows(stream, np.array([0, 16, 32])))
 
+    def loss(flat):
+        return -window(flat).log_probabilities.mean()
+
     flat = random_network().flat
-    slopes = [
-        (window(flat - step).log_probabilities - window(flat + step).log_probabilities).mean() / 2e-6
-        for step in np.eye(len(flat)) * 1e-6
-    ]
+    slopes = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6]
     assert window(flat).gradient() == pytest.approx(slopes, abs=1e-7)
 
 

@@ -14,8 +14,8 @@ def write_inputs(spark, folder, rows, items):
 
 def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
     rng = random.Random(16)
-    languages = ["north", "south"] * 45
-    rows = [(i, corpus.prose(rng, 200, lang), lang, f"s{i % 3}") for i, lang in enumerate(languages)]
+    languages = enumerate(["north", "south"] * 45)
+    rows = [(i, corpus.prose(rng, 200, lang), lang, f"s{i % 3}") for i, lang in languages]
     question = corpus.prose(rng, 20)
     rows += [
         (100, "αβγ δεζη θικλμ νξοπ ρστυ φχψω", None, "s0"),

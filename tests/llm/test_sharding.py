@@ -18,10 +18,11 @@ def assert_gapless(rows):
 
 def test_shards_fill_by_weight_and_a_change_moves_only_what_it_must(spark):
     layouts = [{0: 1, 1: 2, 5: 5}, {0: 1, 1: 2, 5: 5, 9: 2}, {0: 1, 5: 5}]
-    placed = rows_of(spark.range(20_000).select(*(rendezvous_shard(F.col("id"), s) for s in layouts)))
+    shards = (rendezvous_shard(F.col("id"), layout) for layout in layouts)
+    placed = rows_of(spark.range(20_000).select(*shards))
     for column, weights in zip(zip(*placed), layouts):
         for shard, count in Counter(column).items():
-            assert count / 20_000 == pytest.approx(weights[shard] / sum(weights.values()), abs=0.015)
+            assert count == pytest.approx(20_000 * weights[shard] / sum(weights.values()), abs=300)
     assert all(grown in (shard, 9) for shard, grown, _ in placed)
     assert all(shrunk == shard for shard, _, shrunk in placed if shard != 1)
 
@@ -46,7 +47,7 @@ def test_job_reports_sizes_and_checksums(spark, tmp_path):
     corpus.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = rows_of(jobs.document_shards(spark, str(tmp_path)))
     contents = [(row[0], (row[1] or "").encode()) for row in rows]
-    expected = [(doc_id, len(content) + 1, zlib.crc32(content), "key") for doc_id, content in contents]
+    expected = [(i, len(content) + 1, zlib.crc32(content), "key") for i, content in contents]
     assert_same_rows([row[:4] for row in result], expected)
     assert_gapless(result)
     assert all(row.grown_shard in (row.shard, 16) for row in result)

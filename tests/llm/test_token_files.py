@@ -47,7 +47,8 @@ def test_a_few_outliers_do_not_widen_their_blocks():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name):
     rng = random.Random(6)
-    parts = [*" \n\t\r\u00a0\u0085\u3000\x1c\x00aé×1.'語\U0001f600", " ", "'s", "the", "<|endoftext|>"]
+    parts = [*" \n\t\r\u00a0\u0085\u3000\x1c\x00aé×1.'語\U0001f600"]
+    parts += [" ", "'s", "the", "<|endoftext|>"]
     encoder = BatchEncoder(tokenizer_file(name).read_text())
     for _ in range(3):
         texts = [None, *("".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(1000))]
