@@ -89,12 +89,16 @@ def _deliveries(count: int) -> dict[str, list[tuple]]:
     }
 
 
+# Of the first five entries, those that a merge keeps. Entry 3 has the key of 1, but is older.
+_NEWEST = [(None, 0), ("a", 1), ("b", 2), (None, 4)]
+
+
 @pytest.mark.parametrize(
     "job, expected, quarantine",
     [
         (
             jobs.stream_upsert,
-            [("s", k, i // 4, *_BLANKS, i) for k, i in [(None, 0), (None, 4), ("a", 3), ("b", 2)]],
+            [("s", key, i // 4, *_BLANKS, i) for key, i in _NEWEST],
             None,
         ),
         (
@@ -109,10 +113,7 @@ def _deliveries(count: int) -> dict[str, list[tuple]]:
         ),
         (
             jobs.stream_landed_files,
-            [
-                (*_BANGALORE, key, i, *_BLANKS, i, 2)
-                for key, i in [(None, 0), (None, 4), ("a", 3), ("b", 2)]
-            ],
+            [(*_BANGALORE, key, i, *_BLANKS, i, 2) for key, i in _NEWEST],
             ("bad_lines", 5),
         ),
         (jobs.stream_register_tables, [("s", "a", "/t", 3), ("s", "b", "/t", 2)], (QUARANTINE, 2)),
