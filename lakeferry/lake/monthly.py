@@ -79,7 +79,10 @@ class MonthlyLoader:
         table, previous = (f"{READINGS}_{store.version - back}" for back in (0, 1))
         folders = {part: folder for part, (folder,) in store.partitions(READINGS).items()}
         schema, partition = store.schema(READINGS).toDDL(), store.partition_column(READINGS)
-        database.declare_partitions(table, schema, f"{store.path}/{READINGS}", partition, folders)
+        if partition:
+            database.declare_partitions(table, schema, store.path, partition, folders)
+        else:
+            database.declare_table(table, schema, *folders.values())
         query = f"SELECT {', '.join(columns(COLUMNS))} FROM {quoted(database.name, table)}"
         database.declare_view(READINGS, query)
         if previous in database:

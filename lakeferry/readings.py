@@ -25,6 +25,7 @@ from lakeferry.sources.tables import SCHEMAS, read_table, table_path
 READINGS = "readings"
 
 _BUCKETS, _MOST_BUCKETS = "station buckets", 1024
+_ORIGIN_COLUMNS = ("arrived_at timestamp_ntz", "update_id bigint")
 
 KEY = ("station", "time")
 MEASURES = ("tavg", "tmin", "tmax", "prcp")
@@ -71,15 +72,13 @@ def changing_readings_store(
 ) -> TableStore:
     """A ``readings_store`` for many small merges, whose rows keep the update that supplied them.
 
-    It is cut by month and into ``buckets`` of stations. Their default grows as the root of the
-    rows, which balances the number of folders against the rows that one correction rewrites.
+    Its first merge cuts it by month and into ``buckets`` of stations. Their default grows as the
+    root of the rows, which balances the number of folders against what one correction rewrites.
     """
-    store = TableStore(spark, output_dir)
-    if READINGS not in store:
-        schema = f"{SCHEMAS['lake_readings']}, arrived_at timestamp_ntz, update_id bigint"
-        rows = spark.read.schema(schema).parquet(table_path(data_dir, "lake_readings"))
-        buckets = buckets or min(math.isqrt(rows.count() // 25_000) + 1, _MOST_BUCKETS)
-        store.commit({READINGS: Replace(rows, _by_month_and_station(buckets))}, {_BUCKETS: buckets})
+    store = readings_store(spark, data_dir, output_dir, _ORIGIN_COLUMNS)
+    if _BUCKETS not in store.marks:
+        by_size = min(math.isqrt(store.read(READINGS).count() // 25_000) + 1, _MOST_BUCKETS)
+        store.commit({}, {_BUCKETS: buckets or by_size})
     return store
 
 
@@ -101,7 +100,10 @@ def merge_into_months(store: TableStore, updates: DataFrame) -> dict[str, Change
 def merge_in_any_order(store: TableStore, updates: DataFrame) -> dict[str, Change]:
     """The change that merges into a ``changing_readings_store``; a late, older update loses."""
     parts = _by_month_and_station(store.marks[_BUCKETS])
-    return _merge_into_touched(store, updates, parts, keep_newer=True)
+    if store.partition_column(READINGS):
+        return _merge_into_touched(store, updates, parts, keep_newer=True)
+    merged = merge_latest(store.read(READINGS), updates, KEY, ARRIVAL, keep_newer=True)
+    return {READINGS: Replace(merged, parts)}
 
 
 def _merge_into_touched(

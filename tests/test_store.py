@@ -141,9 +141,10 @@ def test_late_updates_are_merged_once_and_only_into_their_own_parts(spark, tmp_p
     store = changing_readings_store(spark, first, str(tmp_path / "store"), buckets=3)
 
     ingest_restart(spark, first, store.path)
+    before = TableStore(spark, store.path).partitions("readings")
     counts = ingest_restart(spark, grown, store.path)
 
-    before, after = store.partitions("readings"), TableStore(spark, store.path)
+    after = TableStore(spark, store.path)
     own_rows = after.read("readings").where("station = 's0'").select("time", "tavg")
     assert_same_rows(own_rows, [(days[0], 2.0), (days[1], 0.0), (None, 4.0)])
     assert_same_rows(counts.where("station = 's0'"), [("s0", 3, 1, 3, 2)])
