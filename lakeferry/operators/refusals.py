@@ -51,6 +51,8 @@ def refused_batches(
         column(key).alias("key"),
         "repeated",
     )
+    threshold = int(claims.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    replayed_claims = max(1, min(replayed_claims, threshold))
     refused = []
     while True:
         replayed = materialize(_replay_earliest(claims, replayed_claims), "replayed")
