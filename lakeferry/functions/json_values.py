@@ -78,7 +78,7 @@ def as_text_array(value: Column) -> Column:
 
 def as_int(value: Column) -> Column:
     """A 32-bit integer, bare or quoted, written without fraction or exponent."""
-    return convert(as_text(value), "int")
+    return convert(F.replace(value.cast("string"), F.lit(MARK)), "int")
 
 
 def as_timestamp(value: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,17 @@ def parse_documents(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     It is also null for valid JSON that no variant can hold, which the column ``OVERSIZED`` tells.
     """
-    parsed = with_columns_once(rows, **{name: json_text.parse(F.col(text))})
+    parsed = with_columns_once(rows, **{name: _parsed(text)})
     refused = F.when(F.col(name).isNull(), F.col(text))
     return parsed.withColumn(OVERSIZED, json_text.is_json(refused))
 
 
+@cache
+def _parsed(text: str) -> Column:
+    """The expression is large, so it is put together only once."""
+    return json_text.parse(F.col(text))
+
+
 def elements_of(document: Column) -> Column:
     """The elements of an array, or a lone object as the only one; null for anything else."""
     return F.coalesce(J.as_array(document), F.when(J.is_object(document), F.array(document)))
