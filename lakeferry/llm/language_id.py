@@ -40,6 +40,9 @@ _BATCH_EXAMPLES, _LEARNING_RATE = 64, 1.0
 # Training examples are runs of up to this many words: short texts are the hard ones.
 _LONGEST_RUN = 32
 _CALIBRATION_EVERY, _CALIBRATION_RUNS = 5, 4000
+# The values that calibration tries.
+_SHARPNESSES = [2 ** (step / 2) for step in range(-12, 3)]
+_LENGTH_POWERS, _NOISE_SHARES = (0.25, 0.5, 0.75), (0.001, 0.01, 0.03, 0.1, 0.2, 0.4)
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -88,7 +91,7 @@ def train_language_id(
 
     The languages share ``sample_bytes`` of different whole texts equally, each passing its share by
     at most one text. Texts without a letter teach nothing. Rejection is calibrated so that accepted
-    answers are right with the given ``precision``. Without any example, the model rejects all.
+    answers can be expected to have the given ``precision``. Without any example, all are rejected.
     """
     sample = _sample(docs, sample_bytes, seed)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
@@ -258,26 +261,28 @@ def _calibrated(
     precision: float,
     random: np.random.Generator,
 ) -> LanguageIdModel:
-    """Set the temperature and both limits of rejection on whole ``texts`` and runs from them."""
+    """Set the temperature on ``texts`` and runs from them, and the limits on the whole texts.
+
+    Some labels are wrong, above all for a run from a quoted passage. Their share is fitted along
+    with the temperature, so that they neither blunt the scores nor get sure texts rejected.
+    """
     table, picks = model.bucket_table(), random.choice(texts, _CALIBRATION_RUNS)
     whole = subwords.text_sums(table)[:, texts]
     sums = np.hstack([whole, subwords.run_sums(table, *subwords.random_runs(picks, random))])
-    truth = labels[np.concatenate([texts, picks])][sums[0] > 0]
-    counts, logits = sums[0, sums[0] > 0], sums[2:, sums[0] > 0]
+    truth = labels[np.concatenate([texts, picks])]
 
     def loss(temperature: tuple[float, float]) -> float:
-        right = _chances(logits, counts, *temperature)[truth, np.arange(len(truth))]
-        return -np.log(right + 1e-12).mean()
-
-    sharpness, power = min(product(np.geomspace(1 / 64, 2, 15), (0.0, 0.25, 0.5, 0.75)), key=loss)
-    chances = _chances(logits, counts, sharpness, power)
-    surest_first = np.argsort(-chances.max(axis=0))
-    hits = np.cumsum((chances.argmax(axis=0) == truth)[surest_first])
-    precise = hits >= precision * np.arange(1, len(hits) + 1)
-    least = 0.0 if precise[-1] else chances.max(axis=0)[surest_first[precise]].min(initial=1)
+        right = _chances(sums[2:], sums[0], *temperature)[truth, np.arange(len(truth))]
+        by_chance = 1 / len(model.languages)
+        return min(-np.log(right + noise * (by_chance - right)).mean() for noise in _NOISE_SHARES)
+
+    sharpness, power = min(product(_SHARPNESSES, _LENGTH_POWERS), key=loss)
+    scores = np.sort(_chances(whole[2:], whole[0], sharpness, power).max(axis=0))[::-1]
+    precise = np.cumsum(scores) >= precision * np.arange(1, len(scores) + 1)
+    least = 0.0 if precise.all() else scores[precise].min(initial=precision)
     return replace(
         model,
-        sharpness=float(sharpness),
+        sharpness=sharpness,
         length_power=power,
         least_score=max(model.least_score, float(least)),
         least_known_share=float(np.quantile(whole[1] / np.maximum(whole[0], 1), 0.01) / 2),

@@ -46,21 +46,34 @@ def test_letterless_texts_are_undetermined_and_unknown_scripts_rejected(spark, m
 def test_rejection_reaches_the_precision_asked_for_on_similar_languages(spark):
     rng = random.Random(5)
 
-    def blend(language, count):
+    def blend(language):
         other = "south" if language == "north" else "north"
-        picks = rng.choices([language, other], [0.75, 0.25], k=count)
+        picks = rng.choices([language, other], [0.75, 0.25], k=int(32 ** rng.random()))
         return " ".join(corpus.prose(rng, 1, pick) for pick in picks)
 
     truth = np.array(["north", "south"] * 1000)
-    rows = [(i, blend(language, 80), str(language), None) for i, language in enumerate(truth[:400])]
+    rows = [(i, blend(language), str(language), None) for i, language in enumerate(truth)]
     model = language_id.train_language_id(corpus.documents(spark, rows), precision=0.95, steps=300)
-    found = model.predict(pa.array([blend(lang, int(32 ** rng.random())) for lang in truth]))
+    found = model.predict(pa.array([blend(language) for language in truth]))
     right = np.array(found.field("lang_pred")) == truth
     accepted = ~np.array(found.field("rejected"))
     assert right.mean() < 0.9 and accepted.mean() > 0.2 and right[accepted].mean() > 0.93
     assert np.mean(found.field("score")) == pytest.approx(right.mean(), abs=0.05)
 
 
+def test_quoted_passages_and_wrong_labels_get_no_clean_text_rejected(spark):
+    rng, languages = random.Random(17), list(corpus.SYLLABLES)
+
+    def with_quotation(language):
+        return f"{corpus.prose(rng, 90, language)} {corpus.prose(rng, 10, rng.choice(languages))}"
+
+    texts = [with_quotation(language) for language in languages * 200]
+    labels = [rng.choice(languages) if rng.random() < 0.08 else lang for lang in languages * 200]
+    docs = corpus.documents(spark, [(0, *pair, None) for pair in zip(texts, labels)])
+    model = language_id.train_language_id(docs, steps=300)
+    assert language_id.drop_rejected(docs, model).count() == len(texts)
+
+
 def test_the_sample_is_bounded_and_has_every_language(training):
     sample = language_id._sample(training.where("length(text) < 1000"), 9000, seed=0)
     assert set(sample["lang"].to_pylist()) == set(corpus.SYLLABLES)
