@@ -178,15 +178,16 @@ class _Subwords:
         bounds = offsets_of(pc.utf8_length(spelled).to_numpy())
 
         room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
+        room = np.minimum(room, _LONGEST_GRAM).astype(np.int8)
         fits = room[:, None] > np.arange(_LONGEST_GRAM)
         fits[:, 0] = letters != ord(" ")
+        offsets = offsets_of(room - ~fits[:, 0])[bounds]
         grams, rolling = np.empty(fits.shape, np.uint32), np.uint32(0)
         for extra in range(_LONGEST_GRAM):
             rolling = (rolling + np.roll(letters, -extra)) * _GRAM_MULTIPLIER
             rolling ^= rolling >> 15
-            grams[:, extra] = rolling
-        offsets = offsets_of(np.minimum(room, _LONGEST_GRAM) - ~fits[:, 0])[bounds]
-        return cls(words, (grams[fits] % np.uint32(bucket_count)).astype(np.intp), offsets)
+            grams[:, extra] = rolling % np.uint32(bucket_count)
+        return cls(words, grams[fits], offsets)
 
     def random_runs(
         self, texts: np.ndarray, random: np.random.Generator
@@ -199,13 +200,10 @@ class _Subwords:
 
     def run_sums(self, table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Sum each row of ``table``, indexed by bucket, over the n-grams of each run of words."""
-        word_of_gram, run_of_word = owners(self.offsets), owners(offsets_of(ends - starts))
-        codes = self.words.codes[run_positions(starts, ends - starts)].astype(np.intp)
-        sums = np.empty((len(table), len(starts)))
-        for row, values in enumerate(table):
-            per_word = np.bincount(word_of_gram, values[self.buckets], len(self.offsets) - 1)
-            sums[row] = np.bincount(run_of_word, per_word[codes], len(starts))
-        return sums
+        codes = self.words.codes[run_positions(starts, ends - starts)]
+        per_word = (_sums_between(values[self.buckets], self.offsets) for values in table)
+        runs = offsets_of(ends - starts)
+        return np.array([_sums_between(values[codes], runs) for values in per_word])
 
     def text_sums(self, table: np.ndarray) -> np.ndarray:
         return self.run_sums(table, self.words.offsets[:-1], self.words.offsets[1:])
@@ -222,6 +220,13 @@ class _Subwords:
         return used, shares / np.maximum(shares.sum(axis=1, keepdims=True), 1)
 
 
+def _sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each of the consecutive runs of ``values``, some of which may be empty."""
+    sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """One column of probabilities for each column of ``logits``."""
     powers = np.exp(logits - logits.max(axis=0, initial=-np.inf))
