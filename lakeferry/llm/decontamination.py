@@ -22,8 +22,8 @@ from lakeferry.sources.scratch import materialize
 
 WINDOW = 10
 
-# All of ASCII but its digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its digits and letters. Java looks single characters up, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -119,8 +119,7 @@ def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
     else:
         found = lookup_join(possible_matches(windows, grams, ["hash"]), grams, ["hash"])
     # Written as plain equality, the words would become part of the key that is looked up.
-    pairs_equal = F.zip_with("gram", "wanted", lambda word, wanted: word.eqNullSafe(wanted))
-    return found.where(F.array_min(pairs_equal))
+    return found.where(F.array_contains(F.array("wanted"), F.col("gram")))
 
 
 def _overlaps(hits: DataFrame) -> DataFrame:
