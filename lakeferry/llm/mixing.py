@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.columns import attach, uniform, unused_name
 from lakeferry.operators.frames import union_all
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -78,11 +79,11 @@ def plan_mix(
         .withColumn("mass", F.col("rate") % 1 * F.col("size"))
     )
     most_rows = targets.agg(F.max("rows")).first()[0] or 0
-    winners = materialize(_round_up(fractions, most_rows, fan_in, seed), "winners")
+    winners = _round_up(fractions, most_rows, fan_in, seed).withColumn("won", F.lit(1))
 
-    rounded = F.floor("rate") + F.col("won").isNotNull().cast("int")
+    rounded = F.floor("rate") + F.zeroifnull("won")
     copies = F.when(F.col("size") > 0, rounded).otherwise(0).cast("int")
-    return attach(due, F.col("unit"), winners, "won").select(
+    return lookup_join(due, winners, ["unit"], "left").select(
         *sized.columns,
         "source_size",
         "target",
