@@ -49,7 +49,8 @@ def top_k_products(
 
     Both tables have ``vec_id`` and an array of integers, ``vector``. The result has ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score``, held within 64 bits. Ties go to the smaller
-    id, and an item with the query's own id is left out.
+    id, and an item with the query's own id is left out. A task gets at most ``block_rows`` items,
+    and fewer if other tasks would go without.
 
     Rows with a null id, vector or component take no part. The shorter of two vectors is padded
     with zeros. A repeated item counts each time; of queries with one id the least vector is used.
@@ -58,6 +59,8 @@ def top_k_products(
         raise ValueError("k must be at least 1")
     ship_package(items.sparkSession)
     ordered = with_row_numbers(_usable(items), [F.desc("length"), "vec_id"], "place")
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = min(block_rows, ordered.count() // tasks + 1)
     ordered = ordered.withColumn("block", F.expr(f"CAST((place - 1) DIV {block_rows} AS int)"))
     tops = ordered.groupBy("block").agg(F.max("length")).collect()
     block_lengths = np.array([length for _, length in sorted(tops)])
