@@ -11,14 +11,16 @@ splitting method" (Biometrika 1998).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.columns import attach, uniform, unused_name
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.numbering import with_row_numbers
 from lakeferry.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -39,8 +41,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cycling_weights(cycle: Sequence[float]) -> Column:
     """The weights of ``cycle``, repeating, dealt to the sources by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(value) for value in cycle])[place % len(cycle)]
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return F.lit([float(value) for value in cycle])[turn]
 
 
 def plan_mix(
@@ -53,7 +55,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
-    The sources split ``share`` times all words by ``weight``, an expression over ``source``. No
+    The sources split ``share`` times all words by ``weight``, an expression over a ``source``, its
+    words as ``source_size`` and its ``place`` from 1 by code point; null or less than 0 is 0. No
     target exceeds ``max_copies`` times its source's words; the excess goes to the others by weight.
     Returns per row ``doc_id``, ``source``, its words as ``size``, the ``source_size`` and
     ``target`` of its source, ``copies``, and the words ``taken``.
@@ -114,31 +117,48 @@ def _unit() -> Column:
 def _targets(sized: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
     """One row per source with its ``target``, and the ``rate`` at which its documents are due.
 
-    Sources reach their limits in the order of limit per weight. Supposing that all before a source
-    are full gives a level of words per weight for the rest, and the highest such level is right.
+    There may be as many sources as there are web sites, so they never meet in one task.
     """
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows")
     )
-    limit = F.col("source_size") * float(max_copies)
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(limit, F.col("weight")).asc_nulls_last(), "source")
-    full = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(everything) - F.zeroifnull(
-        F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, -1))
+    sources = with_row_numbers(sources, [F.asc_nulls_last("source")], "place").withColumns(
+        {
+            "weight": F.greatest(weight, F.lit(0.0)),
+            "limit": F.col("source_size") * float(max_copies),
+        }
     )
-    left = F.sum("source_size").over(everything) * share - F.zeroifnull(full)
-    level = F.when(F.col("weight") > 0, F.try_divide(left, open_weight))
-    target = F.least(limit, F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
+    level = _words_per_weight(sources, share)
+    target = F.when(F.col("weight") > 0, F.least("limit", F.col("weight") * level)).otherwise(0.0)
     return (
-        sources.withColumn("weight", F.greatest(weight, F.lit(0.0)))
-        .withColumn("level", level)
-        .withColumn("target", target)
+        sources.withColumn("target", target)
         .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
         .select(_source_key().alias("source_key"), "source_size", "rows", "target", "rate")
     )
 
 
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """What a source below its ``limit`` gets per unit of ``weight``; infinite if none stays below.
+
+    The sources that are full at one level leave their excess to the others, which raises the level.
+    That is Newton's method on a concave, piecewise linear sum, and ends exactly in a few passes.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("limit") <= F.col("weight") * level
+        words, full_words, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.zeroifnull(F.sum(F.when(is_full, F.col("limit")))),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if not open_weight:
+            return math.inf
+        raised = (share * words - full_words) / open_weight
+        if raised <= level:
+            return level
+        level = raised
+
+
 def _round_up(fractions: DataFrame, most_rows: int, fan_in: int, seed: int) -> DataFrame:
     """The units whose fraction becomes a full copy, found level by level up the tree."""
     winners, depth = [], 0

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
 from tests.llm import corpus
@@ -50,6 +51,22 @@ def test_sources_end_within_half_a_document_of_their_capped_targets(spark, clust
     assert_same_rows(plan_mix(reordered, weight, fan_in=12), plan)
 
 
+def test_many_sources_of_very_different_sizes_reshare_their_excess(cluster_like):
+    rng = random.Random(3)
+    sizes = {f"site{i:04d}": int(2000 ** rng.random() ** 3) for i in range(1500)}
+    rows = [(i, "word " * size, None, source) for i, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(corpus.documents(cluster_like, rows), cycling_weights([1, 2, 3]))
+    targets = reshared_targets(sizes, {source: i % 3 + 1 for i, source in enumerate(sizes)})
+    assert {r.source: r.target for r in rows_of(plan)} == pytest.approx(targets)
+
+
+@pytest.mark.parametrize(("share", "copies"), [(0, 0), (2, 2), (7, 3)])
+def test_weights_by_size_take_every_document_alike_up_to_the_limit(spark, share, copies):
+    rows = [(i, "word " * (i + 1), None, f"s{i % 4}") for i in range(12)]
+    plan = plan_mix(corpus.documents(spark, rows), F.col("source_size"), share)
+    assert [r.copies for r in rows_of(plan)] == [copies] * 12
+
+
 def test_long_and_short_documents_are_taken_equally_often(spark):
     docs = corpus.texts_as_documents(spark, ["word", "word " * 30] * 3000)
     plan = rows_of(plan_mix(docs, named_weights({"web": 1}), share=0.3))
