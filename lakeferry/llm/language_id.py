@@ -11,6 +11,7 @@ taken for a language that was never learned.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -32,8 +33,11 @@ from lakeferry.llm.batches import (
 from lakeferry.llm.columns import uniform, unused_name
 from lakeferry.llm.workers import ship_package
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _BATCH_EXAMPLES, _LEARNING_RATE = 64, 1.0
@@ -129,14 +133,21 @@ def identify_languages(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language the model is sure enough of."""
+    """The rows of ``docs``, unchanged, whose language the model is sure enough of.
+
+    A model that has learned no language has no grounds to empty a corpus, so then just the texts
+    that are null or have no letter go.
+    """
+    if not model.languages:
+        logger.warning("no language was learned, so all texts with a letter are kept")
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where(~F.col("rejected")).select("row.*")
 
 
 def _sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
     """Each language's first different texts in a hashed order, with their ``place`` in it."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"), "text", uniform(F.col("text"), F.lit(seed)).alias("draw")
     )
     size = F.octet_length("text")
@@ -172,7 +183,7 @@ class _Subwords:
         distinct = words.distinct.view(pa.large_string()).cast(pa.string())
         padded = pc.binary_join_element_wise(" ", distinct, " ", "")
         spelled = pc.utf8_lower(pc.replace_substring_regex(padded, r"[^\p{L}\p{M}]+", " "))
-        spelled = pc.if_else(pc.match_substring_regex(distinct, r"\p{L}"), spelled, "")
+        spelled = pc.if_else(pc.match_substring_regex(distinct, _LETTER), spelled, "")
         joined = flat_bytes(spelled)[0].tobytes().decode()
         letters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         bounds = offsets_of(pc.utf8_length(spelled).to_numpy())

@@ -38,6 +38,12 @@ def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
     assert len({(row.shard, row.slot) for row in final}) == len(final) == len(mixed)
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, tmp_path):
+    rows = [(i, text, None, "web") for i, text in enumerate(["heim vik", "ми ра", "12 ?", "", None])]
+    kept = corpus_pipeline.filter_languages(spark, corpus.documents(spark, rows), str(tmp_path))
+    assert sorted(row.doc_id for row in rows_of(kept)) == [0, 1]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
