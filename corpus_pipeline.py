@@ -20,7 +20,7 @@ from lakeferry.sources.scratch import scratch_path, scratch_scope
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop those that fit none for sure.
 
-    Texts that are null or have no letter go. If no document has a label, all go.
+    Texts that are null or have no letter go. If no document has a label, all others stay.
     """
     return drop_rejected(docs, train_language_id(docs))
 
