@@ -33,12 +33,18 @@ def file_name(name: Column) -> Column:
 
 def names_in(path: Column) -> Column:
     """The array of names that a path in storage stands for."""
+    return F.transform(F.split(unnested(path), "/"), original_name)
 
-    def decoded(name: Column) -> Column:
-        encoded = F.when(name.startswith(_MARK), F.substr(name, F.lit(len(_MARK) + 1)))
-        return F.coalesce(F.try_url_decode(encoded), name)
 
-    return F.transform(F.split(F.replace(path, F.lit(_CONTINUED)), "/"), decoded)
+def unnested(path: Column) -> Column:
+    """A path in storage with one segment for each name, also for those that were cut."""
+    return F.replace(path, F.lit(_CONTINUED))
+
+
+def original_name(segment: Column) -> Column:
+    """The name that one segment of an ``unnested`` path stands for."""
+    decoded = F.try_url_decode(F.substr(segment, F.lit(len(_MARK) + 1)))
+    return F.when(segment.startswith(_MARK), F.coalesce(decoded, segment)).otherwise(segment)
 
 
 def path_of_uri(uri: Column) -> Column:

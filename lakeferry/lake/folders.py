@@ -173,8 +173,20 @@ def _moves(tables: DataFrame) -> DataFrame:
 
 
 def _with_table_names(rows: DataFrame) -> DataFrame:
-    """Replace each row's file by the names of the table in whose folder that lies."""
-    names = rows.withColumn(_FILE, stored_names.names_in(stored_names.path_of_uri(F.col(_FILE))))
-    places = (-4 - len(paths.LAKE_AREA.split("/")), -3, -2)
-    table = (F.element_at(_FILE, place).alias(name) for name, place in zip(TABLE, places))
-    return names.select(*table, "*").drop(_FILE)
+    """Replace each row's file by the names of the table in whose folder that lies.
+
+    This runs for every stored row. So it stays in generated code, decodes only the paths that need
+    it, and cuts a path down to the table's folder before taking that apart.
+    """
+    uri, depth = F.col(_FILE), len(TABLE) + len(paths.LAKE_AREA.split("/"))
+    decoded = stored_names.unnested(stored_names.path_of_uri(uri))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    folder = F.substring_index(F.substring_index(path, "/", -depth - 1), "/", depth)
+    segments = (
+        F.substring_index(_FILE, "/", 1),
+        F.substring_index(F.substring_index(_FILE, "/", -2), "/", 1),
+        F.substring_index(_FILE, "/", -1),
+    )
+    table = (segment.alias(name) for name, segment in zip(TABLE, segments))
+    named = rows.withColumn(_FILE, folder).select(*table, "*").drop(_FILE)
+    return named.withColumns({name: stored_names.original_name(F.col(name)) for name in TABLE})
