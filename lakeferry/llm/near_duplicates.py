@@ -13,8 +13,10 @@ No pairs are listed and no bucket is cut short:
    neighbourhood, so every colliding pair lies in one, and a set lies in only a few.
 4. A neighbourhood is cut into blocks of bounded size. One task links a block and the pivot, by
    their full sets, and returns a spanning forest.
-5. The members that this doesn't connect with the pivot then meet every block in the same way.
-6. The forests' connected components are the groups.
+5. The members that this doesn't connect with the pivot are strays. A common passage can gather a
+   crowd of them. Such a neighbourhood is split by rare shingles into circles that no link crosses.
+6. The strays meet the blocks of their circle, as in step 4.
+7. The forests' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.batches import slices
+from lakeferry.llm.batches import offsets_of, owners, slices
 from lakeferry.llm.columns import attach, unused_name
 from lakeferry.llm.shingles import half_keys, linked_roots, shingle_sets
 from lakeferry.llm.workers import ship_package
@@ -42,13 +44,18 @@ _SET_OVERHEAD = 512
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """Sets of ``shingle_words`` words are linked from a Jaccard similarity of ``percent`` on."""
+    """Sets of ``shingle_words`` words are linked from a Jaccard similarity of ``percent`` on.
+
+    A block holds about ``block_shingles``, and strays are a crowd if they fill more than
+    ``crowd_blocks``. These two only divide the work; neither loses a link between colliding sets.
+    """
 
     shingle_words: int = 5
     percent: int = 80
     half_keys: int = 24
     hashes_per_half: int = 4
     block_shingles: int = 2**19
+    crowd_blocks: int = 4
     seed: int = 0
 
     def miss_chance(self, similarity: float) -> float:
@@ -111,6 +118,26 @@ def drop_near_duplicates(
     return kept.drop(name)
 
 
+def rare_ties(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Edges that connect any two linked ``texts`` (``node``, ``text``); at most one per shingle.
+
+    Order all shingles from the commonest to the rarest. Linked sets share ``percent`` of either,
+    so the last shingle that they share comes at least that far down in both. Each set is tied to
+    the first holder of every shingle from there on. This is the prefix filter of Chaudhuri, Ganti
+    and Kaushik, "A primitive operator for similarity joins in data cleaning" (ICDE 2006).
+    """
+    shingles = _shingles(texts, settings)
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("first")
+    )
+    shared = lookup_join(shingles, holders.where(F.col("holders") > 1), ["shingle"])
+    runs = shared.groupBy("node", "n_shingles", "holders", "first").count()
+    commonest_first = Window.partitionBy("node", "n_shingles").orderBy(F.desc("holders"), "first")
+    runs = runs.withColumn("depth", F.sum("count").over(commonest_first))
+    rare = runs.where(100 * F.col("depth") >= settings.percent * F.col("n_shingles"))
+    return rare.select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
 def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,12 +199,15 @@ def _links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> D
     divided = divided.where(~is_pivot).withColumn("settled", F.col("root").isNotNull())
     divided = materialize(divided, "large-neighbourhoods")
     if not divided.where(~F.col("settled")).isEmpty():
-        forests = forests.union(_forests(_stray_tiles(divided, settings), texts, settings))
+        tiles = _stray_tiles(_with_circles(divided, texts, settings), settings)
+        forests = forests.union(_forests(tiles, texts, settings))
     return forests.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
-def _block_count(settings: MinHashSettings) -> Column:
-    return F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / settings.block_shingles)
+def _block_count(settings: MinHashSettings, strays_only: bool = False) -> Column:
+    weight = F.col("n_shingles") + _SET_OVERHEAD
+    counted = F.when(F.col("settled"), 0).otherwise(weight) if strays_only else weight
+    return F.ceil(F.sum(counted) / settings.block_shingles)
 
 
 def _own_block(count: str) -> Column:
@@ -188,18 +218,52 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
+def _with_circles(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ``members`` that may have a link, each with a ``circle`` that its partners share.
+
+    A neighbourhood without a crowd is one circle, as comparing costs less there than splitting.
+    """
+    is_crowd = _block_count(settings, strays_only=True) > settings.crowd_blocks
+    crowds = materialize(members.groupBy("pivot").agg(is_crowd.alias("crowded")), "crowds")
+    if crowds.where("crowded").isEmpty():
+        return members.withColumn("circle", F.col("pivot"))
+
+    members = lookup_join(members, crowds, ["pivot"])
+    crowd_texts = lookup_join(texts, members.where("crowded").select("node").distinct(), ["node"])
+    circles = connected_components(rare_ties(materialize(crowd_texts, "crowd-texts"), settings))
+    circle = F.when(F.col("crowded"), F.col("component")).otherwise(F.col("pivot"))
+    placed = lookup_join(members, circles, ["node"], "left").withColumn("circle", circle)
+    return materialize(placed.dropna(subset="circle").drop("crowded", "component"), "circles")
+
+
+def _shingles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in slices(batch["text"])):
+                sets = shingle_sets(rows["text"], settings.shingle_words)
+                sizes = np.array([len(shingles) for shingles in sets])
+                owner = owners(offsets_of(sizes))
+                columns = [rows["node"].take(owner), sizes[owner], np.concatenate(sets).view("i8")]
+                yield pa.record_batch(columns, ["node", "n_shingles", "shingle"])
+
+    return texts.mapInArrow(spell_out, "node bigint, n_shingles bigint, shingle bigint")
+
+
 def _stray_tiles(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Tiles in which each block of the unsettled members meets each block of all members."""
-    strays = members.where(~F.col("settled"))
-    counts = strays.groupBy("pivot").agg(_block_count(settings).alias("stray_blocks"))
+    """Tiles in which each block of a circle's strays meets each block of all its members."""
+    counts = members.groupBy("pivot", "circle").agg(
+        _block_count(settings).alias("blocks"),
+        _block_count(settings, strays_only=True).alias("stray_blocks"),
+    )
 
     def tile(stray_block: Column, block: Column) -> Column:
-        return stray_block * F.col("blocks") + block
+        return F.xxhash64("circle", stray_block, block)
 
     as_member = F.transform(_all_blocks("stray_blocks"), lambda s: tile(s, _own_block("blocks")))
     as_stray = F.transform(_all_blocks("blocks"), lambda b: tile(_own_block("stray_blocks"), b))
     tiles = F.when(F.col("settled"), as_member).otherwise(F.array_union(as_member, as_stray))
-    placed = lookup_join(members, counts, ["pivot"])
+    with_strays = counts.where(F.col("stray_blocks") > 0)
+    placed = lookup_join(members.drop("blocks"), with_strays, ["pivot", "circle"])
     return placed.select("pivot", "node", "settled", F.explode(tiles).alias("tile"))
 
 

@@ -9,10 +9,12 @@ from lakeferry.llm.near_duplicates import (
     MinHashSettings,
     drop_near_duplicates,
     near_duplicate_groups,
+    rare_ties,
 )
 from lakeferry.llm.shingles import half_keys
+from lakeferry.llm.workers import ship_package
 from tests.llm import corpus
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 
 def brute_force(rows, width):
@@ -52,12 +54,42 @@ def rows():
     return [(i, text, None, None) for i, text in enumerate(texts)] + corpus.odd_documents()
 
 
-def test_equals_brute_force_when_neighbourhoods_span_many_blocks(cluster_like, rows):
-    settings = MinHashSettings(shingle_words=2, block_shingles=20_000)
+@pytest.fixture(scope="module")
+def crowd():
+    """Texts that are mostly one passage, yet unlike. Texts 0 to 9 have a near copy at 200 to 209."""
+    rng = random.Random(12)
+    passage = corpus.prose(rng, 75)
+    texts = [f"{passage} " + " ".join(f"{i}-{j}" for j in range(25)) for i in range(200)]
+    return [*texts, *(f"{text} more" for text in texts[:10])]
+
+
+@pytest.mark.parametrize("crowd_blocks", [0, 1000])
+def test_equals_brute_force_when_neighbourhoods_span_many_blocks(cluster_like, rows, crowd_blocks):
+    settings = MinHashSettings(shingle_words=2, block_shingles=20_000, crowd_blocks=crowd_blocks)
     groups = near_duplicate_groups(corpus.documents(cluster_like, rows), settings)
     assert_same_rows(groups, brute_force(rows, 2))
 
 
+def test_copies_are_found_in_a_crowd_that_shares_a_passage(spark, crowd):
+    settings = MinHashSettings(block_shingles=10_000)
+    groups = near_duplicate_groups(corpus.texts_as_documents(spark, crowd), settings)
+    copies = groups.where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(copies, [(200 + i, i) for i in range(10)])
+
+
+def test_a_shared_passage_alone_ties_no_texts(spark, crowd):
+    ship_package(spark)
+    texts = frame(spark, "node bigint, text string", list(enumerate([*crowd, None, ""])))
+    ties = rare_ties(texts, MinHashSettings()).where("a != b")
+    assert_same_rows(ties, [(200 + i, i) for i in range(10)])
+
+
+def test_sets_exactly_at_the_threshold_are_tied(spark):
+    ship_package(spark)
+    texts = frame(spark, "node bigint, text string", [(1, "a b c d"), (2, "a b c d e"), (3, "a x")])
+    assert_same_rows(rare_ties(texts, MinHashSettings(shingle_words=1)).where("a != b"), [(2, 1)])
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     docs = corpus.documents(spark, rows)
     kept = drop_near_duplicates(docs)
