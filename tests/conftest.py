@@ -17,7 +17,8 @@ from tests.support import read_rows, write_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A task may fail once, as on a cluster that loses an executor.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

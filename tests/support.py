@@ -79,6 +79,8 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
 
 
 def _comparable(value):
+    if isinstance(value, dict):
+        return _comparable(list(value.items()))
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
