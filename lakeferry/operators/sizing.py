@@ -37,13 +37,26 @@ def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     room = broadcast_limit(rows) - row_count * _FIELD_BYTES * (len(rows.columns) + 1)
     if room < 0:
         return False
-    lengths = (
-        F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-        for field in rows.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH)
-    )
-    row_bytes = sum(lengths, F.lit(0).cast("bigint"))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= room
+    lengths = (_bytes_beyond_field(column(field.name), field.dataType) for field in rows.schema)
+    return rows.agg(F.zeroifnull(F.sum(sum(lengths, F.lit(0))))).first()[0] <= room
+
+
+def _bytes_beyond_field(value: Column, data_type: T.DataType) -> Column:
+    """What ``value`` takes in a row besides its own field. Each nested value has a field too."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(data_type, _FIXED_WIDTH):
+        return nothing
+    if isinstance(data_type, T.StructType):
+        members = (_bytes_beyond_field(value[field.name], field.dataType) for field in data_type)
+        return sum(members, nothing + _FIELD_BYTES * (len(data_type) + 1))
+    if isinstance(data_type, T.ArrayType):
+
+        def add(total: Column, element: Column) -> Column:
+            return total + _FIELD_BYTES + _bytes_beyond_field(element, data_type.elementType)
+
+        return F.coalesce(F.aggregate(value, nothing + 2 * _FIELD_BYTES, add), nothing)
+    content = value if isinstance(data_type, T.BinaryType) else value.cast("string")
+    return F.coalesce(F.octet_length(content), nothing)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

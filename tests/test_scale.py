@@ -6,17 +6,20 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.jobs import JOBS
 from lakeferry.operators.components import connected_components
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.merge import merge_latest, upsert
 from lakeferry.operators.numbering import with_row_numbers
-from lakeferry.operators.sizing import BROADCAST_BYTES
+from lakeferry.operators.sizing import BROADCAST_BYTES, fits_broadcast
 from lakeferry.plans import climate, csv_checks, messages, people
 from lakeferry.readings import ARRIVAL, KEY, read_lake, read_updates
-from tests.support import frame, rows_of
+from lakeferry.sources.scratch import shared_folder
+from tests.support import data_files, frame, rows_of
 
 ROWS = 90_000
 
@@ -130,3 +133,27 @@ def test_texts_are_parsed_once_and_scans_are_pruned(spark, data_dir):
     hottest = _plan(climate.hottest_days(spark, data_dir))
     assert "ReadSchema: struct<station:string,time:string,tmax:double>" in hottest
     assert "WindowGroupLimit" in hottest
+
+
+@pytest.mark.parametrize(
+    ("value", "fits"),
+    [
+        ("array_repeat(1L, 100)", True),
+        ("array_repeat(1L, 200)", False),
+        ("struct(array_repeat('', 200))", False),
+        ("struct(repeat('é', 400), CAST(NULL AS array<int>))", True),
+        ("struct(repeat('é', 600), CAST(NULL AS array<int>))", False),
+    ],
+)
+def test_nested_values_are_measured_by_their_size_in_memory(spark, value, fits):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "10000")
+    assert fits_broadcast(session.range(10).selectExpr(f"{value} AS value"), 10) == fits
+
+
+@pytest.mark.parametrize("name", ["people_upsert", "landing_to_catalog", "catalog_replay_calls"])
+def test_a_job_that_commits_its_result_leaves_no_scratch_tables(spark, data_dir, tmp_path, name):
+    before = data_files(shared_folder(spark))
+    result = JOBS[name](spark, data_dir, str(tmp_path))
+    assert data_files(shared_folder(spark)) == before
+    assert result.count() > 0
