@@ -6,6 +6,8 @@ returns the documents for the next. All but the last keep the columns that they
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from lakeferry.llm.language_id import drop_rejected, train_language_id
 from lakeferry.llm.mixing import apply_mix, cycling_weights, plan_mix
 from lakeferry.llm.near_duplicates import drop_near_duplicates
 from lakeferry.llm.sharding import assign_shards, equal_shards
+from lakeferry.sources import files
 from lakeferry.sources.scratch import scratch_path, scratch_scope
 
 
@@ -63,16 +66,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the last one's result.
 
     Each result is written as Parquet to a new folder in ``output_dir``, by default in scratch
     space, and read back. A stage's own intermediate tables are given up as soon as it ends.
+
+    A stage's folder appears only once it is whole. To ``resume`` a run that stopped is to take the
+    folders there are as they stand; otherwise finding one raises ``FileExistsError``.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        if not files.exists(spark, folder):
+            with scratch_scope(spark), closing(files.TemporaryFolder(spark, output_dir)) as draft:
+                stage(spark, docs, sf_dir).write.parquet(f"{draft.path}/{name}")
+                files.rename(spark, f"{draft.path}/{name}", folder)
+        elif not resume:
+            raise FileExistsError(f"{folder} is from an earlier run")
+        docs = spark.read.parquet(files.escape_pattern(folder))
     return docs
