@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpus
 from tests.support import frame, rows_of
@@ -44,6 +46,30 @@ def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, tmp
     assert sorted(row.doc_id for row in rows_of(kept)) == [0, 1]
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    write_inputs(spark, tmp_path, [(i, "heim vik", "north", "web") for i in range(4)], [])
+    applied = []
+
+    def run(*conditions, **options):
+        def keeping(condition):
+            return lambda _, docs, __: applied.append(condition) or docs.where(condition)
+
+        stages = [(f"step{i}", keeping(condition)) for i, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), **options)
+
+    failing = "assert_true(doc_id < 2, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", failing)
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["step0"]
+    with pytest.raises(FileExistsError):
+        run("doc_id > 0", "doc_id < 3")
+
+    resumed = run("doc_id > 0", "doc_id < 3", resume=True)
+    assert sorted(row.doc_id for row in rows_of(resumed)) == [1, 2]
+    assert applied == ["doc_id > 0", failing, "doc_id < 3"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
