@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return _setting(rows, BROADCAST_BYTES)
 
 
+def hot_key_limit(rows: DataFrame) -> int:
+    """The number of rows from which the session of ``rows`` takes a key to be hot."""
+    return _setting(rows, HOT_KEY_ROWS)
+
+
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     """Whether the ``row_count`` rows are small enough to send to every executor.
 
@@ -62,4 +67,4 @@ def _bytes_beyond_field(value: Column, data_type: T.DataType) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All keys with so many of ``rows`` that they shouldn't meet in one task."""
     counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    return counts.where(F.col("_rows") >= _setting(rows, HOT_KEY_ROWS)).drop("_rows")
+    return counts.where(F.col("_rows") >= hot_key_limit(rows)).drop("_rows")
