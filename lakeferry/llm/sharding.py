@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
-from lakeferry.llm.columns import uniform, unused_name
+from lakeferry.llm.columns import uniform
+from lakeferry.operators.numbering import with_row_numbers
+from lakeferry.operators.sizing import hot_key_limit
+from lakeferry.sources.scratch import materialize
 
 # Enough lanes that hashing them spreads the rows evenly over the shuffle partitions.
 _LANES_PER_PARTITION = 16
 
+_LANE, _ORDER = ["shard", "lane"], ["order", "key"]
+
 
 def equal_shards(count: int) -> dict[int, float]:
     """The shards 0 to ``count - 1``, all of one weight."""
@@ -46,35 +51,44 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, from 0 and without gaps.
 
     Slots follow a hash of the key and the ``spread_by`` columns, which shuffles a shard in a
-    repeatable way and splits a hot key. The hash's leading bits cut every shard into lanes that
-    are numbered side by side, each starting where the counts of the lanes before it end.
+    repeatable way. The hash's leading bits cut every shard into lanes that are numbered side by
+    side, each starting where the counts of the lanes before it end. A lane that a hot key has
+    flooded is shared among many tasks.
 
     Repeated rows take neighbouring slots of one shard, columns called ``shard`` or ``slot`` are
-    replaced, and no rows give no rows. ``rows`` are read twice, first only to count them.
+    replaced, and no rows give no rows. ``rows`` are read more than once, first to count them.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_bits = max(1, (_LANES_PER_PARTITION * partitions // max(len(shards), 1)).bit_length())
-    order, lane, start = (unused_name(rows, stem) for stem in ("order", "lane", "start"))
-    placed = rows.withColumns(
-        {
-            order: F.xxhash64(column(key).cast("string"), *columns(spread_by)),
-            "shard": rendezvous_shard(column(key), shards),
-        }
-    ).withColumn(lane, F.shiftrightunsigned(order, 64 - lane_bits))
-
-    lanes_so_far = Window.partitionBy("shard").orderBy(lane)
-    before = F.sum("count").over(lanes_so_far) - F.col("count")
-    starts = placed.groupBy("shard", lane).count().select("shard", lane, before.alias(start))
-
-    in_lane = Window.partitionBy("shard", lane).orderBy(order, column(key))
-    return (
-        # The number of lanes is set by the shards and partitions, whatever the number of rows.
-        placed.join(F.broadcast(starts), ["shard", lane])
-        .withColumn("slot", F.col(start) + F.row_number().over(in_lane) - 1)
-        .select(*columns(rows.drop("shard", "slot").columns), "shard", "slot")
-    )
+    placed = rows.select(
+        F.struct(*columns(rows.drop("shard", "slot").columns)).alias("row"),
+        column(key).alias("key"),
+        F.xxhash64(column(key).cast("string"), *columns(spread_by)).alias("order"),
+        rendezvous_shard(column(key), shards).alias("shard"),
+    ).withColumn("lane", F.shiftrightunsigned("order", 64 - lane_bits))
+
+    start = _rows_before(Window.partitionBy("shard").orderBy("lane"))
+    # The number of lanes is set by the shards and partitions, whatever the number of rows.
+    lanes = materialize(placed.groupBy(*_LANE).count().withColumn("start", start), "lanes")
+    total, largest = lanes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    flood = max(hot_key_limit(rows), total // partitions)
+
+    calm = placed.join(F.broadcast(lanes.where(F.col("count") < flood)), _LANE)
+    in_lane = Window.partitionBy(*_LANE).orderBy(*_ORDER)
+    numbered = calm.withColumn("place", F.row_number().over(in_lane))
+    if largest >= flood:
+        # All flooded lanes are numbered in one run, so each start is lowered by the ones before it.
+        start = F.col("start") - _rows_before(Window.orderBy(*_LANE))
+        floods = lanes.where(F.col("count") >= flood).withColumn("start", start)
+        flooded = placed.join(F.broadcast(floods), _LANE)
+        numbered = numbered.unionByName(with_row_numbers(flooded, [*_LANE, *_ORDER], "place"))
+    return numbered.select("row.*", "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, with one subfolder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _rows_before(lanes: WindowSpec) -> Column:
+    return F.sum("count").over(lanes) - F.col("count")

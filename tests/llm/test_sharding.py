@@ -42,6 +42,19 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark, cluster_li
     assert_gapless(rows_of(spark.read.parquet(str(tmp_path / "shards"))))
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(cluster_like):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    docs = cluster_like.range(30_000, numPartitions=12).select(key)
+    sharded = assign_shards(corpus.with_clashing_columns(docs), equal_shards(4))
+    rows = rows_of(sharded.select("doc_id", "shard", "slot", F.spark_partition_id().alias("task")))
+    assert len(rows) == 30_000 and max(Counter(row.task for row in rows).values()) < 5000
+    assert_gapless(rows)
+    (shard, first), *_, last = sorted((row.shard, row.slot) for row in rows if row.doc_id is None)
+    assert last == (shard, first + 9999)
+    corpus.assert_clashing_columns_kept(sharded)
+    corpus.assert_no_python(sharded)
+
+
 def test_job_reports_sizes_and_checksums(spark, tmp_path):
     rows = corpus.odd_documents()
     corpus.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
