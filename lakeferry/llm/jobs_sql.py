@@ -35,7 +35,10 @@ WITH parts AS (
 rules(domain, prefix, decision) AS (VALUES {", ".join(map(repr, URL_RULES))})
 SELECT page_id, host, path, domain || prefix AS rule,
        coalesce(decision, if(list_bool_or(list_transform(
-           {list(BLOCKED_DOMAINS)}, lambda listed: ends_with('.' || host, '.' || listed)
+           {list(BLOCKED_DOMAINS)}, lambda listed: ends_with(
+               '.' || rtrim(regexp_replace(split(host, '@')[-1], ':[0-9]*$', ''), '.'),
+               '.' || listed
+           )
        )), 'block', 'allow')) AS verdict
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1

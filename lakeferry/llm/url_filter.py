@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.bloom_cascade import KEYS_PER_CASCADE, keep_listed
-from lakeferry.llm.columns import ascii_lower, unused_name
+from lakeferry.llm.columns import ascii_lower, long_array, unused_name
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# What a URL may put around a site's name without leading elsewhere: a user, closing dots, a port.
+_AROUND_SITE = r"(?s)^.*@|(?<!\.)\.*+(:\d*+)?\z"
 
 # A key's first character tells what listing it means. Blocks sort after allowances and win ties.
 _ALLOW, _BLOCK, _DOMAIN = "+", "-", "@"
@@ -33,22 +35,21 @@ def judge_urls(
     ``rules`` have a ``host``, a ``path`` and the ``verdict`` allow or block. A rule fits its host
     and all subdomains if the page's path starts with its own. The longest that fits decides, a
     block winning a tie, and is named as host and path in one. Where none fits, ``rule`` is null and
-    the page is blocked just if it lies in or below a ``host`` of ``blocked_domains``.
+    the page is blocked just if it lies in or below a ``host`` of ``blocked_domains``, whatever
+    user, port or closing dot its URL adds.
 
-    Entries with a null or empty host are ignored, as are rules with another verdict; a rule's null
-    path is empty. Every row of ``pages`` gives one row, and columns with the added names are
-    replaced.
+    Entries that can fit no URL are ignored: a host that is null, empty or holds a slash, or a path
+    that starts with anything but one. So are rules with another verdict; a rule's null path is
+    empty. Every row of ``pages`` gives one row, and columns with the added names are replaced.
     """
     entries = _entries(rules, blocked_domains)
     # Only keys with as many labels, and as long a path, as some entry has can be listed.
-    shapes = entries.select("kind", F.size(F.split("host", r"\.")), F.length("path")).distinct()
-    probes = [
-        F.concat(F.lit(kind), F.substring_index("host", ".", -labels), F.substring("path", 1, n))
-        for kind, labels, n in sorted(shapes.collect())
-    ]
+    lengths = F.sort_array(F.collect_set(F.length("path")))
+    shapes = entries.groupBy("kind", F.size(F.split("host", r"\."))).agg(lengths)
+    probes = [_probes(*shape) for shape in sorted(shapes.collect())]
     keys = unused_name(pages, "keys")
     keyed = pages.withColumns({"host": ascii_lower(_url_part(1)), "path": _url_part(2)})
-    keyed = keyed.withColumn(keys, F.array(*probes).cast("array<string>"))
+    keyed = keyed.withColumn(keys, F.concat(F.array().cast("array<string>"), *probes))
     listed = entries.select(F.concat("kind", "host", "path").alias("key"))
     found = keep_listed(keyed, keys, listed, keys_per_cascade)
 
@@ -65,6 +66,14 @@ def judge_urls(
     ).drop(keys)
 
 
+def _probes(kind: str, labels: int, lengths: list[int]) -> Column:
+    """A page's keys with the last ``labels`` of its host, and its path cut to the ``lengths``."""
+    host = F.regexp_replace("host", _AROUND_SITE, "") if kind == _DOMAIN else F.col("host")
+    ending = F.concat(F.lit(kind), F.substring_index(host, ".", -labels))
+    fitting = F.filter(long_array(lengths), lambda length: length <= F.octet_length("path"))
+    return F.transform(fitting, lambda length: F.concat(ending, F.left("path", length)))
+
+
 def _url_part(group: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit(""))
 
@@ -74,4 +83,5 @@ def _entries(rules: DataFrame, blocked_domains: DataFrame) -> DataFrame:
     kind = F.when(F.col("verdict") == "allow", _ALLOW).when(F.col("verdict") == "block", _BLOCK)
     ruled = rules.select(kind.alias("kind"), host, F.coalesce("path", F.lit("")).alias("path"))
     entries = ruled.union(blocked_domains.select(F.lit(_DOMAIN), host, F.lit("")))
-    return entries.where(F.col("kind").isNotNull() & (F.col("host") != ""))
+    may_fit = F.col("host").rlike(r"^[^/]+\z") & F.substring("path", 1, 1).isin("", "/")
+    return entries.where(F.col("kind").isNotNull() & may_fit)

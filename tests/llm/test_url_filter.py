@@ -19,6 +19,10 @@ CASES = [
     ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
     ("http://bad.example.com/fr/1", "bad.example.com", "/fr/1", "com/fr/", "allow"),
     ("http://www.bad.example.com/en", "www.bad.example.com", "/en", None, "block"),
+    ("http://bad.example.com:8080/en", "bad.example.com:8080", "/en", None, "block"),
+    ("http://a@b@bad.example.com.:/", "a@b@bad.example.com.:", "/", None, "block"),
+    ("http://bad.example.com./", "bad.example.com.", "/", None, "block"),
+    ("http://bad.example.com@good.test/", "bad.example.com@good.test", "/", None, "allow"),
     ("http://notbad.example.com/en", "notbad.example.com", "/en", None, "allow"),
     ("x://É.com/de/a\nb://c", "É.com", "/de/a\nb://c", "com/de/", "block"),
     (f"://{'a.' * 20_000}com/de/", f"{'a.' * 20_000}com", "/de/", "com/de/", "block"),
@@ -53,6 +57,18 @@ def test_a_block_wins_a_tie_and_empty_tables_are_fine(spark):
     assert judged(spark, [], rules, ["b.test"]).count() == 0
 
 
+def test_a_rule_does_not_fit_across_the_end_of_the_host(spark):
+    rules = [("a.te", "st/", "block"), ("a.test/", "", "block"), ("b.test", "/", "block")]
+    assert judged(spark, ["http://a.test/"], rules, []).first()["rule"] is None
+
+
+def test_rules_may_have_thousands_of_lengths(spark):
+    rules = [("a.test", "/" + "é" * n, ("allow", "block")[n % 2]) for n in range(2000)]
+    result = judged(spark, [f"http://a.test/{'é' * n}x" for n in (0, 7, 1500)], rules, [])
+    expected = [(7, "allow"), (14, "block"), (1507, "allow")]
+    assert_same_rows(result.select(F.length("rule"), "verdict"), expected)
+
+
 def test_cascade_is_exact_over_its_universe_where_one_filter_is_not(spark):
     universe = spark.range(60_000).selectExpr("concat('k', id % 50000) AS key")
     listed = spark.range(0, 70_000, 7).selectExpr("concat('k', id) AS key")
