@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.names import let
 from lakeferry.llm.columns import ascii_lower, attach, unused_name
 from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.joins import lookup_join, possible_matches
@@ -58,13 +59,16 @@ def cut_contaminated_spans(
     """``docs`` without the hit words and the separators after them; all else stays as written."""
     found, name = _with_overlap(docs, benchmark, window)
 
-    def is_clean(_: Column, number: Column) -> Column:
+    def between_spans(pieces: Column) -> Column:
         spans = F.col(name)["spans"]
-        return ~F.exists(spans, lambda span: number.between(span["first"], span["last"]))
+        starts = F.array_prepend(F.transform(spans["last"], lambda last: last + 1), 0)
+        ends = F.array_append(spans["first"], F.size(pieces))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
+        return F.array_join(F.flatten(gaps), "")
 
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-    cut = F.concat(lead, F.array_join(F.filter(pieces, is_clean), ""))
+    cut = F.concat(lead, let(pieces, between_spans))
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(cut)
     return found.withColumn("text", text).drop(name)
 
@@ -91,12 +95,12 @@ def _with_grams(rows: DataFrame) -> DataFrame:
     """One row for each run of ``length`` of the ``words``: its ``first`` word, text and hash."""
     last_start = F.size("words") - F.col("length")
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
-    return (
-        rows.withColumn("first", F.explode(starts))
-        .withColumn("gram", F.slice("words", F.col("first") + 1, F.col("length")))
-        .withColumn("hash", F.xxhash64("gram"))
-        .drop("words")
-    )
+    return _with_gram(rows.withColumn("first", F.explode(starts)))
+
+
+def _with_gram(rows: DataFrame) -> DataFrame:
+    gram = F.slice("words", F.col("first") + 1, F.col("length"))
+    return rows.withColumn("gram", gram).withColumn("hash", F.xxhash64("gram"))
 
 
 def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
@@ -110,10 +114,8 @@ def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
     """The verified occurrences of ``grams``, each with the digest of its text."""
-    lengths = [length for (length,) in grams.select(F.size("wanted")).distinct().collect()]
     texts = with_columns_once(docs.select("text"), digest=_digest(), words=_words())
-    each_length = F.explode(F.lit(sorted(lengths)).cast("array<int>"))
-    windows = _with_grams(texts.select("digest", "words", each_length.alias("length")))
+    windows = _windows(texts.drop("text"), grams).drop("words")
     if fits_broadcast(grams, grams.count()):
         found = windows.join(F.broadcast(grams), "hash")
     else:
@@ -122,6 +124,28 @@ def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
     return found.where(F.array_contains(F.array("wanted"), F.col("gram")))
 
 
+def _windows(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """The runs of ``words`` that have to be looked up in ``grams``.
+
+    Short items come in many lengths, and each length would cost a look-up for every word. So they
+    are filed under their opening words, and a length is tried only where such an opening stands.
+    """
+    size = F.size("wanted")
+    lengths = sorted(length for (length,) in grams.select(size).distinct().collect())
+    if len(lengths) > 2:
+        shortest, longest = lengths[0], lengths[-1]
+        opening = F.xxhash64(F.slice("wanted", 1, shortest)).alias("hash")
+        openings = grams.where(size < longest).groupBy(opening)
+        openings = openings.agg(F.collect_set(size).alias("lengths"))
+        if fits_broadcast(openings, openings.count()):
+            starts = _with_grams(texts.withColumn("length", F.lit(shortest)))
+            opened = starts.join(F.broadcast(openings), "hash", "left")
+            to_try = F.coalesce(F.array_append("lengths", longest), F.lit([longest]))
+            runs = opened.withColumn("length", F.explode(to_try)).drop("lengths")
+            return _with_gram(runs.where(F.col("first") + F.col("length") <= F.size("words")))
+    return _with_grams(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
+
+
 def _overlaps(hits: DataFrame) -> DataFrame:
     """Sum up the hits per text. They are gathered as sets, so copies of a text add nothing."""
     gathered = hits.groupBy("digest").agg(

@@ -60,6 +60,27 @@ def test_spans_or_whole_documents_are_removed(spark):
     assert_same_rows(kept, rows_of(docs)[1:])
 
 
+def test_short_items_of_every_length_are_found_up_to_the_last_word(spark):
+    rng = random.Random(19)
+
+    def text(words):
+        return " ".join(rng.choices("abc", k=words))
+
+    items = list(enumerate(map(text, [*range(3, 13)] * 3)))
+    texts = [text(rng.randint(0, 30)) for _ in range(300)] + [item for _, item in items]
+    docs, benchmark = corpus.texts_as_documents(spark, texts), frame(spark, BENCHMARK, items)
+    marked = decontamination.mark_contamination(docs, benchmark)
+    expected = [(i, *brute_force(text, items)) for i, text in enumerate(texts)]
+    assert_same_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
+def test_a_very_long_text_loses_each_of_its_many_spans(spark):
+    docs = corpus.texts_as_documents(spark, ["x y, keep " * 100_000, "X y"])
+    benchmark = frame(spark, BENCHMARK, [(1, "x y"), (2, "a b c"), (3, "a b c d")])
+    cut = decontamination.cut_contaminated_spans(docs, benchmark)
+    assert_same_rows(cut.select("text"), [("keep " * 100_000,), ("",)])
+
+
 def test_empty_tables_leave_everything_clean(spark):
     docs, nothing = corpus.texts_as_documents(spark, ["a b"]), frame(spark, BENCHMARK, [])
     assert decontamination.drop_contaminated(docs, nothing).count() == 1
