@@ -102,7 +102,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` keeps; one per id."""
+    """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` keeps.
+
+    Of rows that share an id, one with the greatest text stays, however the rows are ordered.
+    """
     exceptions = (
         near_duplicate_groups(docs, settings)
         .groupBy("doc_id")
@@ -112,10 +115,12 @@ def drop_near_duplicates(
     exceptions = materialize(exceptions, "duplicates")
     name = unused_name(docs, "exception")
     judged = attach(docs, F.col("doc_id").cast("bigint"), exceptions, name)
-    kept = judged.where(F.col(name).isNull())
-    if not exceptions.where("kept").isEmpty():
-        kept = kept.union(judged.where(F.col(name)["kept"]).dropDuplicates(["doc_id"]))
-    return kept.drop(name)
+    kept = judged.where(F.col(name).isNull()).drop(name)
+    if exceptions.where("kept").isEmpty():
+        return kept
+    repeated = judged.where(F.col(name)["kept"]).drop(name).groupBy("doc_id")
+    chosen = repeated.agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
+    return kept.union(chosen.select("row.*"))
 
 
 def rare_ties(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -182,10 +187,7 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Edges that connect all that verified links connect within any neighbourhood."""
-    nodes = members.select(F.col("node").alias("doc_id"))
-    texts = possible_matches(texts, nodes, ["doc_id"]).withColumnRenamed("doc_id", "node")
-    texts = materialize(texts, "candidate-texts")
-
+    texts = _texts_of(members, texts)
     counts = members.groupBy("pivot").agg(_block_count(settings).alias("blocks"))
     members = lookup_join(members, counts, ["pivot"])
     is_pivot = F.col("node") == F.col("pivot")
@@ -204,6 +206,16 @@ def _links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> D
     return forests.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node``, stored. A repeated row counts once, or it would flood tiles."""
+    nodes = members.select(F.col("node").alias("doc_id"))
+    texts = possible_matches(texts, nodes, ["doc_id"]).withColumnRenamed("doc_id", "node")
+    texts = materialize(texts, "candidate-texts")
+    if texts.groupBy("node").count().where(F.col("count") > 1).isEmpty():
+        return texts
+    return materialize(texts.distinct(), "different-texts")
+
+
 def _block_count(settings: MinHashSettings, strays_only: bool = False) -> Column:
     weight = F.col("n_shingles") + _SET_OVERHEAD
     counted = F.when(F.col("settled"), 0).otherwise(weight) if strays_only else weight

@@ -98,6 +98,21 @@ def test_one_row_of_each_group_stays(spark, rows):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_a_row_repeated_very_often_does_not_flood_its_tile(spark):
+    text = corpus.prose(random.Random(13), 60)
+    docs = corpus.texts_as_documents(spark, [text, f"{text} more", f"{text} again"])
+    repeats = docs.selectExpr("doc_id", "text", "explode(sequence(1, 100000))").drop("col")
+    groups = near_duplicate_groups(repeats).groupBy("doc_id", "component_id").count()
+    assert_same_rows(groups, [(doc_id, 0, 100_000) for doc_id in range(3)])
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_rows_with_one_id_the_same_stays_in_any_order(spark, step):
+    rows = [(1, "a"), (1, None), (1, "b"), (2, None), (2, None)]
+    docs = frame(spark, "doc_id bigint, text string", rows[::step])
+    assert_same_rows(drop_near_duplicates(docs), [(1, "b"), (2, None)])
+
+
 def test_half_keys_agree_as_often_as_theory_says():
     values = np.random.default_rng(11).integers(0, 2**64, (2000, 100), np.uint64)
     one, other = (half_keys(list(part), 24, 4, seed=0) for part in (values[:, :90], values[:, 10:]))
