@@ -118,7 +118,8 @@ def identify_languages(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
 
     A rejected text still names its likeliest language. One that is null or has no letter is
     ``und``, scores 0 and is rejected. Of languages that tie, the first by name is given. Every row
-    gives one row, and columns with the added names are replaced.
+    gives one row, and columns with the added names are replaced. Bytes that aren't UTF-8 count as
+    symbols, here and in training.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -129,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
 
     name = unused_name(docs, "prediction")
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "rejected")}
-    return docs.withColumn(name, predict("text")).withColumns(fields).drop(name)
+    return docs.withColumn(name, predict(F.make_valid_utf8("text"))).withColumns(fields).drop(name)
 
 
 def drop_rejected(docs: DataFrame, model: LanguageIdModel) -> DataFrame:
@@ -163,6 +164,7 @@ def _sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
         .distinct()
         .withColumns({"place": F.row_number().over(drawn), "taken": F.sum(size).over(drawn) - size})
         .where(F.col("taken") < share)
+        .withColumn("text", F.make_valid_utf8("text"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("place", "ascending")])
     )

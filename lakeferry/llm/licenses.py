@@ -47,6 +47,7 @@ def scan_licenses(
     in characters from 0. ``licenses`` are their sorted different names, and ``license`` and
     ``coverage`` those of the first best-covered one. A text that is null or has no notice gets
     empty lists, null and 0. Every row gives one row, and columns with the added names are replaced.
+    Each broken UTF-8 sequence counts as one symbol.
     """
     if not 0 < least_coverage <= 1:
         raise ValueError("least_coverage must be above 0 and at most 1")
@@ -60,7 +61,7 @@ def scan_licenses(
 
     coverage = F.array_max("notices.coverage")
     best = F.get("notices", (F.array_position("notices.coverage", coverage) - 1).cast("int"))
-    return docs.withColumn("notices", scan("text")).withColumns(
+    return docs.withColumn("notices", scan(F.make_valid_utf8("text"))).withColumns(
         {
             "licenses": F.sort_array(F.array_distinct("notices.license")),
             "license": best["license"],

@@ -86,7 +86,8 @@ def write_token_files(
 
     Documents go by ascending ``doc_id``, null first, and by text where ids tie; a repeated row is
     written each time. A null text is empty, other columns are ignored, and no rows give a folder
-    that reads as no rows. ``tokenizer_file`` need only exist on the machine that calls this.
+    that reads as no rows. Broken UTF-8 is encoded as U+FFFD. ``tokenizer_file`` need only exist
+    on the machine that calls this.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -109,7 +110,7 @@ def write_token_files(
     # The text's hash spreads a hot id over parts, and keeps whole texts out of the range sample.
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
+        docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
