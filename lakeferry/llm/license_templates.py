@@ -67,8 +67,9 @@ _COMMONS_NAMES = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "Released under the MIT License.", "MIT License"),
     Template("MIT", _MIT),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
@@ -90,8 +91,18 @@ TEMPLATES = (
         for wording in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{code}-4.0", f"Licensed under {name} 4.0", f"{name} 4")
+        Template(f"CC-{code}-{version}", f"Licensed under {name} {version}", f"{name} {version}")
         for code, spelled_out in _COMMONS_NAMES.items()
         for name in (f"CC {code}", f"Creative Commons {spelled_out}")
+        for version in _COMMONS_VERSIONS
     ),
 )
+
+# Source files often carry just a tag with the identifier, all of which must then be there.
+_TAGS = {
+    template.license: f"SPDX-License-Identifier: {template.license}"
+    for template in _WORDINGS
+    if not template.license.startswith("LicenseRef")
+}
+
+TEMPLATES = (*_WORDINGS, *(Template(license, tag, tag) for license, tag in _TAGS.items()))

@@ -58,6 +58,18 @@ def test_notices_may_be_edited_or_repeated_but_not_scrambled(spark):
     assert [result[i].license for i in (1, 3, 4)] == [None] * 3
 
 
+def test_identifier_tags_and_earlier_versions_are_told_apart(spark):
+    expected = {
+        "// SPDX-License-Identifier: BSD-3-Clause\nint main() {}": ["BSD-3-Clause"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: CC-BY-NC-2.5": ["CC-BY-NC-2.5"],
+        "# SPDX-License-Identifier: Apache-1.1": [],
+        "Posts are licensed under CC BY-SA 3.0 since 2 May.": ["CC-BY-SA-3.0"],
+        "This work is licensed under a Creative Commons Attribution 2.5 License.": ["CC-BY-2.5"],
+    }
+    assert [row.licenses for row in scanned(spark, expected)] == list(expected.values())
+
+
 def test_odd_rows_and_empty_tables_have_no_notices(spark):
     rows = corpus.odd_documents()
     found = scan_licenses(corpus.documents(spark, rows).withColumnRenamed("lang", "notices"))
