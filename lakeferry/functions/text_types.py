@@ -90,6 +90,11 @@ def widenings(data_type: Column) -> Column:
     return F.coalesce(*sets)
 
 
+def fits_no_widening(text: Column, data_type: Column) -> Column:
+    """Whether ``text`` is beyond a column of ``data_type``, however far that grows."""
+    return fitting_types(text).bitwiseAND(widenings(data_type)) == 0
+
+
 def comparable(text: Column, data_type: Column) -> Column:
     """One spelling for all texts that mean the same value in ``data_type`` or its widenings."""
     number = text.try_cast("double")

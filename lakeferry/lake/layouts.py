@@ -14,6 +14,7 @@ from lakeferry.functions import csv_fields
 from lakeferry.functions.names import column
 from lakeferry.functions.text_types import (
     comparable,
+    fits_no_widening,
     fitting_types,
     preferred_type,
     spark_type,
@@ -127,11 +128,9 @@ class InferredLayout:
         return self._with_key_place(_with_columns(founders, rows))
 
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        def is_bad(text: Column, data_type: Column) -> Column:
-            return fitting_types(text).bitwiseAND(widenings(data_type)) == 0
-
         rows = with_columns_once(rows, texts=F.transform("indexes", csv_rows.field_at))
-        bad_values = F.size(F.filter(F.zip_with("texts", "types", is_bad), lambda bad: bad))
+        are_bad = F.zip_with("texts", "types", fits_no_widening)
+        bad_values = F.size(F.filter(are_bad, lambda bad: bad))
         key = comparable(F.get("texts", "key_place"), F.get("types", "key_place"))
         converted = rows.withColumns({"bad_values": bad_values, self.merge_key: key})
         return converted, [self.merge_key, "texts"]

@@ -6,10 +6,10 @@ delimiter, or declared types of any kind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,15 @@ from lakeferry.catalog.messages import table_message
 from lakeferry.functions import csv_fields
 from lakeferry.functions.declarations import published_columns
 from lakeferry.functions.names import quoted
-from lakeferry.functions.text_types import fitting_types, preferred_type, spark_type
+from lakeferry.functions.text_types import (
+    TYPES,
+    convert,
+    fits_no_widening,
+    fitting_types,
+    preferred_type,
+    spark_type,
+    widenings,
+)
 from lakeferry.operators import csv_rows
 from lakeferry.operators.conform import MissingColumnsError, require_columns
 from lakeferry.operators.keys import repeated_keys
@@ -29,6 +37,8 @@ from lakeferry.sources.text_files import number_lines, scan_text
 
 ROWS, BAD_LINES, MANIFEST = "rows", "bad_lines", "manifest"
 
+_WIDENS = "types widen"
+
 
 class RepeatedKeyError(ValueError):
     """A delivery repeats a key of a table whose keys must be unique."""
@@ -53,7 +63,8 @@ class SingleTable:
 
         Each file is read under its own header, a large one by many tasks. The first delivery
         creates the table, with the columns of ``schema`` or else with those of its first file in
-        inferred types. A later one is conformed to the table and upserted. Lines that are ragged or
+        inferred types. A later one is conformed to the table and upserted; inferred types widen as
+        it needs, from int to bigint to double and from date to timestamp. Lines that are ragged or
         don't convert go to ``bad_lines``, and each load adds a row to ``manifest``. The message
         announces the folder that now holds the rows.
 
@@ -63,7 +74,8 @@ class SingleTable:
         with scratch_scope(self.store.spark):
             parsed, is_good = self._parse(csv_path, schema, delimiter), F.col("reason").isNull()
             changes = self._merge(parsed.where(is_good).select("row.*"), csv_path)
-            self.store.commit({**changes, BAD_LINES: Append(parsed.where(~is_good).drop("row"))})
+            changes[BAD_LINES] = Append(parsed.where(~is_good).drop("row"))
+            self.store.commit(changes, {} if ROWS in self.store else {_WIDENS: not schema})
         self.register()
         names = map(F.lit, [self.dataset, self.name, *self.store.folders(ROWS)])
         message = table_message(*names, published_columns(self.store.schema(ROWS)))
@@ -89,7 +101,10 @@ class SingleTable:
         require_columns(delivered, list(self.keys))
         if self.unique_keys and (repeat := repeated_keys(delivered, self.keys).first()):
             raise RepeatedKeyError(f"{csv_path} repeats the key {repeat[: len(self.keys)]}")
-        rows = upsert(self.rows(), delivered, self.keys) if ROWS in self.store else delivered
+        rows = delivered
+        if ROWS in self.store:
+            stored = self.rows().to(delivered.schema.toNullable())
+            rows = upsert(stored, delivered, self.keys)
         entry = delivered.agg(
             F.lit(csv_path).alias("source"),
             F.count("*").alias("good_rows"),
@@ -107,13 +122,19 @@ class SingleTable:
         if ROWS in self.store or declared:
             schema = self.store.schema(ROWS) if ROWS in self.store else StructType.fromDDL(declared)
             rows = _rows_by_name(lines, headers, schema.names, delimiter)
+            if self.store.marks.get(_WIDENS):
+                schema = _widened_schema(rows.where(csv_rows.shape_fault().isNull()), schema)
         else:
             names = headers.agg(F.min_by("names", "file_id")).first()[0] or list(self.keys)
             rows = _rows_by_name(lines, headers, names, delimiter)
             schema = _inferred_schema(rows.where(csv_rows.shape_fault().isNull()), names)
 
         texts = [F.col("texts")[place] for place in range(len(schema))]
-        values = [text.try_cast(field.dataType) for text, field in zip(texts, schema)]
+        if self.store.marks.get(_WIDENS):
+            # A plain cast would cut the time off a text that has not widened its date column.
+            values = list(map(convert, texts, _text_types(schema)))
+        else:
+            values = [text.try_cast(field.dataType) for text, field in zip(texts, schema)]
         failed = F.array(*(text.isNotNull() & value.isNull() for text, value in zip(texts, values)))
         reason = csv_rows.shape_fault().when(F.array_max(failed), "bad_value")
         parsed = rows.withColumn("reason", reason).select(
@@ -140,7 +161,31 @@ def _rows_by_name(
 
 
 def _inferred_schema(rows: DataFrame, names: list[str]) -> StructType:
-    fitting = (F.bit_and(fitting_types(F.col("texts")[place])) for place in range(len(names)))
+    return _preferred_schema(rows, names, map(_fitting_all, range(len(names))))
+
+
+def _widened_schema(rows: DataFrame, schema: StructType) -> StructType:
+    """An inferred ``schema``, widened to hold all ``rows`` that any widening of it can hold."""
+    types = _text_types(schema)
+    are_bad = F.zip_with("texts", F.lit(types), fits_no_widening)
+    fitting = (
+        widenings(F.lit(data_type)).bitwiseAND(F.coalesce(_fitting_all(place), F.lit(-1)))
+        for place, data_type in enumerate(types)
+    )
+    loadable = rows.where(~F.array_max(are_bad).eqNullSafe(True))
+    return _preferred_schema(loadable, schema.names, fitting)
+
+
+def _text_types(inferred: StructType) -> list[str]:
+    by_spark_name = {spark_type(name): name for name in TYPES}
+    return [by_spark_name[field.dataType.simpleString()] for field in inferred]
+
+
+def _fitting_all(place: int) -> Column:
+    return F.bit_and(fitting_types(F.col("texts")[place]))
+
+
+def _preferred_schema(rows: DataFrame, names: list[str], fitting: Iterable[Column]) -> StructType:
     types = rows.agg(*map(preferred_type, fitting)).first()
     fields = (f"{quoted(name)} {spark_type(data_type)}" for name, data_type in zip(names, types))
     return StructType.fromDDL(", ".join(fields))

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quoted, string_literal
 from lakeferry.sources import files
@@ -49,7 +50,8 @@ class Database:
     ) -> None:
         """Make ``table`` read the Parquet files in ``folder``, declaring it if it is absent.
 
-        A name stays with the ``owner`` that first declared it, noted in the table's comment.
+        A name stays with the ``owner`` that first declared it, noted in the table's comment. Spark
+        can't alter a column's type, so a table whose ``columns`` have changed is declared anew.
         """
         name = quoted(self.name, table)
         location = string_literal(files.qualified(self.spark, folder))
@@ -58,10 +60,13 @@ class Database:
                 f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION {location}"
                 f" COMMENT {string_literal(owner)}"
             )
-        elif self.spark.catalog.getTable(name).description == owner:
+        elif self.spark.catalog.getTable(name).description != owner:
+            logger.warning("%s is taken by another table, so %s stays unregistered", name, folder)
+        elif self._has_columns(table, columns):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            logger.warning("%s is taken by another table, so %s stays unregistered", name, folder)
+            self.drop_table(table)
+            self.declare_table(table, columns, folder, owner)
 
     def declare_partitions(
         self, table: str, columns: str, root: str, partition: str, folders: Mapping[str, str]
@@ -102,3 +107,8 @@ class Database:
         """The ``table_name`` of each table and view."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}")
         return listed.where("NOT isTemporary").selectExpr("tableName AS table_name")
+
+    def _has_columns(self, table: str, columns: str) -> bool:
+        declared = self.spark.sql(f"DESCRIBE TABLE {quoted(self.name, table)}").collect()
+        wanted = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(columns)]
+        return [row[:2] for row in declared] == wanted

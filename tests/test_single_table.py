@@ -47,6 +47,38 @@ def test_later_deliveries_are_conformed_and_merged_or_refused(spark, tmp_path, c
     assert_same_rows(table.store.read(MANIFEST).select("good_rows"), [(3,), (2,)])
 
 
+def test_inferred_types_widen_for_later_deliveries(spark, csv_file):
+    table = SingleTable(TableStore(spark), "rivers", "growing")
+    header = "time,level,flow,gates"
+
+    table.load(csv_file(header, "2020-01-01,30,1,2", "2020-01-02,31,1,2"))
+    later = ["2020-01-01 06:00:00,30.5,5000000000,", "2020-01-02,32,1,3", "2020-01-03,NA,1,0.5"]
+    message = json.loads(table.load(csv_file(header, *later)))
+
+    stored, day = spark.table("rivers.growing"), datetime.datetime(2020, 1, 1)
+    assert [kind for _, kind in stored.dtypes] == ["timestamp_ntz", "double", "bigint", "int"]
+    assert_same_rows(
+        stored,
+        [
+            (day, 30.0, 1, 2),
+            (day.replace(hour=6), 30.5, 5_000_000_000, None),
+            (day.replace(day=2), 32.0, 1, 3),
+        ],
+    )
+    assert_same_rows(table.store.read(BAD_LINES).select("line"), [(later[2],)])
+    assert "[flow] bigint" in message["query"]
+
+
+def test_declared_types_stay_as_they_are(spark, csv_file):
+    table = SingleTable(TableStore(spark), "rivers", "fixed")
+
+    table.load(csv_file("time,level", "a,30"), "time string, level int")
+    table.load(csv_file("time,level", "b,30.5"))
+
+    assert_same_rows(table.rows(), [("a", 30)])
+    assert_same_rows(table.store.read(BAD_LINES).select("line"), [("b,30.5",)])
+
+
 def test_unique_keys_can_be_required_from_the_first_delivery_on(spark, csv_file):
     table = SingleTable(TableStore(spark), "rivers", "strict", unique_keys=True)
 
