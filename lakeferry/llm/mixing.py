@@ -59,19 +59,20 @@ def plan_mix(
     words as ``source_size`` and its ``place`` from 1 by code point; null or less than 0 is 0. No
     target exceeds ``max_copies`` times its source's words; the excess goes to the others by weight.
     Returns per row ``doc_id``, ``source``, its words as ``size``, the ``source_size`` and
-    ``target`` of its source, ``copies``, and the words ``taken``.
+    ``target`` of its source, ``copies``, the words ``taken``, and the ``unit`` that was decided on.
 
     The result depends on ``seed`` and the rows, not on their order or partitioning. Null is a
     source like any other. A text without words, or null, is never taken. Rows that agree in source
-    and id, null included, all count and share one decision. No rows give no rows.
+    and id all count and share one decision; the text stands in for a null id. No rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint")
-    sized = materialize(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = docs.select("doc_id", "source", size.alias("size"), _unit().alias("unit"))
+    sized = materialize(sized, "sizes")
     targets = materialize(_targets(sized, weight, share, max_copies), "targets")
     due = attach(sized, _source_key(), targets, "of").select(
-        "*", "of.source_size", "of.target", "of.rate", _unit().alias("unit")
+        "*", "of.source_size", "of.target", "of.rate"
     )
 
     leaf = F.pmod("unit", F.ceil(F.col("of.rows") / fan_in))
@@ -87,17 +88,20 @@ def plan_mix(
     rounded = F.floor("rate") + F.zeroifnull("won")
     copies = F.when(F.col("size") > 0, rounded).otherwise(0).cast("int")
     return lookup_join(due, winners, ["unit"], "left").select(
-        *sized.columns,
+        "doc_id",
+        "source",
+        "size",
         "source_size",
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        "unit",
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as the ``plan_mix`` of them says."""
-    taken = plan.where(F.col("copies") > 0).select(_unit().alias("unit"), "copies").distinct()
+    taken = plan.where(F.col("copies") > 0).select("unit", "copies").distinct()
     name = unused_name(docs, "mix")
     worded = docs.where(F.col("text").rlike(_WORD))
     planned = attach(worded, _unit(), materialize(taken, "copies"), name)
@@ -111,7 +115,7 @@ def _source_key() -> Column:
 
 
 def _unit() -> Column:
-    return F.xxhash64(_source_key(), "doc_id")
+    return F.xxhash64(_source_key(), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
 
 
 def _targets(sized: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:

@@ -87,6 +87,12 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_weightless_sources(spark, row
     corpus.assert_no_python(mixed)
 
 
+def test_documents_without_ids_are_decided_one_by_one(spark):
+    docs = corpus.documents(spark, [(None, f"text {i}", None, "web") for i in range(200)])
+    mixed = apply_mix(docs, plan_mix(docs, named_weights({"web": 1}), share=1.25))
+    assert Counter(Counter(rows_of(mixed.select("text"))).values()) == {1: 150, 2: 50}
+
+
 def test_no_documents_give_no_mix(spark):
     docs = corpus.documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, cycling_weights([1]))).count() == 0
