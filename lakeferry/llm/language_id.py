@@ -68,7 +68,7 @@ class LanguageIdModel:
         table = self.bucket_table()
         parts = (_Subwords.of(texts[part], len(self.embeddings)) for part in slices(texts, 2**21))
         sums = np.hstack([table[:, :0], *(part.text_sums(table) for part in parts)])
-        counts, known, logits = sums[0], sums[1], sums[2:]
+        counts, known, logits = sums[0], sums[1], self.logits(sums[2:])
         chances = _chances(logits, counts, self.sharpness, self.length_power) * (counts > 0)
         chances = np.vstack([np.zeros(len(texts)), chances])
         scores = chances.max(axis=0)
@@ -78,8 +78,21 @@ class LanguageIdModel:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
 
     def bucket_table(self) -> np.ndarray:
-        """What an n-gram adds to its text, by bucket: 1, whether it was trained, and its logits."""
-        return np.vstack([np.ones_like(self.known), self.known, (self.embeddings @ self.output).T])
+        """What an n-gram adds to its text, by bucket: 1, whether it was trained, and its features.
+
+        The output layer is linear, so it may come before the sum or after. The features are logits
+        or embeddings, whichever are fewer, which bounds the work for any number of languages.
+        """
+        features = self.embeddings if self._sums_embeddings else self.embeddings @ self.output
+        return np.vstack([np.ones_like(self.known), self.known, features.T])
+
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """The summed logits for each column of summed features."""
+        return self.output.T @ features if self._sums_embeddings else features
+
+    @property
+    def _sums_embeddings(self) -> bool:
+        return len(self.output) < len(self.languages)
 
 
 def train_language_id(
@@ -287,15 +300,16 @@ def _calibrated(
     table, picks = model.bucket_table(), random.choice(texts, _CALIBRATION_RUNS)
     whole = subwords.text_sums(table)[:, texts]
     sums = np.hstack([whole, subwords.run_sums(table, *subwords.random_runs(picks, random))])
-    truth = labels[np.concatenate([texts, picks])]
+    logits, truth = model.logits(sums[2:]), labels[np.concatenate([texts, picks])]
 
     def loss(temperature: tuple[float, float]) -> float:
-        right = _chances(sums[2:], sums[0], *temperature)[truth, np.arange(len(truth))]
+        right = _chances(logits, sums[0], *temperature)[truth, np.arange(len(truth))]
         by_chance = 1 / len(model.languages)
         return min(-np.log(right + noise * (by_chance - right)).mean() for noise in _NOISE_SHARES)
 
     sharpness, power = min(product(_SHARPNESSES, _LENGTH_POWERS), key=loss)
-    scores = np.sort(_chances(whole[2:], whole[0], sharpness, power).max(axis=0))[::-1]
+    chances = _chances(logits[:, : len(texts)], whole[0], sharpness, power)
+    scores = np.sort(chances.max(axis=0))[::-1]
     precise = np.cumsum(scores) >= precision * np.arange(1, len(scores) + 1)
     least = 0.0 if precise.all() else scores[precise].min(initial=precision)
     return replace(

@@ -74,6 +74,22 @@ def test_quoted_passages_and_wrong_labels_get_no_clean_text_rejected(spark):
     assert language_id.drop_rejected(docs, model).count() == len(texts)
 
 
+def test_more_languages_than_dimensions_are_told_apart(spark):
+    rng = random.Random(20)
+    pairs = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
+    syllables = {f"tongue{i}": rng.sample(pairs, 8) for i in range(40)}
+
+    def text(language):
+        return " ".join("".join(rng.choices(syllables[language], k=3)) for _ in range(40))
+
+    truth = list(syllables) * 10
+    docs = corpus.documents(spark, [(0, text(language), language, None) for language in truth])
+    model = language_id.train_language_id(docs, steps=600)
+    found = model.predict(pa.array(map(text, truth))).to_pylist()
+    assert len(model.bucket_table()) == 2 + 16
+    assert [(p["lang_pred"], p["rejected"]) for p in found] == [(name, False) for name in truth]
+
+
 def test_the_sample_is_bounded_and_has_every_language(training):
     sample = language_id._sample(training.where("length(text) < 1000"), 9000, seed=0)
     assert set(sample["lang"].to_pylist()) == set(corpus.SYLLABLES)
