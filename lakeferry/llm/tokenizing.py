@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lakeferry.llm.batches import binary_array, flat_bytes, offsets_of
@@ -35,7 +36,8 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        # Pieces met before and their ids. Flat arrays take a fraction of a dictionary's memory.
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts. Null is empty."""
@@ -45,8 +47,7 @@ class BatchEncoder:
         is_cut = _may_cut(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        encoded, piece_offsets = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
+        encoded, piece_offsets = flat_bytes(self._recall(binary_array(data, cuts)))
         offsets = piece_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return encoded.view(ID_TYPE), offsets
 
@@ -60,14 +61,23 @@ class BatchEncoder:
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece as bytes. Frequent pieces turn up early, so the first are kept."""
-        keys = pieces.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, keys), object, len(keys))
-        new = np.flatnonzero(~encoded.astype(bool))
-        encoded[new] = self._encode_pieces(pieces.take(new)).to_numpy(zero_copy_only=False)
-        learned = zip(keys[new], encoded[new])
-        short = ((piece, ids) for piece, ids in learned if len(piece) <= _LONGEST_REMEMBERED)
-        self._remembered.update(islice(short, _REMEMBERED_PIECES - len(self._remembered)))
-        return pa.array(encoded, pa.large_binary())
+        coded = pieces.dictionary_encode()
+        # Looked up this way round, only the batch's own pieces need a hash table.
+        codes = pc.index_in(self._pieces, coded.dictionary)
+        known = codes.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_pieces = coded.dictionary.take(new)
+        new_ids = self._encode_pieces(new_pieces)
+        ids = pa.concat_arrays([self._ids.filter(codes.is_valid()), new_ids])
+        self._remember(new_pieces, new_ids)
+        return ids.take(np.argsort(np.concatenate([known, new]))).take(coded.indices)
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED)
+        kept = short[: _REMEMBERED_PIECES - len(self._pieces)]
+        if len(kept):
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Join pieces where they could be cut again, and share out the ids by their bytes."""
