@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ _COORDINATE_COSINE, _FOCUS_COORDINATES = 0.75, 4
 _DENSE_SHARE = 1 / 32
 # Bounds are widened by more than any rounding error, so that they never prune a result or a tie.
 _SLACK = 1e-6
+# A task holds at most this many components of items, and as many of queries: 16 MiB each.
+_TILE_COMPONENTS = 2**21
+_QUERIES_AT_ONCE = 512
 _LONG = np.iinfo(np.int64)
 
 
@@ -42,15 +46,16 @@ def top_k_products(
     queries: DataFrame,
     items: DataFrame,
     k: int = 10,
-    block_rows: int = 8192,
-    queries_per_task: int = 1024,
+    block_rows: int = 2**15,
+    queries_per_task: int = 2**15,
 ) -> DataFrame:
     """The ``k`` items with the highest inner product for each query, or all if there are fewer.
 
     Both tables have ``vec_id`` and an array of integers, ``vector``. The result has ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score``, held within 64 bits. Ties go to the smaller
-    id, and an item with the query's own id is left out. A task gets at most ``block_rows`` items,
-    and fewer if other tasks would go without.
+    id, and an item with the query's own id is left out. A task gets at most ``block_rows`` items
+    and about ``queries_per_task`` queries; fewer if vectors are wide, or other tasks would go
+    without. The larger these tiles, the less often a vector is shuffled.
 
     Rows with a null id, vector or component take no part. The shorter of two vectors is padded
     with zeros. A repeated item counts each time; of queries with one id the least vector is used.
@@ -60,7 +65,10 @@ def top_k_products(
     ship_package(items.sparkSession)
     ordered = with_row_numbers(_usable(items), [F.desc("length"), "vec_id"], "place")
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_rows = min(block_rows, ordered.count() // tasks + 1)
+    item_count, width = ordered.agg(F.count("*"), F.max(F.size("vector"))).first()
+    fitting_rows = max(_TILE_COMPONENTS // (width or 1), 1)
+    block_rows = min(block_rows, fitting_rows, item_count // tasks + 1)
+    queries_per_task = min(queries_per_task, fitting_rows)
     ordered = ordered.withColumn("block", F.expr(f"CAST((place - 1) DIV {block_rows} AS int)"))
     tops = ordered.groupBy("block").agg(F.max("length")).collect()
     block_lengths = np.array([length for _, length in sorted(tops)])
@@ -82,8 +90,11 @@ def top_k_products(
     item_tiles = ordered.select("vec_id", "vector", "block", each_lane.alias("lane"))
 
     def search_tile(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        search = _Search(_Vectors.of(query_rows), query_rows["threshold"].to_numpy(), k)
-        return search.scan(_Vectors.of(item_rows)).results()
+        block = _Vectors.of(item_rows)
+        return pa.concat_tables(
+            _Search(_Vectors.of(rows), rows["threshold"].to_numpy(), k).scan(block).results()
+            for rows in _few_at_once(query_rows)
+        )
 
     tiles = query_tiles.groupBy("block", "lane").cogroup(item_tiles.groupBy("block", "lane"))
     found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
@@ -91,6 +102,12 @@ def top_k_products(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _few_at_once(queries: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    """One or more slices of ``queries``, each small enough to meet a whole bucket in one matrix."""
+    for start in range(0, max(len(queries), 1), _QUERIES_AT_ONCE):
+        yield queries.slice(start, _QUERIES_AT_ONCE)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -107,7 +124,7 @@ def _seeded(queries: DataFrame, longest: pa.Table, block_lengths: np.ndarray, k:
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, lengths = _Vectors.of(shared.value[0]), shared.value[1]
-        for batch in batches:
+        for batch in chain.from_iterable(map(_few_at_once, batches)):
             search = _Search(_Vectors.of(batch), np.full(len(batch), -np.inf), k).scan(items)
             blocks = np.searchsorted(-lengths, -search.least_lengths(), side="right")
             batch = batch.append_column("threshold", pa.array(search.thresholds))
@@ -159,6 +176,8 @@ class _Search:
         self.queries, self.thresholds, self.k = queries, thresholds.astype(float), k
         # Rows: position of the query, id of the item, score.
         self._best = np.empty((3, 0), np.int64)
+        # Rows: id and score of each query's k-th item.
+        self._last = np.full((2, len(thresholds)), _LONG.max)
 
     def least_lengths(self) -> np.ndarray:
         """Per query, the length below which no item can reach its threshold."""
@@ -176,8 +195,9 @@ class _Search:
             if narrow.any():
                 focused = active[narrow]
                 candidates[narrow] &= _within_cone(self.queries[focused], bucket, cosines[focused])
-            rows, members = np.nonzero(candidates & (self.queries.ids[active, None] != bucket.ids))
-            scores = _products(self.queries[active], bucket, rows, members)
+            candidates &= self.queries.ids[active, None] != bucket.ids
+            queries, thresholds = self.queries[active], self.thresholds[active]
+            rows, members, scores = _products(queries, bucket, candidates, thresholds)
             self._admit(np.stack([active[rows], bucket.ids[members], scores]))
         return self
 
@@ -186,12 +206,15 @@ class _Search:
         return pa.table({"query_id": self.queries.ids[rows], "vec_id": ids, "score": scores})
 
     def _admit(self, found: np.ndarray) -> None:
-        merged = np.hstack([self._best, found[:, found[2] >= self.thresholds[found[0]]]])
+        # Copies of one vector tie by the thousand, so the ties that lose go before the sort.
+        last_ids, last_scores = self._last[:, found[0]]
+        loses_tie = (found[2] == last_scores) & (found[1] > last_ids)
+        merged = np.hstack([self._best, found[:, ~loses_tie]])
         merged = merged[:, np.lexsort((merged[1], ~merged[2], merged[0]))]
         places = np.arange(merged.shape[1]) - np.searchsorted(merged[0], merged[0])
         self._best = merged[:, places < self.k]
-        rows, _, scores = merged[:, places == self.k - 1]
-        self.thresholds[rows] = scores
+        rows, ids, scores = merged[:, places == self.k - 1]
+        self.thresholds[rows], self._last[:, rows] = scores, (ids, scores)
 
 
 def _within_cone(queries: _Vectors, bucket: _Vectors, cosines: np.ndarray) -> np.ndarray:
@@ -206,13 +229,23 @@ def _within_cone(queries: _Vectors, bucket: _Vectors, cosines: np.ndarray) -> np
 
 
 def _products(
-    queries: _Vectors, bucket: _Vectors, rows: np.ndarray, members: np.ndarray
-) -> np.ndarray:
-    """The exact products of the given pairs. Doubles do while no partial sum can pass 2 ** 53."""
+    queries: _Vectors, bucket: _Vectors, candidates: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, the item and the exact product of the ``candidates`` that reach their threshold.
+
+    Doubles are exact while no partial sum can pass 2 ** 53.
+    """
     exact = float if queries.lengths.max() * bucket.lengths[0] < 2**52 else object
     left, right = queries.values.astype(exact), bucket.values.astype(exact)
-    if len(rows) > _DENSE_SHARE * len(left) * len(right):
-        products = (left @ right.T)[rows, members]
+    if np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size:
+        matrix = left @ right.T
+        if exact is float:
+            candidates = candidates & (matrix >= thresholds[:, None])
+        rows, members = np.divmod(np.flatnonzero(candidates), len(right))
+        products = matrix[rows, members]
     else:
-        products = (left[rows] * right[members]).sum(axis=1)
-    return np.clip(products, _LONG.min, _LONG.max).astype(np.int64)
+        rows, members = np.nonzero(candidates)
+        products = np.einsum("ij,ij->i", left[rows], right[members])
+    scores = np.clip(products, _LONG.min, _LONG.max).astype(np.int64)
+    reaching = scores >= thresholds[rows]
+    return rows[reaching], members[reaching], scores[reaching]

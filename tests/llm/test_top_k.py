@@ -44,9 +44,29 @@ def test_fewer_items_than_asked_for_are_all_returned(spark, items):
     assert_same_rows(top_k.top_k_products(table, table), brute_force(items, items, 10))
 
 
+def test_a_large_tile_of_equally_long_vectors_a_third_of_them_copies(spark):
+    values = np.random.default_rng(2).choice([-9, 9], (1500, 16))
+    values[::3] = values[0]
+    table = spark.createDataFrame(pa.table({"vec_id": range(1500), "vector": values.tolist()}))
+    scores = values @ values.T
+    np.fill_diagonal(scores, -(10**6))
+    expected = [
+        (query, rank, item, int(scores[query, item]))
+        for query, best in enumerate(np.argsort(-scores, kind="stable")[:, :3].tolist())
+        for rank, item in enumerate(best, 1)
+    ]
+    assert_same_rows(top_k.top_k_products(table, table, k=3), expected)
+
+
+def test_scores_that_doubles_cannot_tell_apart_keep_their_order(spark):
+    items = [(i, [2**30, i % 7]) for i in range(120)]
+    table = spark.createDataFrame(items, VECTORS)
+    assert_same_rows(top_k.top_k_products(table, table, k=2), brute_force(items, items, 2))
+
+
 def test_pruning_spares_most_products(monkeypatch):
     verified, products = [], top_k._products
-    monkeypatch.setattr(top_k, "_products", lambda *a: verified.append(len(a[2])) or products(*a))
+    monkeypatch.setattr(top_k, "_products", lambda *a: verified.append(a[2].sum()) or products(*a))
     ids, values = zip(*scattered(3000, width=3))
     items = top_k._Vectors.of(pa.table({"vec_id": ids, "vector": values}))
     found = top_k._Search(items[np.arange(50)], np.full(50, -np.inf), 3).scan(items).results()
