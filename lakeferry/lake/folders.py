@@ -1,17 +1,21 @@
 """The folders of a lake's tables: plain Parquet at the announced locations, for any reader.
 
-A load first writes all its tables aside, in one partitioned write for each set of columns. Once it
-is committed, each table's folder changes places with the new one by two renames. The old files are
-kept under ``_earlier``, and nothing is removed.
+A load first writes all its tables aside. Once it is committed, each table's folder changes places
+with the new one by two renames. The old files are kept under ``_earlier``, and nothing is removed.
+
+On mounted storage, tasks do all of this. Any other is reached through Hadoop, with one partitioned
+write for each set of columns.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,19 +24,24 @@ from pyspark.sql import functions as F
 from lakeferry.functions import paths, stored_names
 from lakeferry.functions.names import column, quoted
 from lakeferry.functions.text_types import spark_type
+from lakeferry.lake import table_files
 from lakeferry.lake.layouts import Columns, Layout
 from lakeferry.lake.runs import TABLE
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
 from lakeferry.session import default_settings
 from lakeferry.sources import files
-from lakeferry.sources.scratch import scratch_path
+from lakeferry.sources.mounted import MountedVolume, flat_map, is_mounted, local_path
+from lakeferry.sources.scratch import materialize, scratch_path, scratch_scope
 
 # Where a row came from. A lake that keeps these stores them with a leading underscore.
 ORIGIN = {"landed_at": "timestamp", "file_id": "bigint", "line_no": "bigint"}
 
 # Working columns that stand beside a table's own.
-_FILE, _STAGED_TABLE = "lakeferry_file", "lakeferry_table"
+_FILE, _STAGED_TABLE, _TYPES = "lakeferry_file", "lakeferry_table", "lakeferry_types"
+
+# Up to this many folders are renamed sooner than a job is started for them.
+_FEW_FOLDERS = 100
 
 # Many small tables take long to write although they have few bytes, so all tasks should share them.
 _ALL_TASKS_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -115,18 +124,21 @@ class TableFolders:
         done = f"{self.root}/_earlier/{version:08d}/_PLACED"
         if files.exists(self.spark, done):
             return
-        volume = files.Volume(self.spark, self.root)
+        root = self.root
 
-        def swap(table: Row) -> None:
-            staged, folder = self.root + table["staged_in"], self.root + table["folder"]
+        def swap(volume: files.Volume | MountedVolume, table: Row) -> None:
+            staged, folder = root + table["staged_in"], root + table["folder"]
             if volume.exists(staged):
                 if not table["is_new"] and volume.exists(folder):
-                    volume.rename(folder, f"{self.root}/_earlier/{version:08d}{table['folder']}")
+                    volume.rename(folder, f"{root}/_earlier/{version:08d}{table['folder']}")
                 volume.rename(staged, folder)
 
-        files.for_each(_moves(tables.where(F.col("written_version") == version)), swap)
+        self._for_each(_moves(tables.where(F.col("written_version") == version)), swap)
         files.create_folder(self.spark, done)
 
+    def _for_each(self, moves: DataFrame, action: Callable[..., None]) -> None:
+        files.for_each(moves, partial(action, files.Volume(self.spark, self.root)))
+
     def _scan(self, columns: Columns, folders: Iterable[str]) -> DataFrame:
         """The ``columns`` in ``folders``, any origins that they hold, and each row's file."""
         stored = [*columns, *((f"_{name}", data_type) for name, data_type in ORIGIN.items())]
@@ -156,13 +168,84 @@ class TableFolders:
         def complete(table: Row) -> None:
             staged, folder = self.root + table["staged_in"], self.root + table["folder"]
             if table["is_new"] and volume.exists(folder):
-                raise FileExistsError(f"{folder} holds something that this lake didn't write")
+                raise _taken(folder)
             if not volume.exists(staged):
                 volume.copy(f"{staged.rpartition('/')[0]}/no_rows", staged)
 
         files.for_each(_moves(tables), complete)
 
 
+class MountedTableFolders(TableFolders):
+    """``TableFolders`` that tasks can open themselves, so that no step takes the tables in turn."""
+
+    def read(self, tables: DataFrame) -> DataFrame:
+        keep, types = [*TABLE, *self.layout.table_facts()], self.layout.types
+        origins = {f"_{name}": data_type for name, data_type in ORIGIN.items()}
+        rows = table_files.read_rows(self._located(tables, "folder"), keep, types, origins)
+        return rows.select(
+            *TABLE, *self.layout.from_packed(), *(F.col(f"_{name}").alias(name) for name in ORIGIN)
+        )
+
+    def with_counts(self, tables: DataFrame, counted: Mapping[str, str]) -> DataFrame:
+        declared = {name.lower(): name for name, _ in self.layout.common_columns}
+        counted = {name: declared[of.lower()] for name, of in counted.items()}
+        counts = table_files.count_rows(self._located(tables, "folder"), TABLE, counted)
+        names = ["row_count", *counted]
+        sums = counts.groupBy(*TABLE).agg(*(F.sum(name).alias(name) for name in names))
+        return tables.join(sums, TABLE, "left").fillna(0, names)
+
+    def stage(self, tables: DataFrame, rows: DataFrame, with_origins: bool) -> None:
+        self._check_new_folders(tables)
+        place = [table_files.FOLDER, table_files.COLUMNS]
+        staged = self._located(tables, "staged_in").withColumn(_TYPES, F.col("columns.type"))
+        # A merge join lines up the rows of each table, and lets a large one be split among tasks.
+        rows = lookup_join(rows, staged.select(*TABLE, *place, _TYPES).hint("merge"), TABLE)
+        packed = {
+            table_files.packed_name(data_type): self.layout.to_packed(data_type, F.col(_TYPES))
+            for data_type in self.layout.types
+        }
+        origins = {f"_{name}": F.col(name) for name in ORIGIN if with_origins}
+        rows = rows.withColumns(packed | origins).select(*place, *packed, *origins)
+
+        unnamed = files.TemporaryFolder(self.spark, f"{self.root}/_staged")
+        with closing(unnamed), scratch_scope(self.spark):
+            pieces = table_files.write_pieces(rows, list(origins), local_path(unnamed.path))
+            table_files.gather_pieces(staged.select(*place), materialize(pieces, "pieces"))
+
+    def _for_each(self, moves: DataFrame, action: Callable[..., None]) -> None:
+        def act(move: dict) -> tuple:
+            action(MountedVolume(), move)
+            return ()
+
+        if len(moves.take(_FEW_FOLDERS + 1)) <= _FEW_FOLDERS:
+            super()._for_each(moves, action)
+        else:
+            flat_map(moves, act, [F.struct("*")], "nothing int").collect()
+
+    def _located(self, tables: DataFrame, place: str) -> DataFrame:
+        folder = F.make_valid_utf8(F.concat(F.lit(local_path(self.root)), place))
+        columns = F.to_json("columns")
+        return tables.withColumns({table_files.FOLDER: folder, table_files.COLUMNS: columns})
+
+    def _check_new_folders(self, tables: DataFrame) -> None:
+        def if_taken(folder: str) -> list[tuple[str]]:
+            return [(folder,)] if MountedVolume().exists(folder) else []
+
+        new, folder = _moves(tables).where("is_new"), F.concat(F.lit(self.root), "folder")
+        (taken,) = flat_map(new, if_taken, [folder], "folder string").agg(F.min("folder")).first()
+        if taken:
+            raise _taken(taken)
+
+
+def table_folders(spark: SparkSession, root: str, layout: Layout) -> TableFolders:
+    """The tables below the qualified ``root``, reached in the quickest way that storage allows."""
+    return (MountedTableFolders if is_mounted(root) else TableFolders)(spark, root, layout)
+
+
+def _taken(folder: str) -> FileExistsError:
+    return FileExistsError(f"{folder} holds something that this lake didn't write")
+
+
 def _digest(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lakeferry import readings
 from lakeferry.functions import csv_fields
-from lakeferry.functions.names import column
+from lakeferry.functions.names import column, let
 from lakeferry.functions.text_types import (
+    TYPES,
     comparable,
     fits_no_widening,
     fitting_types,
@@ -21,6 +22,7 @@ from lakeferry.functions.text_types import (
     widenings,
 )
 from lakeferry.lake.runs import LANDING, TABLE
+from lakeferry.lake.table_files import packed_name
 from lakeferry.operators import csv_rows
 from lakeferry.operators.csv_inference import with_inferred_columns
 from lakeferry.operators.frames import with_columns_once
@@ -44,6 +46,10 @@ class Layout(Protocol):
     def common_columns(self) -> Columns:
         """The columns that every table is known to have."""
 
+    @property
+    def types(self) -> Sequence[str]:
+        """The types that a column can have, in the order of their names."""
+
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         """Add to runs with their headers the ``columns`` of their tables, known or new."""
 
@@ -59,6 +65,15 @@ class Layout(Protocol):
     def from_stored(self, columns: Columns) -> list[Column]:
         """The values that ``convert`` gives, from the typed ``columns`` of a table."""
 
+    def to_packed(self, data_type: str, types: Column) -> Column:
+        """The array of a row's values of ``data_type``, if its table has columns of ``types``."""
+
+    def table_facts(self) -> list[Column]:
+        """What ``from_packed`` needs to know of a table's ``columns``."""
+
+    def from_packed(self) -> list[Column]:
+        """The values that ``convert`` gives, from a packed row and its ``table_facts``."""
+
 
 @dataclass(frozen=True)
 class DeclaredLayout:
@@ -75,6 +90,10 @@ class DeclaredLayout:
     def common_columns(self) -> Columns:
         return list(self.columns.items())
 
+    @property
+    def types(self) -> Sequence[str]:
+        return sorted(set(self.columns.values()))
+
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         pairs = [F.struct(F.lit(name), F.lit(kind)) for name, kind in self.columns.items()]
         return runs.withColumn("columns", F.array(*pairs).cast(COLUMNS_TYPE))
@@ -90,6 +109,21 @@ class DeclaredLayout:
 
     from_stored = to_stored
 
+    def to_packed(self, data_type: str, types: Column) -> Column:
+        return F.array(*map(column, self._names_of(data_type)))
+
+    def table_facts(self) -> list[Column]:
+        return []
+
+    def from_packed(self) -> list[Column]:
+        return [
+            F.col(packed_name(data_type))[self._names_of(data_type).index(name)].alias(name)
+            for name, data_type in self.columns.items()
+        ]
+
+    def _names_of(self, data_type: str) -> list[str]:
+        return [name for name, kind in self.columns.items() if kind == data_type]
+
 
 WEATHER_LAYOUT = DeclaredLayout(readings.CSV_COLUMNS, key="time")
 
@@ -105,6 +139,7 @@ class InferredLayout:
     key: str = "time"
     merge_key = "merge_key"
     common_columns = ()
+    types = tuple(sorted(TYPES))
 
     def describe(self, runs: DataFrame, lines: DataFrame, tables: DataFrame) -> DataFrame:
         """A table is founded by its first file that has the key column.
@@ -166,13 +201,41 @@ class InferredLayout:
         key = next(keys, F.lit(None).cast("string"))
         return [key.alias(self.merge_key), F.array(*texts.values()).alias("texts")]
 
+    def to_packed(self, data_type: str, types: Column) -> Column:
+        texts = F.filter("texts", lambda _, place: types[place] == data_type)
+        # Spark hands empty arrays to Arrow much faster than null ones.
+        own = F.when(F.array_contains(types, data_type), texts).otherwise(F.array())
+        return own.cast(f"array<{spark_type(data_type)}>")
+
+    def table_facts(self) -> list[Column]:
+        types = F.col("columns.type")
+
+        def packed_place(own: Column, place: Column) -> Column:
+            return F.size(F.filter(types, lambda t, i: (t < own) | ((t == own) & (i < place))))
+
+        return [
+            F.transform(types, packed_place).alias("packed_places"),
+            self._key_place().alias("key_place"),
+            F.get(types, self._key_place()).alias("key_type"),
+        ]
+
+    def from_packed(self) -> list[Column]:
+        by_type = F.concat(*(F.col(packed_name(t)).cast("array<string>") for t in self.types))
+        texts = let(by_type, lambda packed: F.transform("packed_places", lambda i: packed[i]))
+        key_text = F.get(by_type, F.get("packed_places", "key_place"))
+        key = let(key_text, lambda text: comparable(text, F.col("key_type")))
+        return [key.alias(self.merge_key), texts.alias("texts")]
+
     def _with_unique_names(self, runs: DataFrame) -> DataFrame:
         key_index = csv_fields.index_of(F.col("folded"), self.key.lower())
         return csv_rows.with_unique_names(runs).withColumn("key_index", key_index)
 
     def _with_key_place(self, runs: DataFrame) -> DataFrame:
+        return runs.withColumn("key_place", self._key_place())
+
+    def _key_place(self) -> Column:
         names = csv_fields.folded_names(F.col("columns.name"))
-        return runs.withColumn("key_place", csv_fields.index_of(names, self.key.lower()))
+        return csv_fields.index_of(names, self.key.lower())
 
 
 def saved_layout(fields: Mapping) -> Layout:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.catalog.messages import result_message
 from lakeferry.functions import csv_fields
 from lakeferry.functions.names import columns, quoted
-from lakeferry.lake.folders import ORIGIN, TableFolders
+from lakeferry.lake.folders import ORIGIN, table_folders
 from lakeferry.lake.layouts import COLUMNS_TYPE, InferredLayout, Layout, saved_layout
 from lakeferry.lake.runs import LANDING, TABLE, resolve_runs
 from lakeferry.operators import csv_rows
@@ -67,7 +67,7 @@ class Lake:
         self.store, self.layout = store, saved_layout(store.marks["layout"])
         if layout not in (None, self.layout):
             raise LayoutError(f"the lake in {store.path} has {self.layout}, not {layout}")
-        self._folders = TableFolders(store.spark, store.path, self.layout)
+        self._folders = table_folders(store.spark, store.path, self.layout)
 
     def load(self, files: DataFrame, lines: DataFrame) -> None:
         """Load the files as if one after another, in landing order.
@@ -237,9 +237,13 @@ class Lake:
         return materialize(parsed, "rows")
 
     def _stored_rows(self, runs: DataFrame) -> DataFrame:
-        """The stored rows of the tables that the admitted files go to."""
+        """The stored rows of the tables that the admitted files go to.
+
+        A merge scans them several times, so they are first gathered from their many small files.
+        """
         admitted = runs.where(F.col("reason").isNull()).select(*TABLE).distinct()
-        return self._folders.read(self.tables().join(admitted, TABLE, "left_semi"))
+        rows = self._folders.read(self.tables().join(admitted, TABLE, "left_semi"))
+        return materialize(rows, "stored") if TABLES in self.store else rows.limit(0)
 
     def _changes(self, runs: DataFrame, parsed: DataFrame, merged: DataFrame) -> dict[str, Change]:
         """Write the loaded tables' ``merged`` rows aside; return the changes that record it."""
