@@ -16,8 +16,9 @@ from lakeferry.lake.loader import RUNS, Lake
 from lakeferry.lake.runs import RunParameters, valid_runs
 from lakeferry.operators.joins import lookup_join
 from lakeferry.session import default_settings
-from lakeferry.sources import text_files
-from lakeferry.sources.files import escape_pattern, matches
+from lakeferry.sources import small_files, text_files
+from lakeferry.sources.files import escape_pattern, matches, qualified
+from lakeferry.sources.mounted import is_mounted
 from lakeferry.sources.scratch import materialize, scratch_scope
 
 _DELIVERY = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})([0-9]{2})([0-9.]+)_(-?[0-9]+)\z"
@@ -62,6 +63,44 @@ def load_landing_area(lake: Lake, root: str) -> int:
 
     The others are only listed, so a long history costs no reading.
     """
+    root = qualified(lake.store.spark, root)
+    with scratch_scope(lake.store.spark):
+        count = (_load_mounted if is_mounted(root) else _load_through_hadoop)(lake, root)
+    lake.finish_load()
+    return count
+
+
+def _load_mounted(lake: Lake, root: str) -> int:
+    """Tasks list the files and read the small ones. Spark's reader splits or unpacks the rest."""
+    spark = lake.store.spark
+    listed = _as_landed(small_files.list_files(spark, root, f"*/{STAGING_AREA}/*"), "is_small")
+    unseen = materialize(lake.unseen(listed).select("path", "is_small"), "unseen")
+    count = unseen.count()
+    if count or RUNS not in lake.store:
+        files, lines = _read_small_files(unseen.where("is_small"))
+        if others := [path for path, _ in unseen.where("NOT is_small").collect()]:
+            more_files, more_lines = files_and_lines(text_files.scan_files(spark, others))
+            files, lines = files.unionByName(more_files), lines.unionByName(more_lines)
+        lake.load(files, lines)
+    return count
+
+
+def _read_small_files(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``files_and_lines`` for files that are read whole, which takes no shuffle of their lines."""
+    landed = _as_landed(small_files.read_files(paths), "lines")
+    run = F.struct(*(name for name in landed.columns if name not in ("path", "lines")))
+    line_no = F.col("pos").cast("bigint") + 1
+    lines = landed.select("file_id", run.alias("run"), F.posexplode("lines")).select(
+        "file_id",
+        line_no.alias("line_no"),
+        F.col("col").cast("string").alias("line"),
+        F.when(line_no == 1, F.col("run")).alias("run"),
+    )
+    lines = materialize(lines, "lines")
+    return lines.where("line_no = 1").select("run.*"), lines.drop("run")
+
+
+def _load_through_hadoop(lake: Lake, root: str) -> int:
     spark, pattern, unseen = lake.store.spark, staged_files(root), []
     if matches(spark, pattern):
         # Spark would look for a stream's log under the pattern, and warn that it isn't a path.
@@ -69,9 +108,7 @@ def load_landing_area(lake: Lake, root: str) -> int:
             listed = _as_landed(text_files.list_files(spark, pattern))
         unseen = [path for (path,) in lake.unseen(listed).select("path").collect()]
     if unseen or RUNS not in lake.store:
-        with scratch_scope(spark):
-            lake.load(*files_and_lines(text_files.scan_files(spark, unseen)))
-    lake.finish_load()
+        lake.load(*files_and_lines(text_files.scan_files(spark, unseen)))
     return len(unseen)
 
 
@@ -95,7 +132,7 @@ def load_landed_file(lake: Lake, container_path: str, parameters: RunParameters)
     return run["message"]
 
 
-def _as_landed(stored: DataFrame) -> DataFrame:
+def _as_landed(stored: DataFrame, *kept: str) -> DataFrame:
     """The id, landing time and run parameters that follow from a ``path`` and ``modified_at``."""
     names = F.col("names")
     folder = F.element_at(names, -2)
@@ -116,5 +153,6 @@ def _as_landed(stored: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("storage_account"),
             F.array_join(prefix, "/").alias("input_path_prefix"),
             F.element_at(names, -1).alias("file_name"),
+            *kept,
         )
     )

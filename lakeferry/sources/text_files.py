@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lakeferry.functions.stored_names import path_of_uri
-from lakeferry.sources import files
+from lakeferry.sources import files, small_files
+from lakeferry.sources.mounted import is_mounted
 from lakeferry.sources.scratch import materialize
 
 
@@ -89,6 +90,9 @@ def write_files(lines: DataFrame, root: str) -> None:
     exists is written over.
     """
     spark = lines.sparkSession
+    if is_mounted(qualified := files.qualified(spark, root)):
+        small_files.write_files(lines, qualified)
+        return
     lines = materialize(lines.select("path", "line_no", "line"), "lines")
     lines = lines.withColumn("file", F.sha2("path", 256))
     volume = files.Volume(spark, root)

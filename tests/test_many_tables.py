@@ -67,3 +67,9 @@ def test_tables_are_alike_on_mounted_and_on_other_storage(spark, tmp_path):
     assert_same_rows(rows, rows_of(other.read(tables)))
     assert_same_rows(rows.selectExpr("array_join(texts, ',', '')"), zip(wide + long))
     assert len(data_files(tmp_path / "mounted/box/output/delta/many/Long")) > 1
+
+
+def test_a_backfill_leaves_its_files_to_the_tasks(on_many_tables):
+    rows = on_many_tables("csv_ingest", "table_name", "row_count", "files_loaded")
+
+    assert_same_rows(rows, [(name, 2, 1) for name in NAMES])
