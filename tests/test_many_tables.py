@@ -73,3 +73,9 @@ def test_a_backfill_leaves_its_files_to_the_tasks(on_many_tables):
     rows = on_many_tables("csv_ingest", "table_name", "row_count", "files_loaded")
 
     assert_same_rows(rows, [(name, 2, 1) for name in NAMES])
+
+
+def test_staging_runs_leave_their_files_to_the_tasks(on_many_tables):
+    rows = on_many_tables("ingest_staging_runs", "table_name", "row_count", "tmax_count")
+
+    assert_same_rows(rows, [(name, 2, 1) for name in NAMES])
