@@ -80,7 +80,10 @@ def unique_names(names: Column) -> Column:
             usual, lambda n, i: F.when(is_repeated(n, usual), numbered(i, gap)).otherwise(n)
         )
 
-    return let(F.transform(names, lambda _, i: numbered(i, F.lit(""))), without_clashes)
+    renamed = let(F.transform(names, lambda _, i: numbered(i, F.lit(""))), without_clashes)
+    # Renaming compares every name with every other, and few headers need it.
+    distinct = F.array_distinct(F.array_compact(F.transform(names, lambda name: F.lower(name))))
+    return F.when(F.size(distinct) == F.size(names), names).otherwise(renamed)
 
 
 def index_of(folded: Column, name: Column | str) -> Column:

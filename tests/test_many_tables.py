@@ -79,3 +79,9 @@ def test_staging_runs_leave_their_files_to_the_tasks(on_many_tables):
     rows = on_many_tables("ingest_staging_runs", "table_name", "row_count", "tmax_count")
 
     assert_same_rows(rows, [(name, 2, 1) for name in NAMES])
+
+
+def test_a_first_load_leaves_its_tables_to_the_tasks(on_many_tables):
+    rows = on_many_tables("ingest_first_load", "table_name", "row_count", "column_types")
+
+    assert_same_rows(rows, [(n, 2, ["string", "int", "string", "int", "string"]) for n in NAMES])
