@@ -95,6 +95,15 @@ def fits_no_widening(text: Column, data_type: Column) -> Column:
     return fitting_types(text).bitwiseAND(widenings(data_type)) == 0
 
 
+def outgrown_fit(text: Column, data_type: Column) -> Column:
+    """The ``fitting_types`` of a ``text`` that doesn't fit ``data_type``; null for any other."""
+    fits = F.when(data_type == "double", is_decimal(text))
+    for name in reversed(TYPES):
+        if name != "double":
+            fits = fits.when(data_type == name, convert(text, name).isNotNull())
+    return F.when(text.isNotNull() & ~fits, fitting_types(text))
+
+
 def comparable(text: Column, data_type: Column) -> Column:
     """One spelling for all texts that mean the same value in ``data_type`` or its widenings."""
     number = text.try_cast("double")

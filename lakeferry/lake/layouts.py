@@ -15,8 +15,7 @@ from lakeferry.functions.names import column, let
 from lakeferry.functions.text_types import (
     TYPES,
     comparable,
-    fits_no_widening,
-    fitting_types,
+    outgrown_fit,
     preferred_type,
     spark_type,
     widenings,
@@ -164,19 +163,23 @@ class InferredLayout:
 
     def convert(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         rows = with_columns_once(rows, texts=F.transform("indexes", csv_rows.field_at))
-        are_bad = F.zip_with("texts", "types", fits_no_widening)
-        bad_values = F.size(F.filter(are_bad, lambda bad: bad))
+        rows = rows.withColumn("fits", F.zip_with("texts", "types", outgrown_fit))
+        are_bad = F.zip_with("fits", "types", lambda fit, own: fit.bitwiseAND(widenings(own)) == 0)
+        outgrows = F.array_max("fits").isNotNull()
+        bad_values = F.when(outgrows, F.size(F.filter(are_bad, lambda bad: bad))).otherwise(0)
         key = comparable(F.get("texts", "key_place"), F.get("types", "key_place"))
-        converted = rows.withColumns({"bad_values": bad_values, self.merge_key: key})
-        return converted, [self.merge_key, "texts"]
+        values = {self.merge_key: key, "outgrown_fits": F.when(outgrows, F.col("fits"))}
+        return rows.withColumns({"bad_values": bad_values, **values}), ["texts", *values]
 
     def widened(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        """Only the rows with a value beyond its column's type can widen it, and they are few."""
         admitted = runs.where(F.col("reason").isNull()).select("file_id")
+        outgrowing = rows.where(F.col("outgrown_fits").isNotNull())
         fitting = (
-            lookup_join(rows, admitted, ["file_id"], "left_semi")
-            .select(*TABLE, F.posexplode("texts").alias("place", "text"))
+            lookup_join(outgrowing, admitted, ["file_id"], "left_semi")
+            .select(*TABLE, F.posexplode("outgrown_fits").alias("place", "fit"))
             .groupBy(*TABLE, "place")
-            .agg(F.bit_and(fitting_types(F.col("text"))).alias("types"))
+            .agg(F.bit_and("fit").alias("types"))
             .groupBy(*TABLE)
             .agg(F.sort_array(F.collect_list(F.struct("place", "types")))["types"].alias("fitting"))
         )

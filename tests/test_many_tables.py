@@ -85,3 +85,9 @@ def test_a_first_load_leaves_its_tables_to_the_tasks(on_many_tables):
     rows = on_many_tables("ingest_first_load", "table_name", "row_count", "column_types")
 
     assert_same_rows(rows, [(n, 2, ["string", "int", "string", "int", "string"]) for n in NAMES])
+
+
+def test_a_load_with_inferred_types_leaves_its_tables_to_the_tasks(on_many_tables):
+    rows = on_many_tables("ingest_inferred_tables", "table_name", "row_count", "column_names")
+
+    assert_same_rows(rows, [(name, 2, HEADER.split(",")) for name in NAMES])
