@@ -91,3 +91,9 @@ def test_a_load_with_inferred_types_leaves_its_tables_to_the_tasks(on_many_table
     rows = on_many_tables("ingest_inferred_tables", "table_name", "row_count", "column_names")
 
     assert_same_rows(rows, [(name, 2, HEADER.split(",")) for name in NAMES])
+
+
+def test_published_tables_are_counted_by_the_tasks(on_many_tables):
+    rows = on_many_tables("published_table_counts", "location", "folder_rows", "name_rows")
+
+    assert_same_rows(rows, [(f"/box/output/delta/many/{name}", 2, 2) for name in NAMES])
