@@ -97,3 +97,9 @@ def test_published_tables_are_counted_by_the_tasks(on_many_tables):
     rows = on_many_tables("published_table_counts", "location", "folder_rows", "name_rows")
 
     assert_same_rows(rows, [(f"/box/output/delta/many/{name}", 2, 2) for name in NAMES])
+
+
+def test_reporting_outcomes_leaves_the_tables_to_the_tasks(on_many_tables):
+    rows = on_many_tables("ingest_file_outcomes", "table_name", "outcome", "good_rows")
+
+    assert_same_rows(rows, [(name, "created", 2) for name in NAMES])
