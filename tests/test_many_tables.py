@@ -103,3 +103,9 @@ def test_reporting_outcomes_leaves_the_tables_to_the_tasks(on_many_tables):
     rows = on_many_tables("ingest_file_outcomes", "table_name", "outcome", "good_rows")
 
     assert_same_rows(rows, [(name, "created", 2) for name in NAMES])
+
+
+def test_the_rows_of_a_whole_lake_are_read_by_the_tasks(on_many_tables):
+    rows = on_many_tables("ingest_landed_files", "table_name", "time", "tmax")
+
+    assert_same_rows(rows, [row for n in NAMES for row in [(n, n, 2), (n, None, None)]])
