@@ -26,19 +26,23 @@ def _blocks(rows: DataFrame, group: Sequence[str], days: int) -> GroupedData:
 
 
 def per_day(
-    rows: DataFrame, group: Sequence[str], value: str, summary: Callable[[Column], Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    summary: Callable[[Column], Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     """The ``summary``, such as ``F.avg``, of ``value`` for each group and ``day`` that has any.
 
-    The result is partitioned by group, so windows over it need no further shuffle.
+    The result is partitioned by group, so windows over it need no further shuffle. For many rows,
+    give the number of ``tasks``: Spark sizes them by the compressed blocks, and the days that a
+    window sorts take many times that room.
     """
     slots = (F.when(F.col("_slot") == slot, F.col(value)) for slot in range(_DAYS_PER_ARRAY))
-    blocks = (
-        _blocks(rows, group, _DAYS_PER_ARRAY)
-        .agg(F.array(*map(summary, slots)).alias("_values"))
-        .repartition(*group)
-        .sortWithinPartitions(*group, "_block")
-    )
+    values = F.array(*map(summary, slots)).alias("_values")
+    blocks = _blocks(rows, group, _DAYS_PER_ARRAY).agg(values)
+    shared = blocks.repartition(tasks, *group) if tasks else blocks.repartition(*group)
+    blocks = shared.sortWithinPartitions(*group, "_block")
     days = blocks.select(*group, "_block", F.posexplode_outer("_values").alias("_slot", value))
     day = F.date_add("_block", F.col("_slot")).alias("day")
     return days.where(F.col(value).isNotNull()).select(*group, day, value)

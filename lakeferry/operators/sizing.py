@@ -1,7 +1,8 @@
-"""Measurements that decide how a join is carried out. None of them affects a result."""
+"""Measurements that decide how work is carried out. None of them affects a result."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import types as T
 
 from lakeferry.functions.names import column, columns
 
-# Session settings: the most that may be broadcast, and the rows from which a key counts as hot.
+# Session settings: the most that may be broadcast, the rows from which a key counts as hot, and
+# the rows that one task should sort.
 BROADCAST_BYTES = "spark.lakeferry.broadcastBytes"
 HOT_KEY_ROWS = "spark.lakeferry.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 100_000}
+TASK_ROWS = "spark.lakeferry.taskRows"
+_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 100_000, TASK_ROWS: 1_000_000}
 
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -33,6 +36,15 @@ def hot_key_limit(rows: DataFrame) -> int:
     return _setting(rows, HOT_KEY_ROWS)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and to give each a bounded share of ``rows``.
+
+    The rows are counted, which for a plain scan of Parquet takes only the files' footers.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / _setting(rows, TASK_ROWS)))
+
+
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
     """Whether the ``row_count`` rows are small enough to send to every executor.
 

@@ -12,6 +12,7 @@ from lakeferry.functions.dates import leading_day, month_label, whole_instant
 from lakeferry.operators.frames import with_columns_once
 from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.series import per_day
+from lakeferry.operators.sizing import task_count
 from lakeferry.sources.store import (
     Change,
     Link,
@@ -147,4 +148,4 @@ def measured(readings: DataFrame, measure: str) -> DataFrame:
 
 def daily(readings: DataFrame, measure: str, summary: Callable[[Column], Column]) -> DataFrame:
     """The ``summary`` of a measure's plausible values, per station and day that has any."""
-    return per_day(measured(readings, measure), ["station"], measure, summary)
+    return per_day(measured(readings, measure), ["station"], measure, summary, task_count(readings))
