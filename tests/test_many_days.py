@@ -40,3 +40,9 @@ def test_the_days_that_rain_is_learned_from_are_shared_by_their_number(session,
 
     assert sum(sizes) == STATIONS * DAYS and max(sizes) < 2 * TASK_ROWS
     assert JOBS["rain_next_day"](session, tables).count() == STATIONS * (DAYS - 1)
+
+
+def test_no_task_finds_more_than_its_share_of_anomalies(session, tables):
+    sizes = _task_sizes(JOBS["temperature_anomalies"](session, tables))
+
+    assert sum(sizes) == STATIONS * DAYS and max(sizes) < 2 * TASK_ROWS
