@@ -21,7 +21,7 @@ from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.ordered_merge import OrderedMerge
 from lakeferry.sources.external import Database, is_catalog_name
 from lakeferry.sources.files import escape_pattern
-from lakeferry.sources.scratch import materialize, scratch_scope
+from lakeferry.sources.scratch import materialize, scratch_scope, side_by_side
 from lakeferry.sources.store import Append, Change, Replace, TableStore
 
 DATABASES, TABLES, RUNS, BAD_LINES = "databases", "tables", "runs", "bad_lines"
@@ -79,11 +79,12 @@ class Lake:
             runs = self._runs(files, lines, self.layout.describe)
             if RUNS in self.store and runs.isEmpty():
                 return
-            parsed = self._parse(runs, lines)
-            rows, key = _good_rows(parsed), self.layout.merge_key
-            merge = OrderedMerge(self._stored_rows(runs), rows, TABLE, key, LANDING)
+            parsed, stored = side_by_side(
+                self.store.spark, lambda: self._parse(runs, lines), lambda: self._stored_rows(runs)
+            )
+            merge = OrderedMerge(stored, _good_rows(parsed), TABLE, self.layout.merge_key, LANDING)
             runs = _refusing(runs, merge.refused, "ambiguous_keys")
-            self.store.commit(self._changes(runs, parsed, merge.merged()))
+            self.store.commit(self._changes(runs, parsed, merge.rewritten))
         self.finish_load()
 
     def newest_wins(self, files: DataFrame, lines: DataFrame) -> dict[str, Change]:
@@ -98,7 +99,7 @@ class Lake:
         parsed = self._parse(runs, lines)
         stored, keys = self._stored_rows(runs), [*TABLE, self.layout.merge_key]
         newest = merge_latest(stored, _good_rows(parsed), keys, list(ORIGIN), keep_newer=True)
-        return self._changes(runs, parsed, newest)
+        return self._changes(runs, parsed, lambda: newest)
 
     def load_first_files(self, files: DataFrame, lines: DataFrame) -> None:
         """Create each absent table from all rows of its first file, ragged ones included.
@@ -110,7 +111,7 @@ class Lake:
         with scratch_scope(self.store.spark):
             runs = self._runs(files, lines, self.layout.describe_first_files)
             parsed = self._parse(runs, csv_rows.data_lines(lines), keep_all=True)
-            self.store.commit(self._changes(runs, parsed, _good_rows(parsed)))
+            self.store.commit(self._changes(runs, parsed, lambda: _good_rows(parsed)))
         self.finish_load()
 
     def finish_load(self) -> None:
@@ -243,19 +244,31 @@ class Lake:
         """
         admitted = runs.where(F.col("reason").isNull()).select(*TABLE).distinct()
         rows = self._folders.read(self.tables().join(admitted, TABLE, "left_semi"))
+        if _KEEPS_ORIGINS not in self.store.marks:
+            rows = rows.drop(*ORIGIN)
         return materialize(rows, "stored") if TABLES in self.store else rows.limit(0)
 
-    def _changes(self, runs: DataFrame, parsed: DataFrame, merged: DataFrame) -> dict[str, Change]:
-        """Write the loaded tables' ``merged`` rows aside; return the changes that record it."""
-        runs = self.layout.widened(runs, _good_rows(parsed))
+    def _changes(
+        self, runs: DataFrame, parsed: DataFrame, merge: Callable[[], DataFrame]
+    ) -> dict[str, Change]:
+        """Write aside the rows that ``merge`` gives; return the changes that record it."""
+        spark, runs = self.store.spark, self.layout.widened(runs, _good_rows(parsed))
         loaded, known = runs.where(F.col("reason").isNull()), self.tables()
-        written = materialize(self._folders.with_places(self._entries(loaded, known)), "tables")
-        self._folders.stage(written, merged, _KEEPS_ORIGINS in self.store.marks)
+        merged, written = side_by_side(
+            spark,
+            merge,
+            lambda: materialize(self._folders.with_places(self._entries(loaded, known)), "tables"),
+        )
+        _, records = side_by_side(
+            spark,
+            lambda: self._folders.stage(written, merged, _KEEPS_ORIGINS in self.store.marks),
+            lambda: _records(runs, parsed),
+        )
         databases = written.select(F.lower("dataset").alias("name")).distinct()
         return {
             DATABASES: Append(databases.join(self.databases(), "name", "left_anti")),
             TABLES: Replace(known.join(written, TABLE, "left_anti").unionByName(written)),
-            **_records(runs, parsed),
+            **records,
         }
 
     def _entries(self, loaded: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, columns
@@ -39,11 +39,13 @@ class OrderedMerge:
         self._target, self._updates = target, updates
         self._table, self._order = list(table), list(order)
         self._keys, self._batch = [*table, key], [*table, *order]
+        self._turns = {f"_turn_{i}": column(name) for i, name in enumerate(order)}
 
         # Only the keys that some batch repeats can get a batch refused, and they are few.
         self._contested = materialize(possible_repeats(updates, self._keys, order), "contested")
         self._claims = materialize(self._claims_on_contested_keys(), "claims")
-        self.refused = refused_batches(self._claims, table, key, order, replayed_claims)
+        refused = refused_batches(self._claims, table, key, order, replayed_claims)
+        self.refused = materialize(refused, "refused")
 
     def refused_rows(self) -> DataFrame:
         """Every row of every refused batch."""
@@ -56,18 +58,35 @@ class OrderedMerge:
         An accepted batch can only repeat a key that it is the first to bring. With those rows
         put in beforehand, all that is left is to let each key's latest batch win.
         """
-        turns = {f"_turn_{i}": column(name) for i, name in enumerate(self._order)}
+        if self._target.isEmpty():
+            return self.rewritten()
+        seeded, turns = union_all([self._target, self._seeds()]), list(self._turns)
+        updates = self._in_turn(self._accepted(self._updates))
+        return merge_latest(seeded, updates, self._keys, turns, keep_newer=True).drop(*turns)
 
-        def in_turn(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(turns).select(*columns([*self._target.columns, *turns]))
+    def rewritten(self) -> DataFrame:
+        """The rows of ``merged``, for a caller that writes all of the target anew.
 
-        repeats = self._accepted(self._claims.where("repeated"))
-        seeds = lookup_join(self._contested, repeats, [*self._keys, *self._order], "left_semi")
-        updates = in_turn(self._accepted(self._updates))
-        if self._target.isEmpty():
-            return self._first_rows(in_turn(seeds), updates, list(turns)).drop(*turns)
-        seeded = union_all([self._target, in_turn(seeds)])
-        return merge_latest(seeded, updates, self._keys, list(turns), keep_newer=True).drop(*turns)
+        Sparing stored rows a shuffle then gains little, so they meet the updates in one
+        aggregation. Only the keys that end up with several rows go through a join.
+        """
+        keys, turns = self._keys, list(self._turns)
+        updates = self._in_turn(self._accepted(self._updates))
+        seeds, rivals = self._seeds(), self._in_turn(self._accepted(self._contested))
+        if not self._target.isEmpty():
+            twins = materialize(possible_repeats(self._target, keys), "twins")
+            twin_keys = twins.select(*columns(keys)).distinct()
+            seeds = union_all([seeds, twins])
+            rivals = union_all([rivals, lookup_join(updates, twin_keys, keys, "left_semi")])
+        repeated = materialize(self._overwritten(seeds, rivals), "repeated")
+
+        rows = union_all([self._target, updates])
+        marked = rows.withColumn("_repeated", F.lit(False))
+        marked = marked.unionByName(repeated.withColumn("_repeated", F.lit(True)))
+        marked = marked.withColumn("_place", self._sort_place())
+        single = latest_per_key(marked, ["_place", *keys], ["_repeated", *turns])
+        parts = [single.where("NOT _repeated"), repeated, rows.where(~has_key(keys))]
+        return union_all(part.select(*columns(self._target.columns)) for part in parts)
 
     def ledger(self) -> DataFrame:
         """One row per batch: its ``outcome`` (created, merged or refused) and its row counts."""
@@ -105,13 +124,29 @@ class OrderedMerge:
             ]
         )
 
-    def _first_rows(self, seeds: DataFrame, updates: DataFrame, turns: list[str]) -> DataFrame:
-        """``merged`` for an empty target: each key's latest row, as often as the key was seeded."""
-        seeds = seeds.select(*columns(self._keys), F.struct("*").alias("_seed"))
-        latest = lookup_join(latest_per_key(updates, self._keys, turns), seeds, self._keys, "left")
-        unchanged = F.struct(*(f"_seed.{turn}" for turn in turns)) == F.struct(*turns)
-        row = F.when(unchanged, F.col("_seed")).otherwise(F.struct(*columns(updates.columns)))
-        return latest.select(F.inline(F.array(row))).union(updates.where(~has_key(self._keys)))
+    def _in_turn(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._turns).select(*columns([*self._target.columns, *self._turns]))
+
+    def _seeds(self) -> DataFrame:
+        """The rows with which an accepted batch repeats a key."""
+        repeats, claim = self._accepted(self._claims.where("repeated")), [*self._keys, *self._order]
+        return self._in_turn(lookup_join(self._contested, repeats, claim, "left_semi"))
+
+    def _overwritten(self, seeds: DataFrame, updates: DataFrame) -> DataFrame:
+        """Each of ``seeds``, or in its place the latest update of its key if that came later."""
+        keys, turns, row = self._keys, list(self._turns), F.struct(*columns(seeds.columns))
+        latest = latest_per_key(updates, keys, turns).select(*columns(keys), row.alias("_latest"))
+        is_later = F.struct(*(f"_latest.{turn}" for turn in turns)) > F.struct(*turns)
+        final = F.when(is_later, F.col("_latest")).otherwise(row)
+        return lookup_join(seeds, latest, keys, "left").select(F.inline(F.array(final)))
+
+    def _sort_place(self) -> Column:
+        """A number to sort by ahead of the keys. It keeps a table's rows together.
+
+        A sort is quick only where its first column tells rows apart, which a table's name doesn't.
+        """
+        table, key = F.xxhash64(*columns(self._table), F.lit(0)), F.xxhash64(*columns(self._keys))
+        return table.bitwiseXOR(F.shiftrightunsigned(key, 40))
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self.refused, self._batch, "left_anti")

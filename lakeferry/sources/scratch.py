@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sources import files
@@ -54,6 +56,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent ``steps``, run at the same time in the caller's scratch scope.
+
+    While one step is being planned or waits for its last task, the others keep the cores busy.
+    """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of that table.
 
