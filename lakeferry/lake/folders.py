@@ -25,7 +25,7 @@ from lakeferry.functions import paths, stored_names
 from lakeferry.functions.names import column, quoted
 from lakeferry.functions.text_types import spark_type
 from lakeferry.lake import table_files
-from lakeferry.lake.layouts import Columns, Layout
+from lakeferry.lake.layouts import COLUMNS_TYPE, Columns, Layout
 from lakeferry.lake.runs import TABLE
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.joins import lookup_join
@@ -196,21 +196,26 @@ class MountedTableFolders(TableFolders):
 
     def stage(self, tables: DataFrame, rows: DataFrame, with_origins: bool) -> None:
         self._check_new_folders(tables)
-        place = [table_files.FOLDER, table_files.COLUMNS]
-        staged = self._located(tables, "staged_in").withColumn(_TYPES, F.col("columns.type"))
+        tag, usual = F.substring_index("staged_in", "=", -1), self.layout.common_columns
+        staged = self._located(tables, "staged_in").withColumn(table_files.TAG, tag)
+        # Every row carries its table's label, and a path or a column list is many times its size.
+        pairs = F.array(*(F.struct(*map(F.lit, pair)) for pair in usual)).cast(COLUMNS_TYPE)
+        stated = F.when(F.col("columns") == pairs, "").otherwise(F.col(table_files.COLUMNS))
+        labels = staged.withColumns({table_files.COLUMNS: stated, _TYPES: F.col("columns.type")})
+        label = [table_files.TAG, table_files.COLUMNS]
         # A merge join lines up the rows of each table, and lets a large one be split among tasks.
-        rows = lookup_join(rows, staged.select(*TABLE, *place, _TYPES).hint("merge"), TABLE)
+        rows = lookup_join(rows, labels.select(*TABLE, *label, _TYPES).hint("merge"), TABLE)
         packed = {
             table_files.packed_name(data_type): self.layout.to_packed(data_type, F.col(_TYPES))
             for data_type in self.layout.types
         }
         origins = {f"_{name}": F.col(name) for name in ORIGIN if with_origins}
-        rows = rows.withColumns(packed | origins).select(*place, *packed, *origins)
+        rows = rows.withColumns(packed | origins).select(*label, *packed, *origins)
 
         unnamed = files.TemporaryFolder(self.spark, f"{self.root}/_staged")
         with closing(unnamed), scratch_scope(self.spark):
-            pieces = table_files.write_pieces(rows, list(origins), local_path(unnamed.path))
-            table_files.gather_pieces(staged.select(*place), materialize(pieces, "pieces"))
+            pieces = table_files.write_pieces(rows, usual, list(origins), local_path(unnamed.path))
+            table_files.gather_pieces(staged, materialize(pieces, "pieces"))
 
     def _for_each(self, moves: DataFrame, action: Callable[..., None]) -> None:
         def act(move: dict) -> tuple:

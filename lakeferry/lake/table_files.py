@@ -29,38 +29,50 @@ from lakeferry.sources.mounted import flat_map, groups, is_hidden, move, spread
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Working columns: a table's local folder, and its columns as JSON.
-FOLDER, COLUMNS = "lakeferry_folder", "lakeferry_columns"
+# Working columns: a table's local folder, its columns as JSON, and a short name of its own.
+FOLDER, COLUMNS, TAG = "lakeferry_folder", "lakeferry_columns", "lakeferry_tag"
 
 _FILE = "lakeferry_file"
 _BATCH_ROWS, _BATCHES_PER_FILE = 10_000, 25
 
+# In a file of fewer rows, dictionaries take longer to set up than the values take to write.
+_DICTIONARY_ROWS = 1000
+
 
 def packed_name(data_type: str) -> str:
     """The column of a packed row that holds its values of one type."""
     return f"lakeferry_{data_type}"
 
 
-def write_pieces(rows: DataFrame, plain: Sequence[str], scratch: str) -> DataFrame:
-    """Write packed ``rows`` below ``scratch``; return each ``piece`` with the ``FOLDER`` it is for.
+def write_pieces(
+    rows: DataFrame, usual: Sequence[tuple[str, str]], plain: Sequence[str], scratch: str
+) -> DataFrame:
+    """Write packed ``rows`` below ``scratch``; return each ``piece`` with its table's ``TAG``.
+
+    Rows of a table that has just the ``usual`` columns may leave their ``COLUMNS`` empty.
 
     Adjacent rows of one table share a file, which ends in the ``plain`` columns. Every attempt of a
     task writes files of its own, so only those in a stored result may be used.
     """
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stated, slices in groups(batches, COLUMNS):
+            columns = _pairs(stated) if stated else usual
+            yield from (_unpacked(alike, columns, plain) for alike in slices)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         os.mkdir(attempt := f"{scratch}/{uuid.uuid4().hex}")
-        for folder, slices in groups(batches, FOLDER):
+        for tag, slices in groups(unpack(batches), 0):
             for some in batched(slices, _BATCHES_PER_FILE):
                 piece = f"{attempt}/part-{uuid.uuid4().hex}.parquet"
-                _write(_unpacked(pa.Table.from_batches(some), plain), piece)
-                yield folder, piece
+                _write(pa.Table.from_batches(some).remove_column(0), piece)
+                yield tag, piece
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for written in batched(write(batches), _BATCH_ROWS):
-            yield pa.record_batch(list(map(pa.array, zip(*written))), [FOLDER, "piece"])
+            yield pa.record_batch(list(map(pa.array, zip(*written))), [TAG, "piece"])
 
-    return rows.mapInArrow(report, f"{FOLDER} string, piece string")
+    return rows.mapInArrow(report, f"{TAG} string, piece string")
 
 
 def gather_pieces(tables: DataFrame, pieces: DataFrame) -> None:
@@ -77,9 +89,9 @@ def gather_pieces(tables: DataFrame, pieces: DataFrame) -> None:
             _write(pa.table([no_values[t] for t in types], list(names)), f"{folder}/part-0.parquet")
         return ()
 
-    paths = pieces.groupBy(FOLDER).agg(F.collect_list("piece").alias("paths"))
+    paths = pieces.groupBy(TAG).agg(F.collect_list("piece").alias("paths"))
     arguments = [FOLDER, COLUMNS, F.coalesce("paths", F.array())]
-    flat_map(tables.join(paths, FOLDER, "left"), gather, arguments, "nothing int").collect()
+    flat_map(tables.join(paths, TAG, "left"), gather, arguments, "nothing int").collect()
 
 
 def read_rows(
@@ -144,18 +156,23 @@ def _pairs(columns: str) -> list[tuple[str, str]]:
 
 def _write(table: pa.Table, path: str) -> None:
     content = pa.BufferOutputStream()
-    pq.write_table(table, content, store_schema=False)
+    is_long = len(table) >= _DICTIONARY_ROWS
+    pq.write_table(table, content, store_schema=False, use_dictionary=is_long)
     with open(path, "wb") as file:
         file.write(content.getvalue())
 
 
-def _unpacked(rows: pa.Table, plain: Sequence[str]) -> pa.Table:
+def _unpacked(
+    rows: pa.RecordBatch, columns: Sequence[tuple[str, str]], plain: Sequence[str]
+) -> pa.RecordBatch:
+    """The ``TAG`` of packed rows, their ``columns`` and then the ``plain`` ones."""
     values, taken = {}, Counter()
-    for name, data_type in _pairs(rows[COLUMNS][0].as_py()):
+    for name, data_type in columns:
         place = pa.scalar(taken[data_type], pa.int32())
         values[name] = pc.list_element(rows[packed_name(data_type)], place)
         taken[data_type] += 1
-    return pa.table([*values.values(), *(rows[name] for name in plain)], [*values, *plain])
+    arrays = [rows[TAG], *values.values(), *(rows[name] for name in plain)]
+    return pa.record_batch(arrays, [TAG, *values, *plain])
 
 
 def _packed(

@@ -105,7 +105,7 @@ def flat_map(
 
 
 def groups(
-    batches: Iterable[pa.RecordBatch], key: str
+    batches: Iterable[pa.RecordBatch], key: str | int
 ) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each value of ``key`` with its adjacent rows, which come in slices as they are read."""
 
