@@ -11,8 +11,9 @@ import os
 import sys
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -111,13 +112,9 @@ def read_rows(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.drop_columns([COLUMNS, _FILE])
-            for place, path in enumerate(batch[_FILE].to_pylist()):
-                columns = _pairs(batch[COLUMNS][place].as_py())
-                with pa.OSFile(path) as file:
-                    for rows in pq.ParquetFile(file).iter_batches(_BATCH_ROWS, use_threads=False):
-                        repeated = kept.take(np.full(len(rows), place)).columns
-                        values = _packed(rows, columns, types, schema)
-                        yield pa.record_batch([*repeated, *values], names)
+            for columns, places, rows in _read_together(batch):
+                values = _packed(rows, _pairs(columns), types, schema)
+                yield pa.record_batch([*kept.take(places).columns, *values], names)
 
     return listed.mapInArrow(lambda batches: _filled(read(batches)), result)
 
@@ -150,6 +147,25 @@ def _files(tables: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     return flat_map(tables, files_in, [FOLDER], f"{_FILE} string", keep)
 
 
+def _read_together(files: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.RecordBatch]]:
+    """The rows of ``files`` in batches, each with its ``COLUMNS`` and the place of each row's file.
+
+    Adjacent small files that are alike share a batch, so that they are converted in one go.
+    """
+
+    def parts() -> Iterator[tuple[tuple[str, pa.Schema], int, pa.RecordBatch]]:
+        listed = zip(files[COLUMNS].to_pylist(), files[_FILE].to_pylist())
+        for place, (columns, path) in enumerate(listed):
+            with pa.OSFile(path) as file:
+                for rows in pq.ParquetFile(file).iter_batches(_BATCH_ROWS, use_threads=False):
+                    yield (columns, rows.schema), place, rows
+
+    for (columns, _), alike in groupby(parts(), itemgetter(0)):
+        for some in _batchfuls(alike, lambda part: len(part[-1])):
+            _, places, batches = zip(*some)
+            yield columns, np.repeat(places, list(map(len, batches))), pa.concat_batches(batches)
+
+
 def _pairs(columns: str) -> list[tuple[str, str]]:
     return [(column["name"], column["type"]) for column in json.loads(columns)]
 
@@ -196,12 +212,17 @@ def _packed(
 
 def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with small batches joined."""
+    return map(pa.concat_batches, _batchfuls(batches, len))
+
+
+def _batchfuls(parts: Iterator, row_count: Callable[..., int]) -> Iterator[list]:
+    """Adjacent ``parts``, as many at a time as it takes to fill a batch."""
     waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += len(batch)
+    for part in parts:
+        waiting.append(part)
+        size += row_count(part)
         if size >= _BATCH_ROWS:
-            yield pa.concat_batches(waiting)
+            yield waiting
             waiting, size = [], 0
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield waiting
