@@ -24,6 +24,7 @@ from lakeferry.operators.csv_inference import file_schemas
 from lakeferry.operators.csv_rows import headers
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.keys import latest_per_key
+from lakeferry.operators.sizing import task_count
 from lakeferry.sources.files import qualified
 from lakeferry.sources.scratch import materialize, scratch_path, scratch_scope
 from lakeferry.sources.store import Append, Replace, TableStore
@@ -164,8 +165,8 @@ def published_table_counts(
     store = catalog_store(spark, data_dir, output_dir)
     lake = Lake(store, WEATHER_LAYOUT)
     lake.load(*_landed(spark, data_dir))
-    requests = as_requests(unpack(lake.messages()), "received_at", "message_id")
-    store.commit(Catalog.stored(store).additions(requests).as_addition())
+    with scratch_scope(spark):
+        store.commit(Catalog.stored(store).additions(_requests(lake.messages())).as_addition())
 
     location, was_there = F.col("location"), F.col("created_by").isNull()
     folder = F.when(was_there, paths.folder_of(location)).otherwise(location)
@@ -185,6 +186,15 @@ def published_table_counts(
     return tables.select("location", folder_rows, "registered_location", "name_rows")
 
 
+def _requests(messages: DataFrame) -> DataFrame:
+    """A lake's messages as requests to the catalog, parsed once for its schemas and its tables.
+
+    They compress so well that, by their bytes, Spark would leave them all to a few tasks.
+    """
+    unpacked = unpack(messages.repartition(task_count(messages), "message_id")).drop("doc")
+    return as_requests(materialize(unpacked, "requests"), "received_at", "message_id")
+
+
 def _tables_with_history(lake: Lake) -> DataFrame:
     history = (
         lake.runs()
